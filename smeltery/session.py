@@ -1,0 +1,40 @@
+"""Spark session set-up, and running independent jobs of one session side by side."""
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session on whatever cluster `spark-submit` chose."""
+    builder = SparkSession.builder.appName("smeltery")
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a single-machine session with one shuffle partition per core."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session({**local, **(settings or {})})
+
+
+def side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run `job` for each of a few items at once, wait for all, and raise the first failure."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in running]

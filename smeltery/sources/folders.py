@@ -1,0 +1,52 @@
+"""Folder operations on any file system that the cluster can reach."""
+
+from urllib.parse import urlsplit
+
+import pyarrow.fs
+from pyspark.sql import SparkSession
+
+# Hadoop's names for the stores that Arrow knows under another scheme.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """Return `path` as an absolute address that names its file system."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
+    """Create a new folder below `parent` that goes away when the application ends."""
+    filesystem, location = _resolve(spark, f"{parent}/{name}")
+    if filesystem.exists(location):
+        raise FileExistsError(location.toString())
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return filesystem.makeQualified(location).toString()
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Return the paths that match a glob pattern, in name order."""
+    filesystem, location = _resolve(spark, pattern)
+    return sorted(found.getPath().toString() for found in filesystem.globStatus(location) or ())
+
+
+def open_with_arrow(spark: SparkSession, path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Return a file system handle that Python tasks can use, and `path` within it."""
+    address = qualify(spark, path)
+    scheme = urlsplit(address).scheme
+    rest = address.removeprefix(f"{scheme}:")
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), rest
+    return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")

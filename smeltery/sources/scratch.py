@@ -1,0 +1,51 @@
+"""Working space in the shared folder that the cluster names in `spark.checkpoint.dir`.
+
+Intermediate results are written there as Parquet. They outlive any executor, and because their
+size on disk is known, Spark broadcasts them only when they really are small.
+"""
+
+import tempfile
+from functools import cache
+from pathlib import Path
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from smeltery.sources.folders import make_temporary_folder
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return Path(tempfile.gettempdir()).as_uri()
+
+
+@cache
+def _session_folder(spark: SparkSession, shared: str) -> str:
+    return make_temporary_folder(spark, shared, f"smeltery-{uuid4().hex}")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Return an unused path in shared storage that lasts until the application ends."""
+    return f"{_session_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and return them as a table without lineage."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(
+    rows: DataFrame, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize `rows` and take whole-table aggregates during the same pass."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
