@@ -24,7 +24,7 @@ STARTING_MODEL = MatchModel(
     match_share=0.5,
     chances={
         "name_match": {"equal": (0.85, 0.01), "close": (0.14, 0.02), "different": (0.01, 0.97)},
-        "email_match": {"equal": (0.4, 0.4), "typo": (0.5, 0.2), "other_number": (0.1, 0.4)},
+        "email_match": {"alike": (0.9, 0.6), "other_number": (0.1, 0.4)},
         "segment_match": {"equal": (0.8, 0.4), "different": (0.2, 0.6)},
     },
 )
@@ -52,7 +52,12 @@ def _profiles(customers: DataFrame) -> DataFrame:
 
 
 def compare_candidates(profiles: DataFrame) -> DataFrame:
-    """Return each candidate pair of profiles with its levels of agreement."""
+    """Return each candidate pair of profiles with its levels of agreement.
+
+    Equal and mistyped addresses are one level: profiles with equal ones differ in name by
+    construction, so the model would learn equality as a sign of strangers. A different digit is
+    told apart, as that is how namesakes get mailboxes of their own.
+    """
     addresses = profiles.groupBy("address").count()
     shared = addresses.where("count > 1").selectExpr("address AS lesser", "address AS greater")
     near = one_edit_pairs(addresses.select("address")).unionByName(shared)
@@ -69,10 +74,9 @@ def compare_candidates(profiles: DataFrame) -> DataFrame:
                 WHEN levenshtein(a.name_key, b.name_key) * 5
                      <= greatest(length(a.name_key), length(b.name_key)) THEN 'close'
                 ELSE 'different' END AS name_match""",
-        """CASE WHEN lesser = greater THEN 'equal'
-                WHEN translate(lesser, '0123456789', '') = translate(greater, '0123456789', '')
-                     THEN 'other_number'
-                ELSE 'typo' END AS email_match""",
+        """if(lesser != greater
+              AND translate(lesser, '0123456789', '') = translate(greater, '0123456789', ''),
+              'other_number', 'alike') AS email_match""",
         """CASE WHEN a.segment = b.segment THEN 'equal'
                 WHEN a.segment != b.segment THEN 'different' END AS segment_match""",
     )

@@ -67,17 +67,21 @@ def cluster_by_value(
 ) -> DataFrame:
     """Group the customers by k-means over their standardised order size, frequency and recency.
 
-    The stored model holds both the scaling and the centres.
+    The stored model holds both the scaling and the centres. Customers who are all alike form
+    one cluster and need no model.
     """
     measures = {
         "log_amount": F.ln("avg_order_amount"),
         "log_orders": F.log1p("order_count"),
         "recency_days": F.datediff(F.lit(today), "last_order_date"),
     }
+    point = F.struct(*measures)
     buyers, seen = materialize_measured(
-        summary.withColumns(measures).select("customer_id", *measures).dropna(), rows=F.count("*")
+        summary.withColumns(measures).select("customer_id", *measures).dropna(),
+        rows=F.count("*"),
+        varied=F.min(point) < F.max(point),
     )
-    if not seen["rows"]:
+    if not seen["varied"]:
         return buyers.withColumn("cluster_id", F.lit(0))
     points = buyers.select("*", feature_vector(*measures))
     scaling = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)

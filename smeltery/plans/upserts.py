@@ -85,27 +85,34 @@ class SalesSummary:
         """Merge a batch of both feeds, and return the stored change rows.
 
         They have `customer_id`, `change_type` and the summary's other columns in the structs
-        `old` and `new`. To resume after a stop, apply the batch again under the same label.
+        `old` and `new`. To resume after a stop, apply the batch again.
         """
         label = label or new_label()
-        changed_customers, changed_orders = side_by_side(
-            self.spark, lambda feed: self.silver[feed].merge(raw[feed], label), (CUSTOMERS, ORDERS)
-        )
+        side_by_side(self.spark, lambda feed: self.silver[feed].merge(raw[feed], label), FEEDS)
         customers, orders = self.silver[CUSTOMERS].read(), self.silver[ORDERS].read()
-        if self.stored.exists():
-            owners = F.explode(F.array("customer_id", f"{PREVIOUS}.customer_id"))
-            touched = changed_customers.select("customer_id").union(changed_orders.select(owners))
+        old = self.read() if self.stored.exists() else summarize(customers, orders).limit(0)
+        touched = self._touched_customers()
+        if touched is not None:
             customers, orders, old = (
-                lookup(rows, touched.distinct(), ["customer_id"], "semi")
-                for rows in (customers, orders, self.read())
+                lookup(rows, touched, ["customer_id"], "semi") for rows in (customers, orders, old)
             )
-            new = summarize(customers, orders)
-        else:
-            new = summarize(customers, orders)
-            old = new.limit(0)
-        self.stored.merge(_differences(old, new), label, deleted=F.col("new").isNull())
+        changes = _differences(old, summarize(customers, orders))
+        self.stored.merge(changes, label, deleted=F.isnull("new"))
         return self.stored.read_parts(label).drop(DELETED)
 
+    def _touched_customers(self) -> DataFrame | None:
+        """Return whom the silver changes since the last summary concern; None means everyone."""
+        summarized = list(self.stored.parts())
+        if not summarized:
+            return None
+        customers, orders = (
+            self.silver[feed].stored.changes_since(summarized[-1]) for feed in (CUSTOMERS, ORDERS)
+        )
+        if customers is None or orders is None:
+            return None
+        owners = F.explode(F.array("customer_id", f"{PREVIOUS}.customer_id"))
+        return customers.select("customer_id").union(orders.select(owners)).distinct()
+
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     figures = F.struct(*new.drop("customer_id").columns)

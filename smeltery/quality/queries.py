@@ -16,7 +16,7 @@ from smeltery.session import side_by_side
 from smeltery.sources.datasets import read_dataset, read_raw
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, INGESTED_AT, LINEAGE, ORDERS, Feed
 from smeltery.sources.landing import inventory, newest_versions
-from smeltery.sources.site_files import number_lines, read_text
+from smeltery.sources.site_files import read_lines
 from smeltery.sources.warehouse import Warehouse
 
 NEW_DELIVERIES_FROM = utc(2025, 3, 1)
@@ -41,9 +41,8 @@ def _landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the files, infer the columns of each from its text, and save them for later loads."""
     warehouse = landed_warehouse(spark, data_dir)
-    lines = number_lines(read_text(spark.read, warehouse.landing, *FEEDS))
     schemas = files.schemas_table(warehouse)
-    schemas.replace(files.infer_schemas(lines))
+    schemas.replace(files.infer_schemas(read_lines(spark, warehouse.landing, *FEEDS)))
     return schemas.read()
 
 

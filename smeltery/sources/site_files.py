@@ -11,13 +11,15 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from smeltery.functions.text import parse_as
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import top_per_key
+from smeltery.sources.datasets import literal_rows
 from smeltery.sources.feeds import SOURCE_FILE, Feed
 from smeltery.sources.landing import file_pattern
 from smeltery.sources.scratch import materialize
@@ -27,8 +29,10 @@ _HEADER_NAME = "header_name"
 
 def read_text(reader: DataFrameReader | DataStreamReader, folder: str, *feeds: Feed) -> DataFrame:
     """Read the lines of some feeds' files, as a batch or a stream; see `number_lines`."""
+    # Without the recursive lookup, one name with a character such as `[` makes a file stream
+    # read all the other files of its batch twice.
     text = reader.schema("line_text string").text(
-        folder, lineSep="\n", pathGlobFilter=file_pattern(*feeds)
+        f"{folder}/{file_pattern(*feeds)}", lineSep="\n", recursiveFileLookup=True
     )
     # Spark reports file names percent-encoded, but leaves a plus sign as it is.
     return text.selectExpr(
@@ -46,6 +50,16 @@ def number_lines(text: DataFrame) -> DataFrame:
     return text.select("file_name", line_no.alias("line_no"), "line_text")
 
 
+def read_lines(spark: SparkSession, folder: str, *feeds: Feed) -> DataFrame:
+    """Return the `lines` of some feeds' files as they are now, none if there is no such file."""
+    try:
+        return number_lines(read_text(spark.read, folder, *feeds))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return literal_rows(spark, [], "file_name string, line_no bigint, line_text string")
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Skip the lines that are empty or all spaces, and split the others into `fields`."""
     return lines.where("trim(line_text) != ''").withColumn("fields", F.split("line_text", ","))

@@ -134,6 +134,14 @@ class KeyedTable(Table):
             changes = latest_per_key(changes, self.keys, ["_part"]).drop("_part")
         return untouched.unionByName(changes)
 
+    def changes_since(self, label: str) -> DataFrame | None:
+        """Return the rows merged after `label`, or None if they can no longer be told apart."""
+        labels = list(self.parts())
+        if label not in labels:
+            return None
+        later = labels[labels.index(label) + 1 :]
+        return self.read_parts(*later) if later else self.read_parts().limit(0)
+
     def merge(self, changes: DataFrame, label: str, deleted: Column | None = None) -> bool:
         """Upsert one row per changed key, removing those for which `deleted` holds.
 
@@ -145,6 +153,6 @@ class KeyedTable(Table):
             return False
         if len(labels) >= self.max_parts:
             rows = self.read_with_deleted()
-            self.replace(rows if self.keep_deleted else rows.where(f"NOT {DELETED}"), new_label())
+            self.replace(rows if self.keep_deleted else rows.where(f"NOT {DELETED}"), labels[-1])
         self.add(changes.withColumn(DELETED, F.lit(False) if deleted is None else deleted), label)
         return True

@@ -11,10 +11,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from smeltery.sources.datasets import SCHEMAS, dataset_path, literal_rows
+from smeltery.sources.warehouse import Warehouse
 
 
 def sample_folder(scale: str) -> str:
@@ -32,6 +34,24 @@ def frame(spark: SparkSession, dataset: str, rows: Iterable[Sequence]) -> DataFr
     return literal_rows(spark, rows, SCHEMAS[dataset])
 
 
+def scattered(rows: DataFrame, batches: int) -> list[DataFrame]:
+    """Deal rows out into batches that have nothing to do with their time or their key."""
+    hand = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
+    return [rows.where(hand == number) for number in range(batches)]
+
+
+def local_path(address: str) -> Path:
+    return Path(address.removeprefix("file:"))
+
+
+def drop_file(warehouse: Warehouse, name: str, *lines: str) -> Path:
+    """Put a file into the landing folder, as a sender would."""
+    file = local_path(warehouse.landing) / name
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("".join(f"{line}\n" for line in lines))
+    return file
+
+
 def write_datasets(folder: Path, datasets: Mapping[str, Iterable[Sequence]]) -> str:
     """Write all datasets to a folder, empty unless rows are given. This needs a running session."""
     folder.mkdir(exist_ok=True)
