@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.catalog import AREAS, all_queries, queries_of
 from smeltery.plans.refresh import refresh, run_daily_job
 from smeltery.plans.validation import ValidationError, gate, validate
-from smeltery.session import build_session
+from smeltery.session import cluster_session
 from smeltery.sources.feeds import FEEDS
 from smeltery.sources.landing import inventory
 from smeltery.sources.scratch import materialize
@@ -101,7 +101,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         _print_queries()
         return 0
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        args.run(SparkSession.getActiveSession() or cluster_session(), args)
     except ValidationError as error:
         print(error, file=sys.stderr)
         return 1

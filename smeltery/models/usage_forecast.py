@@ -2,18 +2,21 @@
 
 A single job's history is too noisy to show a trend, so growth is learned from all jobs together.
 Its rhythm is the fleet's as well, except so far as its own differs by more than noise would.
+
+Past days have an `age`, 1 being the last. Weekdays are numbered from the first forecast day.
 """
 
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.sources.scratch import materialize
 
 _BASELINE_DAYS = 28
 _HISTORY_WEEKS = 8
+_HISTORY_DAYS = 7 * _HISTORY_WEEKS
 
 
 def daily_job_usage(usage: DataFrame) -> DataFrame:
@@ -25,61 +28,73 @@ def daily_job_usage(usage: DataFrame) -> DataFrame:
     )
 
 
-def _fleet_pattern(history: DataFrame, horizon_days: int) -> tuple[list[float], list[float]]:
-    """Return all jobs' relative usage by weekday `slot`, and their growth by day ahead."""
-    totals = np.zeros(7 * _HISTORY_WEEKS)
-    for age, used in history.where(F.col("age") <= len(totals)).groupBy("age").sum("used").collect():
+def _fleet_weeks(history: DataFrame) -> np.ndarray:
+    """Return all jobs' usage by week and weekday, from their first whole week on."""
+    totals = np.zeros(_HISTORY_DAYS)
+    for age, used in history.where(f"age <= {_HISTORY_DAYS}").groupBy("age").sum("used").collect():
         totals[-age] = max(used, 0)
-    weeks = totals.reshape(_HISTORY_WEEKS, 7)
-    # The weeks up to the fleet's first record are not weeks of low usage.
-    weeks = weeks[(np.argmax(totals > 0) + 6) // 7 :]
-    baseline = totals[-_BASELINE_DAYS:].mean()
-    if len(weeks) < 2 or not baseline or not weeks.any():
-        return [1.0] * 7, [1.0] * horizon_days
-    midweek_days = np.arange(-len(weeks), 0) * 7 + 3
-    trend = np.polyval(np.polyfit(midweek_days, weeks.mean(axis=1), 1), np.arange(horizon_days))
-    return (weeks.mean(axis=0) / weeks.mean()).tolist(), (trend.clip(0) / baseline).tolist()
+    first_whole_week = (np.argmax(totals > 0) + 6) // 7
+    return totals.reshape(_HISTORY_WEEKS, 7)[first_whole_week:]
 
 
-def forecast_usage(daily: DataFrame, first_day: date, horizon_days: int = 14) -> DataFrame:
-    """Forecast the days from `first_day` for every job, using only its `daily` usage before then.
+def _rhythm(weeks: np.ndarray) -> list[float]:
+    """Return each weekday's usage relative to that of an average day."""
+    return (weeks.mean(axis=0) / weeks.mean()).tolist() if weeks.any() else [1.0] * 7
 
-    `baseline_usage` is the mean of the last four weeks, the forecast that there is to beat.
-    """
-    history = materialize(
-        daily.where(F.col("usage_date") < first_day).withColumn(
-            "age", F.datediff(F.lit(first_day), "usage_date")
-        )
-    )
-    rhythm, growth = _fleet_pattern(history, horizon_days)
 
-    # One row per job and weekday, slot 0 being that of `first_day`; days without records are 0.
-    in_slot = f"age <= {7 * _HISTORY_WEEKS} AND pmod(-age, 7) = {{0}}"
-    moments = (
-        f"named_struct('own', sum(if({in_slot}, used, 0)) / {_HISTORY_WEEKS}, "
-        f"'square', sum(if({in_slot}, used * used, 0)) / {_HISTORY_WEEKS}, 'slot', {{0}})"
-    )
-    slots = (
-        history.groupBy("job_id")
+def _growth(weeks: np.ndarray, horizon_days: int) -> list[float]:
+    """Return each coming day's usage relative to the baseline weeks, by a straight line."""
+    baseline_weeks = weeks[-(_BASELINE_DAYS // 7) :]
+    if baseline_weeks.size < _BASELINE_DAYS or not baseline_weeks.any():
+        return [1.0] * horizon_days
+    per_day, _ = np.polyfit(7 * np.arange(len(weeks)), weeks.mean(axis=1), 1)
+    days_past_the_middle = np.arange(horizon_days) + (_BASELINE_DAYS + 1) / 2
+    return (1 + per_day * days_past_the_middle / baseline_weeks.mean()).clip(0).tolist()
+
+
+def _job_weekdays(history: DataFrame) -> DataFrame:
+    """Return seven rows per job: a weekday's `mean` and `variance`, and its `recent` usage."""
+    last_week = history.select("job_id").distinct().selectExpr("*", "explode(sequence(1, 7))", "0D")
+    return (
+        history.where(f"age <= {_HISTORY_DAYS}")
+        .union(last_week)
+        .groupBy("job_id", F.expr("pmod(-age, 7) AS weekday"))
         .agg(
-            F.expr(f"sum(if(age <= {_BASELINE_DAYS}, used, 0)) / {_BASELINE_DAYS} baseline_usage"),
-            F.expr(f"array({', '.join(map(moments.format, range(7)))}) AS slots"),
+            F.expr(f"sum(used) / {_HISTORY_WEEKS} AS mean"),
+            F.expr(f"sum(used * used) / {_HISTORY_WEEKS} AS mean_square"),
+            F.expr(f"sum(used) FILTER (WHERE age <= {_BASELINE_DAYS}) AS recent"),
         )
-        .select("job_id", "baseline_usage", F.inline("slots"))
-        .withColumn("fleet", F.get(F.lit(rhythm), "slot"))
+        .withColumn("variance", F.expr("mean_square - mean * mean"))
     )
 
-    week, own, fleet = Window.partitionBy("job_id"), F.col("own"), F.col("fleet")
-    noise = F.avg(F.col("square") - own * own).over(week) / (_HISTORY_WEEKS - 1)
-    departure = F.sum((own - F.col("level") * fleet) ** 2).over(week) / 6
+
+def _job_rhythm(fleet: Column) -> Column:
+    """Shrink a job's own rhythm towards the fleet's, in the manner of James and Stein."""
+    week, mean, level = Window.partitionBy("job_id"), F.col("mean"), F.col("level")
+    noise = F.avg("variance").over(week) / (_HISTORY_WEEKS - 1)
+    departure = F.sum((mean - level * fleet) ** 2).over(week) / 6
     trust = F.greatest(1 - F.try_divide(noise, departure), F.lit(0.0))
-    shape = F.when(F.col("level") > 0, fleet + trust * (own / F.col("level") - fleet))
-    expected = F.col("baseline_usage") * F.col("shape") * F.get(F.lit(growth), "ahead")
+    return F.when(level > 0, fleet + trust * (mean / level - fleet)).otherwise(fleet)
+
+
+def forecast_usage(daily: DataFrame, first_day: date, horizon_days: int = 14) -> DataFrame:
+    """Forecast the days from `first_day` for every job, using only its `daily` usage before then.
+
+    `baseline_usage` is the mean of the last four weeks, the forecast that there is to beat.
+    """
+    age = F.datediff(F.lit(first_day), "usage_date").alias("age")
+    past = daily.where(F.col("usage_date") < first_day)
+    history = materialize(past.select("job_id", age, "used"))
+    weeks, week = _fleet_weeks(history), Window.partitionBy("job_id")
+    growth = F.get(F.lit(_growth(weeks, horizon_days)), "ahead")
+    expected = F.col("baseline_usage") * F.col("rhythm") * growth
     return (
-        slots.withColumn("level", F.avg(own).over(week))
-        .withColumn("shape", shape.otherwise(fleet))
-        .where(F.col("slot") < horizon_days)
-        .withColumn("ahead", F.expr(f"explode(sequence(slot, {horizon_days - 1}, 7))"))
+        _job_weekdays(history)
+        .withColumn("baseline_usage", F.sum("recent").over(week) / _BASELINE_DAYS)
+        .withColumn("level", F.avg("mean").over(week))
+        .withColumn("rhythm", _job_rhythm(F.get(F.lit(_rhythm(weeks)), "weekday")))
+        .where(F.col("weekday") < horizon_days)
+        .withColumn("ahead", F.expr(f"explode(sequence(weekday, {horizon_days - 1}, 7))"))
         .select(
             "job_id",
             F.date_add(F.lit(first_day), "ahead").alias("forecast_date"),
@@ -92,16 +107,20 @@ def forecast_usage(daily: DataFrame, first_day: date, horizon_days: int = 14) ->
 def forecast_errors(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     """Sum the squared errors of forecast and baseline, over job days and over daily totals."""
     actual = daily.withColumnRenamed("usage_date", "forecast_date")
-    methods = ("forecast", "baseline")
     return (
         forecasts.join(actual, ["job_id", "forecast_date"], "left")
-        .selectExpr("forecast_date", *(f"{m}_usage - coalesce(used, 0) AS {m}" for m in methods))
+        .fillna({"used": 0})
         .groupBy("forecast_date")
         .agg(
-            *(F.expr(f"sum({m} * {m}) AS {m}_error") for m in methods),
-            *(F.expr(f"pow(sum({m}), 2) AS {m}_total_error") for m in methods),
+            F.expr("sum(pow(forecast_usage - used, 2)) AS forecast_error"),
+            F.expr("sum(pow(baseline_usage - used, 2)) AS baseline_error"),
+            F.expr("sum(forecast_usage - used) AS forecast_gap"),
+            F.expr("sum(baseline_usage - used) AS baseline_gap"),
         )
         .selectExpr(
-            *(f"sum({m}_{error}) AS {m}_{error}" for error in ("error", "total_error") for m in methods)
+            "sum(forecast_error) AS forecast_error",
+            "sum(baseline_error) AS baseline_error",
+            "sum(pow(forecast_gap, 2)) AS forecast_total_error",
+            "sum(pow(baseline_gap, 2)) AS baseline_total_error",
         )
     )

@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.functions.dates import utc
-from smeltery.monitoring import costs, dashboard, lineage, runs, tasks
+from smeltery.monitoring import costs, dashboard, flows, lineage, runs, tasks
 from smeltery.sources.datasets import read_dataset, read_datasets
 
 AS_OF = utc(2025, 3, 31, 12)
@@ -83,7 +83,12 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Show when each flow was last refreshed, and the longest that it ever waited."""
     log, versions = read_datasets(spark, data_dir, "flow_updates", "flow_versions")
-    return runs.flow_freshness(log, versions, as_of)
+    return flows.freshness(log, versions, as_of)
+
+
+def flow_refresh_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much longer each flow's full refreshes take than its incremental ones."""
+    return flows.refresh_durations(read_dataset(spark, data_dir, "flow_updates"))
 
 
 def run_trigger_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +101,11 @@ def task_timeout_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     return tasks.timeout_headroom(*read_datasets(spark, data_dir, "task_runs", "job_tasks"))
 
 
+def task_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the tasks that needed further attempts, which a successful run hides."""
+    return tasks.retries(read_dataset(spark, data_dir, "task_runs"))
+
+
 def task_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tasks that ran ahead of a task on which they depend."""
     return tasks.order_violations(*read_datasets(spark, data_dir, "task_runs", "job_tasks"))

@@ -1,4 +1,4 @@
-"""Reliability, punctuality and overlap of job runs, and the freshness of flows.
+"""Reliability, punctuality and overlap of job runs.
 
 `runs` is always the result of `assemble_runs`. One job may own most of them, so whatever needs a
 job's runs in order goes through `with_running` and not through a window per job.
@@ -171,34 +171,3 @@ def failure_streaks(runs: DataFrame) -> DataFrame:
             seconds_between("first.started_at", "recovered_at").alias("recovery_seconds"),
         )
     )
-
-
-def flow_freshness(
-    flow_updates: DataFrame,
-    flow_versions: DataFrame,
-    as_of: datetime,
-    max_age: timedelta = timedelta(hours=24),
-) -> DataFrame:
-    """Give each flow's last successful refresh, its longest wait for one, and if it is stale."""
-    completions = (
-        flow_updates.where("result_state = 'COMPLETED'")
-        .where(F.col("period_end_time") <= as_of)
-        .groupBy("pipeline_id", "update_id")
-        .agg(F.max("period_end_time").alias("completed_at"))
-    )
-    previous = {"previous": running_max(F.col("completed_at"), inclusive=False)}
-    waits = (
-        with_running(completions, ["pipeline_id"], ["completed_at", "update_id"], previous)
-        .groupBy("pipeline_id")
-        .agg(
-            F.count("*").alias("completions"),
-            F.max("completed_at").alias("last_completed_at"),
-            F.max(seconds_between("previous", "completed_at")).alias("longest_gap_seconds"),
-        )
-    )
-    return (
-        current_names(flow_versions, "pipeline_id", "flow_name")
-        .join(waits, "pipeline_id", "left")
-        .fillna({"completions": 0})
-        .withColumn("stale", F.coalesce(F.col("last_completed_at") < as_of - max_age, F.lit(True)))
-    )

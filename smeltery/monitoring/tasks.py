@@ -18,11 +18,14 @@ _RUN = ["job_id", "run_id"]
 def attempts(task_runs: DataFrame) -> DataFrame:
     """Turn the hourly log into one row per attempt, with its reported `seconds`, if any."""
     return task_runs.groupBy(*_RUN, "task_key", "attempt").agg(
-        F.max("execution_duration_seconds").alias("seconds")
+        F.max("execution_duration_seconds").alias("seconds"),
+        F.expr(f"bool_or({SUCCEEDED}) AS succeeded"),
     )
 
 
-def timeout_headroom(task_runs: DataFrame, job_tasks: DataFrame, near_percent: int = 80) -> DataFrame:
+def timeout_headroom(
+    task_runs: DataFrame, job_tasks: DataFrame, near_percent: int = 80
+) -> DataFrame:
     """Count each limited task's attempts near and at its timeout, and give the least headroom."""
     limits = job_tasks.where("timeout_seconds > 0").select(*_TASK, "timeout_seconds")
     durations = attempts(task_runs).dropna(subset="seconds").groupBy(*_TASK, "seconds").count()
@@ -44,6 +47,29 @@ def timeout_headroom(task_runs: DataFrame, job_tasks: DataFrame, near_percent: i
     )
 
 
+def retries(task_runs: DataFrame) -> DataFrame:
+    """Count the runs in which each task was tried again, and those in which that rescued it."""
+    retry = "attempt > 1"
+    return (
+        attempts(task_runs)
+        .groupBy(*_RUN, "task_key")
+        .agg(
+            F.expr(f"count_if({retry}) AS retries"),
+            F.expr(f"bool_or({retry} AND succeeded) AS rescued"),
+            F.expr(f"sum(seconds) FILTER (WHERE {retry}) AS seconds"),
+        )
+        .groupBy(_TASK)
+        .agg(
+            F.count("*").alias("runs"),
+            F.expr("count_if(retries > 0) AS retried_runs"),
+            F.expr("count_if(rescued) AS rescued_runs"),
+            F.expr("sum(retries) AS retries"),
+            F.expr("coalesce(sum(seconds), 0) AS retry_seconds"),
+        )
+        .where("retried_runs > 0")
+    )
+
+
 def order_violations(task_runs: DataFrame, job_tasks: DataFrame) -> DataFrame:
     """Find the tasks that started before a direct dependency in the same run had ended."""
     spans = (

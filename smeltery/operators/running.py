@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from smeltery.operators.joins import lookup, stack
 from smeltery.sources.scratch import materialize_measured
 
+MAX_SMALL_GROUP = 100_000
+
 _SLICE = "_slice"
 
 
@@ -41,6 +43,16 @@ def running_max(value: Column, inclusive: bool = True) -> Running:
     return Running(value, F.max, F.greatest, inclusive)
 
 
+def running_min(value: Column, inclusive: bool = True) -> Running:
+    """Take the least `value` so far."""
+    return Running(value, F.min, F.least, inclusive)
+
+
+def has_few_values(rows: DataFrame, column: str) -> bool:
+    """Tell, by scanning one column, whether a group with one row per value of it is small."""
+    return rows.agg(F.approx_count_distinct(column)).first()[0] <= MAX_SMALL_GROUP
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],

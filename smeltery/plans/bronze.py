@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from smeltery.sources.datasets import literal_rows
 from smeltery.sources.feeds import INGESTED_AT, Feed
 from smeltery.sources.folders import make_folder
+from smeltery.sources.sinks import batch_writer
 from smeltery.sources.tables import new_label
 from smeltery.sources.warehouse import CatalogTable, Warehouse
 
@@ -74,14 +75,9 @@ def ingest(
             after_write()
 
     make_folder(spark, source.folder)
-    (
-        source.read(spark.readStream.option("maxFileAge", _MAX_FILE_AGE))
-        .writeStream.foreachBatch(load)
-        .option("checkpointLocation", f"{warehouse.checkpoints(feed.name)}/{series}")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    files = source.read(spark.readStream.option("maxFileAge", _MAX_FILE_AGE))
+    checkpoint = f"{warehouse.checkpoints(feed.name)}/{series}"
+    batch_writer(files, load, checkpoint).trigger(availableNow=True).start().awaitTermination()
     if not loads():
         table.replace(literal_rows(spark, [], feed.raw_schema), f"{series}-empty")
     table.register()

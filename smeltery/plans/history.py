@@ -1,11 +1,12 @@
 """Every version of each customer, with the period in which it held."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import title_case
 from smeltery.operators.joins import lookup, stack
 from smeltery.operators.ranking import latest_per_key
+from smeltery.operators.running import has_few_values, running_max, running_min, with_running
 from smeltery.plans.silver import tidied, typed
 from smeltery.sources.feeds import CUSTOMERS, INGESTED_AT
 from smeltery.sources.tables import KeyedTable, new_label
@@ -38,31 +39,33 @@ class CustomerHistory:
         """Close the versions that a batch ends and add those it starts, writing only these."""
         sightings = typed(CUSTOMERS, raw_customers).where("customer_id IS NOT NULL")
         if self.stored.exists():
+            few_loads = has_few_values(stack([sightings, self.stored.read_parts()]), INGESTED_AT)
             ids = sightings.select("customer_id").distinct()
             held = lookup(self.stored.read(), ids, ["customer_id"], "semi").selectExpr(
                 *sightings.columns, "period AS held_period", "true AS held"
             )
+            version = [*CUSTOMERS.version_order, "held"]
+            both = latest_per_key(stack([sightings, held]), _SIGHTING, version)
             changes = (
-                _with_periods(stack([sightings, held]), [*CUSTOMERS.version_order, "held"])
+                _with_periods(both, few_loads)
                 .where("held IS NULL OR NOT period <=> held_period")
                 .drop("held", "held_period")
             )
         else:
-            changes = _with_periods(sightings, CUSTOMERS.version_order)
+            first = latest_per_key(sightings, _SIGHTING, CUSTOMERS.version_order)
+            changes = _with_periods(first, has_few_values(sightings, INGESTED_AT))
         self.stored.merge(changes, label or new_label())
 
 
-def _with_periods(sightings: DataFrame, version_order: list[str]) -> DataFrame:
-    """Reduce to one row per customer and load, which bounds the windows, and mark versions."""
-    by_customer = Window.partitionBy("customer_id")
-    later = by_customer.orderBy(F.desc(INGESTED_AT)).rowsBetween(Window.unboundedPreceding, -1)
+def _with_periods(sightings: DataFrame, few_loads: bool) -> DataFrame:
+    """Give a `period` to each of a customer's rows that differs from the one before."""
     content = F.struct("name", "email", title_case("segment").alias("segment"))
-    unchanged = F.col("content").eqNullSafe(F.lag("content").over(by_customer.orderBy(INGESTED_AT)))
-    return (
-        latest_per_key(sightings, _SIGHTING, version_order)
-        .withColumn("content", content)
-        .withColumn("valid_from", F.when(~unchanged, F.col(INGESTED_AT)))
-        .withColumn("valid_to", F.min("valid_from").over(later))
-        .withColumn("period", F.expr("if(valid_from IS NULL, NULL, struct(valid_from, valid_to))"))
-        .drop("content", "valid_from", "valid_to")
-    )
+    before = {"before": running_max(F.struct(INGESTED_AT, "content"), inclusive=False)}
+    ends = {"valid_to": running_min(F.col("valid_from"), inclusive=False)}
+
+    rows = sightings.withColumn("content", content)
+    rows = with_running(rows, ["customer_id"], [INGESTED_AT], before, few_loads)
+    rows = rows.selectExpr("*", f"if(content <=> before.content, NULL, {INGESTED_AT}) valid_from")
+    rows = with_running(rows, ["customer_id"], [F.desc(INGESTED_AT)], ends, few_loads)
+    period = "if(valid_from IS NULL, NULL, struct(valid_from, valid_to)) AS period"
+    return rows.selectExpr(*sightings.columns, period)

@@ -38,7 +38,7 @@ class CleanTable:
         arrived = latest(self.feed, raw)
         if self.stored.exists():
             held = self.stored.read_with_deleted()
-            held = lookup(held, raw.select(key), key, "semi", match_nulls=True)
+            held = lookup(held, raw.select(key).distinct(), key, "semi", match_nulls=True)
         else:
             held = arrived.limit(0).withColumn(DELETED, F.lit(False))
         is_later = F.struct(*order) > F.struct(*(f"{PREVIOUS}.{column}" for column in order))

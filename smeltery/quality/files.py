@@ -67,13 +67,13 @@ def saved_schema(warehouse: Warehouse, file_name: str) -> StructType:
 def preview_latest(files: DataFrame, rows: int = 5) -> DataFrame:
     """Show the header and the first `rows` lines of the files of each feed's last landing day."""
     lines = feed_files(files).withColumn("day", utc_day("landed_at"))
-    last_day = lines.groupBy("entity").agg(F.max("day").alias("day"))
-    latest = lookup(lines, last_day, ["entity", "day"], "semi")
+    one_day_per_feed = lines.groupBy("entity").agg(F.max("day").alias("day"))
+    latest = lookup(lines, F.broadcast(one_day_per_feed), ["entity", "day"], "semi")
     first = top_per_key(latest, ["file_name"], ["line_no"], rows + 1)
     return first.select("file_name", "line_no", "entity", "line_text")
 
 
-def judge_lines(lines: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame:
+def screen_lines(lines: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame:
     """Return a feed's data lines with the first `reason` to refuse each; null if there is none."""
     surplus = F.array_size("fields") - F.array_size("header")
     reason = F.when(surplus < 0, "too_few_fields").when(surplus > 0, "too_many_fields")
@@ -87,14 +87,14 @@ def judge_lines(lines: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame:
 def quarantine_malformed_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Store each feed's accepted rows and, apart from them, the malformed lines; return these."""
     headers = materialize(file_headers(feed_files(lines)))
-    judged = {feed: judge_lines(lines, headers, feed) for feed in FEEDS}
+    screened = {feed: screen_lines(lines, headers, feed) for feed in FEEDS}
     quarantine = warehouse.table("audit", "malformed_lines", "Landed lines for senders to correct")
-    refused = stack(judged.values()).where("reason IS NOT NULL")
+    refused = stack(screened.values()).where("reason IS NOT NULL")
     contents = {quarantine: refused.select("file_name", "line_no", "reason", "line_text")}
     for feed in FEEDS:
         description = f"The {feed.name} from well-formed landed lines"
         contents[warehouse.table("bronze", f"accepted_{feed.name}", description)] = (
-            judged[feed]
+            screened[feed]
             .where("reason IS NULL")
             .select(*typed_fields(feed), F.col("file_name").alias(SOURCE_FILE), "line_no")
         )
@@ -132,3 +132,32 @@ def schema_drift(lines: DataFrame) -> DataFrame:
             "actual_position",
         )
     )
+
+
+def rewrites(archive: DataFrame) -> DataFrame:
+    """Compare the first and the newest version of each feed file that was written again.
+
+    Incremental loading ignores a rewrite, so one that changed lines calls for a full refresh.
+    Lines are compared as bags: moving one changes nothing, and repeating one does.
+    """
+    spans = (
+        feed_files(archive)
+        .groupBy("file_name")
+        .agg(
+            F.count_distinct("landed_at").alias("versions"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+        .where("versions > 1")
+    )
+    gained = "count_if(landed_at = last_landed_at) - count_if(landed_at = first_landed_at)"
+    return (
+        lookup(archive, materialize(spans), ["file_name"])
+        .groupBy(*spans.columns, "line_text")
+        .agg(F.expr(f"{gained} AS gained"))
+        .groupBy(spans.columns)
+        .agg(
+            F.expr("sum(greatest(gained, 0)) AS added_lines"),
+            F.expr("sum(greatest(-gained, 0)) AS removed_lines"),
+        )
+    )

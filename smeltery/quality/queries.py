@@ -14,7 +14,7 @@ from smeltery.quality import deliveries, files, losses
 from smeltery.quality.suggestions import trial_suggestions
 from smeltery.session import side_by_side
 from smeltery.sources.datasets import read_dataset, read_raw
-from smeltery.sources.feeds import CUSTOMERS, FEEDS, INGESTED_AT, LINEAGE, ORDERS, Feed
+from smeltery.sources.feeds import CUSTOMERS, FEEDS, INGESTED_AT, LINEAGE, ORDERS, SOURCE_FILE, Feed
 from smeltery.sources.landing import inventory, newest_versions
 from smeltery.sources.site_files import read_lines
 from smeltery.sources.warehouse import Warehouse
@@ -67,6 +67,11 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.schema_drift(_landed_lines(spark, data_dir))
 
 
+def rewritten_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the feed files that were written again, with the lines they gained and lost."""
+    return files.rewrites(read_dataset(spark, data_dir, "landing_lines"))
+
+
 def defect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each delivery's rows and its missing emails or negative amounts."""
     return _for_both_feeds(spark, data_dir, deliveries.count_defects)
@@ -109,6 +114,17 @@ def expectation_metrics(
     return counts.select("rule_name", "entity", "action", "passed_rows", "failed_rows")
 
 
+def rule_counts_by_delivery(
+    spark: SparkSession, data_dir: str, rules: Mapping[Feed, Sequence[Expectation]] = RULES
+) -> DataFrame:
+    """Split each rule's counts by the file that gave the latest rows, to trace the failures."""
+
+    def count(feed: Feed, raw: DataFrame) -> DataFrame:
+        return measure(tidied(feed, latest(feed, raw)), rules.get(feed, ()), by=[SOURCE_FILE])
+
+    return _for_both_feeds(spark, data_dir, count)
+
+
 def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every delivered row that does not reach silver, and list them with the reason."""
     warehouse = Warehouse.temporary(spark)

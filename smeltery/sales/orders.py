@@ -13,7 +13,7 @@ from smeltery.functions.numbers import TOTAL, to_cents
 from smeltery.operators.expectations import survives
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import latest_per_key
-from smeltery.operators.running import order_statistics, running_max, with_running
+from smeltery.operators.running import has_few_values, order_statistics, running_max, with_running
 from smeltery.plans.gold import COMPLETED
 from smeltery.plans.silver import RULES, clean_orders_with_arrival, typed
 from smeltery.sources.feeds import INGESTED_AT, ORDERS
@@ -22,15 +22,18 @@ from smeltery.sources.scratch import materialize
 
 def status_transitions(raw_orders: DataFrame) -> DataFrame:
     """Count the moves between statuses, and the days that orders had spent in the earlier one."""
-    versions = typed(ORDERS, raw_orders, utc_day(INGESTED_AT).alias("day")).dropna(subset="order_id")
-    # One row per order and load remains, which bounds the window.
-    in_time = Window.partitionBy("order_id").orderBy(INGESTED_AT)
-    before = F.lag(F.struct("status", "day")).over(in_time)
+    few_loads = has_few_values(raw_orders, INGESTED_AT)
+
+    def with_row_before(rows: DataFrame) -> DataFrame:
+        before = {"before": running_max(F.struct(INGESTED_AT, "status", "day"), inclusive=False)}
+        rows = rows.select("order_id", INGESTED_AT, "status", utc_day(INGESTED_AT).alias("day"))
+        return with_running(rows, ["order_id"], [INGESTED_AT], before, few_loads)
+
+    versions = typed(ORDERS, raw_orders).dropna(subset="order_id")
+    loads = latest_per_key(versions, ["order_id", INGESTED_AT], ORDERS.version_order)
+    entries = with_row_before(loads).where("before IS NULL OR NOT before.status <=> status")
     return (
-        latest_per_key(versions, ["order_id", INGESTED_AT], ORDERS.version_order)
-        .withColumn("before", before)
-        .where("before IS NULL OR NOT before.status <=> status")
-        .withColumn("before", before)
+        with_row_before(entries)
         .where("before IS NOT NULL")
         .groupBy(F.expr("before.status AS from_status"), F.expr("status AS to_status"))
         .agg(

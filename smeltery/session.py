@@ -1,7 +1,8 @@
 """Spark session set-up, and running independent jobs of one session side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,23 +15,61 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates more classes than the default 100, and the next would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Streaming state grows with the number of keys, so on a cluster it is kept off the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On one machine, fixed costs outweigh the data. These settings avoid listing folders with a Spark
+# job, clearing large memory pages for tiny sorts, and starting a process per checksum or rename.
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.buffer.pageSize": "2m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+def _session(chosen: Mapping[str, str]) -> SparkSession:
+    return SparkSession.builder.appName("smeltery").config(map={**SETTINGS, **chosen}).getOrCreate()
+
+
+def cluster_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on whatever cluster `spark-submit` chose."""
-    builder = SparkSession.builder.appName("smeltery")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    return _session({**CLUSTER_SETTINGS, **(overrides or {})})
 
 
-def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(cores: int, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Return a single-machine session with one shuffle partition per core."""
-    local = {
-        "spark.master": f"local[{cores}]",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.showConsoleProgress": "false",
-    }
-    return build_session({**local, **(settings or {})})
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return _session({**LOCAL_SETTINGS, **sized, **(overrides or {})})
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from smeltery.operators.joins import lookup
 from smeltery.sources.feeds import SOURCE_FILE, Feed
+from smeltery.sources.scratch import materialize
 
 # Standard quoting and no trimming, so that every value but empty text survives the file.
 _DIALECT = {
@@ -55,4 +56,5 @@ class DailyDeliveries:
         """Leave out deliveries that were loaded before: a rewritten day has new part names."""
         if loaded is None:
             return batch
-        return lookup(batch, loaded.select(SOURCE_FILE).distinct(), [SOURCE_FILE], "anti")
+        known = materialize(loaded.select(SOURCE_FILE).distinct())
+        return lookup(batch, known, [SOURCE_FILE], "anti")

@@ -42,6 +42,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in filesystem.globStatus(location) or ())
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Return the bytes in a file, or in all files below a folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def open_with_arrow(spark: SparkSession, path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Return a file system handle that Python tasks can use, and `path` within it."""
     address = qualify(spark, path)

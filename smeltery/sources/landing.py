@@ -17,6 +17,7 @@ from smeltery.operators.joins import lookup
 from smeltery.sources.datasets import literal_rows
 from smeltery.sources.feeds import FEEDS, Feed
 from smeltery.sources.folders import open_with_arrow
+from smeltery.sources.scratch import materialize
 
 _BUFFER_BYTES = 8 << 20
 
@@ -41,10 +42,10 @@ def feed_files(lines: DataFrame) -> DataFrame:
 def newest_versions(archive: DataFrame) -> DataFrame:
     """Keep the archived lines that are in the folder now: a rewrite replaces the whole file."""
     newest = archive.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    return lookup(archive, newest, ["file_name", "landed_at"], "semi")
+    return lookup(archive, materialize(newest), ["file_name", "landed_at"], "semi")
 
 
-def land_files(lines: DataFrame, folder: str, lines_per_piece: int = 500_000) -> None:
+def land_files(lines: DataFrame, folder: str, lines_per_piece: int = 100_000) -> None:
     """Write `lines` as one UTF-8 file per `file_name`, in `line_no` order.
 
     Spark's writers choose their own file names, so the tasks write through Arrow. Sorting and

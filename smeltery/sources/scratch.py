@@ -5,7 +5,6 @@ size on disk is known, Spark broadcasts them only when they really are small.
 """
 
 import tempfile
-from functools import cache
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -14,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from smeltery.sources.folders import make_temporary_folder
 
+# The folder that this process made for itself within each shared folder.
+_own_folders: dict[str, str] = {}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -24,14 +26,12 @@ def _shared_folder(spark: SparkSession) -> str:
     return Path(tempfile.gettempdir()).as_uri()
 
 
-@cache
-def _session_folder(spark: SparkSession, shared: str) -> str:
-    return make_temporary_folder(spark, shared, f"smeltery-{uuid4().hex}")
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path in shared storage that lasts until the application ends."""
-    return f"{_session_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex[:12]}"
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = make_temporary_folder(spark, shared, f"smeltery-{uuid4().hex}")
+    return f"{_own_folders[shared]}/{purpose}-{uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

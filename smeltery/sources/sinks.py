@@ -1,0 +1,18 @@
+"""Handing a stream's micro-batches to a Python function."""
+
+from collections.abc import Callable
+from threading import Lock
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+# PySpark sets up its callbacks on the first `foreachBatch`, which two threads must not do at once.
+_CALLBACK_SETUP = Lock()
+
+
+def batch_writer(
+    stream: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str
+) -> DataStreamWriter:
+    """Return a writer that calls `store` with each batch and its id, and records its progress."""
+    with _CALLBACK_SETUP:
+        return stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)

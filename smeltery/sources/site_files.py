@@ -8,7 +8,6 @@ size, and each line is matched with the header of its file. Throughout, `lines`
 
 import hashlib
 import re
-from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -25,6 +24,7 @@ from smeltery.sources.landing import file_pattern
 from smeltery.sources.scratch import materialize
 
 _HEADER_NAME = "header_name"
+_MAX_COLUMNS = 10_000
 
 
 def read_text(reader: DataFrameReader | DataStreamReader, folder: str, *feeds: Feed) -> DataFrame:
@@ -110,9 +110,11 @@ def _column_for(header_name: str) -> str:
     return f"{readable}_{hashlib.sha256(header_name.encode()).hexdigest()[:8]}"
 
 
-def _widen(known: Mapping[str, str], header_names: Iterable[str], feed: Feed) -> dict[str, str]:
-    new = sorted(set(header_names) - {"", *feed.columns, *known})
-    return {**known, **{name: _column_for(name) for name in new}}
+def _header_names(headers: DataFrame) -> set[str]:
+    names = headers.select(F.explode("header")).distinct().take(_MAX_COLUMNS + 1)
+    if len(names) > _MAX_COLUMNS:
+        raise ValueError(f"The new files name over {_MAX_COLUMNS} columns. Do they lack headers?")
+    return {name for (name,) in names}
 
 
 @dataclass(frozen=True)
@@ -129,9 +131,9 @@ class SiteFiles:
         """Parse a batch of files, keeping as text every column that any file has added so far."""
         lines = number_lines(batch)
         headers = materialize(file_headers(lines))
-        names = headers.select(F.explode("header").alias("name")).distinct().collect()
-        known = {} if loaded is None else added_columns(loaded)
-        added = _widen(known, (row.name for row in names), self.feed)
+        added = {} if loaded is None else added_columns(loaded)
+        new = _header_names(headers) - {"", *self.feed.columns, *added}
+        added |= {name: _column_for(name) for name in sorted(new)}
         return data_lines(lines, headers).select(
             *typed_fields(self.feed),
             *(field(name).alias(added[name], metadata={_HEADER_NAME: name}) for name in added),

@@ -1,6 +1,5 @@
 """Streaming jobs over the delivered customer and order rows."""
 
-from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,13 +7,15 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.dates import seconds_between
 from smeltery.operators.expectations import survives
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import lookup, stack
 from smeltery.plans.silver import RULES, tidied, typed
 from smeltery.plans.upserts import SalesSummary
-from smeltery.sources.feeds import INGESTED_AT, LINEAGE, Feed
+from smeltery.sources.feeds import CUSTOMERS, FEEDS, INGESTED_AT, LINEAGE, ORDERS, Feed
 from smeltery.sources.tables import KeyedTable, Table
 from smeltery.streaming.jobs import StreamJob, first_sightings, upsert, upsert_job, with_entity
 
+_PAIR = ["order_id", "customer_id"]
+
 
 def clean_table(feed: Feed, raw: DataFrame, folder: str) -> StreamJob:
     """Keep a feed's silver table current.
@@ -31,13 +32,13 @@ def clean_table(feed: Feed, raw: DataFrame, folder: str) -> StreamJob:
     return upsert_job(folder, tidied(feed, latest), [feed.key], deleted=~survives(RULES[feed]))
 
 
-def sales_summary(raw: Mapping[Feed, DataFrame], folder: str) -> StreamJob:
+def sales_summary(raw_customers: DataFrame, raw_orders: DataFrame, folder: str) -> StreamJob:
     """Keep the gold table current, taking revenue back when an order or a customer changes."""
-    both = with_entity(raw)
+    both = with_entity({CUSTOMERS: raw_customers, ORDERS: raw_orders})
     summary = SalesSummary(both.sparkSession, folder)
 
     def store(batch: DataFrame, label: str) -> None:
-        summary.apply({feed: batch.where(F.col("entity") == feed.name) for feed in raw}, label)
+        summary.apply({feed: batch.where(F.col("entity") == feed.name) for feed in FEEDS}, label)
 
     return StreamJob(folder, both, store, summary.read)
 
@@ -49,12 +50,12 @@ def distinct_records(raw: DataFrame, folder: str) -> StreamJob:
 
 
 def quality_alerts(
-    raw: Mapping[Feed, DataFrame], folder: str, alert_percent: int = 20
+    raw_customers: DataFrame, raw_orders: DataFrame, folder: str, alert_percent: int = 20
 ) -> StreamJob:
     """Track the share of rows that break a dropping rule, in two-day windows that start daily."""
     verdicts = {
         feed: typed(feed, rows).select(INGESTED_AT, survives(RULES[feed]).alias("valid"))
-        for feed, rows in raw.items()
+        for feed, rows in ((CUSTOMERS, raw_customers), (ORDERS, raw_orders))
     }
     windows = (
         with_entity(verdicts)
@@ -72,6 +73,24 @@ def quality_alerts(
     return upsert_job(folder, windows, ["entity", "window_start"])
 
 
+def _outcomes(orders: DataFrame, arrivals: DataFrame, patience: timedelta) -> DataFrame:
+    """Compare orders with their customer's arrival. One that was not early has no `outcome`."""
+    customers = arrivals.where("order_id IS NULL").selectExpr("customer_id", "seen_at AS arrival")
+    wait = seconds_between("seen_at", "arrival")
+    outcome = F.when(wait <= 0, None).when(wait <= patience.total_seconds(), "matched")
+    return (
+        lookup(orders, customers, ["customer_id"], "left")
+        .withColumn("outcome", outcome.otherwise("unmatched"))
+        .where("outcome IS NOT NULL OR listed")
+        .selectExpr(
+            *_PAIR,
+            "seen_at AS order_seen_at",
+            "if(outcome = 'matched', arrival, NULL) AS customer_seen_at",
+            "outcome",
+        )
+    )
+
+
 def early_orders(
     raw_customers: DataFrame,
     raw_orders: DataFrame,
@@ -83,45 +102,28 @@ def early_orders(
     A late row can only move an arrival to an earlier time. So a batch can affect just its own
     orders, and those listed orders whose customer it brings.
     """
-    spark, pair = raw_orders.sparkSession, ["order_id", "customer_id"]
-    arrivals = KeyedTable(spark, f"{folder}/arrivals", pair)
-    outcomes = KeyedTable(spark, f"{folder}/outcomes", pair)
+    arrivals = KeyedTable(raw_orders.sparkSession, f"{folder}/arrivals", _PAIR)
+    outcomes = KeyedTable(raw_orders.sparkSession, f"{folder}/outcomes", _PAIR)
     # A customer's own arrival is the pair without an order id.
-    first_seen = (
-        raw_orders.select(*pair, INGESTED_AT)
-        .dropna()
-        .unionByName(raw_customers.select("customer_id", INGESTED_AT).dropna(), True)
-        .groupBy(pair)
-        .agg(F.min(INGESTED_AT).alias("seen_at"))
-    )
+    sightings = [
+        raw_orders.select(*_PAIR, INGESTED_AT).dropna(),
+        raw_customers.select("customer_id", INGESTED_AT).dropna(),
+    ]
+    first_seen = stack(sightings).groupBy(_PAIR).agg(F.min(INGESTED_AT).alias("seen_at"))
 
     def store(batch: DataFrame, label: str) -> None:
         upsert(arrivals, batch, label)
         changed = arrivals.read_parts(label)
-        orders = changed.where("order_id IS NOT NULL").selectExpr(*pair, "seen_at", "false listed")
+        orders = changed.dropna(subset="order_id").selectExpr(*_PAIR, "seen_at", "false AS listed")
         if outcomes.exists():
             arrived = changed.where("order_id IS NULL").select("customer_id")
             listed = lookup(outcomes.read(), arrived, ["customer_id"], "semi")
             orders = (
-                orders.union(listed.selectExpr(*pair, "order_seen_at", "true"))
-                .groupBy(pair)
+                orders.union(listed.selectExpr(*_PAIR, "order_seen_at", "true"))
+                .groupBy(_PAIR)
                 .agg(F.min("seen_at").alias("seen_at"), F.bool_or("listed").alias("listed"))
             )
-        customers = arrivals.read().where("order_id IS NULL")
-        customers = customers.selectExpr("customer_id", "seen_at AS arrival")
-        matched = seconds_between("seen_at", "arrival") <= patience.total_seconds()
-        outcome = F.when(F.expr("arrival <= seen_at"), None).when(matched, "matched")
-        changes = (
-            lookup(orders, customers, ["customer_id"], "left")
-            .withColumn("outcome", outcome.otherwise("unmatched"))
-            .where("outcome IS NOT NULL OR listed")
-            .selectExpr(
-                *pair,
-                "seen_at AS order_seen_at",
-                "if(outcome = 'matched', arrival, NULL) AS customer_seen_at",
-                "outcome",
-            )
-        )
+        changes = _outcomes(orders, arrivals.read(), patience)
         outcomes.merge(changes, label, deleted=F.isnull("outcome"))
 
     return StreamJob(folder, first_seen, store, outcomes.read)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.operators.joins import stack
 from smeltery.sources.feeds import Feed
+from smeltery.sources.sinks import batch_writer
 from smeltery.sources.tables import KeyedTable
 
 
@@ -31,13 +32,8 @@ class StreamJob:
         def store_batch(batch: DataFrame, batch_id: int) -> None:
             self.store(batch, f"batch-{batch_id}")
 
-        return (
-            self.changes.writeStream.outputMode("update")
-            .foreachBatch(store_batch)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = batch_writer(self.changes, store_batch, f"{self.folder}/checkpoint")
+        return writer.outputMode("update").trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the stored result."""

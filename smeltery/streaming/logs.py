@@ -7,32 +7,32 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.dates import SECONDS_PER_DAY, seconds_between, utc_day
 from smeltery.functions.numbers import USAGE, sum_or_zero
-from smeltery.monitoring.definitions import matching_names
 from smeltery.monitoring.runs import FAILED
 from smeltery.operators.joins import lookup, stack
-from smeltery.sources.scratch import materialize
 from smeltery.sources.tables import KeyedTable, Table
 from smeltery.streaming.jobs import StreamJob, first_sightings, upsert, upsert_job
 
 _RUN = ["job_id", "run_id"]
 
 
-def run_counts(job_runs: DataFrame, job_versions: DataFrame, pattern: str, folder: str) -> StreamJob:
-    """Count the results of the matching jobs per day, each once however often it is logged."""
+def run_counts(jobs: DataFrame, job_runs: DataFrame, folder: str) -> StreamJob:
+    """Count the results of some `jobs` per day, each once however often it is logged."""
     key = ["end_date", "result_state"]
+    tallies = Table(job_runs.sparkSession, f"{folder}/last_batch")
     counts = KeyedTable(job_runs.sparkSession, f"{folder}/counts", key)
-    jobs = matching_names(job_versions, "job_id", pattern)
     outcomes = job_runs.select(*_RUN, "period_end_time", "result_state").dropna()
 
     def store(batch: DataFrame, label: str) -> None:
         # Storing the tallies reads the whole batch, which the join alone might skip.
-        tallies = materialize(
+        tallies.replace(
             batch.withColumn("end_date", utc_day("period_end_time"))
             .groupBy("job_id", *key)
-            .agg(F.count("*").alias("run_count"), F.max("period_end_time").alias("last_ended_at"))
+            .agg(F.count("*").alias("run_count"), F.max("period_end_time").alias("last_ended_at")),
+            label,
         )
-        added = lookup(tallies, jobs, ["job_id"], "semi").drop("job_id")
-        before = [lookup(counts.read(), added.select(key), key, "semi")] if counts.exists() else []
+        added = lookup(tallies.read(), jobs, ["job_id"], "semi").drop("job_id")
+        days = added.select(key).distinct()
+        before = [lookup(counts.read(), days, key, "semi")] if counts.exists() else []
         totals = (F.sum("run_count"), F.max("last_ended_at"))
         counts.merge(stack([added, *before]).groupBy(key).agg(*totals).toDF(*added.columns), label)
 
@@ -63,7 +63,7 @@ def _match_failures(task_failures: DataFrame, run_failures: DataFrame) -> DataFr
 
 
 def failure_alerts(job_runs: DataFrame, task_runs: DataFrame, folder: str) -> StreamJob:
-    """Raise one alert for each failed task of a failed run, whichever of the two is logged first."""
+    """Raise one alert for each failed task of a failed run, whichever is logged first."""
     seen = Table(job_runs.sparkSession, f"{folder}/failures")
     alerts = Table(job_runs.sparkSession, f"{folder}/alerts")
     # The failure of a run is one without a task key.

@@ -1,75 +1,60 @@
 """The streaming jobs, each fed the datasets in a folder batch by batch until they are used up."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.monitoring.definitions import matching_names
 from smeltery.monitoring.queries import WATCHED_NAMES
-from smeltery.session import side_by_side
 from smeltery.sources.datasets import read_dataset
-from smeltery.sources.feeds import CUSTOMERS, FEEDS, ORDERS, Feed
-from smeltery.sources.scratch import scratch_folder
+from smeltery.sources.feeds import CUSTOMERS
 from smeltery.streaming import feeds, logs
-from smeltery.streaming.replay import replay_dataset
-
-
-def _replay_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return side_by_side(spark, lambda name: replay_dataset(spark, data_dir, name), names)
-
+from smeltery.streaming.replay import replay_through
 
-def _replay_feeds(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
-    streams = _replay_all(spark, data_dir, *(f"raw_{feed.name}" for feed in FEEDS))
-    return dict(zip(FEEDS, streams, strict=True))
+_BOTH_FEEDS = ["raw_customers", "raw_orders"]
 
 
 def stream_silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the clean customer table from rows that arrive in any order."""
-    raw = replay_dataset(spark, data_dir, "raw_customers")
-    return feeds.clean_table(CUSTOMERS, raw, scratch_folder(spark, "stream")).catch_up()
+    return replay_through(spark, data_dir, ["raw_customers"], partial(feeds.clean_table, CUSTOMERS))
 
 
 def stream_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the sales summary from the customer and order streams."""
-    raw = _replay_feeds(spark, data_dir)
-    return feeds.sales_summary(raw, scratch_folder(spark, "stream")).catch_up()
+    return replay_through(spark, data_dir, _BOTH_FEEDS, feeds.sales_summary)
 
 
 def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each order record on only once."""
-    raw = replay_dataset(spark, data_dir, "raw_orders")
-    return feeds.distinct_records(raw, scratch_folder(spark, "stream")).catch_up()
+    return replay_through(spark, data_dir, ["raw_orders"], feeds.distinct_records)
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each two-day span in which a fifth of a feed's rows are defective."""
-    raw = _replay_feeds(spark, data_dir)
-    return feeds.quality_alerts(raw, scratch_folder(spark, "stream")).catch_up()
+    return replay_through(spark, data_dir, _BOTH_FEEDS, feeds.quality_alerts)
 
 
 def stream_early_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the orders that came before their customer, and whether it came within a week."""
-    raw, folder = _replay_feeds(spark, data_dir), scratch_folder(spark, "stream")
-    return feeds.early_orders(raw[CUSTOMERS], raw[ORDERS], folder).catch_up()
+    return replay_through(spark, data_dir, _BOTH_FEEDS, feeds.early_orders)
 
 
 def stream_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily counts of the watched jobs' results."""
-    log = replay_dataset(spark, data_dir, "job_runs")
-    versions = read_dataset(spark, data_dir, "job_versions")
-    return logs.run_counts(log, versions, WATCHED_NAMES, scratch_folder(spark, "stream")).catch_up()
+    jobs = matching_names(read_dataset(spark, data_dir, "job_versions"), "job_id", WATCHED_NAMES)
+    return replay_through(spark, data_dir, ["job_runs"], partial(logs.run_counts, jobs))
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each task that failed in a failed run."""
-    job_runs, task_runs = _replay_all(spark, data_dir, "job_runs", "task_runs")
-    return logs.failure_alerts(job_runs, task_runs, scratch_folder(spark, "stream")).catch_up()
+    return replay_through(spark, data_dir, ["job_runs", "task_runs"], logs.failure_alerts)
 
 
 def stream_silent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs that stopped reporting without a result."""
-    log = replay_dataset(spark, data_dir, "job_runs")
-    return logs.silent_runs(log, scratch_folder(spark, "stream")).catch_up()
+    return replay_through(spark, data_dir, ["job_runs"], logs.silent_runs)
 
 
 def stream_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each job's daily usage current as records and corrections arrive."""
-    usage = replay_dataset(spark, data_dir, "billing_usage")
-    return logs.daily_usage(usage, scratch_folder(spark, "stream")).catch_up()
+    return replay_through(spark, data_dir, ["billing_usage"], logs.daily_usage)

@@ -1,12 +1,19 @@
-"""Playing a stored dataset back as a stream."""
+"""Playing stored datasets back through a streaming job."""
 
+from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.session import settings, side_by_side
 from smeltery.sources.datasets import dataset_path, read_dataset
+from smeltery.sources.folders import size_of
 from smeltery.sources.scratch import scratch_folder
+from smeltery.streaming.jobs import StreamJob
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_BYTES_PER_PARTITION = 512 << 10
 
 
 def replay_dataset(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
@@ -27,3 +34,21 @@ def replay_dataset(spark: SparkSession, data_dir: str, name: str, batches: int =
         rows.write.mode("append").parquet(path)
     options["maxFilesPerTrigger"] = max(1, ceil(files / batches))
     return spark.readStream.schema(rows.schema).options(**options).parquet(path)
+
+
+def replay_through(
+    spark: SparkSession, data_dir: str, names: Sequence[str], build: Callable[..., StreamJob]
+) -> DataFrame:
+    """Run `build(*streams, folder)` over the named datasets to their end, and return its result.
+
+    Adaptive execution cannot merge a stream's partitions, and each commits state in every batch.
+    So datasets that are too small to fill the session's partitions get fewer.
+    """
+    streams = side_by_side(spark, lambda name: replay_dataset(spark, data_dir, name), names)
+    job = build(*streams, scratch_folder(spark, "stream"))
+    size = sum(size_of(spark, dataset_path(data_dir, name)) for name in names)
+    partitions = min(int(spark.conf.get(_PARTITIONS)), 2 + size // _MIN_BYTES_PER_PARTITION)
+    with settings(spark, {_PARTITIONS: str(partitions)}):
+        query = job.start(availableNow=True)
+    query.awaitTermination()
+    return job.read()

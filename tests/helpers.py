@@ -3,7 +3,6 @@
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -107,22 +106,6 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result, expected)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def executed_plan(rows: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution ended with."""
     rows.collect()

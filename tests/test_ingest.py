@@ -15,13 +15,14 @@ from smeltery.quality.files import (
     saved_schema,
     schemas_table,
 )
+from smeltery.session import settings
 from smeltery.sources.datasets import literal_rows, read_dataset, read_raw
 from smeltery.sources.deliveries import DailyDeliveries
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, ORDERS
 from smeltery.sources.landing import feed_files, inventory, land_files, newest_versions
 from smeltery.sources.site_files import SiteFiles, added_columns, read_lines
 from smeltery.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, at, drop_file, local_path, rows_of, settings
+from tests.helpers import assert_same_rows, at, drop_file, local_path, rows_of
 
 LINES = "file_name string, line_no bigint, line_text string"
 

@@ -1,84 +1,77 @@
 """Each streaming job resumes after a stop, and ends with the result of its batch statement."""
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from smeltery.monitoring.definitions import matching_names
 from smeltery.portable_sql import statement
-from smeltery.sources.datasets import read_dataset
-from smeltery.sources.feeds import CUSTOMERS, FEEDS
+from smeltery.session import CLUSTER_SETTINGS, settings
+from smeltery.sources.datasets import dataset_path, read_dataset
+from smeltery.sources.feeds import CUSTOMERS
 from smeltery.sources.tables import Table
 from smeltery.streaming import feeds, logs
+from smeltery.streaming.queries import stream_drop_replays
 from smeltery.streaming.replay import replay_dataset
 from tests.helpers import assert_matches_sql, scattered
 
-
-class Inputs:
-    """Streams over a copy of the datasets that has three files each, in no order of time."""
-
-    def __init__(self, spark, source, copy):
-        self.spark, self.source, self.copy = spark, source, copy
-
-    def stream(self, name):
-        folder = self.copy / f"{name}.parquet"
-        if not folder.exists():
-            for rows in scattered(self.table(name), 3):
-                rows.coalesce(1).write.mode("append").parquet(str(folder))
-        return replay_dataset(self.spark, str(self.copy), name)
-
-    def feeds(self):
-        return {feed: self.stream(f"raw_{feed.name}") for feed in FEEDS}
-
-    def table(self, name):
-        return read_dataset(self.spark, self.source, name)
-
-
 JOBS = {
-    "silver_customers": lambda i, to: feeds.clean_table(CUSTOMERS, i.stream("raw_customers"), to),
-    "sales_summary": lambda i, to: feeds.sales_summary(i.feeds(), to),
-    "drop_replays": lambda i, to: feeds.distinct_records(i.stream("raw_orders"), to),
-    "quality_alerts": lambda i, to: feeds.quality_alerts(i.feeds(), to),
-    "early_orders": lambda i, to: feeds.early_orders(*i.feeds().values(), to),
-    "run_counts": lambda i, to: logs.run_counts(
-        i.stream("job_runs"), i.table("job_versions"), "%ETL%", to
-    ),
-    "failure_alerts": lambda i, to: logs.failure_alerts(
-        i.stream("job_runs"), i.stream("task_runs"), to
-    ),
-    "silent_runs": lambda i, to: logs.silent_runs(i.stream("job_runs"), to),
-    "daily_usage": lambda i, to: logs.daily_usage(i.stream("billing_usage"), to),
+    "silver_customers": (partial(feeds.clean_table, CUSTOMERS), ["raw_customers"]),
+    "sales_summary": (feeds.sales_summary, ["raw_customers", "raw_orders"]),
+    "drop_replays": (feeds.distinct_records, ["raw_orders"]),
+    "quality_alerts": (feeds.quality_alerts, ["raw_customers", "raw_orders"]),
+    "early_orders": (feeds.early_orders, ["raw_customers", "raw_orders"]),
+    "run_counts": (logs.run_counts, ["job_runs"]),
+    "failure_alerts": (logs.failure_alerts, ["job_runs", "task_runs"]),
+    "silent_runs": (logs.silent_runs, ["job_runs"]),
+    "daily_usage": (logs.daily_usage, ["billing_usage"]),
 }
 
 
 @pytest.fixture(scope="module")
-def inputs(spark, awkward_dir, tmp_path_factory):
-    return Inputs(spark, awkward_dir, tmp_path_factory.mktemp("streams"))
+def scattered_dir(spark, awkward_dir, tmp_path_factory):
+    """A copy of the streamed datasets with three files each, in no order of time."""
+    folder = str(tmp_path_factory.mktemp("streams"))
+    for name in {name for _, names in JOBS.values() for name in names}:
+        for rows in scattered(read_dataset(spark, awkward_dir, name), 3):
+            rows.coalesce(1).write.mode("append").parquet(dataset_path(folder, name))
+    return folder
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_stops_within_and_after_a_batch_lose_and_double_nothing(inputs, tmp_path, monkeypatch, name):
+def test_stops_within_and_after_a_batch_lose_and_double_nothing(
+    spark, awkward_dir, scattered_dir, tmp_path, monkeypatch, name
+):
+    build, datasets = JOBS[name]
+    if build is logs.run_counts:
+        versions = read_dataset(spark, awkward_dir, "job_versions")
+        build = partial(build, matching_names(versions, "job_id", "%ETL%"))
     write = Table._write
 
+    def new_job():
+        streams = (replay_dataset(spark, scattered_dir, dataset) for dataset in datasets)
+        return build(*streams, str(tmp_path))
+
     def stop_after_a_write(table, rows, mode, label):
         write(table, rows, mode, label)
-        if label == "batch-1":
+        if label == "batch-0":
             raise OSError("stopped within a batch")
 
     def stop_after_storing(batch, label):
-        job.store(batch, label)
-        if label == "batch-2":
+        second.store(batch, label)
+        if label == "batch-1":
             raise OSError("stopped after a batch")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="within"):
         patch.setattr(Table, "_write", stop_after_a_write)
-        JOBS[name](inputs, str(tmp_path)).catch_up()
-    job = JOBS[name](inputs, str(tmp_path))
+        new_job().catch_up()
+    second = new_job()
     with pytest.raises(StreamingQueryException, match="stopped after"):
-        replace(job, store=stop_after_storing).catch_up()
+        replace(second, store=stop_after_storing).catch_up()
 
-    result = JOBS[name](inputs, str(tmp_path)).catch_up()
-    assert_matches_sql(result, inputs.source, statement(f"stream_{name}"))
+    assert_matches_sql(new_job().catch_up(), awkward_dir, statement(f"stream_{name}"))
 
 
 def test_a_single_file_is_replayed_whole_in_several_batches(spark, awkward_dir, tmp_path):
@@ -86,3 +79,9 @@ def test_a_single_file_is_replayed_whole_in_several_batches(spark, awkward_dir,
     query = logs.daily_usage(usage, str(tmp_path)).start(availableNow=True)
     query.awaitTermination()
     assert [progress.numInputRows for progress in query.recentProgress] == [100, 100, 100]
+
+
+def test_state_can_be_kept_off_the_heap(spark, awkward_dir):
+    with settings(spark, CLUSTER_SETTINGS):
+        records = stream_drop_replays(spark, awkward_dir)
+    assert_matches_sql(records, awkward_dir, statement("stream_drop_replays"))
