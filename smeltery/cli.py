@@ -81,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = command("daily", _daily, place, reload)
     for feed in FEEDS:
-        daily.add_argument(f"--{feed.name}", required=True, help=f"the day's {feed.name} as Parquet")
+        daily.add_argument(f"--{feed.name}", required=True, help="the day's records, as Parquet")
     today = datetime.now(UTC).date()
     daily.add_argument("--day", type=date.fromisoformat, default=today, help="today by default")
     command("refresh", _refresh, place, reload)

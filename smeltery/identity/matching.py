@@ -44,7 +44,8 @@ class MatchModel:
         """Return the chance that a pair is a match."""
         log_odds = F.lit(log(self.match_share / (1 - self.match_share)))
         for name, levels in self.chances.items():
-            evidence = (F.when(F.col(name) == level, log(m / u)) for level, (m, u) in levels.items())
+            found = F.col(name)
+            evidence = (F.when(found == level, log(m / u)) for level, (m, u) in levels.items())
             log_odds += F.coalesce(*evidence, F.lit(0.0))
         return 1 / (1 + F.exp(-log_odds))
 

@@ -4,7 +4,8 @@ WITH RECURSIVE holdings AS (
           FROM raw_customers WHERE customer_id IS NOT NULL AND contains(email, '@'))
     QUALIFY count(*) OVER (PARTITION BY address) <= 10
 ), links AS (
-    SELECT a.customer_id AS here, b.customer_id AS there FROM holdings a JOIN holdings b USING (address)
+    SELECT a.customer_id AS here, b.customer_id AS there
+    FROM holdings a JOIN holdings b USING (address)
 ), reach AS (
     SELECT customer_id, customer_id AS reached FROM raw_customers WHERE customer_id IS NOT NULL
     UNION

@@ -34,7 +34,8 @@ def order_cancellation_model(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Score the pending and the recently settled orders by their chance of being cancelled."""
-    customers, raw_orders = read_clean(spark, data_dir, CUSTOMERS), read_raw(spark, data_dir, ORDERS)
+    customers = read_clean(spark, data_dir, CUSTOMERS)
+    raw_orders = read_raw(spark, data_dir, ORDERS)
     return score_cancellations(customers, raw_orders, HOLDOUT_FROM, _new_run(spark, folder))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.models.classification import SEGMENTS, feature_vector, fit_classifier
 from smeltery.models.store import ModelRun
 from smeltery.sources.datasets import literal_rows
-from smeltery.sources.scratch import materialize, materialize_measured
+from smeltery.sources.scratch import materialize_measured
 
 _DOMAIN_WORD_SLOTS = 256
 
@@ -86,7 +86,12 @@ def cluster_by_value(
     points = buyers.select("*", feature_vector(*measures))
     scaling = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
     k_means = KMeans(
-        featuresCol="scaled", predictionCol="cluster_id", k=clusters, seed=seed, maxIter=100, tol=5e-3
+        featuresCol="scaled",
+        predictionCol="cluster_id",
+        k=clusters,
+        seed=seed,
+        maxIter=100,
+        tol=5e-3,
     )
     fitted = Pipeline(stages=[scaling, k_means]).fit(points)
     figures = [(seen["rows"], fitted.stages[-1].summary.trainingCost / seen["rows"])]

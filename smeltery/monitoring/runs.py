@@ -50,7 +50,10 @@ def success_rates(runs: DataFrame, job_versions: DataFrame, since: datetime) ->
     speeds = order_statistics(finished.where(SUCCEEDED), ["job_id"], "duration_seconds", positions)
     return (
         finished.groupBy("job_id")
-        .agg(F.count("*").alias("finished_runs"), F.expr(f"count_if({SUCCEEDED}) AS succeeded_runs"))
+        .agg(
+            F.count("*").alias("finished_runs"),
+            F.count_if(F.expr(SUCCEEDED)).alias("succeeded_runs"),
+        )
         .join(speeds, "job_id", "left")
         .join(current_names(job_versions, "job_id", "job_name"), "job_id", "left")
         .selectExpr(

@@ -12,6 +12,7 @@ SELECT pipeline_id, flow_name, count(completed_at) AS completions,
        max(completed_at) AS last_completed_at,
        max(epoch_us(completed_at) - epoch_us(previous)) / 1e6 AS longest_gap_seconds,
        coalesce(last_completed_at < '2025-03-30 12:00:00+00', true) AS stale
-FROM (SELECT pipeline_id, last(name ORDER BY change_time) AS flow_name FROM flow_versions GROUP BY 1)
+FROM (SELECT pipeline_id, last(name ORDER BY change_time) AS flow_name
+      FROM flow_versions GROUP BY 1)
 LEFT JOIN gaps USING (pipeline_id)
 GROUP BY pipeline_id, flow_name

@@ -10,4 +10,5 @@ WITH RECURSIVE parents AS (
 )
 SELECT run_id, root_run_id, depth, chain_runs
 FROM parents
-LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY root_run_id) AS chain_runs FROM walk) USING (run_id)
+LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY root_run_id) AS chain_runs FROM walk)
+    USING (run_id)

@@ -5,7 +5,8 @@ WITH RECURSIVE times AS (
            count(*) OVER (PARTITION BY job_id, run_id) AS task_count
     FROM task_attempts GROUP BY job_id, run_id, task_key
 ), steps AS (
-    SELECT times.*, unnest(depends_on) AS upstream FROM times JOIN job_tasks USING (job_id, task_key)
+    SELECT times.*, unnest(depends_on) AS upstream
+    FROM times JOIN job_tasks USING (job_id, task_key)
 ), chains AS (
     SELECT job_id, run_id, task_key AS upstream, took AS so_far, 1 AS tasks FROM times
     UNION

@@ -8,7 +8,8 @@ WITH sums AS (
     GROUP BY job_id, task_key
     HAVING count(*) >= 10 AND count(DISTINCT x) >= 2
 )
-SELECT job_id, task_key, points, (points * sxy - sx * sy) / (points * sxx - sx * sx) AS seconds_per_day,
+SELECT job_id, task_key, points,
+       (points * sxy - sx * sy) / (points * sxx - sx * sx) AS seconds_per_day,
        (sy - seconds_per_day * sx) / points AS current_seconds,
        current_seconds + 30 * seconds_per_day AS projected_seconds
 FROM sums

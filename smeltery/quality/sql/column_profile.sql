@@ -1,6 +1,7 @@
 -- Nulls, distinct values, the commonest value, blanks and the longest text of each column.
 WITH cells AS (
-    SELECT 'customers' AS entity, unnest(['customer_id', 'name', 'email', 'segment']) AS column_name,
+    SELECT 'customers' AS entity,
+           unnest(['customer_id', 'name', 'email', 'segment']) AS column_name,
            unnest([customer_id, name, email, segment]) AS cell
     FROM raw_customers
     UNION ALL

@@ -8,5 +8,6 @@ SELECT 'valid_amount', 'orders', 'drop', count(*) FILTER (amount > 0) AS passed,
 FROM ranked_orders WHERE place = 1
 UNION ALL
 SELECT 'valid_status', 'orders', 'warn',
-       count(*) FILTER (status IN ('completed', 'pending', 'cancelled')) AS passed, count(*) - passed
+       count(*) FILTER (status IN ('completed', 'pending', 'cancelled')) AS passed,
+       count(*) - passed
 FROM ranked_orders WHERE place = 1

@@ -72,7 +72,9 @@ def restatements(raw_orders: DataFrame) -> DataFrame:
         latest_per_key(versions, ["order_id", "day"], ORDERS.version_order)
         .withColumn("next_day", F.lead("day").over(Window.partitionBy("order_id").orderBy("day")))
         .where(survives(RULES[ORDERS]) & F.expr(COMPLETED))
-        .selectExpr("order_date", "stack(2, day, amount, next_day, -amount) AS (ingest_date, entry)")
+        .selectExpr(
+            "order_date", "stack(2, day, amount, next_day, -amount) AS (ingest_date, entry)"
+        )
         .dropna()
         .groupBy("order_date", "ingest_date")
         .agg(F.sum("entry").alias("change"))

@@ -7,6 +7,7 @@ WITH centred AS (
 ), spread_out AS (
     SELECT *, median(abs(cents - middle)) OVER (PARTITION BY customer_id) AS spread FROM centred
 )
-SELECT order_id, customer_id, amount, middle / 100 AS median_amount, spread / 100 AS median_deviation
+SELECT order_id, customer_id, amount, middle / 100 AS median_amount,
+       spread / 100 AS median_deviation
 FROM spread_out
 WHERE spread > 0 AND abs(cents - middle) > 10 * spread

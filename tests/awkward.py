@@ -35,12 +35,14 @@ JOBS = ["900000000000101", "900000000000202", "j3", "j4", ""]
 FLOWS = ["f10a0000-0000-4000-8000-000000000001", "f2", "j3", "f4"]
 DEFINITION_NAMES = [None, "ETL", "ETL Orchestration", "Orchestration ETL", "etl", "日次 ETL v2"]
 RESULTS = [None, None, "SUCCEEDED", "SUCCEEDED", "FAILED", "TIMED_OUT", "CANCELLED", "failed"]
+TRIGGERS = [None, "CRON", "CRON", "cron"]
 TASKS = ["a", "b", "c", "d", "e", "f", "A"]
 
+CUSTOMER_HEADER = "customer_id,name,email,segment"
 ORDER_HEADER = "order_id,customer_id,amount,status,order_date"
 FILES = {
-    ("customers_1.csv", "03-11"): ["customer_id,name,email,segment", "c1,Ann,a@x,smb", "c2,Bo,b@x,"],
-    ("customers_1.csv", "03-22"): ["customer_id,name,email,segment", "c1,Rewritten,,smb"],
+    ("customers_1.csv", "03-11"): [CUSTOMER_HEADER, "c1,Ann,a@x,smb", "c2,Bo,b@x,"],
+    ("customers_1.csv", "03-22"): [CUSTOMER_HEADER, "c1,Rewritten,,smb"],
     ("customers_2.csv", "03-20 23:59"): [
         *("", "   ", "email,customer_id,email,,Name", "c@x,c3,second,extra,Cy", "\t", ""),
         *('"d,d"@x,c4', "email,customer_id,email,,Name", " e@x , c5 ,,,,,surplus", "f@x,c6\r"),
@@ -53,7 +55,8 @@ FILES = {
         *(ORDER_HEADER, "o1,c1,10.005,completed,2025-03-01", "o1,c1,10.005,completed,2025-03-01"),
         *("o2,c1,1e3,completed,2025-3-1", "o3,c2, 5,completed,", "o4,c3,5.,completed,2025-02-30"),
         *("o5,c3,007,completed,2025-02-30", "o6,c3,-0,,2025-03-01 ", "o7,c3", ",,,,", ",,,,,"),
-        *("o8,c7,٣,completed,2025-03-01", "o9,c7,9,completed,2024-02-29", "o10,c1,9,x,2025-03-01\r"),
+        *("o8,c7,٣,completed,2025-03-01", "o9,c7,9,completed,2024-02-29"),
+        "o10,c1,9,x,2025-03-01\r",
     ],
     ("orders_1.csv", "03-25"): [ORDER_HEADER + ",Amount", "o1,c1,99,completed,2025-03-02,capital"],
     ("orders_2.csv", "03-13"): ["amount,order_id,customer_id,status", "3,o11,c2,completed"],
@@ -63,7 +66,10 @@ FILES = {
         "o12,web,WEB,dots,lineage,nameless,again,padded,n,h,day",
         ",shop",
     ],
-    ("orders_0.csv", "03-21"): [ORDER_HEADER + ",discount,7", "o9,c1,20,completed,2025-03-03,0.5,8"],
+    ("orders_0.csv", "03-21"): [
+        ORDER_HEADER + ",discount,7",
+        "o9,c1,20,completed,2025-03-03,0.5,8",
+    ],
     ("orders_4.csv", "03-25 23:59"): [ORDER_HEADER],
     ("Orders_5.csv", "03-30"): [ORDER_HEADER, "no,c1,1,completed,2025-03-01"],
     ("orders_5.csv.gz", "03-30"): [ORDER_HEADER, "no,c1,1,completed,2025-03-01", ""],
@@ -94,8 +100,8 @@ def awkward_datasets(seed: int) -> dict[str, list[tuple]]:
         return start, start + timedelta(minutes=pick([-5, 0, 15, 60, 60, 120]))
 
     def delivered(feed, records):
-        sent = with_copies(records)
-        return with_copies([(*row, f"{feed}_{pick(FILE_ENDINGS)}", pick(LOAD_TIMES)) for row in sent])
+        files = [f"{feed}_{ending}" for ending in FILE_ENDINGS]
+        return with_copies([(*row, pick(files), pick(LOAD_TIMES)) for row in with_copies(records)])
 
     def customer():
         email = mostly(mostly("none@x", [f"p{n}@x" for n in range(200)], 0.2), EMAILS, 0.8)
@@ -106,13 +112,14 @@ def awkward_datasets(seed: int) -> dict[str, list[tuple]]:
         amount = mostly(float(random.randint(95, 105)), AMOUNTS, 0.7)
         day = date(2025, 3, 31) - timedelta(days=pick([-1, 0, 7, 8, 30, 31, *range(60)]))
         status = mostly("completed", STATUSES, 0.55)
-        return order_id, mostly("c0", [*CUSTOMER_IDS, "?"]), amount, status, mostly(None, [day], 0.1)
+        customer_id = mostly("c0", [*CUSTOMER_IDS, "?"])
+        return order_id, customer_id, amount, status, mostly(None, [day], 0.1)
 
     def job_run():
         run_id = mostly(0, range(150), 0.15)
         job_id = mostly(JOBS[0 if run_id < 50 else run_id % len(JOBS)], JOBS, 0.95)
         parent = mostly(None, [run_id - 1] * 12 + [run_id, run_id + 1, run_id // 2, 999], 0.3)
-        return run_id, job_id, *period(), pick(RESULTS), pick([None, "CRON", "CRON", "cron"]), parent
+        return run_id, job_id, *period(), pick(RESULTS), pick(TRIGGERS), parent
 
     def task_run():
         run_id = mostly(0, range(60), 0.15)

@@ -23,7 +23,10 @@ DAY = date(2025, 3, 1)
 def records(spark, amounts, first_id=0):
     """Return one customer and a completed order of theirs for each amount."""
     lineage = ("file", at("03-01"))
-    orders = [(f"o{n}", "c", a, "completed", DAY, *lineage) for n, a in enumerate(amounts, first_id)]
+    orders = [
+        (f"o{number}", "c", amount, "completed", DAY, *lineage)
+        for number, amount in enumerate(amounts, first_id)
+    ]
     return {
         CUSTOMERS: frame(spark, "raw_customers", [("c", "Ann", "ann@x.example", "SMB", *lineage)]),
         ORDERS: frame(spark, "raw_orders", orders),
@@ -36,7 +39,8 @@ def layers_of(bronze):
 
 
 def revenue(warehouse):
-    return [row.total_amount for row in warehouse.spark.table(summary_table(warehouse).name).collect()]
+    summary = warehouse.spark.table(summary_table(warehouse).name)
+    return [row.total_amount for row in summary.collect()]
 
 
 def test_the_job_builds_described_tables_in_its_own_environment_only(spark, tmp_path):
@@ -125,7 +129,8 @@ def test_the_command_line_refreshes_lists_and_validates(spark, tmp_path, capsys)
 
 def test_the_command_line_runs_the_daily_job_and_queries(spark, awkward_dir, tmp_path):
     inputs = [f"--{feed.name}={awkward_dir}/raw_{feed.name}.parquet" for feed in FEEDS]
-    assert main(["daily", f"--root={tmp_path}", "--environment=days", "--day=2025-03-01", *inputs]) == 1
+    place = [f"--root={tmp_path}", "--environment=days"]
+    assert main(["daily", "--day=2025-03-01", *place, *inputs]) == 1
     assert (tmp_path / "days/landing/orders/day=20250301").is_dir()
     assert main(["query", "expectation_metrics", awkward_dir, f"--output={tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 3

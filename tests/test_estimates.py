@@ -34,11 +34,11 @@ def sample():
 @pytest.fixture(scope="module")
 def lonely_dir(spark, tmp_path_factory):
     """One made-up customer, whose orders are all alike: no feature varies and no label does."""
-    lineage = ("file", at("03-01"))
+    lineage, day = ("file", at("03-01")), date(2025, 2, 1)
     orders = [("o1", "completed"), ("o2", "completed"), ("o3", "pending")]
     datasets = {
         "raw_customers": [("c", None, " ", "SMB", *lineage)],
-        "raw_orders": [(key, "c", 5.0, status, date(2025, 2, 1), *lineage) for key, status in orders],
+        "raw_orders": [(key, "c", 5.0, status, day, *lineage) for key, status in orders],
     }
     return write_datasets(tmp_path_factory.mktemp("lonely"), datasets)
 
@@ -70,7 +70,8 @@ def test_odd_input_gives_complete_answers(spark, request, name, datasets):
 def test_cancellations_are_predicted_on_later_orders(spark, sample, tmp_path):
     orders = truth(sample, "silver_orders").dropna(subset=["order_id", "order_date"])
     settled = orders.status.isin(["completed", "cancelled"])
-    wanted = orders[(settled & (orders.order_date >= date(2025, 3, 1))) | (orders.status == "pending")]
+    later = orders.order_date >= date(2025, 3, 1)
+    wanted = orders[(settled & later) | (orders.status == "pending")]
     scored = models.order_cancellation_model(spark, sample, str(tmp_path)).toPandas()
     assert sorted(scored.order_id) == sorted(wanted.order_id)
 
@@ -114,8 +115,8 @@ def test_segments_are_imputed_better_than_by_the_commonest(spark, sample, tmp_pa
 def test_held_out_answers_do_not_reach_the_models(spark, tmp_path):
     customers, orders = read_clean_feeds(spark, sample_folder("sf0.001"))
     cut, held_out = date(2025, 3, 1), F.col("customer_id") < "4"
-    late = F.col("order_date") >= cut
-    flipped = F.when(late & (F.col("status") == "completed"), "cancelled").otherwise(F.col("status"))
+    late, status = F.col("order_date") >= cut, F.col("status")
+    flipped = F.when(late & (status == "completed"), "cancelled").otherwise(status)
     renamed = F.when(held_out & (F.col("segment") == "Smb"), "Startup").otherwise(F.col("segment"))
     trials = [
         (score_cancellations, cut, customers, orders.withColumn("status", flipped)),
@@ -166,8 +167,9 @@ def test_the_forecast_finds_a_weekly_job_and_ignores_the_future(spark):
     rows += [("retired", first - timedelta(200), 5.0), ("steady", first, 1e9), ("new", first, 1.0)]
     weekly = [7.0 if ahead % 7 == 1 else 0.0 for ahead in range(14)]
     expected = {"steady": (2.0, [2.0] * 14), "weekly": (1.0, weekly), "retired": (0.0, [0.0] * 14)}
+    daily = literal_rows(spark, rows, "job_id string, usage_date date, used double")
     assert_same_rows(
-        forecast_usage(literal_rows(spark, rows, "job_id string, usage_date date, used double"), first),
+        forecast_usage(daily, first),
         [
             (job, first + timedelta(ahead), baseline, usage)
             for job, (baseline, days) in expected.items()
@@ -203,6 +205,7 @@ def test_the_audit_sample_takes_a_hundredth_of_every_file(spark, sample):
     orders = truth(sample, "silver_orders")
     drawn = sales.delivery_audit_sample(spark, sample).toPandas()
     assert len(drawn.merge(orders).drop_duplicates("order_id")) == len(drawn)
+    sizes = orders["_source_file"].value_counts()
     assert drawn.groupby(["_source_file", "file_orders"]).size().to_dict() == {
-        (file, size): ceil(size / 100) for file, size in orders["_source_file"].value_counts().items()
+        (file, size): ceil(size / 100) for file, size in sizes.items()
     }

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import at_hour, seconds_between, utc, utc_day
-from smeltery.functions.numbers import from_cents, quarantine_rate, to_amount, to_cents, totals_agree
+from smeltery.functions.numbers import (
+    from_cents,
+    quarantine_rate,
+    to_amount,
+    to_cents,
+    totals_agree,
+)
 from smeltery.functions.text import narrowest_type, sql_literal, title_case
 from smeltery.session import settings
 from tests.helpers import at, rows_of

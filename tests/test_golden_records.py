@@ -59,10 +59,9 @@ def test_a_golden_record_takes_each_detail_from_the_busiest_member_that_has_it(s
         (f"o{day}", customer, 10.0, "completed", date(2025, 3, day), *LINEAGE)
         for day, customer in enumerate("bba", 1)
     ]
-    merged = merge_parties(
-        members.selectExpr("'a' AS golden_id", "*"), clean(ORDERS, frame(spark, "raw_orders", orders))
-    )
-    assert merged.collect() == [("a", "Ann", "ann@x.example", "Startup", 2, 30, 3, date(2025, 3, 3))]
+    sold = clean(ORDERS, frame(spark, "raw_orders", orders))
+    (merged,) = merge_parties(members.selectExpr("'a' AS golden_id", "*"), sold).collect()
+    assert merged == ("a", "Ann", "ann@x.example", "Startup", 2, 30, 3, date(2025, 3, 3))
 
 
 def test_golden_records_keep_every_customer_and_all_revenue(spark):

@@ -58,13 +58,13 @@ def test_a_file_name_cannot_leave_the_landing_folder(spark, tmp_path):
 
 
 def test_the_inventory_counts_across_byte_ranges_and_misses_no_file(spark, tmp_path):
-    contents = {"empty": b"", "_hidden": b"h\n", "open": b"h\n1\n2", "long": b"header\n" + b"1\n" * 40}
+    contents = {"empty": b"", "_hidden": b"h\n", "open": b"h\n1\n2", "long": b"h\n" + b"1\n" * 40}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     (tmp_path / "folder").mkdir()
     assert_same_rows(
         inventory(spark, str(tmp_path), bytes_per_task=4),
-        [("empty", 0, 0), ("_hidden", 2, 0), ("open", 5, 2), ("long", 87, 40)],
+        [("empty", 0, 0), ("_hidden", 2, 0), ("open", 5, 2), ("long", 82, 40)],
     )
 
 

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.operators.expectations import DROP, WARN, Enforcement, Expectation, dropped_by, measure
+from smeltery.operators.expectations import DROP, Enforcement, Expectation, dropped_by, measure
 from smeltery.operators.graphs import connected_components, find_roots, shortest_distances
 from smeltery.operators.joins import lookup
 from smeltery.operators.longest_paths import longest_paths
@@ -38,7 +38,8 @@ def many_partitions(spark):
 
 
 def test_latest_per_key_ignores_row_order_and_copies(spark):
-    rows = [("a", 1, "x"), ("a", 2, None), ("a", 2, "y"), ("a", 2, "y"), (None, 1, "p"), (None, 3, "q")]
+    rows = [("a", 1, "x"), ("a", 2, None), ("a", 2, "y"), ("a", 2, "y")]
+    rows += [(None, 1, "p"), (None, 3, "q")]
     for ordered in (rows, rows[::-1]):
         table = literal_rows(spark, ordered, "key string, time int, value string").repartition(4)
         latest = latest_per_key(table, ["key"], ["time", "value"])
@@ -90,8 +91,8 @@ def test_as_of_join_takes_the_version_in_force(spark, many_partitions):
 
 
 def test_order_statistics_are_exact(spark, many_partitions):
-    random = Random(3)
-    rows = [(random.choice(KEYS), random.choice([None, 7, random.randrange(99)])) for _ in range(500)]
+    pick = Random(3).choice
+    rows = [(pick(KEYS), pick([None, 7, pick(range(99))])) for _ in range(500)]
     expected = []
     for key in set(KEYS):
         values = sorted(value for k, value in rows if k == key and value is not None)
@@ -103,14 +104,14 @@ def test_order_statistics_are_exact(spark, many_partitions):
 
 def test_rules_count_nulls_as_failures_and_drop_only_when_told(spark):
     rows = literal_rows(spark, [(1, "a"), (None, "a"), (-1, None), (2, "b")], "n int, text string")
-    rules = [Expectation("positive", "n > 0", DROP), Expectation("is_a", F.col("text") == "a", WARN)]
+    rules = [Expectation("positive", "n > 0", DROP), Expectation("is_a", F.col("text") == "a")]
     expected = [("positive", "drop", 2, 2), ("is_a", "warn", 2, 2)]
     enforced = Enforcement(rows, rules)
     assert_same_rows(enforced.survivors, [(1, "a"), (2, "b")])
     assert_same_rows(enforced.metrics(), expected)
     assert_same_rows(measure(rows, rules), expected)
     assert_same_rows(measure(rows, []), [])
-    assert_same_rows(rows.select(dropped_by(rules)), [(None,), (None,), ("positive",), ("positive",)])
+    assert_same_rows(rows.select(dropped_by(rules)), [(None,), ("positive",)] * 2)
     with pytest.raises(ValueError, match="action"):
         Expectation("typo", "n > 0", "dorp")
 
@@ -131,7 +132,8 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
 def test_roots_of_deep_trees_and_of_cycles(spark):
     chain = [(0, None), *((n, n - 1) for n in range(1, 130))]
     rootless = [(200, 200), (201, 202), (202, 203), (203, 201), (204, 203)]
-    expected = [*((n, 0, n) for n in range(130)), *((n, None, None) for n, _ in rootless), (300, 300, 0)]
+    expected = [(n, 0, n) for n in range(130)] + [(300, 300, 0)]
+    expected += [(n, None, None) for n, _ in rootless]
     parents = literal_rows(spark, [*chain, *rootless, (300, None)], "node int, parent int")
     assert_same_rows(find_roots(parents), expected)
 
@@ -154,13 +156,19 @@ def test_shortest_distances_with_shortcuts_and_cycles(spark):
 @pytest.mark.parametrize("max_packed_size", [0, 6, 1000])
 def test_longest_paths_are_the_same_packed_or_by_joins(spark, max_packed_size):
     graphs = {
-        "diamond": [("a", 1, None), ("b", 9, ["a", "a"]), ("c", 2, ["a"]), ("d", 3, ["b", "c", None])],
+        "diamond": [
+            ("a", 1, None),
+            ("b", 9, ["a", "a"]),
+            ("c", 2, ["a"]),
+            ("d", 3, ["b", "c", None]),
+        ],
         "apart": [("a", 4, []), ("b", 0, ["unknown"]), ("c", 5, None)],
         "loop": [("a", 1, ["a"])],
         "cycle": [("a", 1, []), ("b", 1, ["a", "c"]), ("c", 1, ["b"]), ("d", 9, ["a"])],
     }
     rows = [(name, *node) for name, nodes in graphs.items() for node in nodes]
-    nodes = literal_rows(spark, rows, "graph string, node string, weight long, upstream array<string>")
+    schema = "graph string, node string, weight long, upstream array<string>"
+    nodes = literal_rows(spark, rows, schema)
     assert_same_rows(
         longest_paths(nodes, ["graph"], max_packed_size),
         [("diamond", 4, 15, 13), ("apart", 3, 9, 5), ("loop", 1, 1, None), ("cycle", 4, 12, None)],

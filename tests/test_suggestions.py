@@ -31,14 +31,16 @@ def verdicts(spark, new_orders):
 
 def test_all_rules_hold_on_a_later_delivery_of_the_same_kind(spark):
     learned = ["order_id_format", "customer_id_format", "status_value_list"]
-    learned += ["amount_range", "order_date_range", *(f"{name}_required" for name in ORDERS.columns)]
+    learned += ["amount_range", "order_date_range"]
+    learned += [f"{name}_required" for name in ORDERS.columns]
     assert verdicts(spark, orders("03-10")) == dict.fromkeys(learned, True)
 
 
 def test_each_departure_breaks_its_own_rule(spark):
     changed = orders("03-10", order_id="o/{}", customer=None, factor=100, statuses=("a\\b", "new"))
     broken = {name for name, holds in verdicts(spark, changed).items() if not holds}
-    assert broken == {"order_id_format", "customer_id_required", "amount_range", "status_value_list"}
+    expected = {"order_id_format", "customer_id_required", "amount_range", "status_value_list"}
+    assert broken == expected
 
 
 def test_a_suggestion_can_be_adopted_as_a_rule(spark, warehouse):
