@@ -9,11 +9,11 @@ INTEGER_PATTERN = r"\A-?[0-9]+\z"
 NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-_PATTERN_OF_TYPE = {"double": NUMBER_PATTERN, "date": DATE_PATTERN}
+_PATTERN_OF_TYPE = {"bigint": INTEGER_PATTERN, "double": NUMBER_PATTERN, "date": DATE_PATTERN}
 
 
 def parse_as(text: Column, data_type: str) -> Column:
-    """Return `text` as a string, double or date, or null if it is not written as one."""
+    """Return `text` as a string, bigint, double or date, or null if it is not written as one."""
     if data_type == "string":
         return text
     return F.when(text.rlike(_PATTERN_OF_TYPE[data_type]), text.try_cast(data_type))

@@ -29,10 +29,8 @@ def with_probability(model: LogisticRegressionModel | None, rows: DataFrame) ->
     """Add the `probability` of label 1. Without a model, the odds are even."""
     if model is None:
         return rows.withColumn("probability", F.lit(0.5))
-    # A model that has only seen label 0 has no second entry.
-    return model.transform(rows).select(
-        *rows.columns, (1 - vector_to_array(F.col("probability"))[0]).alias("probability")
-    )
+    probability = vector_to_array(F.col("probability"))[1].alias("probability")
+    return model.transform(rows).select(*rows.columns, probability)
 
 
 def probability_quality(scored: DataFrame) -> DataFrame:

@@ -53,6 +53,20 @@ def has_few_values(rows: DataFrame, column: str) -> bool:
     return rows.agg(F.approx_count_distinct(column)).first()[0] <= MAX_SMALL_GROUP
 
 
+def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Return the rows of the groups that one task can hold, and those of the others if any."""
+    sizes = rows.groupBy(*keys).count()
+    large, seen = materialize_measured(
+        sizes.where(F.col("count") > MAX_SMALL_GROUP), groups=F.count("*")
+    )
+    if not seen["groups"]:
+        return rows, None
+    return (
+        lookup(rows, large, keys, "anti", match_nulls=True),
+        lookup(rows, large, keys, "semi", match_nulls=True),
+    )
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -12,7 +12,7 @@ from smeltery.sources.datasets import literal_rows
 from smeltery.sources.feeds import INGESTED_AT, Feed
 from smeltery.sources.folders import make_folder
 from smeltery.sources.sinks import batch_writer
-from smeltery.sources.tables import new_label
+from smeltery.sources.tables import Table, new_label
 from smeltery.sources.warehouse import CatalogTable, Warehouse
 
 # A file stream skips files that are this much older than its newest. The default is a week.
@@ -37,6 +37,11 @@ def bronze_table(warehouse: Warehouse, feed: Feed) -> CatalogTable:
     return warehouse.table("bronze", feed.name, description)
 
 
+def load_series(table: Table) -> str | None:
+    """Return the name shared by all loads since the last full refresh; None before any load."""
+    return next((label.partition("-")[0] for label in table.parts()), None)
+
+
 def ingest(
     warehouse: Warehouse,
     source: FileSource,
@@ -58,18 +63,14 @@ def ingest(
     """
     spark, feed = warehouse.spark, source.feed
     table = bronze_table(warehouse, feed)
-    earlier = [] if full_refresh else list(table.parts())
-    series = earlier[0].partition("-")[0] if earlier else new_label()
+    series = new_label() if full_refresh else load_series(table) or new_label()
     stamp = F.lit(ingested_at or datetime.now(UTC))
 
-    def loads() -> list[str]:
-        return [label for label in table.parts() if label.partition("-")[0] == series]
-
     def load(batch: DataFrame, batch_id: int) -> None:
-        label, done = f"{series}-{batch_id}", loads()
-        if not done:
+        label = f"{series}-{batch_id}"
+        if load_series(table) != series:
             table.replace(source.records(batch, None).withColumn(INGESTED_AT, stamp), label)
-        elif label not in done:
+        elif label not in table.parts():
             table.add(source.records(batch, table.read()).withColumn(INGESTED_AT, stamp), label)
         if after_write:
             after_write()
@@ -78,7 +79,7 @@ def ingest(
     files = source.read(spark.readStream.option("maxFileAge", _MAX_FILE_AGE))
     checkpoint = f"{warehouse.checkpoints(feed.name)}/{series}"
     batch_writer(files, load, checkpoint).trigger(availableNow=True).start().awaitTermination()
-    if not loads():
+    if load_series(table) != series:
         table.replace(literal_rows(spark, [], feed.raw_schema), f"{series}-empty")
     table.register()
     return table.read()

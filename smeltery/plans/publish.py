@@ -36,7 +36,7 @@ def publish_if_valid(
 
     reports, label = reports_table(warehouse), f"attempt-{attempt}"
     reports.add(report.withColumn("attempt", F.lit(attempt)), label)
-    failed = failures(reports.read_parts(label))
+    failed = failures(reports.read_part(label))
 
     published = summary_table(warehouse)
     if not failed:

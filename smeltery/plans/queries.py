@@ -15,7 +15,7 @@ from smeltery.plans.bronze import bronze_table, ingest
 from smeltery.plans.gold import store_summary, summarize, summary_table
 from smeltery.plans.history import CustomerHistory
 from smeltery.plans.inputs import landed_warehouse, read_clean_feeds
-from smeltery.plans.refresh import land_deliveries, refresh, run_daily_job
+from smeltery.plans.refresh import land_deliveries, refresh, refresh_by_merging, run_daily_job
 from smeltery.plans.rollback import describe_order_changes, withdraw_delivery
 from smeltery.plans.silver import clean, store_silver
 from smeltery.plans.upserts import CleanTable, SalesSummary
@@ -63,6 +63,15 @@ def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_table(warehouse).read()
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach the same summary as `medallion_refresh` by merging each wave, not by rebuilding."""
+    warehouse = Warehouse.temporary(spark)
+    for wave in _landing_waves(spark, data_dir):
+        land_files(wave, warehouse.landing)
+        layers = refresh_by_merging(warehouse)
+    return layers.gold
+
+
 def write_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one CSV delivery per feed and day, rewrite the last day, and measure the files."""
     warehouse, raw = Warehouse.temporary(spark), read_feeds(spark, data_dir)

@@ -4,10 +4,11 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 
-from smeltery.plans.bronze import FileSource, ingest
+from smeltery.plans.bronze import FileSource, bronze_table, ingest, load_series
 from smeltery.plans.gold import store_summary
 from smeltery.plans.silver import store_silver
-from smeltery.plans.validation import gate, validate
+from smeltery.plans.upserts import SalesSummary
+from smeltery.plans.validation import Layers, gate, validate
 from smeltery.session import side_by_side
 from smeltery.sources.deliveries import DailyDeliveries
 from smeltery.sources.feeds import FEEDS, Feed
@@ -35,6 +36,30 @@ def refresh(
     return store_summary(warehouse)
 
 
+def refresh_by_merging(
+    warehouse: Warehouse,
+    file_format: Callable[[str, Feed], FileSource] = SiteFiles,
+    *,
+    full_refresh: bool = False,
+) -> Layers:
+    """Do what `refresh` does without ranking all of bronze again: merge just the new loads.
+
+    Silver and gold are then the tables of a `SalesSummary`, not those in the catalog, so they
+    are returned, ready for `check_layers`. A full refresh of bronze starts them afresh.
+    """
+
+    def load(feed: Feed) -> DataFrame:
+        return ingest(warehouse, file_format(warehouse.landing, feed), full_refresh=full_refresh)
+
+    warehouse.prepare()
+    loaded = dict(zip(FEEDS, side_by_side(warehouse.spark, load, FEEDS), strict=True))
+    bronze = {feed: bronze_table(warehouse, feed) for feed in FEEDS}
+    series = "-".join(map(load_series, bronze.values()))
+    summary = SalesSummary(warehouse.spark, f"{warehouse.home}/merged/{series}")
+    summary.follow(bronze)
+    return Layers(loaded, {feed: summary.silver[feed].read() for feed in FEEDS}, summary.read())
+
+
 def land_deliveries(warehouse: Warehouse, records: Mapping[Feed, DataFrame], day: Column) -> None:
     """Write each feed's records to the landing folder as one CSV delivery per `day`."""
 

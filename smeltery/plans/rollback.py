@@ -22,13 +22,13 @@ def withdraw_delivery(
     from_file = F.col(SOURCE_FILE) == file_name
     loads = bronze.labels_where(from_file)
     if not loads:
-        return silver.stored.read_parts().limit(0)
+        return silver.stored.read_parts([])
     file_digest = hashlib.sha256(file_name.encode()).hexdigest()[:16]
     for label in loads:
-        set_aside.add(bronze.read_parts(label).where(from_file), f"{file_digest}-{label}")
+        set_aside.add(bronze.read_part(label).where(from_file), f"{file_digest}-{label}")
     changes = silver.forget_file(file_name, bronze.read().where(~from_file))
     for label in loads:
-        bronze.add(bronze.read_parts(label).where(~from_file), label)
+        bronze.add(bronze.read_part(label).where(~from_file), label)
     return changes
 
 

@@ -10,11 +10,14 @@ from smeltery.operators.joins import lookup
 from smeltery.plans.gold import summarize
 from smeltery.plans.silver import RULES, latest, tidied
 from smeltery.session import side_by_side
+from smeltery.sources.datasets import literal_rows
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, ORDERS, SOURCE_FILE, Feed
-from smeltery.sources.tables import DELETED, KeyedTable, new_label
+from smeltery.sources.tables import DELETED, KeyedTable, Table, new_label
 
 PREVIOUS = "_previous"
 
+_LOADS_SCHEMA = "feed string, label string"
+
 
 class CleanTable:
     """A feed's silver table that takes deliveries in any order, and any number of times.
@@ -63,7 +66,7 @@ class CleanTable:
 
     def _store(self, changes: DataFrame, label: str) -> DataFrame:
         self.stored.merge(changes, label, deleted=~survives(RULES[self.feed]))
-        return self.stored.read_parts(label)
+        return self.stored.read_part(label)
 
 
 class SalesSummary:
@@ -77,6 +80,7 @@ class SalesSummary:
         self.spark = spark
         self.silver = {feed: CleanTable(spark, f"{folder}/{feed.name}", feed) for feed in FEEDS}
         self.stored = KeyedTable(spark, f"{folder}/summary", ["customer_id"])
+        self._followed = Table(spark, f"{folder}/followed_loads")
 
     def read(self) -> DataFrame:
         return self.stored.read().select("customer_id", "new.*")
@@ -98,7 +102,19 @@ class SalesSummary:
             )
         changes = _differences(old, summarize(customers, orders))
         self.stored.merge(changes, label, deleted=F.isnull("new"))
-        return self.stored.read_parts(label).drop(DELETED)
+        return self.stored.read_part(label).drop(DELETED)
+
+    def follow(self, bronze: Mapping[Feed, Table]) -> None:
+        """Apply those loads of the bronze tables that no earlier call has applied."""
+        applied = set(self._followed.read().collect()) if self._followed.exists() else set()
+        new = {
+            feed: [label for label in table.parts() if (feed.name, label) not in applied]
+            for feed, table in bronze.items()
+        }
+        if any(new.values()):
+            self.apply({feed: bronze[feed].read_parts(labels) for feed, labels in new.items()})
+            loads = [(feed.name, label) for feed, labels in new.items() for label in labels]
+            self._followed.add(literal_rows(self.spark, loads, _LOADS_SCHEMA), new_label())
 
     def _touched_customers(self) -> DataFrame | None:
         """Return whom the silver changes since the last summary concern; None means everyone."""

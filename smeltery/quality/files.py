@@ -2,17 +2,23 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
 
 from smeltery.functions.dates import utc_day
-from smeltery.functions.text import narrowest_type, parse_as
+from smeltery.functions.text import narrowest_type, parse_as, sql_literal
 from smeltery.operators.joins import lookup, stack
 from smeltery.operators.ranking import top_per_key
 from smeltery.session import side_by_side
 from smeltery.sources.feeds import FEEDS, SOURCE_FILE, Feed
 from smeltery.sources.landing import belongs_to, feed_files
 from smeltery.sources.scratch import materialize
-from smeltery.sources.site_files import data_lines, field, file_headers, split_lines, typed_fields
+from smeltery.sources.site_files import (
+    data_lines,
+    field,
+    file_headers,
+    read_lines,
+    split_lines,
+    typed_fields,
+)
 from smeltery.sources.warehouse import CatalogTable, Warehouse
 
 _REASON_FOR_TYPE = {"double": "bad_amount", "date": "bad_date"}
@@ -55,15 +61,48 @@ def schemas_table(warehouse: Warehouse) -> CatalogTable:
     return warehouse.table("audit", "file_schemas", "The inferred columns of each landed file")
 
 
-def saved_schema(warehouse: Warehouse, file_name: str) -> StructType:
-    """Return the schema that was inferred for a file, in the form that Spark's readers take."""
-    columns = schemas_table(warehouse).read().where(F.col("file_name") == file_name)
-    columns = columns.replace("integer", "bigint", "inferred_type").orderBy("position").collect()
-    return StructType(
-        [StructField(row.column_name, DataType.fromDDL(row.inferred_type)) for row in columns]
+def common_layout(schemas: DataFrame, *by: str) -> DataFrame:
+    """Merge the schemas of many files into one column per name, of a type that fits them all."""
+
+    def all_are(*types: str) -> str:
+        listed = ", ".join(map(sql_literal, types))
+        return f"bool_and(inferred_type IN ({listed})) FILTER (WHERE value_count > 0)"
+
+    named = schemas.where("column_name != ''")
+    return (
+        top_per_key(named, ["file_name", "column_name"], ["position"])
+        .groupBy(*by, "column_name")
+        .agg(
+            F.expr(
+                f"""CASE WHEN {all_are("integer")} THEN 'integer'
+                         WHEN {all_are("integer", "double")} THEN 'double'
+                         WHEN {all_are("date")} THEN 'date'
+                         ELSE 'string' END AS inferred_type"""
+            ),
+            F.avg("position").alias("mean_position"),
+            F.count("*").alias("files"),
+            F.sum("value_count").alias("value_count"),
+        )
     )
 
 
+def infer_feed(warehouse: Warehouse, name: str, key: str) -> Feed:
+    """Describe the landed files `<name>_*.csv`, whose layout was never agreed, for ingestion.
+
+    Their schemas are saved by the first call and reused by later ones, so that the types of the
+    bronze table stay the same. Columns that appear afterwards are added to it as text.
+    """
+    saved = warehouse.table("audit", f"{name}_schemas", f"The inferred columns of the {name} files")
+    if not saved.exists() or saved.read().isEmpty():
+        lines = read_lines(warehouse.spark, warehouse.landing, Feed(name, key, {}))
+        saved.replace(infer_schemas(lines))
+    columns = common_layout(saved.read()).replace("integer", "bigint", "inferred_type")
+    ordered = columns.orderBy("mean_position", "column_name").collect()
+    if not ordered:
+        raise FileNotFoundError(f"No {name} file with a header has landed yet.")
+    return Feed(name, key, {column.column_name: column.inferred_type for column in ordered})
+
+
 def preview_latest(files: DataFrame, rows: int = 5) -> DataFrame:
     """Show the header and the first `rows` lines of the files of each feed's last landing day."""
     lines = feed_files(files).withColumn("day", utc_day("landed_at"))

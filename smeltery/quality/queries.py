@@ -15,7 +15,7 @@ from smeltery.quality.suggestions import trial_suggestions
 from smeltery.session import side_by_side
 from smeltery.sources.datasets import read_dataset, read_raw
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, INGESTED_AT, LINEAGE, ORDERS, SOURCE_FILE, Feed
-from smeltery.sources.landing import inventory, newest_versions
+from smeltery.sources.landing import feed_files, inventory, newest_versions
 from smeltery.sources.site_files import read_lines
 from smeltery.sources.warehouse import Warehouse
 
@@ -46,6 +46,12 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return schemas.read()
 
 
+def feed_layout_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer one layout per feed: every column of its files, with a type that fits them all."""
+    schemas = files.infer_schemas(feed_files(_landed_lines(spark, data_dir)))
+    return files.common_layout(feed_files(schemas), "entity")
+
+
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the files and list each with its size and its number of rows."""
     return inventory(spark, landed_warehouse(spark, data_dir).landing).orderBy("file_name")

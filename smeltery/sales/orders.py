@@ -3,6 +3,7 @@
 `orders` is the clean table, while `raw_orders` holds every delivered version.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +14,13 @@ from smeltery.functions.numbers import TOTAL, to_cents
 from smeltery.operators.expectations import survives
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import latest_per_key
-from smeltery.operators.running import has_few_values, order_statistics, running_max, with_running
+from smeltery.operators.running import (
+    has_few_values,
+    order_statistics,
+    running_max,
+    split_by_group_size,
+    with_running,
+)
 from smeltery.plans.gold import COMPLETED
 from smeltery.plans.silver import RULES, clean_orders_with_arrival, typed
 from smeltery.sources.feeds import INGESTED_AT, ORDERS
@@ -134,38 +141,50 @@ def suspected_doubles(orders: DataFrame, max_days_apart: int = 2) -> DataFrame:
     )
 
 
-def _twice_the_median(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Add up each customer's two middle values, which keeps a median of integers an integer."""
+def _twice_the_median_in_memory(rows: DataFrame, value: str, name: str) -> DataFrame:
+    median = F.median(value).over(Window.partitionBy("customer_id"))
+    return rows.withColumn(name, (2 * median).cast("long"))
+
+
+def _twice_the_median_by_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     middle = {"low": "(n + 1) div 2", "high": "n div 2 + 1"}
     picked = order_statistics(rows, ["customer_id"], value, middle)
-    return picked.selectExpr("customer_id", "n", f"low + high AS {name}")
+    doubled = picked.selectExpr("customer_id", "n AS orders", f"low + high AS {name}")
+    return materialize(lookup(rows.drop("orders"), materialize(doubled), ["customer_id"]))
+
+
+def _with_spread(rows: DataFrame, twice_the_median: Callable[..., DataFrame]) -> DataFrame:
+    """Add the customer's `median` and the `distance` from it, and the median distance `spread`.
+
+    Doubling keeps a median whole, so the first two are half cents and the last quarter cents.
+    """
+    centred = twice_the_median(rows, "cents", "median")
+    distances = centred.withColumn("distance", F.expr("abs(2 * cents - median)"))
+    return twice_the_median(distances, "distance", "spread")
 
 
 def amount_outliers(orders: DataFrame, min_orders: int = 8, deviations: int = 10) -> DataFrame:
     """Find the orders more than `deviations` median deviations from their customer's median.
 
-    Both medians are exact: the first is reckoned in half cents and the second in quarter cents.
+    Both medians are exact. Ordinary customers take one shuffle, and those with too many orders
+    for one task are ranked across the cluster.
     """
     amounts = materialize(
         orders.dropna(subset="customer_id").select(
             "order_id", "customer_id", "amount", to_cents(F.col("amount")).alias("cents")
         )
     )
-    medians = _twice_the_median(amounts, "cents", "median").where(F.col("n") >= min_orders)
-    distances = materialize(
-        lookup(amounts, medians.drop("n"), ["customer_id"]).selectExpr(
-            "*", "abs(2 * cents - median) AS distance"
-        )
-    )
-    spreads = _twice_the_median(distances, "distance", "spread").where("spread > 0")
-    return (
-        lookup(distances, spreads, ["customer_id"])
-        .where(f"2 * distance > {deviations} * spread")
-        .selectExpr(
-            "order_id",
-            "customer_id",
-            "amount",
-            "median / 200 AS median_amount",
-            "spread / 400 AS median_deviation",
-        )
+    ordinary, large = split_by_group_size(amounts, ["customer_id"])
+    ordinary = ordinary.withColumn("orders", F.count("*").over(Window.partitionBy("customer_id")))
+    enough = F.col("orders") >= min_orders
+    measured = _with_spread(ordinary.where(enough), _twice_the_median_in_memory)
+    if large is not None:
+        ranked = _with_spread(large, _twice_the_median_by_rank)
+        measured = measured.unionByName(ranked.where(enough))
+    return measured.where(f"spread > 0 AND 2 * distance > {deviations} * spread").selectExpr(
+        "order_id",
+        "customer_id",
+        "amount",
+        "median / 200 AS median_amount",
+        "spread / 400 AS median_deviation",
     )

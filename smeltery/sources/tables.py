@@ -5,7 +5,7 @@ to a new numbered subfolder instead, which counts once Spark has put `_SUCCESS`
 has one writer at a time. Nothing is deleted here: `Table.superseded` lists what may be.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,8 +58,11 @@ class Table:
         """Return the table as it is now; later writes do not change the result."""
         return self.read_parts()
 
-    def read_parts(self, *labels: str) -> DataFrame:
-        """Return the named parts, or all, with the columns of the newest part."""
+    def read_part(self, label: str) -> DataFrame:
+        return self.read_parts([label])
+
+    def read_parts(self, labels: Iterable[str] | None = None) -> DataFrame:
+        """Return the named parts, by default all, with the columns of the newest part."""
         parts = self.parts()
         if not parts:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
@@ -67,7 +70,8 @@ class Table:
         if newest not in self._known_schema:
             self._known_schema = {newest: self.spark.read.parquet(newest).schema}
         reader = self.spark.read.schema(self._known_schema[newest])
-        return reader.parquet(*(parts[label] for label in labels or parts))
+        chosen = [parts[label] for label in (parts if labels is None else labels)]
+        return reader.parquet(*chosen) if chosen else reader.parquet(newest).limit(0)
 
     def labels_where(self, condition: Column) -> list[str]:
         """Return the labels of the parts in which some row meets `condition`."""
@@ -127,7 +131,7 @@ class KeyedTable(Table):
         labels = list(self.parts())
         if len(labels) < 2:
             return self.read_parts()
-        base, changes = self.read_parts(labels[0]), self.read_parts(*labels[1:])
+        base, changes = self.read_parts(labels[:1]), self.read_parts(labels[1:])
         untouched = lookup(base, changes.select(self.keys), self.keys, "anti", match_nulls=True)
         if len(labels) > 2:
             changes = changes.withColumn("_part", F.col("_metadata.file_path"))
@@ -137,10 +141,7 @@ class KeyedTable(Table):
     def changes_since(self, label: str) -> DataFrame | None:
         """Return the rows merged after `label`, or None if they can no longer be told apart."""
         labels = list(self.parts())
-        if label not in labels:
-            return None
-        later = labels[labels.index(label) + 1 :]
-        return self.read_parts(*later) if later else self.read_parts().limit(0)
+        return self.read_parts(labels[labels.index(label) + 1 :]) if label in labels else None
 
     def merge(self, changes: DataFrame, label: str, deleted: Column | None = None) -> bool:
         """Upsert one row per changed key, removing those for which `deleted` holds.

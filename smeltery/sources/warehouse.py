@@ -33,24 +33,20 @@ class CatalogTable(Table):
         self.warehouse.create_namespace(self.layer)
         schema = self.read().schema
         if self.layer in _APPENDED_LAYERS:
-            self._create(schema, self.path, "PARTITIONED BY (_load string)")
-            self._add_columns(schema)
+            self._create_or_widen(schema, self.path, "PARTITIONED BY (_load string)")
             self._set_partitions()
         else:
             (folder,) = self.parts().values()
-            if not self._create(schema, folder):
-                self._alter(f"SET LOCATION {sql_literal(folder)}")
+            self._create_or_widen(schema, folder)
+            self._alter(f"SET LOCATION {sql_literal(folder)}")
 
-    def _create(self, schema: StructType, location: str, layout: str = "") -> bool:
-        missing = not self.spark.catalog.tableExists(self.name)
-        if missing:
+    def _create_or_widen(self, schema: StructType, location: str, layout: str = "") -> None:
+        if not self.spark.catalog.tableExists(self.name):
             self.spark.sql(
                 f"CREATE TABLE {self.name} ({schema.toDDL()}) USING parquet {layout} "
                 f"COMMENT {sql_literal(self.description)} LOCATION {sql_literal(location)}"
             )
-        return missing
-
-    def _add_columns(self, schema: StructType) -> None:
+            return
         listed = set(self.spark.table(self.name).columns)
         added = [column for column in schema if column.name not in listed]
         if added:

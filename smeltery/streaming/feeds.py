@@ -113,7 +113,7 @@ def early_orders(
 
     def store(batch: DataFrame, label: str) -> None:
         upsert(arrivals, batch, label)
-        changed = arrivals.read_parts(label)
+        changed = arrivals.read_part(label)
         orders = changed.dropna(subset="order_id").selectExpr(*_PAIR, "seen_at", "false AS listed")
         if outcomes.exists():
             arrived = changed.where("order_id IS NULL").select("customer_id")

@@ -76,10 +76,10 @@ def failure_alerts(job_runs: DataFrame, task_runs: DataFrame, folder: str) -> St
 
     def store(batch: DataFrame, label: str) -> None:
         seen.add(batch, label)
-        new = seen.read_parts(label)
+        new = seen.read_part(label)
         matches = [_match_failures(new, seen.read())]
         if earlier := seen.parts().keys() - {label}:
-            matches.append(_match_failures(seen.read_parts(*earlier), new))
+            matches.append(_match_failures(seen.read_parts(earlier), new))
         alerts.add(stack(matches), label)
 
     return StreamJob(folder, first_sightings(failures), store, alerts.read)
@@ -104,7 +104,7 @@ def silent_runs(
 
     def store(batch: DataFrame, label: str) -> None:
         upsert(unfinished, batch, label, deleted=F.col("finished"))
-        times = [unfinished.read_parts(label), *([clock.read()] if clock.exists() else [])]
+        times = [unfinished.read_part(label), *([clock.read()] if clock.exists() else [])]
         clock.replace(stack(times).agg(F.max("last_seen_at").alias("last_seen_at")))
         silence = seconds_between("last_seen_at", clock.read().scalar())
         silent.replace(

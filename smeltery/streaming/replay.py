@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from math import ceil
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from smeltery.streaming.jobs import StreamJob
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _MIN_BYTES_PER_PARTITION = 512 << 10
+_CHANGING_PARTITIONS = Lock()
 
 
 def replay_dataset(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
@@ -47,8 +49,9 @@ def replay_through(
     streams = side_by_side(spark, lambda name: replay_dataset(spark, data_dir, name), names)
     job = build(*streams, scratch_folder(spark, "stream"))
     size = sum(size_of(spark, dataset_path(data_dir, name)) for name in names)
-    partitions = min(int(spark.conf.get(_PARTITIONS)), 2 + size // _MIN_BYTES_PER_PARTITION)
-    with settings(spark, {_PARTITIONS: str(partitions)}):
-        query = job.start(availableNow=True)
+    with _CHANGING_PARTITIONS:
+        partitions = min(int(spark.conf.get(_PARTITIONS)), 2 + size // _MIN_BYTES_PER_PARTITION)
+        with settings(spark, {_PARTITIONS: str(partitions)}):
+            query = job.start(availableNow=True)
     query.awaitTermination()
     return job.read()

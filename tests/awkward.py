@@ -15,6 +15,7 @@ CUSTOMER_IDS = [None, "", "C1", "c1 ", "ç1", "😀", "￮", *(f"c{n}" for n in
 NAMES = [
     *(None, "", "Ann Lee", "ann lee", " Bo  ", "Lee, Ann", 'Cy "Z" O\'Neil', '"', "カナ 😀"),
     *("two\nlines", "carriage\rreturn", "both\r\nends\r", "back\\slash\\", "#hash", "\ttab\t"),
+    *("\0nul\0", "\ufeffmark", "\\N", "null", '""', "long " * 2000),
 ]
 EMAILS = [
     *(None, "", " ", "n/a", "@", "a@", "ann@x.example", " ANN@x.example ", "anm@x.example"),

@@ -103,7 +103,11 @@ def assert_same_rows(actual, expected) -> None:
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
     assert result.columns == columns
-    assert_same_rows(result, expected)
+    try:
+        assert_same_rows(result, expected)
+    except AssertionError as mismatch:
+        mismatch.add_note(f"with the datasets in {data_dir}")
+        raise
 
 
 def executed_plan(rows: DataFrame) -> str:

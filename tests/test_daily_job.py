@@ -72,6 +72,22 @@ def test_the_job_resumes_after_a_stop_without_loading_a_day_twice(spark, warehou
     assert revenue(warehouse) == [Decimal(12)]
 
 
+def test_merging_refreshes_follow_new_files_and_full_refreshes(warehouse):
+    def total(**options):
+        layers = refresh.refresh_by_merging(warehouse, **options)
+        assert "totals_match" not in failures(check_layers(layers))
+        return layers.gold.first().total_amount
+
+    header = "order_id,customer_id,amount,status"
+    drop_file(warehouse, "customers_1.csv", "customer_id,email", "c,ann@x.example")
+    drop_file(warehouse, "orders_2.csv", header, "a,c,1,completed", "b,c,2,completed")
+    assert total() == 3
+    drop_file(warehouse, "orders_1.csv", header + ",channel", "a,c,10,completed,web")
+    drop_file(warehouse, "orders_2.csv", header)
+    assert total() == total() == 12
+    assert total(full_refresh=True) == 10
+
+
 def test_a_failed_gate_lists_every_failure_and_keeps_the_tables(spark, warehouse):
     with pytest.raises(ValidationError, match=r"(?s)gold_not_empty.*orders lost 100\.0%"):
         refresh.run_daily_job(warehouse, records(spark, [-1.0]), F.lit(DAY))

@@ -112,6 +112,16 @@ def test_segments_are_imputed_better_than_by_the_commonest(spark, sample, tmp_pa
     assert reported(spark, tmp_path).accuracy == pytest.approx(accuracy)
 
 
+@pytest.mark.parametrize("only_segment", ["Enterprise", "Startup", None])
+def test_segments_are_proposed_from_a_single_label_and_not_from_none(spark, tmp_path, only_segment):
+    # Two made-up customers, of whom at most the first has a segment.
+    people = [("a", "a@x.example", only_segment), ("b", "n/a", None)]
+    customers = literal_rows(spark, people, "customer_id string, email string, segment string")
+    orders = customers.selectExpr("customer_id", "5.00 AS amount", "string(NULL) AS status")
+    proposed = impute_segments(customers, orders, F.lit(False), ModelRun(spark, str(tmp_path)))
+    assert {row.predicted_segment for row in proposed.collect()} == {only_segment}
+
+
 def test_held_out_answers_do_not_reach_the_models(spark, tmp_path):
     customers, orders = read_clean_feeds(spark, sample_folder("sf0.001"))
     cut, held_out = date(2025, 3, 1), F.col("customer_id") < "4"

@@ -9,18 +9,13 @@ from pyspark.errors import PythonException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from smeltery.plans.bronze import bronze_table, ingest
-from smeltery.quality.files import (
-    infer_schemas,
-    quarantine_malformed_lines,
-    saved_schema,
-    schemas_table,
-)
+from smeltery.quality.files import infer_feed, quarantine_malformed_lines
 from smeltery.session import settings
 from smeltery.sources.datasets import literal_rows, read_dataset, read_raw
 from smeltery.sources.deliveries import DailyDeliveries
-from smeltery.sources.feeds import CUSTOMERS, FEEDS, ORDERS
+from smeltery.sources.feeds import CUSTOMERS, FEEDS, LINEAGE, ORDERS
 from smeltery.sources.landing import feed_files, inventory, land_files, newest_versions
-from smeltery.sources.site_files import SiteFiles, added_columns, read_lines
+from smeltery.sources.site_files import SiteFiles, added_columns
 from smeltery.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, at, drop_file, local_path, rows_of
 
@@ -154,11 +149,24 @@ def test_writing_a_day_again_replaces_only_that_day(spark, tmp_path):
     assert file.read_text() == "customer_id,name,email,segment\nnew,,,\n"
 
 
-def test_a_saved_schema_reads_its_file(spark, warehouse):
-    file = drop_file(warehouse, "orders_1.csv", "n,x,day,text", "1,2,2025-03-01,3", "-4,5.5,, 6")
-    schemas_table(warehouse).replace(infer_schemas(read_lines(spark, warehouse.landing, ORDERS)))
-    rows = spark.read.csv(str(file), saved_schema(warehouse, "orders_1.csv"), header=True)
-    assert_same_rows(rows, [(1, 2.0, date(2025, 3, 1), "3"), (-4, 5.5, None, " 6")])
+def test_an_unknown_feed_is_ingested_with_its_saved_inferred_types(warehouse):
+    def load_returns():
+        feed = infer_feed(warehouse, "returns", key="n")
+        return ingest(warehouse, SiteFiles(warehouse.landing, feed)).drop(*LINEAGE)
+
+    drop_file(warehouse, "returns_1.csv", "n,x,day,text", "1,2,2025-03-01,3")
+    drop_file(warehouse, "returns_2.csv", "n,x,day,text", "-4,5.5,, 6")
+    types = [data_type for _, data_type in load_returns().dtypes]
+    assert types == ["bigint", "double", "date", "string"]
+    drop_file(warehouse, "returns_3.csv", "x,n,note", "7,damaged,new")
+    assert_same_rows(
+        load_returns(),
+        [
+            (1, 2.0, date(2025, 3, 1), "3", None),
+            (-4, 5.5, None, " 6", None),
+            (None, 7.0, None, None, "new"),
+        ],
+    )
 
 
 def test_every_data_line_is_accepted_or_quarantined(spark, awkward_dir, warehouse):

@@ -34,7 +34,7 @@ def test_the_history_takes_batches_out_of_order(spark, awkward_dir, tmp_path):
     for batch in batches:
         history.merge(batch)
     history.merge(batches[1], "replay")
-    assert history.stored.read_parts("replay").count() == 0
+    assert history.stored.read_part("replay").count() == 0
     assert_matches_sql(history.read(), awkward_dir, statement("customer_history_merge"))
 
 

@@ -4,25 +4,22 @@ import pytest
 
 from smeltery.catalog import all_queries
 from smeltery.portable_sql import has_statement, statement
+from smeltery.session import side_by_side
 from tests.helpers import assert_matches_sql, sample_folder
 
 STATED = {name: query for name, query in all_queries().items() if has_statement(name)}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    result = STATED[name](spark, awkward_dir)
-    assert_matches_sql(result, awkward_dir, statement(name))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_datasets(spark, empty_dir, name):
-    assert_matches_sql(STATED[name](spark, empty_dir), empty_dir, statement(name))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample(spark, name):
-    data_dir = sample_folder("sf0.001")
-    assert_matches_sql(STATED[name](spark, data_dir), data_dir, statement(name))
+def test_on_sample_awkward_and_empty_datasets(spark, awkward_dir, empty_dir, name):
+    def compare(data_dir):
+        result = STATED[name](spark, data_dir)
+        assert_matches_sql(result, data_dir, statement(name))
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+        return result.dtypes
+
+    on_sample, on_awkward, on_empty = side_by_side(
+        spark, compare, [sample_folder("sf0.001"), awkward_dir, empty_dir]
+    )
+    assert on_sample == on_awkward == on_empty

@@ -60,9 +60,11 @@ def test_a_running_total_spreads_a_hot_key_over_even_slices(spark):
     assert hot.first() == (20_000, 20_000)
 
 
-@pytest.mark.parametrize("name", ["customer_history_merge", "order_status_transitions"])
-def test_keys_with_very_many_loads_are_sliced_too(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(running, "MAX_SMALL_GROUP", 0)
+@pytest.mark.parametrize(
+    "name", ["customer_history_merge", "order_status_transitions", "order_amount_outliers"]
+)
+def test_groups_beyond_the_size_check_give_the_same_result(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(running, "MAX_SMALL_GROUP", 3)
     assert_matches_sql(all_queries()[name](spark, awkward_dir), awkward_dir, statement(name))
 
 
