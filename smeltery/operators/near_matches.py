@@ -15,18 +15,17 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     deletion leaves a cut text equal to a whole one, so the join meets only true pairs: texts
     that merely share a long ending, such as a mail domain, never meet.
     """
-    variants = (
-        texts.toDF("text")
-        .where("text IS NOT NULL")
-        .selectExpr("text", "explode(sequence(0, length(text))) AS cut")
-        .selectExpr(
-            "text", "cut", "xxhash64(concat(left(text, cut - 1), substr(text, cut + 1))) AS rest"
-        )
+    # A digest stands in for the text in the one large shuffle. Colliding hashes only add
+    # candidates, which the final comparison of the texts removes.
+    texts = texts.toDF("text").dropna().withColumn("digest", F.xxhash64("text"))
+    variants = texts.selectExpr("*", "explode(sequence(0, length(text))) AS cut").selectExpr(
+        "digest", "cut", "xxhash64(concat(left(text, cut - 1), substr(text, cut + 1))) AS rest"
     )
-    # The texts that share a hash are one edit from the same string, so there are at most as
-    # many as its length times the alphabet. Most hashes are unique and stop here.
+    # The texts that share a variant are one edit from the same string, so there are at most as
+    # many as its length times the alphabet. Most variants are unique and stop here.
     sharers = F.count("*").over(Window.partitionBy("rest"))
-    shared = materialize(variants.withColumn("sharers", sharers).where("sharers > 1"))
+    shared = variants.withColumn("sharers", sharers).where("sharers > 1")
+    shared = materialize(shared.join(texts, "digest"))
     probes = shared.where("cut > 0").selectExpr("text", "rest", "explode(array(0, cut)) AS cut")
     others = shared.selectExpr("text AS other", "rest", "cut")
     return (

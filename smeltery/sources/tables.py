@@ -6,6 +6,7 @@ has one writer at a time. Nothing is deleted here: `Table.superseded` lists what
 """
 
 from collections.abc import Iterable, Sequence
+from itertools import islice
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,10 @@ from smeltery.sources import folders
 
 DELETED = "_deleted"
 
+# How many of the earlier parts each mode of writing leaves in force; None means all.
+_PARTS_KEPT = {"replace": 0, "fold": 1, "add": None}
+_REWRITE_SHARE = 0.25
+
 
 def new_label() -> str:
     """Return a label that no other write has."""
@@ -41,8 +46,8 @@ class Table:
         current: dict[str, str] = {}
         for folder in self._finished_folders():
             _, mode, label, _ = folder.rsplit("/", 1)[1].split(".")
-            if mode == "replace":
-                current.clear()
+            if _PARTS_KEPT[mode] is not None:
+                current = dict(islice(current.items(), _PARTS_KEPT[mode]))
             current.pop(label, None)
             current[label] = folder
         return current
@@ -63,15 +68,10 @@ class Table:
 
     def read_parts(self, labels: Iterable[str] | None = None) -> DataFrame:
         """Return the named parts, by default all, with the columns of the newest part."""
+        if labels is None:
+            return self._read_folders(self._current_folders())
         parts = self.parts()
-        if not parts:
-            raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
-        newest = list(parts.values())[-1]
-        if newest not in self._known_schema:
-            self._known_schema = {newest: self.spark.read.parquet(newest).schema}
-        reader = self.spark.read.schema(self._known_schema[newest])
-        chosen = [parts[label] for label in (parts if labels is None else labels)]
-        return reader.parquet(*chosen) if chosen else reader.parquet(newest).limit(0)
+        return self._read_folders([parts[label] for label in labels])
 
     def labels_where(self, condition: Column) -> list[str]:
         """Return the labels of the parts in which some row meets `condition`."""
@@ -97,6 +97,18 @@ class Table:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         self._known_schema = {folder: rows.schema}
 
+    def _read_folders(self, chosen: Sequence[str]) -> DataFrame:
+        newest = self._current_folders()[-1]
+        if newest not in self._known_schema:
+            self._known_schema = {newest: self.spark.read.parquet(newest).schema}
+        reader = self.spark.read.schema(self._known_schema[newest])
+        return reader.parquet(*chosen) if chosen else reader.parquet(newest).limit(0)
+
+    def _current_folders(self) -> list[str]:
+        if current := list(self.parts().values()):
+            return current
+        raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
+
     def _finished_folders(self) -> list[str]:
         markers = folders.glob(self.spark, f"{self.path}/*/_SUCCESS")
         return [f"{self.path}/{marker.split('/')[-2]}" for marker in markers]
@@ -106,8 +118,8 @@ class KeyedTable(Table):
     """A table with one row per key, null being a key like any other, that takes upserts.
 
     A merge writes only the changed rows, so it costs as much as the change and not as much as
-    the table. Readers let later parts override earlier ones. Once `max_parts` have piled up,
-    they are folded into one, without the removed keys unless `keep_deleted` is set.
+    the table. Readers let these parts override the first, the base. Once there are `max_parts`,
+    the changes are compacted. Removed keys are eventually forgotten, unless `keep_deleted`.
     """
 
     def __init__(
@@ -128,15 +140,13 @@ class KeyedTable(Table):
 
     def read_with_deleted(self) -> DataFrame:
         """Return the last row written for each key; `_deleted` marks the removed keys."""
-        labels = list(self.parts())
-        if len(labels) < 2:
-            return self.read_parts()
-        base, changes = self.read_parts(labels[:1]), self.read_parts(labels[1:])
-        untouched = lookup(base, changes.select(self.keys), self.keys, "anti", match_nulls=True)
-        if len(labels) > 2:
-            changes = changes.withColumn("_part", F.col("_metadata.file_path"))
-            changes = latest_per_key(changes, self.keys, ["_part"]).drop("_part")
-        return untouched.unionByName(changes)
+        base, *later = self._current_folders()
+        rows = self._read_folders([base])
+        if not later:
+            return rows
+        changed = self._read_folders(later).select(self.keys)
+        untouched = lookup(rows, changed, self.keys, "anti", match_nulls=True)
+        return untouched.unionByName(self._last_changes(later))
 
     def changes_since(self, label: str) -> DataFrame | None:
         """Return the rows merged after `label`, or None if they can no longer be told apart."""
@@ -153,7 +163,23 @@ class KeyedTable(Table):
         if label in labels:
             return False
         if len(labels) >= self.max_parts:
-            rows = self.read_with_deleted()
-            self.replace(rows if self.keep_deleted else rows.where(f"NOT {DELETED}"), labels[-1])
+            self._compact(labels[-1])
         self.add(changes.withColumn(DELETED, F.lit(False) if deleted is None else deleted), label)
         return True
+
+    def _last_changes(self, later: Sequence[str]) -> DataFrame:
+        changes = self._read_folders(later)
+        if len(later) == 1:
+            return changes
+        numbered = changes.withColumn("_part", F.col("_metadata.file_path"))
+        return latest_per_key(numbered, self.keys, ["_part"]).drop("_part")
+
+    def _compact(self, label: str) -> None:
+        """Fold the changes into one part, or into the base once they are a fair share of it."""
+        base, *later = self._current_folders()
+        changed_bytes = sum(folders.size_of(self.spark, folder) for folder in later)
+        if changed_bytes < _REWRITE_SHARE * folders.size_of(self.spark, base):
+            self._write(self._last_changes(later), "fold", label)
+        else:
+            rows = self.read_with_deleted()
+            self.replace(rows if self.keep_deleted else rows.where(f"NOT {DELETED}"), label)

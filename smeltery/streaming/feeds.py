@@ -12,7 +12,7 @@ from smeltery.plans.silver import RULES, tidied, typed
 from smeltery.plans.upserts import SalesSummary
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, INGESTED_AT, LINEAGE, ORDERS, Feed
 from smeltery.sources.tables import KeyedTable, Table
-from smeltery.streaming.jobs import StreamJob, first_sightings, upsert, upsert_job, with_entity
+from smeltery.streaming.jobs import StreamJob, first_sightings, upsert_job, with_entity
 
 _PAIR = ["order_id", "customer_id"]
 
@@ -73,9 +73,8 @@ def quality_alerts(
     return upsert_job(folder, windows, ["entity", "window_start"])
 
 
-def _outcomes(orders: DataFrame, arrivals: DataFrame, patience: timedelta) -> DataFrame:
+def _outcomes(orders: DataFrame, customers: DataFrame, patience: timedelta) -> DataFrame:
     """Compare orders with their customer's arrival. One that was not early has no `outcome`."""
-    customers = arrivals.where("order_id IS NULL").selectExpr("customer_id", "seen_at AS arrival")
     wait = seconds_between("seen_at", "arrival")
     outcome = F.when(wait <= 0, None).when(wait <= patience.total_seconds(), "matched")
     return (
@@ -102,8 +101,10 @@ def early_orders(
     A late row can only move an arrival to an earlier time. So a batch can affect just its own
     orders, and those listed orders whose customer it brings.
     """
-    arrivals = KeyedTable(raw_orders.sparkSession, f"{folder}/arrivals", _PAIR)
-    outcomes = KeyedTable(raw_orders.sparkSession, f"{folder}/outcomes", _PAIR)
+    spark = raw_orders.sparkSession
+    last_batch = Table(spark, f"{folder}/last_batch")
+    customers = KeyedTable(spark, f"{folder}/customers", ["customer_id"])
+    outcomes = KeyedTable(spark, f"{folder}/outcomes", _PAIR)
     # A customer's own arrival is the pair without an order id.
     sightings = [
         raw_orders.select(*_PAIR, INGESTED_AT).dropna(),
@@ -112,18 +113,19 @@ def early_orders(
     first_seen = stack(sightings).groupBy(_PAIR).agg(F.min(INGESTED_AT).alias("seen_at"))
 
     def store(batch: DataFrame, label: str) -> None:
-        upsert(arrivals, batch, label)
-        changed = arrivals.read_part(label)
+        last_batch.replace(batch, label)
+        changed = last_batch.read()
+        arrived = changed.where("order_id IS NULL").selectExpr("customer_id", "seen_at AS arrival")
+        customers.merge(arrived, label)
         orders = changed.dropna(subset="order_id").selectExpr(*_PAIR, "seen_at", "false AS listed")
         if outcomes.exists():
-            arrived = changed.where("order_id IS NULL").select("customer_id")
             listed = lookup(outcomes.read(), arrived, ["customer_id"], "semi")
             orders = (
                 orders.union(listed.selectExpr(*_PAIR, "order_seen_at", "true"))
                 .groupBy(_PAIR)
                 .agg(F.min("seen_at").alias("seen_at"), F.bool_or("listed").alias("listed"))
             )
-        changes = _outcomes(orders, arrivals.read(), patience)
+        changes = _outcomes(orders, customers.read(), patience)
         outcomes.merge(changes, label, deleted=F.isnull("outcome"))
 
     return StreamJob(folder, first_seen, store, outcomes.read)

@@ -68,13 +68,16 @@ def test_groups_beyond_the_size_check_give_the_same_result(spark, awkward_dir, m
     assert_matches_sql(all_queries()[name](spark, awkward_dir), awkward_dir, statement(name))
 
 
-def test_a_small_merge_neither_rewrites_nor_shuffles_the_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"])
-    table.merge(spark.range(10_000), "base")
+def test_small_merges_neither_rewrite_nor_shuffle_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_parts=3)
+    table.merge(spark.range(50_000), "base")
     base = table.parts()["base"]
     table.merge(spark.range(5), "change")
-    assert table.parts()["base"] == base
     assert "Exchange hashpartitioning" not in executed_plan(table.read())
+    for removed in range(4):
+        table.merge(spark.range(removed, removed + 1), f"remove-{removed}", deleted=F.lit(True))
+    assert len(table.parts()) == 3 and table.parts()["base"] == base
+    assert table.read().selectExpr("min(id)", "count(*)").first() == (4, 49_996)
 
 
 def test_lookbacks_and_column_choices_reach_the_scan(spark, awkward_dir):
