@@ -15,8 +15,12 @@ from smeltery.session import cluster_session
 from smeltery.sources.feeds import FEEDS
 from smeltery.sources.landing import inventory
 from smeltery.sources.scratch import materialize
+from smeltery.sources.site_files import SiteFiles
+from smeltery.sources.standard_files import StandardFiles
 from smeltery.sources.warehouse import Warehouse
 
+_FILE_FORMATS = {"site": SiteFiles, "standard": StandardFiles}
+
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.root, args.environment)
@@ -29,8 +33,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the new site files in the landing folder, and rebuild silver and gold."""
-    refresh(_warehouse(spark, args), full_refresh=args.full_refresh)
+    """Load the new files in the landing folder, and rebuild silver and gold."""
+    refresh(_warehouse(spark, args), _FILE_FORMATS[args.format], full_refresh=args.full_refresh)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,7 +88,12 @@ def _parser() -> argparse.ArgumentParser:
         daily.add_argument(f"--{feed.name}", required=True, help="the day's records, as Parquet")
     today = datetime.now(UTC).date()
     daily.add_argument("--day", type=date.fromisoformat, default=today, help="today by default")
-    command("refresh", _refresh, place, reload)
+    command("refresh", _refresh, place, reload).add_argument(
+        "--format",
+        choices=_FILE_FORMATS,
+        default="site",
+        help="site files are unquoted and may vary their header; standard files the reverse",
+    )
     command("validate", _validate, place)
     command("inventory", _inventory, place)
     query = command("query", _query)

@@ -10,8 +10,9 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from smeltery.operators.joins import lookup
 from smeltery.sources.datasets import literal_rows
@@ -22,13 +23,26 @@ from smeltery.sources.scratch import materialize
 _BUFFER_BYTES = 8 << 20
 
 
-def file_pattern(*feeds: Feed) -> str:
-    """Return the glob that picks the files of some feeds out of the shared folder."""
-    return "{" + ",".join(feed.name for feed in feeds) + "}_*.csv"
+def load_landed(reader: DataFrameReader | DataStreamReader, folder: str, *feeds: Feed) -> DataFrame:
+    """Load the files `<feed>_*.csv` of some feeds out of the shared folder."""
+    names = ",".join(feed.name for feed in feeds)
+    # Without the recursive lookup, one name with a character such as `[` makes a file stream
+    # read all the other files of its batch twice.
+    return reader.option("recursiveFileLookup", True).load(f"{folder}/{{{names}}}_*.csv")
+
+
+def landed_name() -> Column:
+    """Return the name of the file from which a row is being read, without folders."""
+    # Spark reports it percent-encoded, but leaves a plus sign as it is.
+    return F.expr(
+        """if(contains(_metadata.file_name, '%'),
+              url_decode(replace(_metadata.file_name, '+', '%2B')),
+              _metadata.file_name)"""
+    )
 
 
 def belongs_to(feed: Feed) -> Column:
-    """Tell whether `file_name` matches the feed's pattern."""
+    """Tell whether `file_name` is `<feed>_*.csv`."""
     name = F.col("file_name")
     return name.startswith(f"{feed.name}_") & name.endswith(".csv")
 

@@ -20,7 +20,7 @@ from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import top_per_key
 from smeltery.sources.datasets import literal_rows
 from smeltery.sources.feeds import SOURCE_FILE, Feed
-from smeltery.sources.landing import file_pattern
+from smeltery.sources.landing import landed_name, load_landed
 from smeltery.sources.scratch import materialize
 
 _HEADER_NAME = "header_name"
@@ -29,19 +29,10 @@ _MAX_COLUMNS = 10_000
 
 def read_text(reader: DataFrameReader | DataStreamReader, folder: str, *feeds: Feed) -> DataFrame:
     """Read the lines of some feeds' files, as a batch or a stream; see `number_lines`."""
-    # Without the recursive lookup, one name with a character such as `[` makes a file stream
-    # read all the other files of its batch twice.
-    text = reader.schema("line_text string").text(
-        f"{folder}/{file_pattern(*feeds)}", lineSep="\n", recursiveFileLookup=True
-    )
-    # Spark reports file names percent-encoded, but leaves a plus sign as it is.
-    return text.selectExpr(
-        """if(contains(_metadata.file_name, '%'),
-              url_decode(replace(_metadata.file_name, '+', '%2B')),
-              _metadata.file_name) AS file_name""",
-        "_metadata.file_block_start AS block_start",
-        "line_text",
-    )
+    reader = reader.format("text").schema("line_text string").option("lineSep", "\n")
+    text = load_landed(reader, folder, *feeds)
+    block_start = F.col("_metadata.file_block_start").alias("block_start")
+    return text.select(landed_name().alias("file_name"), block_start, "line_text")
 
 
 def number_lines(text: DataFrame) -> DataFrame:

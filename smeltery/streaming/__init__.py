@@ -2,5 +2,6 @@
 
 No job sets a watermark, because a row counts however late it is. Results therefore depend on
 neither arrival order nor batch boundaries, and state grows with the number of keys. All state is
-that of streaming aggregates, which combine a hot key's rows before the shuffle.
+that of streaming aggregates, which combine a hot key's rows before the shuffle. Such a batch runs
+without adaptive execution, so jobs store it first and make their joins on the stored rows.
 """

@@ -16,6 +16,7 @@ from smeltery.sources.deliveries import DailyDeliveries
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, LINEAGE, ORDERS
 from smeltery.sources.landing import feed_files, inventory, land_files, newest_versions
 from smeltery.sources.site_files import SiteFiles, added_columns
+from smeltery.sources.standard_files import StandardFiles
 from smeltery.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, at, drop_file, local_path, rows_of
 
@@ -127,6 +128,20 @@ def test_a_file_read_in_many_splits_keeps_its_one_header(spark, warehouse):
     assert_same_rows(loaded.select("order_id", "amount"), expected)
 
 
+def test_standard_files_may_quote_but_not_change_their_header(warehouse):
+    source = StandardFiles(warehouse.landing, CUSTOMERS)
+    lines = ["customer_id,name,email,segment\r", 'c,"Lee, ""Ann""",,SMB\r']
+    drop_file(warehouse, "customers_a 1.csv", *lines)
+    assert_same_rows(
+        ingest(warehouse, source).drop("_ingested_at"),
+        [("c", 'Lee, "Ann"', None, "SMB", "customers_a 1.csv")],
+    )
+    drop_file(warehouse, "customers_2.csv", "customer_id,email,name,segment", "d,d@x,Di,SMB")
+    with pytest.raises(StreamingQueryException, match="customers_2.csv"):
+        ingest(warehouse, source)
+    assert bronze_table(warehouse, CUSTOMERS).read().count() == 1
+
+
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_values_survive_a_daily_delivery(spark, awkward_dir, tmp_path, feed):
     rows = read_raw(spark, awkward_dir, feed).select(feed.columns)
