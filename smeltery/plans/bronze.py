@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from smeltery.sources.datasets import literal_rows
 from smeltery.sources.feeds import INGESTED_AT, Feed
-from smeltery.sources.folders import make_folder
+from smeltery.sources.folders import glob, make_folder
 from smeltery.sources.sinks import batch_writer
 from smeltery.sources.tables import Table, new_label
 from smeltery.sources.warehouse import CatalogTable, Warehouse
@@ -64,6 +64,9 @@ def ingest(
     spark, feed = warehouse.spark, source.feed
     table = bronze_table(warehouse, feed)
     series = new_label() if full_refresh else load_series(table) or new_label()
+    checkpoint = f"{warehouse.checkpoints(feed.name)}/{series}"
+    if f"{series}-0" in table.parts() and not glob(spark, f"{checkpoint}/offsets"):
+        raise FileNotFoundError(f"The progress of {table.name} is gone; it needs a full refresh.")
     stamp = F.lit(ingested_at or datetime.now(UTC))
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -77,7 +80,6 @@ def ingest(
 
     make_folder(spark, source.folder)
     files = source.read(spark.readStream.option("maxFileAge", _MAX_FILE_AGE))
-    checkpoint = f"{warehouse.checkpoints(feed.name)}/{series}"
     batch_writer(files, load, checkpoint).trigger(availableNow=True).start().awaitTermination()
     if load_series(table) != series:
         table.replace(literal_rows(spark, [], feed.raw_schema), f"{series}-empty")

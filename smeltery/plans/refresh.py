@@ -36,6 +36,12 @@ def refresh(
     return store_summary(warehouse)
 
 
+def merged_tables(warehouse: Warehouse) -> SalesSummary:
+    """Return the tables of `refresh_by_merging`. A full refresh of bronze starts new ones."""
+    series = "-".join(load_series(bronze_table(warehouse, feed)) or "" for feed in FEEDS)
+    return SalesSummary(warehouse.spark, f"{warehouse.home}/merged/{series}")
+
+
 def refresh_by_merging(
     warehouse: Warehouse,
     file_format: Callable[[str, Feed], FileSource] = SiteFiles,
@@ -44,8 +50,8 @@ def refresh_by_merging(
 ) -> Layers:
     """Do what `refresh` does without ranking all of bronze again: merge just the new loads.
 
-    Silver and gold are then the tables of a `SalesSummary`, not those in the catalog, so they
-    are returned, ready for `check_layers`. A full refresh of bronze starts them afresh.
+    Silver and gold are then the `merged_tables`, not those in the catalog, so they are returned,
+    ready for `check_layers`.
     """
 
     def load(feed: Feed) -> DataFrame:
@@ -53,10 +59,8 @@ def refresh_by_merging(
 
     warehouse.prepare()
     loaded = dict(zip(FEEDS, side_by_side(warehouse.spark, load, FEEDS), strict=True))
-    bronze = {feed: bronze_table(warehouse, feed) for feed in FEEDS}
-    series = "-".join(map(load_series, bronze.values()))
-    summary = SalesSummary(warehouse.spark, f"{warehouse.home}/merged/{series}")
-    summary.follow(bronze)
+    summary = merged_tables(warehouse)
+    summary.follow({feed: bronze_table(warehouse, feed) for feed in FEEDS})
     return Layers(loaded, {feed: summary.silver[feed].read() for feed in FEEDS}, summary.read())
 
 

@@ -105,15 +105,14 @@ class SalesSummary:
         return self.stored.read_part(label).drop(DELETED)
 
     def follow(self, bronze: Mapping[Feed, Table]) -> None:
-        """Apply those loads of the bronze tables that no earlier call has applied."""
+        """Apply the bronze loads that no earlier call has, along with any repairs of silver."""
         applied = set(self._followed.read().collect()) if self._followed.exists() else set()
         new = {
             feed: [label for label in table.parts() if (feed.name, label) not in applied]
             for feed, table in bronze.items()
         }
-        if any(new.values()):
-            self.apply({feed: bronze[feed].read_parts(labels) for feed, labels in new.items()})
-            loads = [(feed.name, label) for feed, labels in new.items() for label in labels]
+        self.apply({feed: bronze[feed].read_parts(labels) for feed, labels in new.items()})
+        if loads := [(feed.name, label) for feed, labels in new.items() for label in labels]:
             self._followed.add(literal_rows(self.spark, loads, _LOADS_SCHEMA), new_label())
 
     def _touched_customers(self) -> DataFrame | None:

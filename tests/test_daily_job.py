@@ -11,6 +11,7 @@ from smeltery.plans import refresh
 from smeltery.plans.bronze import bronze_table
 from smeltery.plans.gold import summarize, summary_table
 from smeltery.plans.publish import publish_if_valid, reports_table
+from smeltery.plans.rollback import withdraw_delivery
 from smeltery.plans.silver import clean, rule_counts_table
 from smeltery.plans.validation import Layers, ValidationError, check_layers, failures, gate
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, ORDERS
@@ -72,7 +73,7 @@ def test_the_job_resumes_after_a_stop_without_loading_a_day_twice(spark, warehou
     assert revenue(warehouse) == [Decimal(12)]
 
 
-def test_merging_refreshes_follow_new_files_and_full_refreshes(warehouse):
+def test_merging_refreshes_follow_new_files_withdrawals_and_full_refreshes(warehouse):
     def total(**options):
         layers = refresh.refresh_by_merging(warehouse, **options)
         assert "totals_match" not in failures(check_layers(layers))
@@ -84,7 +85,10 @@ def test_merging_refreshes_follow_new_files_and_full_refreshes(warehouse):
     assert total() == 3
     drop_file(warehouse, "orders_1.csv", header + ",channel", "a,c,10,completed,web")
     drop_file(warehouse, "orders_2.csv", header)
-    assert total() == total() == 12
+    assert total() == 12
+    silver, set_aside = refresh.merged_tables(warehouse).silver, warehouse.table("audit", "aside")
+    withdraw_delivery("orders_1.csv", bronze_table(warehouse, ORDERS), silver[ORDERS], set_aside)
+    assert total() == total() == 3
     assert total(full_refresh=True) == 10
 
 

@@ -89,6 +89,16 @@ def test_a_stop_between_write_and_progress_doubles_nothing(warehouse):
     assert order_ids(load(warehouse)) == ["a", "a2", "b", "b2"]
 
 
+def test_lost_progress_is_reported_instead_of_skipping_files(warehouse, monkeypatch):
+    drop_file(warehouse, "orders_1.csv", "order_id", "a")
+    load(warehouse)
+    drop_file(warehouse, "orders_2.csv", "order_id", "b")
+    monkeypatch.setattr(Warehouse, "checkpoints", lambda self, name: f"{self.home}/new/{name}")
+    with pytest.raises(FileNotFoundError, match="full refresh"):
+        load(warehouse)
+    assert order_ids(load(warehouse, full_refresh=True)) == ["a", "b"]
+
+
 def test_a_full_refresh_switches_rows_and_progress_together(spark, warehouse):
     class Unreadable(SiteFiles):
         def records(self, batch, loaded):
