@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from smeltery.catalog import AREAS, all_queries, queries_of
 from smeltery.plans.refresh import refresh, run_daily_job
 from smeltery.plans.validation import ValidationError, gate, validate
-from smeltery.session import cluster_session
+from smeltery.runtime.scratch import materialize
+from smeltery.runtime.session import cluster_session
 from smeltery.sources.feeds import FEEDS
 from smeltery.sources.landing import inventory
-from smeltery.sources.scratch import materialize
 from smeltery.sources.site_files import SiteFiles
 from smeltery.sources.standard_files import StandardFiles
 from smeltery.sources.warehouse import Warehouse

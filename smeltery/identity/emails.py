@@ -7,7 +7,7 @@ from smeltery.functions.text import email_address
 from smeltery.operators.graphs import connected_components
 from smeltery.operators.joins import lookup
 from smeltery.operators.near_matches import one_edit_pairs
-from smeltery.sources.scratch import materialize
+from smeltery.runtime.scratch import materialize
 
 # An address with more holders than this is a placeholder, and says nothing about any of them.
 MAX_HOLDERS = 10

@@ -17,8 +17,8 @@ from smeltery.operators.graphs import connected_components
 from smeltery.operators.joins import lookup
 from smeltery.operators.near_matches import one_edit_pairs
 from smeltery.plans.gold import completed_per_customer
+from smeltery.runtime.scratch import materialize
 from smeltery.sources.feeds import INGESTED_AT
-from smeltery.sources.scratch import materialize
 
 STARTING_MODEL = MatchModel(
     match_share=0.5,

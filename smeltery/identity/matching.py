@@ -12,7 +12,7 @@ from math import log, prod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.sources.datasets import literal_rows
+from smeltery.runtime.literals import literal_rows
 
 # For each comparison and level: its chance among matching pairs, and among the other pairs.
 type Chances = Mapping[str, Mapping[str, tuple[float, float]]]

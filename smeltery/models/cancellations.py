@@ -16,7 +16,7 @@ from smeltery.models.classification import (
 from smeltery.models.store import ModelRun
 from smeltery.operators.joins import lookup
 from smeltery.plans.silver import clean_orders_with_arrival
-from smeltery.sources.scratch import materialize, materialize_measured
+from smeltery.runtime.scratch import materialize, materialize_measured
 
 # A customer's own cancellation rate is blended with this many orders at the overall rate.
 _PRIOR_ORDERS = 5

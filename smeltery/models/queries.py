@@ -15,13 +15,12 @@ from smeltery.models.store import ModelRun
 from smeltery.models.usage_forecast import daily_job_usage, forecast_errors, forecast_usage
 from smeltery.plans.gold import summarize
 from smeltery.plans.inputs import read_clean, read_clean_feeds
-from smeltery.sources.datasets import read_dataset, read_raw
+from smeltery.runtime.scratch import scratch_folder
+from smeltery.sources.datasets import TODAY, read_dataset, read_raw
 from smeltery.sources.feeds import CUSTOMERS, ORDERS
-from smeltery.sources.scratch import scratch_folder
 from smeltery.sources.tables import Table
 
-# The end of the recorded history, and the days from which it is held back to test the models.
-TODAY = date(2025, 3, 31)
+# The days from which the recorded history is held back to test the models.
 HOLDOUT_FROM = date(2025, 3, 1)
 PREDICT_FROM = date(2025, 3, 18)
 

@@ -14,7 +14,7 @@ from smeltery.models.classification import (
 )
 from smeltery.models.store import ModelRun
 from smeltery.plans.gold import COMPLETED
-from smeltery.sources.scratch import materialize
+from smeltery.runtime.scratch import materialize
 
 
 def _histories(customers: DataFrame, orders: DataFrame, today: date, horizon: int) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from smeltery.models.classification import SEGMENTS, feature_vector, fit_classifier
 from smeltery.models.store import ModelRun
-from smeltery.sources.datasets import literal_rows
-from smeltery.sources.scratch import materialize_measured
+from smeltery.runtime.literals import literal_rows
+from smeltery.runtime.scratch import materialize_measured
 
 _DOMAIN_WORD_SLOTS = 256
 

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.sources.scratch import materialize
+from smeltery.runtime.scratch import materialize
 
 _BASELINE_DAYS = 28
 _HISTORY_WEEKS = 8

@@ -5,12 +5,9 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.functions.dates import utc
 from smeltery.monitoring import costs, dashboard, flows, lineage, runs, tasks
-from smeltery.sources.datasets import read_dataset, read_datasets
+from smeltery.sources.datasets import AS_OF, TODAY, read_dataset, read_datasets
 
-AS_OF = utc(2025, 3, 31, 12)
-TODAY = AS_OF.date()
 TOKYO_OFFSET_HOURS = 9
 
 # The jobs and flows that the dashboard follows.

@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from smeltery.sources.datasets import literal_rows
+from smeltery.runtime.literals import literal_rows
 
 DROP = "drop"
 WARN = "warn"

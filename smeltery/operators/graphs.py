@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup, stack
-from smeltery.sources.scratch import materialize_measured
+from smeltery.runtime.scratch import materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:

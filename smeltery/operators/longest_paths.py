@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup, stack
-from smeltery.sources.scratch import materialize, materialize_measured
+from smeltery.runtime.scratch import materialize, materialize_measured
 
 
 def longest_paths(

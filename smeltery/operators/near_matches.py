@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
-from smeltery.sources.scratch import materialize
+from smeltery.runtime.scratch import materialize
 
 
 def one_edit_pairs(texts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup, stack
-from smeltery.sources.scratch import materialize_measured
+from smeltery.runtime.scratch import materialize_measured
 
 MAX_SMALL_GROUP = 100_000
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from smeltery.sources.datasets import literal_rows
+from smeltery.runtime.folders import glob, make_folder
+from smeltery.runtime.literals import literal_rows
+from smeltery.runtime.sinks import batch_writer
 from smeltery.sources.feeds import INGESTED_AT, Feed
-from smeltery.sources.folders import glob, make_folder
-from smeltery.sources.sinks import batch_writer
 from smeltery.sources.tables import Table, new_label
 from smeltery.sources.warehouse import CatalogTable, Warehouse
 

@@ -9,9 +9,9 @@ from smeltery.functions.numbers import GRAND_TOTAL, sum_or_zero
 from smeltery.plans.gold import summarize, summary_table
 from smeltery.plans.silver import clean
 from smeltery.plans.validation import Layers, check_layers, failures
-from smeltery.session import side_by_side
+from smeltery.runtime.scratch import materialize
+from smeltery.runtime.session import side_by_side
 from smeltery.sources.feeds import CUSTOMERS, ORDERS, Feed
-from smeltery.sources.scratch import materialize
 from smeltery.sources.warehouse import CatalogTable, Warehouse
 
 

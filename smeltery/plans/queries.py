@@ -20,12 +20,12 @@ from smeltery.plans.rollback import describe_order_changes, withdraw_delivery
 from smeltery.plans.silver import clean, store_silver
 from smeltery.plans.upserts import CleanTable, SalesSummary
 from smeltery.plans.validation import ValidationError, reconcile_totals, validate
-from smeltery.session import side_by_side
+from smeltery.runtime.scratch import scratch_folder
+from smeltery.runtime.session import side_by_side
 from smeltery.sources.datasets import read_dataset, read_feeds, read_raw
 from smeltery.sources.deliveries import DailyDeliveries
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, INGESTED_AT, ORDERS, SOURCE_FILE, Feed
 from smeltery.sources.landing import land_files, newest_versions
-from smeltery.sources.scratch import scratch_folder
 from smeltery.sources.site_files import SiteFiles, added_columns
 from smeltery.sources.warehouse import Warehouse
 

@@ -9,7 +9,7 @@ from smeltery.plans.gold import store_summary
 from smeltery.plans.silver import store_silver
 from smeltery.plans.upserts import SalesSummary
 from smeltery.plans.validation import Layers, gate, validate
-from smeltery.session import side_by_side
+from smeltery.runtime.session import side_by_side
 from smeltery.sources.deliveries import DailyDeliveries
 from smeltery.sources.feeds import FEEDS, Feed
 from smeltery.sources.site_files import SiteFiles

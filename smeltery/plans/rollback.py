@@ -17,7 +17,8 @@ def withdraw_delivery(
 
     Only the loads that hold the file are rewritten, and only the keys whose latest row it gave
     are ranked again. Bronze changes last, so a withdrawal that stops can simply be run again,
-    and once it has finished another run finds nothing to do.
+    and once it has finished another run finds nothing to do. The landed file is not touched, so
+    a full refresh would load it again unless it has been corrected or taken away by then.
     """
     from_file = F.col(SOURCE_FILE) == file_name
     loads = bronze.labels_where(from_file)

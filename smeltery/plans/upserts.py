@@ -9,8 +9,8 @@ from smeltery.operators.expectations import survives
 from smeltery.operators.joins import lookup
 from smeltery.plans.gold import summarize
 from smeltery.plans.silver import RULES, latest, tidied
-from smeltery.session import side_by_side
-from smeltery.sources.datasets import literal_rows
+from smeltery.runtime.literals import literal_rows
+from smeltery.runtime.session import side_by_side
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, ORDERS, SOURCE_FILE, Feed
 from smeltery.sources.tables import DELETED, KeyedTable, Table, new_label
 

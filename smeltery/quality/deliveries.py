@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import utc_day
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import latest_per_key
-from smeltery.sources.datasets import literal_rows
+from smeltery.runtime.literals import literal_rows
 from smeltery.sources.feeds import CUSTOMERS, INGESTED_AT, ORDERS, SOURCE_FILE, Feed
 
 # What counts as a defect in a delivery of each feed.

@@ -4,105 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import utc_day
-from smeltery.functions.text import narrowest_type, parse_as, sql_literal
+from smeltery.functions.text import parse_as
 from smeltery.operators.joins import lookup, stack
 from smeltery.operators.ranking import top_per_key
-from smeltery.session import side_by_side
+from smeltery.runtime.scratch import materialize
+from smeltery.runtime.session import side_by_side
 from smeltery.sources.feeds import FEEDS, SOURCE_FILE, Feed
 from smeltery.sources.landing import belongs_to, feed_files
-from smeltery.sources.scratch import materialize
-from smeltery.sources.site_files import (
-    data_lines,
-    field,
-    file_headers,
-    read_lines,
-    split_lines,
-    typed_fields,
-)
-from smeltery.sources.warehouse import CatalogTable, Warehouse
+from smeltery.sources.site_files import data_lines, field, file_headers, typed_fields
+from smeltery.sources.warehouse import Warehouse
 
 _REASON_FOR_TYPE = {"double": "bad_amount", "date": "bad_date"}
 
 
-def infer_schemas(lines: DataFrame) -> DataFrame:
-    """Name each file's columns from its header and type them from all their non-empty values.
-
-    The fields of every line are tallied, and the header's are then taken off again. That way no
-    line has to be joined with its header, and only the tallies are shuffled.
-    """
-    header = file_headers(lines).selectExpr("file_name", "header AS fields", "-1 AS weight")
-    every_line = split_lines(lines).selectExpr("file_name", "fields", "1 AS weight")
-    cells = every_line.union(header).select("file_name", "weight", F.posexplode("fields"))
-    return (
-        cells.withColumn("type", F.when(F.col("col") != "", narrowest_type(F.col("col"))))
-        .groupBy("file_name", F.expr("pos + 1 AS position"))
-        .agg(
-            F.expr("collect_list(col) FILTER (WHERE weight < 0) AS names"),
-            F.expr("sum(if(type IS NOT NULL, weight, 0)) AS value_count"),
-            F.expr("sum(if(type = 'integer', weight, 0)) AS integers"),
-            F.expr("sum(if(type = 'double', weight, 0)) AS doubles"),
-            F.expr("sum(if(type = 'date', weight, 0)) AS dates"),
-        )
-        .selectExpr(
-            "file_name",
-            "position",
-            "explode(names) AS column_name",
-            """CASE value_count WHEN 0 THEN 'string'
-                                WHEN integers THEN 'integer'
-                                WHEN integers + doubles THEN 'double'
-                                WHEN dates THEN 'date'
-                                ELSE 'string' END AS inferred_type""",
-            "value_count",
-        )
-    )
-
-
-def schemas_table(warehouse: Warehouse) -> CatalogTable:
-    return warehouse.table("audit", "file_schemas", "The inferred columns of each landed file")
-
-
-def common_layout(schemas: DataFrame, *by: str) -> DataFrame:
-    """Merge the schemas of many files into one column per name, of a type that fits them all."""
-
-    def all_are(*types: str) -> str:
-        listed = ", ".join(map(sql_literal, types))
-        return f"bool_and(inferred_type IN ({listed})) FILTER (WHERE value_count > 0)"
-
-    named = schemas.where("column_name != ''")
-    return (
-        top_per_key(named, ["file_name", "column_name"], ["position"])
-        .groupBy(*by, "column_name")
-        .agg(
-            F.expr(
-                f"""CASE WHEN {all_are("integer")} THEN 'integer'
-                         WHEN {all_are("integer", "double")} THEN 'double'
-                         WHEN {all_are("date")} THEN 'date'
-                         ELSE 'string' END AS inferred_type"""
-            ),
-            F.avg("position").alias("mean_position"),
-            F.count("*").alias("files"),
-            F.sum("value_count").alias("value_count"),
-        )
-    )
-
-
-def infer_feed(warehouse: Warehouse, name: str, key: str) -> Feed:
-    """Describe the landed files `<name>_*.csv`, whose layout was never agreed, for ingestion.
-
-    Their schemas are saved by the first call and reused by later ones, so that the types of the
-    bronze table stay the same. Columns that appear afterwards are added to it as text.
-    """
-    saved = warehouse.table("audit", f"{name}_schemas", f"The inferred columns of the {name} files")
-    if not saved.exists() or saved.read().isEmpty():
-        lines = read_lines(warehouse.spark, warehouse.landing, Feed(name, key, {}))
-        saved.replace(infer_schemas(lines))
-    columns = common_layout(saved.read()).replace("integer", "bigint", "inferred_type")
-    ordered = columns.orderBy("mean_position", "column_name").collect()
-    if not ordered:
-        raise FileNotFoundError(f"No {name} file with a header has landed yet.")
-    return Feed(name, key, {column.column_name: column.inferred_type for column in ordered})
-
-
 def preview_latest(files: DataFrame, rows: int = 5) -> DataFrame:
     """Show the header and the first `rows` lines of the files of each feed's last landing day."""
     lines = feed_files(files).withColumn("day", utc_day("landed_at"))
@@ -141,38 +55,6 @@ def quarantine_malformed_lines(warehouse: Warehouse, lines: DataFrame) -> DataFr
     return quarantine.read()
 
 
-def schema_drift(lines: DataFrame) -> DataFrame:
-    """List the columns that a file's header added, lacks or moved against the agreed layout."""
-    lines = feed_files(lines)
-    layout = F.coalesce(
-        *(F.when(F.col("entity") == feed.name, F.lit(feed.columns)) for feed in FEEDS)
-    )
-    # Blank lines sort last rather than being skipped, so a file of only these keeps a row.
-    blank = F.trim("line_text") == ""
-    header = F.when(blank, F.array()).otherwise(F.split("line_text", ","))
-    return (
-        top_per_key(lines, ["file_name"], [blank, "line_no"])
-        .select("file_name", header.alias("header"), layout.alias("layout"))
-        .selectExpr("*", "explode(array_remove(array_union(layout, header), '')) AS column_name")
-        .selectExpr(
-            "file_name",
-            "column_name",
-            "int(nullif(array_position(layout, column_name), 0)) AS expected_position",
-            "int(nullif(array_position(header, column_name), 0)) AS actual_position",
-        )
-        .where("NOT expected_position <=> actual_position")
-        .selectExpr(
-            "file_name",
-            "column_name",
-            """CASE WHEN expected_position IS NULL THEN 'added'
-                    WHEN actual_position IS NULL THEN 'missing'
-                    ELSE 'moved' END AS drift""",
-            "expected_position",
-            "actual_position",
-        )
-    )
-
-
 def rewrites(archive: DataFrame) -> DataFrame:
     """Compare the first and the newest version of each feed file that was written again.
 

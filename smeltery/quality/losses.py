@@ -20,7 +20,7 @@ def rejected_rows(feed: Feed, raw: DataFrame) -> DataFrame:
     The losers are needed too, so a key's rows cannot be reduced before the shuffle. They compete
     in heats instead, one per input partition, and only the winners of the heats meet in a final.
     """
-    newest_first = [F.desc(column) for column in feed.version_order]
+    newest_first = [F.desc(column) for column in (*feed.version_order, "_delivered")]
     wins = F.row_number().over(Window.partitionBy(feed.key, "_heat").orderBy(*newest_first)) == 1
     is_latest = F.col("_heat").isNull() & wins
     return (

@@ -10,9 +10,9 @@ from smeltery.operators.expectations import Expectation, measure
 from smeltery.operators.joins import stack
 from smeltery.plans.inputs import landed_warehouse, read_clean
 from smeltery.plans.silver import RULES, latest, tidied
-from smeltery.quality import deliveries, files, losses
+from smeltery.quality import deliveries, files, losses, schemas
 from smeltery.quality.suggestions import trial_suggestions
-from smeltery.session import side_by_side
+from smeltery.runtime.session import side_by_side
 from smeltery.sources.datasets import read_dataset, read_raw
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, INGESTED_AT, LINEAGE, ORDERS, SOURCE_FILE, Feed
 from smeltery.sources.landing import feed_files, inventory, newest_versions
@@ -41,15 +41,15 @@ def _landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the files, infer the columns of each from its text, and save them for later loads."""
     warehouse = landed_warehouse(spark, data_dir)
-    schemas = files.schemas_table(warehouse)
-    schemas.replace(files.infer_schemas(read_lines(spark, warehouse.landing, *FEEDS)))
-    return schemas.read()
+    saved = schemas.schemas_table(warehouse)
+    saved.replace(schemas.infer_schemas(read_lines(spark, warehouse.landing, *FEEDS)))
+    return saved.read()
 
 
 def feed_layout_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer one layout per feed: every column of its files, with a type that fits them all."""
-    schemas = files.infer_schemas(feed_files(_landed_lines(spark, data_dir)))
-    return files.common_layout(feed_files(schemas), "entity")
+    per_file = schemas.infer_schemas(feed_files(_landed_lines(spark, data_dir)))
+    return schemas.common_layout(feed_files(per_file), "entity")
 
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where the headers of landed files depart from the agreed layouts."""
-    return files.schema_drift(_landed_lines(spark, data_dir))
+    return schemas.schema_drift(_landed_lines(spark, data_dir))
 
 
 def rewritten_files(spark: SparkSession, data_dir: str) -> DataFrame:

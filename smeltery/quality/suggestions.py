@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import SECONDS_PER_DAY
 from smeltery.functions.text import sql_literal
 from smeltery.operators.expectations import WARN, Expectation, measure
-from smeltery.sources.datasets import literal_rows
+from smeltery.runtime.literals import literal_rows
 from smeltery.sources.feeds import INGESTED_AT, Feed
 
 # A format is a value's punctuation and spacing, with each run of letters and digits as a `w`.

@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from smeltery.sources.folders import make_temporary_folder
+from smeltery.runtime.folders import make_temporary_folder
 
 # The folder that this process made for itself within each shared folder.
 _own_folders: dict[str, str] = {}

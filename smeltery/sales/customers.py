@@ -15,8 +15,8 @@ from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import latest_per_key, top_per_key
 from smeltery.operators.running import as_of_join, running_sum, with_running
 from smeltery.plans.gold import COMPLETED, completed_per_customer
+from smeltery.runtime.scratch import materialize, materialize_measured
 from smeltery.sources.feeds import CUSTOMERS, INGESTED_AT
-from smeltery.sources.scratch import materialize, materialize_measured
 
 
 def daily_sales(customers: DataFrame, orders: DataFrame) -> DataFrame:

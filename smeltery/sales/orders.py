@@ -23,8 +23,8 @@ from smeltery.operators.running import (
 )
 from smeltery.plans.gold import COMPLETED
 from smeltery.plans.silver import RULES, clean_orders_with_arrival, typed
+from smeltery.runtime.scratch import materialize
 from smeltery.sources.feeds import INGESTED_AT, ORDERS
-from smeltery.sources.scratch import materialize
 
 
 def status_transitions(raw_orders: DataFrame) -> DataFrame:

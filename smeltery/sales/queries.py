@@ -8,14 +8,12 @@ from smeltery.operators.sampling import sample_per_group
 from smeltery.operators.sketches import daily_sketches, heavy_hitters, trailing_distinct
 from smeltery.plans.gold import summarize
 from smeltery.plans.inputs import read_clean, read_clean_feeds
+from smeltery.runtime.scratch import materialize, scratch_folder
 from smeltery.sales import customers, orders
-from smeltery.sources.datasets import read_raw
+from smeltery.sources.datasets import TODAY, read_raw
 from smeltery.sources.feeds import CUSTOMERS, ORDERS, SOURCE_FILE
-from smeltery.sources.scratch import materialize, scratch_folder
 from smeltery.sources.tables import Table
 
-TODAY = date(2025, 3, 31)
-
 
 def segment_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report sales by segment and month, with subtotals and a grand total."""

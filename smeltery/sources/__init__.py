@@ -1 +1 @@
-"""Reading and writing: input datasets, landed files, stored tables and scratch space."""
+"""Reading and writing: input datasets, landed files, deliveries and stored tables."""

@@ -1,14 +1,14 @@
 """The input datasets of the ready-made queries: one `<name>.parquet` each in a data folder."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from smeltery.functions.dates import utc
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, ORDERS, Feed
 
+# The end of the recorded history, which the queries take for the present unless told otherwise.
+AS_OF = utc(2025, 3, 31, 12)
+TODAY = AS_OF.date()
+
 _PERIOD = "period_start_time timestamp, period_end_time timestamp, result_state string"
 
 SCHEMAS = {
@@ -61,11 +61,3 @@ def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
     """Read the delivered rows of both feeds."""
     return {feed: read_raw(spark, data_dir, feed) for feed in FEEDS}
-
-
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn a few figures, such as metrics, into a DataFrame that needs no Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct).coalesce(1)

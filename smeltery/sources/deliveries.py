@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from smeltery.operators.joins import lookup
+from smeltery.runtime.scratch import materialize
 from smeltery.sources.feeds import SOURCE_FILE, Feed
-from smeltery.sources.scratch import materialize
 
 # Standard quoting and no trimming, so that every value but empty text survives the file.
 _DIALECT = {

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from smeltery.operators.joins import lookup
-from smeltery.sources.datasets import literal_rows
+from smeltery.runtime.folders import open_with_arrow
+from smeltery.runtime.literals import literal_rows
+from smeltery.runtime.scratch import materialize
 from smeltery.sources.feeds import FEEDS, Feed
-from smeltery.sources.folders import open_with_arrow
-from smeltery.sources.scratch import materialize
 
 _BUFFER_BYTES = 8 << 20
 

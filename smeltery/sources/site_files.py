@@ -18,10 +18,10 @@ from pyspark.sql.streaming import DataStreamReader
 from smeltery.functions.text import parse_as
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import top_per_key
-from smeltery.sources.datasets import literal_rows
+from smeltery.runtime.literals import literal_rows
+from smeltery.runtime.scratch import materialize
 from smeltery.sources.feeds import SOURCE_FILE, Feed
 from smeltery.sources.landing import landed_name, load_landed
-from smeltery.sources.scratch import materialize
 
 _HEADER_NAME = "header_name"
 _MAX_COLUMNS = 10_000

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import latest_per_key
-from smeltery.sources import folders
+from smeltery.runtime import folders
 
 DELETED = "_deleted"
 

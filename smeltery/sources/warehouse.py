@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from smeltery.functions.text import sql_literal
-from smeltery.sources import folders
-from smeltery.sources.scratch import scratch_folder
+from smeltery.runtime import folders
+from smeltery.runtime.scratch import scratch_folder
 from smeltery.sources.tables import Table, new_label
 
 LAYERS = ("bronze", "silver", "gold", "audit")

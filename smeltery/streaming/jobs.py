@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.operators.joins import stack
+from smeltery.runtime.sinks import batch_writer
 from smeltery.sources.feeds import Feed
-from smeltery.sources.sinks import batch_writer
 from smeltery.sources.tables import KeyedTable
 
 

@@ -7,10 +7,10 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.session import settings, side_by_side
+from smeltery.runtime.folders import size_of
+from smeltery.runtime.scratch import scratch_folder
+from smeltery.runtime.session import settings, side_by_side
 from smeltery.sources.datasets import dataset_path, read_dataset
-from smeltery.sources.folders import size_of
-from smeltery.sources.scratch import scratch_folder
 from smeltery.streaming.jobs import StreamJob
 
 _PARTITIONS = "spark.sql.shuffle.partitions"

@@ -1,6 +1,6 @@
 import pytest
 
-from smeltery.session import local_session
+from smeltery.runtime.session import local_session
 from smeltery.sources.warehouse import Warehouse
 from tests.awkward import awkward_datasets
 from tests.helpers import write_datasets

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from smeltery.sources.datasets import SCHEMAS, dataset_path, literal_rows
+from smeltery.runtime.literals import literal_rows
+from smeltery.sources.datasets import SCHEMAS, dataset_path
 from smeltery.sources.warehouse import Warehouse
 
 

@@ -18,8 +18,8 @@ from smeltery.models.store import ModelRun
 from smeltery.models.usage_forecast import forecast_usage
 from smeltery.plans.inputs import read_clean_feeds
 from smeltery.portable_sql import has_statement, statement
+from smeltery.runtime.literals import literal_rows
 from smeltery.sales import queries as sales
-from smeltery.sources.datasets import literal_rows
 from smeltery.sources.tables import Table
 from tests.helpers import assert_same_rows, at, run_sql, sample_folder, write_datasets
 

@@ -15,7 +15,7 @@ from smeltery.functions.numbers import (
     totals_agree,
 )
 from smeltery.functions.text import narrowest_type, sql_literal, title_case
-from smeltery.session import settings
+from smeltery.runtime.session import settings
 from tests.helpers import at, rows_of
 
 

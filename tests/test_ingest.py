@@ -9,9 +9,11 @@ from pyspark.errors import PythonException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from smeltery.plans.bronze import bronze_table, ingest
-from smeltery.quality.files import infer_feed, quarantine_malformed_lines
-from smeltery.session import settings
-from smeltery.sources.datasets import literal_rows, read_dataset, read_raw
+from smeltery.quality.files import quarantine_malformed_lines
+from smeltery.quality.schemas import infer_feed
+from smeltery.runtime.literals import literal_rows
+from smeltery.runtime.session import settings
+from smeltery.sources.datasets import read_dataset, read_raw
 from smeltery.sources.deliveries import DailyDeliveries
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, LINEAGE, ORDERS
 from smeltery.sources.landing import feed_files, inventory, land_files, newest_versions

@@ -24,8 +24,8 @@ from smeltery.operators.running import (
 )
 from smeltery.operators.sampling import sample_per_group
 from smeltery.operators.sketches import daily_sketches, heavy_hitters, trailing_distinct
-from smeltery.session import settings
-from smeltery.sources.datasets import literal_rows
+from smeltery.runtime.literals import literal_rows
+from smeltery.runtime.session import settings
 from tests.helpers import assert_same_rows, rows_of
 
 KEYS = [None, None, "a", "b", "hot", "hot", "hot", "hot", "z"]

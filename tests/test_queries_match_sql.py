@@ -4,7 +4,7 @@ import pytest
 
 from smeltery.catalog import all_queries
 from smeltery.portable_sql import has_statement, statement
-from smeltery.session import side_by_side
+from smeltery.runtime.session import side_by_side
 from tests.helpers import assert_matches_sql, sample_folder
 
 STATED = {name: query for name, query in all_queries().items() if has_statement(name)}

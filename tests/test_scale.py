@@ -12,7 +12,7 @@ from smeltery.operators.joins import lookup
 from smeltery.plans.gold import summarize
 from smeltery.plans.inputs import read_clean, read_clean_feeds
 from smeltery.portable_sql import statement
-from smeltery.session import settings
+from smeltery.runtime.session import settings
 from smeltery.sources.feeds import ORDERS
 from smeltery.sources.tables import KeyedTable
 from tests.helpers import assert_matches_sql, executed_plan

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from smeltery.monitoring.definitions import matching_names
 from smeltery.portable_sql import statement
-from smeltery.session import CLUSTER_SETTINGS, settings
+from smeltery.runtime.session import CLUSTER_SETTINGS, settings
 from smeltery.sources.datasets import dataset_path, read_dataset
 from smeltery.sources.feeds import CUSTOMERS
 from smeltery.sources.tables import Table

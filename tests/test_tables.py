@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.sources.datasets import literal_rows
-from smeltery.sources.scratch import materialize, scratch_folder
+from smeltery.runtime.literals import literal_rows
+from smeltery.runtime.scratch import materialize, scratch_folder
 from smeltery.sources.tables import KeyedTable, Table
 from smeltery.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows

@@ -8,8 +8,8 @@ from smeltery.monitoring.runs import assemble_runs, failure_streaks, over_concur
 from smeltery.plans.gold import summarize
 from smeltery.plans.silver import clean
 from smeltery.quality.losses import rejected_rows
+from smeltery.runtime.literals import literal_rows
 from smeltery.sales.customers import abc_classes
-from smeltery.sources.datasets import literal_rows
 from smeltery.sources.feeds import CUSTOMERS, ORDERS
 from tests.helpers import assert_same_rows, at, frame
 
