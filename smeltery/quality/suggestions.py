@@ -6,6 +6,7 @@ formats that each fill at least `min_share` of the rows.
 """
 
 import re
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,17 +16,20 @@ from smeltery.functions.dates import SECONDS_PER_DAY
 from smeltery.functions.text import sql_literal
 from smeltery.operators.expectations import WARN, Expectation, measure
 from smeltery.runtime.literals import literal_rows
-from smeltery.sources.feeds import INGESTED_AT, Feed
+from smeltery.sources.feeds import INGESTED_AT, SOURCE_FILE, Feed
 
 # A format is a value's punctuation and spacing, with each run of letters and digits as a `w`.
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# The share of a delivery's values that a range may leave out at either end.
+_TAIL = 0.01
+
 _SUGGESTIONS_SCHEMA = "rule_name string, column_name string, kind string, condition string"
 
 
 @dataclass(frozen=True)
 class Suggestion:
-    """A rule of one `kind` for a column: required, value_list, format or range."""
+    """A rule of one `kind` for a column: required, value_list, format, range or positive."""
 
     column: str
     kind: str
@@ -39,10 +43,10 @@ class Suggestion:
         return Expectation(self.name, self.condition, action)
 
 
-def _filled(feed: Feed, column: str) -> str:
+def _missing(feed: Feed, column: str) -> str:
     if feed.layout[column] == "string":
-        return f"coalesce(trim({column}), '') != ''"
-    return f"{column} IS NOT NULL"
+        return f"coalesce(trim({column}), '') = ''"
+    return f"{column} IS NULL"
 
 
 def _quantity(feed: Feed, column: str) -> str:
@@ -54,7 +58,7 @@ def _quantity(feed: Feed, column: str) -> str:
 
 def _where_filled(feed: Feed, column: str, kind: str, condition: str) -> Suggestion:
     """Leave missing values to the `required` rule, so that one defect breaks one rule."""
-    return Suggestion(column, kind, f"NOT ({_filled(feed, column)}) OR {condition}")
+    return Suggestion(column, kind, f"{_missing(feed, column)} OR {condition}")
 
 
 def _format_pattern(formats: list[str]) -> str:
@@ -81,49 +85,61 @@ def _usual_texts(
     return usual
 
 
-def suggest_rules(
-    feed: Feed,
-    past: DataFrame,
-    coverage: float = 0.9,
-    min_share: float = 0.02,
-    tail: float = 0.01,
-) -> list[Suggestion]:
-    """Suggest rules that at least `coverage` of the past rows meet.
+def _text_rules(
+    feed: Feed, column: str, usual: Mapping[tuple[str, str], dict[str, int]], min_rows: float
+) -> Iterator[Suggestion]:
+    """Suggest a list of values if a few fill `min_rows`, and otherwise a format if a few do."""
+    values, formats = usual.get((column, "value_list"), {}), usual.get((column, "format"), {})
+    if sum(values.values()) >= min_rows:
+        listed = ", ".join(map(sql_literal, sorted(values)))
+        yield _where_filled(feed, column, "value_list", f"{column} IN ({listed})")
+    elif sum(formats.values()) >= min_rows:
+        pattern = sql_literal(_format_pattern(sorted(formats)))
+        yield _where_filled(feed, column, "format", f"{column} RLIKE {pattern}")
+
+
+def _range_rules(feed: Feed, column: str, past: DataFrame, coverage: float) -> Iterator[Suggestion]:
+    """Suggest the range of a typical delivery, which one file in the wrong unit cannot stretch.
 
-    A text column gets a list of values if a few fill it, and otherwise a format if a few do. Any
-    other column gets the range that leaves out `tail` of its finite values at either end.
+    It is widened, if need be, to hold the middle `coverage` of all values.
     """
+    quantity, left_out = _quantity(feed, column), 1 - coverage
+    values = past.selectExpr(SOURCE_FILE, f"{quantity} AS x").where("abs(x) < double('inf')")
+    shares = [_TAIL, 1 - _TAIL, left_out / 2, 1 - left_out / 2, left_out]
+    # The row without a file holds the quantiles of all files together.
+    quantiles = values.rollup(SOURCE_FILE).agg(F.percentile_approx("x", shares, 1_000).alias("q"))
+    typical = f"percentile_approx(q[{{}}], 0.5) FILTER (WHERE {SOURCE_FILE} IS NOT NULL)".format
+    overall = f"max(q[{{}}]) FILTER (WHERE {SOURCE_FILE} IS NULL)".format
+    low, high, positive = quantiles.selectExpr(
+        f"least({typical(0)}, {overall(2)})",
+        f"greatest({typical(1)}, {overall(3)})",
+        f"{overall(4)} > 0",
+    ).first()
+    if low is not None:
+        yield _where_filled(feed, column, "range", f"{quantity} BETWEEN {low} AND {high}")
+    if positive and feed.layout[column] != "date":
+        yield _where_filled(feed, column, "positive", f"{column} > 0")
+
+
+def suggest_rules(
+    feed: Feed, past: DataFrame, coverage: float = 0.9, min_share: float = 0.02
+) -> list[Suggestion]:
+    """Suggest, for each column, the rules that about `coverage` or more of the past rows meet."""
+    counts = (f"count_if(NOT ({_missing(feed, name)}))" for name in feed.layout)
+    all_rows, *filled_rows = past.selectExpr("count(*)", *counts).first()
     texts = [name for name, data_type in feed.layout.items() if data_type == "string"]
-    ranged = {name: _quantity(feed, name) for name in feed.layout if name not in texts}
-    (seen,) = past.selectExpr(
-        "count(*) AS all_rows",
-        *(f"count_if({_filled(feed, name)}) AS filled_{name}" for name in feed.layout),
-        *(
-            f"percentile_approx({quantity}, array({tail}, {1 - tail})) "
-            f"FILTER (WHERE abs({quantity}) < double('inf')) AS range_{name}"
-            for name, quantity in ranged.items()
-        ),
-    ).collect()
-    usual = _usual_texts(past, texts, max(2, min_share * seen.all_rows))
-
-    suggestions = []
-    for name in feed.layout:
-        filled = seen[f"filled_{name}"]
+    usual = _usual_texts(past, texts, max(2, min_share * all_rows))
+
+    suggestions: list[Suggestion] = []
+    for name, filled in zip(feed.layout, filled_rows, strict=True):
         if not filled:
             continue
-        if filled >= coverage * seen.all_rows:
-            suggestions.append(Suggestion(name, "required", _filled(feed, name)))
-        values, formats = usual.get((name, "value_list"), {}), usual.get((name, "format"), {})
-        if sum(values.values()) >= coverage * filled:
-            listed = ", ".join(map(sql_literal, sorted(values)))
-            suggestions.append(_where_filled(feed, name, "value_list", f"{name} IN ({listed})"))
-        elif sum(formats.values()) >= coverage * filled:
-            pattern = sql_literal(_format_pattern(sorted(formats)))
-            suggestions.append(_where_filled(feed, name, "format", f"{name} RLIKE {pattern}"))
-        elif name in ranged and seen[f"range_{name}"]:
-            low, high = seen[f"range_{name}"]
-            within = f"{ranged[name]} BETWEEN {low} AND {high}"
-            suggestions.append(_where_filled(feed, name, "range", within))
+        if filled >= coverage * all_rows:
+            suggestions.append(Suggestion(name, "required", f"NOT ({_missing(feed, name)})"))
+        if name in texts:
+            suggestions += _text_rules(feed, name, usual, coverage * filled)
+        else:
+            suggestions += _range_rules(feed, name, past, coverage)
     return suggestions
 
 

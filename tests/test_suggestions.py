@@ -17,7 +17,7 @@ def orders(loaded, order_id="o-{}", customer="c.{}", factor=1, statuses=("it's d
     return [
         (
             *(order_id.format(n), customer and customer.format(n), (n + 1.0) * factor),
-            *(statuses[n % 2], day - timedelta(n % 5), "file", at(loaded)),
+            *(statuses[n % 2], day - timedelta(n % 5), f"file {loaded}", at(loaded)),
         )
         for n in range(100)
     ]
@@ -31,7 +31,7 @@ def verdicts(spark, new_orders):
 
 def test_all_rules_hold_on_a_later_delivery_of_the_same_kind(spark):
     learned = ["order_id_format", "customer_id_format", "status_value_list"]
-    learned += ["amount_range", "order_date_range"]
+    learned += ["amount_range", "amount_positive", "order_date_range"]
     learned += [f"{name}_required" for name in ORDERS.columns]
     assert verdicts(spark, orders("03-10")) == dict.fromkeys(learned, True)
 
@@ -43,6 +43,13 @@ def test_each_departure_breaks_its_own_rule(spark):
     assert broken == expected
 
 
+def test_one_past_delivery_in_cents_does_not_stretch_the_range(spark):
+    sound = [row for day in range(10, 32) for row in orders(f"01-{day}")]
+    past = frame(spark, "raw_orders", [*sound, *orders("02-01", factor=100)])
+    conditions = {each.name: each.condition for each in suggest_rules(ORDERS, past)}
+    assert conditions["amount_range"] == "amount IS NULL OR amount BETWEEN 1.0 AND 100.0"
+
+
 def test_a_suggestion_can_be_adopted_as_a_rule(spark, warehouse):
     past = frame(spark, "raw_orders", orders("01-10"))
     rules = [suggestion.as_rule(DROP) for suggestion in suggest_rules(ORDERS, past)]
