@@ -14,7 +14,7 @@ from smeltery.plans.validation import ValidationError, gate, validate
 from smeltery.runtime.scratch import materialize
 from smeltery.runtime.session import cluster_session
 from smeltery.sources.feeds import FEEDS
-from smeltery.sources.landing import inventory
+from smeltery.sources.inventory import inventory
 from smeltery.sources.site_files import SiteFiles
 from smeltery.sources.standard_files import StandardFiles
 from smeltery.sources.warehouse import Warehouse

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.plans.silver import clean
 from smeltery.sources.datasets import read_dataset, read_raw
 from smeltery.sources.feeds import CUSTOMERS, ORDERS, Feed
-from smeltery.sources.landing import land_files, newest_versions
+from smeltery.sources.landing import newest_versions
+from smeltery.sources.landing_writer import land_files
 from smeltery.sources.warehouse import Warehouse
 
 

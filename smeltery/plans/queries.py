@@ -25,7 +25,8 @@ from smeltery.runtime.session import side_by_side
 from smeltery.sources.datasets import read_dataset, read_feeds, read_raw
 from smeltery.sources.deliveries import DailyDeliveries
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, INGESTED_AT, ORDERS, SOURCE_FILE, Feed
-from smeltery.sources.landing import land_files, newest_versions
+from smeltery.sources.landing import newest_versions
+from smeltery.sources.landing_writer import land_files
 from smeltery.sources.site_files import SiteFiles, added_columns
 from smeltery.sources.warehouse import Warehouse
 

@@ -15,7 +15,8 @@ from smeltery.quality.suggestions import trial_suggestions
 from smeltery.runtime.session import side_by_side
 from smeltery.sources.datasets import read_dataset, read_raw
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, INGESTED_AT, LINEAGE, ORDERS, SOURCE_FILE, Feed
-from smeltery.sources.landing import feed_files, inventory, newest_versions
+from smeltery.sources.inventory import inventory
+from smeltery.sources.landing import feed_files, newest_versions
 from smeltery.sources.site_files import read_lines
 from smeltery.sources.warehouse import Warehouse
 

@@ -5,6 +5,8 @@ from urllib.parse import urlsplit
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
+BUFFER_BYTES = 8 << 20
+
 # Hadoop's names for the stores that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -48,11 +50,23 @@ def size_of(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
-def open_with_arrow(spark: SparkSession, path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Return a file system handle that Python tasks can use, and `path` within it."""
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file its final name, taking the place of an earlier version."""
+    filesystem, location = _resolve(spark, source)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(filesystem, location, hadoop.Path(target), options)
+
+
+def open_with_arrow(spark: SparkSession, path: str) -> tuple[pyarrow.fs.FileSystem, str] | None:
+    """Return a file system that Python tasks can use and `path` within it, if Arrow has one."""
     address = qualify(spark, path)
     scheme = urlsplit(address).scheme
     rest = address.removeprefix(f"{scheme}:")
     if scheme == "file":
         return pyarrow.fs.LocalFileSystem(), rest
-    return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+    try:
+        return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+    except (OSError, pyarrow.ArrowException):
+        return None

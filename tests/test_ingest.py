@@ -5,7 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException, StreamingQueryException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from smeltery.plans.bronze import bronze_table, ingest
@@ -16,7 +16,9 @@ from smeltery.runtime.session import settings
 from smeltery.sources.datasets import read_dataset, read_raw
 from smeltery.sources.deliveries import DailyDeliveries
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, LINEAGE, ORDERS
-from smeltery.sources.landing import feed_files, inventory, land_files, newest_versions
+from smeltery.sources.inventory import inventory
+from smeltery.sources.landing import feed_files, newest_versions
+from smeltery.sources.landing_writer import land_files
 from smeltery.sources.site_files import SiteFiles, added_columns
 from smeltery.sources.standard_files import StandardFiles
 from smeltery.sources.warehouse import Warehouse
@@ -50,7 +52,7 @@ def test_files_are_landed_byte_for_byte_from_many_pieces(spark, tmp_path):
 
 
 def test_a_file_name_cannot_leave_the_landing_folder(spark, tmp_path):
-    with pytest.raises(PythonException, match="plain file name"):
+    with pytest.raises(SparkRuntimeException, match="plain file name"):
         land_files(literal_rows(spark, [("../out", 1, "x")], LINES), str(tmp_path / "landing"))
     assert not (tmp_path / "out").exists()
 

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import combinations, product
+from itertools import batched, combinations, product
 from math import ceil
 from random import Random
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.expectations import DROP, Enforcement, Expectation, dropped_by, measure
 from smeltery.operators.graphs import connected_components, find_roots, shortest_distances
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import lookup, stack
 from smeltery.operators.longest_paths import longest_paths
 from smeltery.operators.near_matches import one_edit_pairs
 from smeltery.operators.ranking import latest_per_key
@@ -212,7 +212,8 @@ def test_samples_are_exact_in_size_even_and_repeatable(spark):
 def test_heavy_hitters_are_found_in_any_row_order(spark, heavy_first):
     values = ["hot"] * 700 + ["just over"] * 21 + ["just under"] * 20 + list(map(str, range(1259)))
     ordered = [(value,) for value in [*(values if heavy_first else values[::-1]), None]]
-    found = heavy_hitters(literal_rows(spark, ordered, "value string"), "value", share=0.01)
+    tasks = (literal_rows(spark, part, "value string") for part in batched(ordered, 355))
+    found = heavy_hitters(stack(tasks), "value", share=0.01)
     assert_same_rows(found, [("hot", 700, 2000), ("just over", 21, 2000)])
 
 
