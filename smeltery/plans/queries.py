@@ -1,6 +1,6 @@
 """The table-building jobs, each run from start to finish on the datasets in a folder.
 
-Every query works in a fresh scratch environment and returns what it stored there.
+Whatever a query lands or stores goes to fresh scratch space, and its result is read from there.
 """
 
 from datetime import timedelta

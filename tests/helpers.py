@@ -40,6 +40,11 @@ def scattered(rows: DataFrame, batches: int) -> list[DataFrame]:
     return [rows.where(hand == number) for number in range(batches)]
 
 
+def stop(*_, **__):
+    """Stand in for any step at which a job is to break off."""
+    raise OSError("stopped for the test")
+
+
 def local_path(address: str) -> Path:
     return Path(address.removeprefix("file:"))
 

@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from smeltery.cli import main
@@ -14,9 +15,10 @@ from smeltery.plans.publish import publish_if_valid, reports_table
 from smeltery.plans.rollback import withdraw_delivery
 from smeltery.plans.silver import clean, rule_counts_table
 from smeltery.plans.validation import Layers, ValidationError, check_layers, failures, gate
+from smeltery.sources.deliveries import DailyDeliveries
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, ORDERS
 from smeltery.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, at, drop_file, frame
+from tests.helpers import assert_same_rows, at, drop_file, frame, stop
 
 DAY = date(2025, 3, 1)
 
@@ -58,9 +60,6 @@ def test_the_job_builds_described_tables_in_its_own_environment_only(spark, tmp_
 
 
 def test_the_job_resumes_after_a_stop_without_loading_a_day_twice(spark, warehouse, monkeypatch):
-    def stop(*_):
-        raise OSError("stopped for the test")
-
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(refresh, "store_silver", stop)
         refresh.run_daily_job(warehouse, records(spark, [5.0]), F.lit(DAY))
@@ -73,6 +72,19 @@ def test_the_job_resumes_after_a_stop_without_loading_a_day_twice(spark, warehou
     assert revenue(warehouse) == [Decimal(12)]
 
 
+def test_a_batch_whose_files_were_landed_again_before_its_retry_loads_once(
+    spark, warehouse, monkeypatch
+):
+    refresh.run_daily_job(warehouse, records(spark, [5.0]), F.lit(DAY))
+    next_day = {ORDERS: records(spark, [7.0], first_id=1)[ORDERS]}, F.lit(date(2025, 3, 2))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(DailyDeliveries, "records", stop)
+        refresh.run_daily_job(warehouse, *next_day)
+    refresh.run_daily_job(warehouse, *next_day)
+    assert bronze_table(warehouse, ORDERS).read().count() == 2
+    assert revenue(warehouse) == [Decimal(12)]
+
+
 def test_merging_refreshes_follow_new_files_withdrawals_and_full_refreshes(warehouse):
     def total(**options):
         layers = refresh.refresh_by_merging(warehouse, **options)

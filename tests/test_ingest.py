@@ -22,7 +22,7 @@ from smeltery.sources.landing_writer import land_files
 from smeltery.sources.site_files import SiteFiles, added_columns
 from smeltery.sources.standard_files import StandardFiles
 from smeltery.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, at, drop_file, local_path, rows_of
+from tests.helpers import assert_same_rows, at, drop_file, local_path, rows_of, stop
 
 LINES = "file_name string, line_no bigint, line_text string"
 
@@ -38,10 +38,6 @@ def order_ids(loaded):
     return sorted(row.order_id for row in loaded.collect())
 
 
-def stop():
-    raise OSError("stopped for the test")
-
-
 def test_files_are_landed_byte_for_byte_from_many_pieces(spark, tmp_path):
     texts = [f"línea {n}" if n % 7 else "" for n in range(100)]
     rows = [("big.csv", n + 1, text) for n, text in enumerate(texts)] + [("a.gz", 5, "plain")]

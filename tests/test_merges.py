@@ -14,7 +14,7 @@ from smeltery.portable_sql import statement
 from smeltery.sources.datasets import read_feeds, read_raw
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, ORDERS
 from smeltery.sources.tables import Table
-from tests.helpers import assert_matches_sql, assert_same_rows, at, frame, scattered
+from tests.helpers import assert_matches_sql, assert_same_rows, at, frame, scattered, stop
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
@@ -39,9 +39,6 @@ def test_the_history_takes_batches_out_of_order(spark, awkward_dir, tmp_path):
 
 
 def test_the_summary_survives_a_stop_between_silver_and_gold(spark, awkward_dir, tmp_path):
-    def stop(*_, **__):
-        raise OSError("stopped for the test")
-
     split = {feed: scattered(rows, 2) for feed, rows in read_feeds(spark, awkward_dir).items()}
     first, second = ({feed: split[feed][n] for feed in FEEDS} for n in (0, 1))
     stopped = SalesSummary(spark, str(tmp_path))
