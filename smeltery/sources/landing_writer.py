@@ -8,7 +8,13 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.runtime import folders
+from smeltery.runtime.folders import (
+    BUFFER_BYTES,
+    glob,
+    make_temporary_folder,
+    move_file,
+    open_with_arrow,
+)
 
 
 def land_files(lines: DataFrame, folder: str, lines_per_piece: int = 100_000) -> None:
@@ -20,7 +26,7 @@ def land_files(lines: DataFrame, folder: str, lines_per_piece: int = 100_000) ->
     refusal = F.raise_error(F.concat(F.lit("Not a plain file name: "), name))
     checked = F.when(name.contains("/") | name.isin("", ".", ".."), refusal).otherwise(name)
     lines = lines.select(checked.alias("file_name"), "line_no", "line_text")
-    if reachable := folders.open_with_arrow(lines.sparkSession, folder):
+    if reachable := open_with_arrow(lines.sparkSession, folder):
         _land_in_pieces(lines, *reachable, lines_per_piece)
     else:
         _land_through_hadoop(lines, folder)
@@ -47,7 +53,7 @@ def _land_in_pieces(
         with filesystem.open_output_stream(whole) as target:
             for path in pieces.sort_by("piece")["path"].to_pylist():
                 with filesystem.open_input_stream(path) as source:
-                    shutil.copyfileobj(source, target, folders.BUFFER_BYTES)
+                    shutil.copyfileobj(source, target, BUFFER_BYTES)
         filesystem.move(whole, f"{root}/{pieces['file_name'][0].as_py()}")
         return pieces.select(["file_name"]).slice(0, 1)
 
@@ -70,11 +76,11 @@ def _land_in_pieces(
 def _land_through_hadoop(lines: DataFrame, folder: str) -> None:
     """Serve a store that Arrow cannot reach. Spark's writer needs one task for a whole file."""
     spark = lines.sparkSession
-    staging = folders.make_temporary_folder(spark, folder, f"_staging-{uuid4().hex}")
+    staging = make_temporary_folder(spark, folder, f"_staging-{uuid4().hex}")
     lines = lines.withColumn("file", F.sha2("file_name", 256))
     ordered = lines.repartition("file").sortWithinPartitions("file", "line_no")
     writer = ordered.select("file", "line_text").write.partitionBy("file")
     writer.option("maxRecordsPerFile", 0).text(f"{staging}/files", lineSep="\n")
     for file, name in lines.select("file", "file_name").distinct().toLocalIterator():
-        (part,) = folders.glob(spark, f"{staging}/files/file={file}/part-*")
-        folders.move_file(spark, part, f"{folder}/{name}")
+        (part,) = glob(spark, f"{staging}/files/file={file}/part-*")
+        move_file(spark, part, f"{folder}/{name}")

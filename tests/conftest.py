@@ -1,3 +1,5 @@
+from contextlib import chdir
+
 import pytest
 
 from smeltery.runtime.session import local_session
@@ -8,18 +10,20 @@ from tests.helpers import write_datasets
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in which even tiny inputs span several partitions, and days are not UTC days."""
+    """A session in which even tiny inputs span several partitions, and days are not UTC days.
+
+    It starts outside the repository, so that its workers, like a cluster's, lack this package.
+    """
     home = tmp_path_factory.mktemp("spark")
-    session = local_session(
-        4,
-        {
-            "spark.checkpoint.dir": str(home / "checkpoints"),
-            "spark.sql.warehouse.dir": str(home / "warehouse"),
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-        },
-    )
+    overrides = {
+        "spark.checkpoint.dir": str(home / "checkpoints"),
+        "spark.sql.warehouse.dir": str(home / "warehouse"),
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    with chdir(home):
+        session = local_session(4, overrides)
     session.sparkContext.setLogLevel("OFF")
     return session
 
