@@ -1,6 +1,9 @@
 """Folder operations on any file system that the cluster can reach."""
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import urlsplit
+from uuid import uuid4
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
@@ -38,6 +41,31 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Create a new folder below `parent` that goes away when the block ends."""
+    filesystem, location = _resolve(spark, f"{parent}/{purpose}-{uuid4().hex}")
+    filesystem.mkdirs(location)
+    try:
+        yield filesystem.makeQualified(location).toString()
+    finally:
+        filesystem.delete(location, True)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, which must not exist yet."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match a glob pattern, in name order."""
     filesystem, location = _resolve(spark, pattern)

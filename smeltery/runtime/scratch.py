@@ -5,13 +5,14 @@ size on disk is known, Spark broadcasts them only when they really are small.
 """
 
 import tempfile
+from contextlib import AbstractContextManager
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from smeltery.runtime.folders import make_temporary_folder
+from smeltery.runtime.folders import make_temporary_folder, passing_folder
 
 # The folder that this process made for itself within each shared folder.
 _own_folders: dict[str, str] = {}
@@ -26,12 +27,21 @@ def _shared_folder(spark: SparkSession) -> str:
     return Path(tempfile.gettempdir()).as_uri()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path in shared storage that lasts until the application ends."""
+def _own_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     if shared not in _own_folders:
         _own_folders[shared] = make_temporary_folder(spark, shared, f"smeltery-{uuid4().hex}")
-    return f"{_own_folders[shared]}/{purpose}-{uuid4().hex[:12]}"
+    return _own_folders[shared]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Return an unused path in shared storage that lasts until the application ends."""
+    return f"{_own_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
+
+
+def passing_scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """Return a new folder in shared storage that lasts for the length of a block."""
+    return passing_folder(spark, _own_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
