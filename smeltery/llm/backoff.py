@@ -102,12 +102,8 @@ def score_documents(
         texts = docs.select(doc_id(), whole_text()).withColumn(
             "block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
         )
-        scores = stack(
-            [
-                materialize(_score(texts.where(F.col("block") % passes == turn), counts, backoff, held_out))
-                for turn in range(passes)
-            ]
-        )
+        turns = [texts.where(F.col("block") % passes == turn) for turn in range(passes)]
+        scores = stack([materialize(_score(turn, counts, backoff, held_out)) for turn in turns])
     perplexity = F.pow(10, -F.try_divide("log10_score", "n_words")).alias("perplexity")
     return scores.select("doc_id", "n_words", "log10_score", perplexity, "matches")
 
@@ -192,7 +188,9 @@ def _sum_scores(
     return {
         "doc_id": block["doc_id"].combine_chunks(),
         "n_words": words.counts,
-        "log10_score": row_sums(np.log10(frequency) + given_up * math.log10(backoff), words.offsets),
+        "log10_score": row_sums(
+            np.log10(frequency) + given_up * math.log10(backoff), words.offsets
+        ),
         "matches": list_rows(matches, np.arange(len(block) + 1) * (order + 1)),
     }
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.documents import DOC, bounded_sample, doc_id, lot, without
 from smeltery.llm.tasks import Columns, map_chunks
-from smeltery.llm.views import VIEWS, ViewClassifier, calibrate, extract_views, sigmoid
+from smeltery.llm.views import VIEWS, ViewClassifier, calibrate, extract_views
 from smeltery.llm.workspace import Workspace, workspace
 from smeltery.operators.joins import lookup
 from smeltery.runtime.scratch import materialize
@@ -32,8 +32,9 @@ class CoTraining:
 
     `wanted` names each 0/1 label with the value that a document needs to be kept. At most
     `max_labelled` labelled texts are used, a third of them only to calibrate. In each of the
-    `exchanges`, a view passes on about `pseudo_labels` documents per label and value, drawn from all
-    that it gives a chance of `confidence` or more. A classifier uses at most `max_tokens` tokens.
+    `exchanges`, a view passes on about `pseudo_labels` documents per label and value, drawn from
+    all that it gives a chance of `confidence` or more. A classifier uses at most `max_tokens`
+    tokens.
     """
 
     wanted: Mapping[str, int] = field(default_factory=lambda: {"quality": 1, "toxic": 0})
@@ -61,14 +62,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTrain
     `<label>_score` combines them. A document is kept unless some label is more likely than not to
     have the unwanted value. Given labels only train the model and never override it.
 
-    A text that is null or has no word is scored but never kept. Null metadata is a value of its own.
-    Null labels are ignored, and repeated ones go by majority, with 1 winning a tie. Without labels
-    all scores are 0.5. Null and repeated ids are passed through, and other columns ignored.
+    A text that is null or has no word is scored but never kept. Null metadata is a value of its
+    own. Null labels are ignored, and repeated ones go by majority, with 1 winning a tie. Without
+    labels all scores are 0.5. Null and repeated ids are passed through, and other columns ignored.
     """
     return _scores(docs, labels, plan).select("doc.doc_id", "*").drop("doc")
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()
+) -> DataFrame:
     """Return the rows of `docs` that `score_quality` keeps."""
     return without(docs, _scores(docs, labels, plan).where("NOT kept"))
 
@@ -105,7 +108,9 @@ class _Student:
         """Give each view the pseudo-labels of the other."""
         for view in VIEWS:
             new = taught.filter(pc.field("teacher") != view).select(self._training.column_names)
-            self._taught[view] = pa.concat_tables([self._taught[view], new.cast(self._training.schema)])
+            self._taught[view] = pa.concat_tables(
+                [self._taught[view], new.cast(self._training.schema)]
+            )
 
     def fit(self) -> LabelModel:
         truth = self._held_out["label"].to_numpy()

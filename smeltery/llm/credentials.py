@@ -75,8 +75,8 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 20
     """Return each input row's `doc_id` and its `spans` of `kind`, `start`, `end` and `weak`.
 
     Offsets count code points, and ends are exclusive. Spans are ordered by start, ties by the order
-    of `parts`. Strong parts are always reported. A weak one is reported if a kind that it needs lies
-    in the same scope, at most `reach` characters away, and if it overlaps no strong part.
+    of `parts`. Strong parts are always reported. A weak one is reported if a kind that it needs
+    lies in the same scope, at most `reach` characters away, and if it overlaps no strong part.
 
     A null or empty text has no spans. Null and repeated ids are passed through, repeated rows get
     the same spans, and other columns are ignored. Only findings are shuffled, never texts.
@@ -90,13 +90,11 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 20
     strong = found.where("NOT weak")
     apart = (F.col("near.end") <= F.col("start")) | (F.col("near.start") >= F.col("end"))
     completes = F.array_contains("needs", F.col("near.kind")) & apart
-    completed = _interval_join(found.where("weak"), found, reach, completes, "semi")
-    linked = completed.where("NOT under_strong")
+    linked = _with_neighbour(found.where("weak AND NOT under_strong"), found, reach, completes)
 
     ranked = F.sort_array(F.collect_list(F.struct("start", "part", "end", "kind", "weak")))
-    spans = F.transform(
-        ranked, lambda s: F.struct(*(s[name].alias(name) for name in ("kind", "start", "end", "weak")))
-    )
+    fields = ("kind", "start", "end", "weak")
+    spans = F.transform(ranked, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
     reported = strong.unionByName(linked).groupBy("doc").agg(spans.alias("spans"))
     return lookup(docs.select(doc_key()), reported, ["doc"], "left").select(
         "doc.doc_id", F.coalesce("spans", F.array()).alias("spans")
@@ -160,13 +158,13 @@ def _scoped_findings(docs: DataFrame, parts: Sequence[Part]) -> DataFrame:
     ).where(F.col("part") < len(parts))
 
 
-def _interval_join(
-    spans: DataFrame, others: DataFrame, reach: int, condition: Column, how: str
+def _with_neighbour(
+    spans: DataFrame, others: DataFrame, reach: int, condition: Column
 ) -> DataFrame:
-    """Join spans to the `near` ones of their scope that are within `reach` and meet `condition`.
+    """Keep the spans with one `near` them that is in scope and `reach`, and meets `condition`.
 
-    The text is cut into bins, and only spans that touch the same bin meet. A scope with many
-    findings thus costs in proportion to their number, not to its square.
+    This interval join cuts the text into bins, and only spans that touch the same bin meet. A scope
+    with many findings thus costs in proportion to their number, not to its square.
     """
     width = max(reach, 64)
 
@@ -174,7 +172,8 @@ def _interval_join(
         low, high = F.col("start") - margin, F.col("end") + margin
         return F.explode(F.sequence(F.floor(low / width), F.floor(high / width)))
 
-    near = others.select(F.struct("doc", "scope", "kind", "start", "end").alias("near"), bins(reach).alias("near_bin"))
+    neighbour = F.struct("doc", "scope", "kind", "start", "end").alias("near")
+    near = others.select(neighbour, bins(reach).alias("near_bin"))
     meets = (
         (F.col("near.doc") == F.col("doc"))
         & (F.col("near.scope") == F.col("scope"))
@@ -182,4 +181,5 @@ def _interval_join(
         & (F.col("near.start") - reach <= F.col("end"))
         & (F.col("near.end") + reach >= F.col("start"))
     )
-    return spans.withColumn("bin", bins(0)).join(near, meets & condition, how).drop("bin").distinct()
+    binned = spans.withColumn("bin", bins(0))
+    return binned.join(near, meets & condition, "semi").drop("bin").distinct()

@@ -136,7 +136,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _fit(
     texts: DataFrame, items: DataFrame, item_bytes: int, retrieval: Retrieval, steps: Workspace
 ) -> LatentSpace:
-    """Fit a space on the benchmark's words, with the corpus sample weighing as much as the items."""
+    """Fit a space on the benchmark's words. The corpus sample weighs as much as the items."""
     idf = inverse_frequencies(count_features(texts)) * (count_features(items) > 0)
     sample, sample_bytes = steps.store_measured(
         bounded_sample(texts, retrieval.sample_documents, "doc").repartition("doc"),
@@ -176,13 +176,7 @@ class Item:
         if most < rules.paraphrase_share * self._length and not verbatim:
             return None
 
-        common, first, last = 0, 0, 0
-        for start, place in enumerate(places):
-            stop = bisect_left(places, place + self.window)
-            if stop - start > common and (found := self.common_subsequence(masks[start:stop])) > common:
-                common, first, last = found, place, places[stop - 1]
-            if common == most:
-                break
+        common, first, last = self._best_window(places, masks, most)
         share, answered = common / self._length, self._has_answer(words)
         needed = rules.paraphrase_share if answered else rules.copy_share
         if common >= rules.min_words and (verbatim or share >= needed):
@@ -198,6 +192,21 @@ class Item:
             unmatched = (unmatched + reached | unmatched - reached) & everything
         return self._length - unmatched.bit_count()
 
+    def _best_window(self, places: list[int], masks: list[int], most: int) -> tuple[int, int, int]:
+        """Return the most words in common within one window, and the first and last of them."""
+        common, best = 0, range(0)
+        for start, place in enumerate(places):
+            stop = bisect_left(places, place + self.window)
+            if (found := self.common_subsequence(masks[start:stop])) >= common:
+                common, best = found, range(start, stop)
+            elif common == most:
+                break
+
+        def common_up_to(last: int) -> int:
+            return self.common_subsequence(masks[best.start : last + 1])
+
+        return common, places[best.start], places[best[bisect_left(best, common, key=common_up_to)]]
+
     def _has_verbatim_run(self, places: list[int], masks: list[int]) -> bool:
         run = self._rules.verbatim_words
         return any(
@@ -234,7 +243,9 @@ class _Search:
             close = np.flatnonzero(cosines >= self.min_cosine)
             rows, queries = np.divmod(close, cosines.shape[1])
             items = self.query_items[first + queries]
-            yield from zip(cosines.ravel()[close].tolist(), rows.tolist(), items.tolist(), strict=True)
+            yield from zip(
+                cosines.ravel()[close].tolist(), rows.tolist(), items.tolist(), strict=True
+            )
 
 
 def _search(shared: Broadcast, chunk: pa.RecordBatch) -> Columns:
@@ -248,10 +259,12 @@ def _search(shared: Broadcast, chunk: pa.RecordBatch) -> Columns:
         row, item = owners[passage], item_of(number)
         if (row, number) in leaks:
             continue
-        low, high = max(starts[passage] - item.reach, 0), starts[passage] + PASSAGE_WORDS + item.reach
+        low = max(starts[passage] - item.reach, 0)
+        high = starts[passage] + PASSAGE_WORDS + item.reach
         if evidence := item.evidence(texts[row][low:high].tolist()):
             share, answered, start, end = evidence
-            leaks[row, number] = search.item_ids[number], cosine, share, answered, low + start, low + end
+            span = low + start, low + end
+            leaks[row, number] = search.item_ids[number], cosine, share, answered, *span
     rows = pa.array([row for row, _ in leaks], pa.int64())
     columns = {name: [leak[at] for leak in leaks.values()] for at, name in enumerate(_EVIDENCE)}
     return {"doc": chunk["doc"].take(rows), **columns}

@@ -225,7 +225,9 @@ def _matcher(
         near = changes + np.abs(lengths[left] - lengths[right]) <= 2 * limits
         for pair in np.flatnonzero(near):
             limit = int(limits[pair])
-            near[pair] = bounded_edit_distance(lines[left[pair]], lines[right[pair]], limit) <= limit
+            near[pair] = (
+                bounded_edit_distance(lines[left[pair]], lines[right[pair]], limit) <= limit
+            )
         return near
 
     return match

@@ -97,7 +97,9 @@ def link_within_groups(
     quadratic in the worst case, but spread over tasks of bounded size.
     """
     least_load = F.lit(sizes.block_bytes // sizes.block_rows)
-    members = space.store(members.withColumn("load", F.greatest(F.octet_length("payload"), least_load)))
+    members = space.store(
+        members.withColumn("load", F.greatest(F.octet_length("payload"), least_load))
+    )
     totals = members.groupBy("group").agg(_blocks(F.sum("load"), sizes).alias("blocks"))
     large, large_groups = space.store_counted(totals.where("blocks > 1"))
 

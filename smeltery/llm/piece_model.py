@@ -9,7 +9,13 @@ from itertools import count
 # Field numbers of the file's protocol buffer messages.
 _MODEL = {"piece": 1, "trainer": 2, "normalizer": 3, "denormalizer": 5}
 _PIECE = {"text": 1, "score": 2, "kind": 3}
-_TRAINER = {"model_type": 3, "space_as_suffix": 24, "byte_fallback": 35, "end_id": 42, "unknown": 44}
+_TRAINER = {
+    "model_type": 3,
+    "space_as_suffix": 24,
+    "byte_fallback": 35,
+    "end_id": 42,
+    "unknown": 44,
+}
 _NORMALIZER = {"rules": 2, "dummy_prefix": 3, "squeeze_spaces": 4, "escape_spaces": 5}
 _MERGE_TYPE = 2
 
@@ -96,7 +102,10 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     while at < len(message):
         tag, at = _varint(message, at)
         number, wire_type = divmod(tag, 8)
-        value, at = (fixed_sizes[wire_type], at) if wire_type in fixed_sizes else _varint(message, at)
+        if wire_type in fixed_sizes:
+            value = fixed_sizes[wire_type]
+        else:
+            value, at = _varint(message, at)
         if wire_type:
             value, at = message[at : at + value], at + value
         yield number, value

@@ -89,7 +89,9 @@ class BacktrackingEncoder:
             for token, piece in numbered
             if piece.kind is Kind.NORMAL and self._merge(piece.text) == [piece.text]
         }
-        self._shorter = {token: _longest_prefix(text, reachable) for text, token in reachable.items()}
+        self._shorter = {
+            token: _longest_prefix(text, reachable) for text, token in reachable.items()
+        }
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for text, token in reachable.items():
             self._automaton.add_word(text, token)

@@ -84,7 +84,9 @@ def map_partitions(
 
 
 def map_chunks(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, limit: int = CHUNK_BYTES
+    rows: DataFrame, work: Callable[
+        [pa.RecordBatch], Columns
+    ], schema: str, limit: int = CHUNK_BYTES
 ) -> DataFrame:
     """Turn each chunk of about `limit` bytes into columns."""
     return map_partitions(rows, lambda batches: map(work, chunks(batches, limit)), schema)
@@ -97,7 +99,9 @@ def map_groups(groups: GroupedData, work: Callable[[pa.Table], Columns], schema:
 
 
 def map_cogroups(
-    left: GroupedData, right: GroupedData, work: Callable[[pa.Table, pa.Table], Columns], schema: str
+    left: GroupedData, right: GroupedData, work: Callable[
+        [pa.Table, pa.Table], Columns
+    ], schema: str
 ) -> DataFrame:
     """Turn the two bounded groups of each key into columns. Either one may be empty."""
     to_batch = _batch_maker(left.session, schema)
@@ -125,7 +129,9 @@ def sum_over_chunks(
         if total.any():
             yield {"slice": bounds[:-1], "sums": binary_rows(total.ravel(), bounds)}
 
-    def sum_slice(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sum_slice(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         parts = (flatten(batch["sums"], np.float64)[0].reshape(len(batch), -1) for batch in batches)
         total = sum(part.sum(axis=0) for part in parts)
         yield to_batch({"slice": [key[0].as_py()], "sums": [total.tobytes()]})

@@ -65,7 +65,7 @@ class _Serializer:
 
 
 class TokenArchive:
-    """A finished archive. Opening it fails if its dictionary is not the one that it was made with."""
+    """A finished archive. It opens only with the dictionary that it was made with."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.manifest = json.loads(read_bytes(spark, f"{path}/manifest.json"))
@@ -100,9 +100,9 @@ def write_token_archive(
 ) -> TokenArchive:
     """Encode each input row with a `tokenizers` file, add `end_id`, and write a new archive.
 
-    Rows go in ascending `doc_id` order, nulls last and ties by a hash of the text, and `start` counts
-    the ids before each. A repeated row is stored each time, a null or empty text as just the end id,
-    and other columns are ignored. No rows give an archive with an empty index.
+    Rows go in ascending `doc_id` order, nulls last and ties by a hash of the text, and `start`
+    counts the ids before each. A repeated row is stored each time, a null or empty text as just the
+    end id, and other columns are ignored. No rows give an archive with an empty index.
 
     Every task attempt writes a file of its own, and the index names only those of the attempts that
     succeeded, so a lost executor can leave an unused file but no wrong one.

@@ -23,7 +23,7 @@ from smeltery.llm.arrays import (
 )
 from smeltery.llm.documents import DOC, doc_key, whole_text
 from smeltery.llm.tasks import Columns, map_chunks
-from smeltery.llm.words import split_terms
+from smeltery.llm.words import byte_set, split_terms
 
 VIEWS = ("content", "page")
 
@@ -41,12 +41,8 @@ _CHARACTER_CLASSES = (
     "\"'()-/",
     "#$%&*+<=>@[\\]^_`{|}~",
 )
-_CLASS_OF_BYTE = np.array(
-    [
-        next((number for number, members in enumerate(_CHARACTER_CLASSES, 1) if chr(byte) in members), 0)
-        for byte in range(256)
-    ],
-    np.uint8,
+_CLASS_OF_BYTE = sum(
+    np.uint8(number) * byte_set(members) for number, members in enumerate(_CHARACTER_CLASSES, 1)
 )
 
 # Shares are taken as if every text had this much more ordinary prose, which tames very short ones.
@@ -64,7 +60,8 @@ def extract_views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
 
 
 def _view(tokens: pa.ListArray, measures: np.ndarray) -> pa.StructArray:
-    rows = list_rows(measures.astype(np.float32).ravel(), np.arange(len(tokens) + 1) * measures.shape[1])
+    offsets = np.arange(len(tokens) + 1) * measures.shape[1]
+    rows = list_rows(measures.astype(np.float32).ravel(), offsets)
     return pa.StructArray.from_arrays([tokens, rows], ["tokens", "measures"])
 
 
@@ -96,7 +93,7 @@ def _views(chunk: pa.RecordBatch) -> Columns:
     }
 
 
-def sigmoid(logits: np.ndarray) -> np.ndarray:
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
@@ -111,10 +108,12 @@ def fit_logistic(inputs: np.ndarray, targets: np.ndarray, penalty: float) -> np.
 
     weights = np.zeros(inputs.shape[1], inputs.dtype)
     for _ in range(30):
-        chances = sigmoid(inputs @ weights)
+        chances = _sigmoid(inputs @ weights)
         scaled = inputs * np.sqrt(chances * (1 - chances))[:, None]
         gradient = inputs.T @ (chances - targets).astype(inputs.dtype) + penalties * weights
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(penalties), gradient).astype(inputs.dtype)
+        step = (
+            np.linalg.solve(scaled.T @ scaled + np.diag(penalties), gradient).astype(inputs.dtype)
+        )
         while np.abs(step).max() > 1e-3 and loss(weights - step) > loss(weights):
             step /= 2
         weights -= step
@@ -166,7 +165,9 @@ class ViewClassifier:
     def logits(self, view: pa.StructArray) -> np.ndarray:
         tokens, offsets = flatten_lists(view.field("tokens"))
         known, columns = _find(self.vocabulary, tokens)
-        logits = self.intercept + row_sums(self.token_weights[columns], np.searchsorted(known, offsets))
+        logits = self.intercept + row_sums(
+            self.token_weights[columns], np.searchsorted(known, offsets)
+        )
         if len(view) and len(self.measure_weights):
             logits += _measures(view) @ self.measure_weights
         return logits
@@ -177,7 +178,7 @@ def _measures(view: pa.StructArray) -> np.ndarray:
 
 
 def _find(vocabulary: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the positions of the tokens that are in a sorted vocabulary, and their places there."""
+    """Return the positions of the tokens that a sorted vocabulary has, and their places in it."""
     # A table of low bits rules out most tokens faster than a search would.
     possible = np.zeros(1 << 16, bool)
     possible[vocabulary & 0xFFFF] = True

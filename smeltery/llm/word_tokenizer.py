@@ -1,4 +1,4 @@
-"""Encoding batches of texts with the `tokenizers` library, which is asked once per distinct word."""
+"""Encoding texts with the `tokenizers` library, which is asked once per distinct word."""
 
 import string
 from array import array
@@ -75,7 +75,9 @@ class WordTokenizer:
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         """Encode one text at a time, since a batch would start threads beyond the task's core."""
         encode = self._tokenizer.encode_batch_fast
-        return [array("i", encode([text], add_special_tokens=False)[0].ids).tobytes() for text in texts]
+        return [
+            array("i", encode([text], add_special_tokens=False)[0].ids).tobytes() for text in texts
+        ]
 
 
 @lru_cache(maxsize=1)

@@ -23,7 +23,9 @@ def ngrams(*texts: str | None, order: int) -> Counter:
     counts = Counter()
     for words in map(terms, texts):
         counts[()] += len(words)
-        counts.update(words[at : at + n] for n in range(1, order + 1) for at in range(len(words) - n + 1))
+        counts.update(
+            words[at : at + n] for n in range(1, order + 1) for at in range(len(words) - n + 1)
+        )
     return counts
 
 
@@ -34,7 +36,9 @@ def expected_row(doc_id, text, counts: Counter, own: Counter, order: int) -> tup
         while gram and counts[gram] == own[gram]:
             gram, weight = gram[1:], weight * 0.4
         context = counts[gram[:-1]] - own[gram[:-1]]
-        total += math.log10(weight * ((counts[gram] - own[gram]) / context if gram else 1 / (context + 1)))
+        total += math.log10(
+            weight * ((counts[gram] - own[gram]) / context if gram else 1 / (context + 1))
+        )
         matches[len(gram)] += 1
     return doc_id, len(words), total, 10 ** (-total / len(words)) if words else None, matches
 
@@ -43,7 +47,9 @@ def random_rows(seed: int) -> list[tuple[int, str]]:
     chance = random.Random(seed)
 
     def word() -> str:
-        return chance.choice(["The", "the,", "of", f"w{chance.randrange(20)}", f"r{chance.randrange(900)}"])
+        return chance.choice(
+            ["The", "the,", "of", f"w{chance.randrange(20)}", f"r{chance.randrange(900)}"]
+        )
 
     return [(n, " ".join(word() for _ in range(chance.randrange(40)))) for n in range(80)]
 
@@ -51,7 +57,9 @@ def random_rows(seed: int) -> list[tuple[int, str]]:
 def test_a_worked_example(spark):
     counts = count_ngrams(documents(spark, [(1, "a b c"), (2, "a b d b")]))
     (row,) = score_documents(documents(spark, [(3, "a b c b z")]), counts, passes=1).collect()
-    assert 10**row.log10_score == pytest.approx(2 / 7 * 2 / 2 * 1 / 2 * (0.4**2 * 3 / 7) * (0.4**3 / 8))
+    assert 10**row.log10_score == pytest.approx(
+        2 / 7 * 2 / 2 * 1 / 2 * (0.4**2 * 3 / 7) * (0.4**3 / 8)
+    )
     assert row.matches == [1, 2, 1, 1]
 
 
@@ -65,7 +73,9 @@ def test_each_row_is_scored_by_all_the_others(spark):
 def test_scoring_with_the_counts_of_another_corpus(spark):
     corpus, rows = random_rows(2), random_rows(3)
     counts = ngrams(*(text for _, text in corpus), order=4)
-    scores = score_documents(documents(spark, rows), count_ngrams(documents(spark, corpus), 4), passes=1)
+    scores = score_documents(
+        documents(spark, rows), count_ngrams(documents(spark, corpus), 4), passes=1
+    )
     assert_same_rows(scores, [expected_row(n, text, counts, Counter(), 4) for n, text in rows])
 
 

@@ -53,18 +53,25 @@ def test_filter_on_odd_documents_and_labels(spark):
     good = [(n, prose(n, 20 + 7 * n)) for n in range(60)]
     junk = [(n, prose(n, 7 * n - 400).replace(" ", "### ")) for n in range(60, 120)]
     verdicts = [(n, int(n < 60), None) for n in range(10, 110)]
-    labels = literal_rows(spark, [*verdicts, *verdicts[:5], (10, 0, None), (None, 0, 1), (777, 0, 1)], _LABELS)
+    labels = literal_rows(
+        spark, [*verdicts, *verdicts[:5], (10, 0, None), (None, 0, 1), (777, 0, 1)], _LABELS
+    )
     docs = documents(spark, [*good, *junk, *odd_documents(), (None, junk[-1][1])])
     kept = drop_low_quality(docs, labels, CoTraining(exchanges=1, max_labelled=90))
     assert kept.dtypes == docs.dtypes
     # Two odd texts are unlike anything labelled, so either verdict would do for them.
     unlike = (9008, -9009)
     readable = [(n, text) for n, text in odd_documents() if words_of(text) and n not in unlike]
-    assert_same_rows([row for row in kept.collect() if row.doc_id not in unlike], documents(spark, good + readable))
+    assert_same_rows(
+        [row for row in kept.collect() if row.doc_id not in unlike],
+        documents(spark, good + readable),
+    )
 
 
 def test_no_labels_or_no_documents(spark):
     nothing, plan = literal_rows(spark, [], _LABELS), CoTraining(exchanges=1)
-    ((doc_id, *scores, kept),) = score_quality(documents(spark, [(1, "text")]), nothing, plan).collect()
+    ((doc_id, *scores, kept),) = (
+        score_quality(documents(spark, [(1, "text")]), nothing, plan).collect()
+    )
     assert doc_id == 1 and kept and np.allclose(scores, 0.5)
     assert score_quality(documents(spark, []), nothing, plan).collect() == []

@@ -32,7 +32,9 @@ def mistyped(line: str, edits: int, chance: random.Random) -> str:
 @given(st.text("ab😀", max_size=14), st.text("ab😀", max_size=14), st.integers(0, 6))
 @settings(deadline=None, database=None, max_examples=1000)
 def test_banded_distance_matches_the_full_table(first, second, limit):
-    assert bounded_edit_distance(first, second, limit) == min(edit_distance(first, second), limit + 1)
+    assert bounded_edit_distance(first, second, limit) == min(
+        edit_distance(first, second), limit + 1
+    )
 
 
 @pytest.mark.parametrize(

@@ -38,7 +38,9 @@ def test_matches_all_pairs(spark, sizes):
     members = literal_rows(spark, rows + rows[:9], "group bigint, node bigint, payload string")
     with workspace(spark, "test") as space:
         found = link_within_groups(members, neighbours_matcher(200), space, sizes).collect()
-    expected = classes(list(number), lambda a, b: groups[a] & groups[b] and abs(number[a] - number[b]) <= 1)
+    expected = classes(
+        list(number), lambda a, b: groups[a] & groups[b] and abs(number[a] - number[b]) <= 1
+    )
     linked = {leader for node, leader in expected.items() if leader != node}
     assert sorted(found) == [item for item in expected.items() if item[1] in linked]
 

@@ -22,7 +22,9 @@ def shingles(text: str | None, width: int) -> set[tuple]:
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
 
 
-@pytest.mark.parametrize("index", [Similarity().index, HammingIndex(50, 11, 2), HammingIndex(20, 6, 0)])
+@pytest.mark.parametrize(
+    "index", [Similarity().index, HammingIndex(50, 11, 2), HammingIndex(20, 6, 0)]
+)
 def test_signatures_within_the_radius_always_share_a_key(index):
     chance = np.random.default_rng(1)
     evenly = sorted((rank, at) for chunk in index.chunks for rank, at in enumerate(chunk))

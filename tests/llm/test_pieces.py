@@ -33,7 +33,11 @@ def codec(model_file):
     return PieceCodec(read_model(Path(model_file).read_bytes()))
 
 
-@given(st.lists(st.text(max_size=30) | st.text("  ▁the=-.\r\n\x01é", max_size=60), min_size=1, max_size=5))
+@given(
+    st.lists(
+        st.text(max_size=30) | st.text("  ▁the=-.\r\n\x01é", max_size=60), min_size=1, max_size=5
+    )
+)
 @settings(deadline=None, database=None, max_examples=300)
 def test_encodes_any_text(codec, library, texts):
     assert codec.encode(pa.array(texts), add_end=False).to_pylist() == library.encode(texts)

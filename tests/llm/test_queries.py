@@ -30,7 +30,9 @@ def digest(text: str) -> str:
 
 def test_rendezvous_shards(spark, folder, texts):
     rows = queries.rendezvous_shards(spark, folder).collect()
-    expected = [(n, len(text.encode()) + 1, zlib.crc32(text.encode()), "key") for n, text in texts.items()]
+    expected = [
+        (n, len(text.encode()) + 1, zlib.crc32(text.encode()), "key") for n, text in texts.items()
+    ]
     assert_same_rows([row[:4] for row in rows], expected)
     assert {row.shard for row in rows} == set(range(16))
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {16}

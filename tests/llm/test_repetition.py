@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from smeltery.llm.repetition import apply_repetition_rules, suffix_array
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import documents, odd_documents, prose, words_of
+from tests.llm.corpus import documents, odd_documents, words_of
 
 
 def covered(words: list[str], width: int) -> set[int]:
@@ -26,7 +26,9 @@ def expected_row(doc_id: int | None, text: str | None) -> tuple:
     while covered(words, longest + 1):
         longest += 1
     phrases, passages = covered(words, 3), covered(words, 10)
-    stretches = [list(run) for inside, run in groupby(range(len(words)), passages.__contains__) if inside]
+    stretches = [
+        list(run) for inside, run in groupby(range(len(words)), passages.__contains__) if inside
+    ]
     failed = len(words) < 50 or 2 * len(phrases) > len(words)
     return (
         doc_id,
@@ -47,7 +49,9 @@ def expected_row(doc_id: int | None, text: str | None) -> tuple:
 @settings(deadline=None, database=None)
 def test_suffix_array_sorts_the_suffixes(symbols):
     closed = [*symbols, 0]
-    assert suffix_array(np.array(closed)).tolist() == sorted(range(len(closed)), key=lambda at: closed[at:])
+    assert suffix_array(np.array(closed)).tolist() == sorted(
+        range(len(closed)), key=lambda at: closed[at:]
+    )
 
 
 def test_measures_match_brute_force(spark):
@@ -55,7 +59,9 @@ def test_measures_match_brute_force(spark):
     parts = ["a ", "b ", "A ", "é#\n", "<|>\t", "a b a b a b ", " \n"]
     rows = [(n, "".join(chance.choices(parts, k=chance.randrange(90)))) for n in range(150)]
     rows += odd_documents()
-    assert_same_rows(apply_repetition_rules(documents(spark, rows)), [expected_row(*row) for row in rows])
+    assert_same_rows(
+        apply_repetition_rules(documents(spark, rows)), [expected_row(*row) for row in rows]
+    )
 
 
 def test_each_limit_may_be_reached_but_not_passed(spark):
@@ -65,7 +71,9 @@ def test_each_limit_may_be_reached_but_not_passed(spark):
 
     shapes = [(0, 50), (0, 49), (15, 100), (16, 100), (200, 2000), (201, 2000)]
     rows = [(number, with_repeat(*shape)) for number, shape in enumerate(shapes)]
-    report = apply_repetition_rules(documents(spark, [*rows, (6, "ha " * 300_000)])).orderBy("doc_id").collect()
+    report = apply_repetition_rules(
+        documents(spark, [*rows, (6, "ha " * 300_000)])
+    ).orderBy("doc_id").collect()
     assert [row.kept for row in report] == [True, False, True, False, True, False, False]
     assert [row.base_failed for row in report] == [False, True, False, False, False, False, True]
     assert report[6].longest_repeat == 299_999

@@ -16,7 +16,9 @@ def placements(spark, *layouts) -> list[tuple]:
 
 def test_shares_follow_the_weights(spark):
     sizes = Counter(shard for (shard,) in placements(spark, [1, 2, 0, 5]))
-    assert [sizes[n] / 20_000 for n in range(4)] == pytest.approx([1 / 8, 2 / 8, 0, 5 / 8], rel=0.05)
+    assert [sizes[n] / 20_000 for n in range(4)] == pytest.approx(
+        [1 / 8, 2 / 8, 0, 5 / 8], rel=0.05
+    )
 
 
 def test_only_the_changed_shard_gains_or_loses(spark):
@@ -33,7 +35,9 @@ def test_the_type_of_a_key_does_not_matter(spark):
 
 
 def test_slots_are_gapless_and_columns_survive(spark, tmp_path):
-    rows = [(n, "same") for n in range(200)] + [(None, f"t{n}") for n in range(100)] + odd_documents()
+    rows = (
+        [(n, "same") for n in range(200)] + [(None, f"t{n}") for n in range(100)] + odd_documents()
+    )
     docs = documents(spark, rows)
     placed = assign_shards(docs.withColumns({"shard": F.lit("old"), "slot": F.lit("old")}), [1] * 4)
     assert placed.columns == [*docs.columns, "shard", "slot"]

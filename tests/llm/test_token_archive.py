@@ -48,20 +48,28 @@ def test_round_trip_in_order_of_ids(spark, tmp_path):
     write(spark, rows, tmp_path)
     archive = TokenArchive(spark, str(tmp_path))
     stored = archive.read().orderBy("start").collect()
-    expected = [(n, [*library.encode(text or "", add_special_tokens=False).ids, 2]) for n, text in rows]
+    expected = [
+        (n, [*library.encode(text or "", add_special_tokens=False).ids, 2]) for n, text in rows
+    ]
     assert_same_rows([(row.doc_id, row.ids) for row in stored], expected)
     assert [row.doc_id for row in stored] == [*sorted(n for n, _ in rows if n), None, None]
-    assert [row.start for row in stored] == np.cumsum([0, *(len(row.ids) for row in stored[:-1])]).tolist()
+    assert [row.start for row in stored] == np.cumsum(
+        [0, *(len(row.ids) for row in stored[:-1])]
+    ).tolist()
 
     chosen = archive.read("doc_id IN (3, 4, 50)", as_bytes=True).select("doc_id", "ids").collect()
-    assert {n: np.frombuffer(ids, "<u4").tolist() for n, ids in chosen} == {n: dict(expected)[n] for n in (3, 4, 50)}
+    assert {n: np.frombuffer(ids, "<u4").tolist() for n, ids in chosen} == {
+        n: dict(expected)[n] for n in (3, 4, 50)
+    }
 
 
 def test_a_short_document_is_one_small_frame(spark, tmp_path):
     rows = [(n, f"{prose(n % 20, 30)} {n}") for n in range(600)]
     archive = write(spark, rows, tmp_path, dictionary_bytes=8192, sample_documents=300)
     entry = archive.index.where("doc_id = 77").first()
-    frame = (tmp_path / "frames" / entry.file).read_bytes()[entry.offset : entry.offset + entry.length]
+    frame = (tmp_path / "frames" / entry.file).read_bytes()[
+        entry.offset : entry.offset + entry.length
+    ]
     dictionary = zstandard.ZstdCompressionDict(archive.dictionary)
     ids = zstandard.ZstdDecompressor(dictionary).decompress(frame)
     assert len(ids) == 2 * entry.n_tokens
