@@ -1,9 +1,9 @@
 """Resolving duplicate registrations into one record per party.
 
-Customers with the same name and address form one profile. Two profiles are candidates if their
-addresses are equal or one typing error apart, and a learned model decides which candidates are
-the same party. An address used under many names is a placeholder and identifies nobody, so no
-address contributes more than a few profiles, however many customers have it.
+Customers with the same name who ever had the same address form one profile, and are one party.
+Profiles are compared within blocks: of one address, of two addresses a typing error apart, and of
+one name. A learned model decides which of them are the same party too. Agreement counts for less
+the more profiles share the value, and a name alone never suffices, since people have namesakes.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,26 +11,41 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import TOTAL, sum_or_zero
 from smeltery.functions.text import email_address
-from smeltery.identity.emails import MAX_HOLDERS
 from smeltery.identity.matching import MatchModel
 from smeltery.operators.graphs import connected_components
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import lookup, stack
 from smeltery.operators.near_matches import one_edit_pairs
+from smeltery.operators.running import running_sum, with_running
 from smeltery.plans.gold import completed_per_customer
-from smeltery.runtime.scratch import materialize
+from smeltery.runtime.scratch import materialize, materialize_measured
 from smeltery.sources.feeds import INGESTED_AT
 
-STARTING_MODEL = MatchModel(
-    match_share=0.5,
-    chances={
-        "name_match": {"equal": (0.85, 0.01), "close": (0.14, 0.02), "different": (0.01, 0.97)},
-        "email_match": {"alike": (0.9, 0.6), "other_number": (0.1, 0.4)},
-        "segment_match": {"equal": (0.8, 0.4), "different": (0.2, 0.6)},
-    },
-)
-
 _PROFILE = ["address", "name_key"]
 
+# Strangers agree no more often in a small table than in one of this many profiles.
+_LEAST_POPULATION = 1_000
+
+
+def starting_model(profiles: int) -> MatchModel:
+    """Return first guesses for a table in which a tenth of the profiles have a match.
+
+    Among strangers a rare name or address coincides about once per table. Namesakes, however, often
+    have mailboxes that differ only in a number.
+    """
+    once = 1 / profiles
+    return MatchModel(
+        match_share=0.2 * once,
+        chances={
+            "name_match": {"equal": (0.8, once), "close": (0.19, once), "different": (0.01, 1.0)},
+            "email_match": {
+                "alike": (0.9, once),
+                "numbered": (0.05, 0.2),
+                "different": (0.05, 0.8),
+            },
+            "segment_match": {"equal": (0.7, 0.4), "different": (0.3, 0.6)},
+        },
+    )
+
 
 def _name_key(name: str) -> Column:
     """Return a name's words in lower case and sorted, or empty text if it has none."""
@@ -38,72 +53,116 @@ def _name_key(name: str) -> Column:
     return F.concat_ws(" ", F.sort_array(words))
 
 
-def _profiles(customers: DataFrame) -> DataFrame:
+def _profiles(holdings: DataFrame) -> DataFrame:
+    """Return each profile with how many profiles have its address, and how many its name."""
     profiles = materialize(
-        customers.dropna(subset="address")
-        .groupBy(_PROFILE)
-        .agg(
+        holdings.groupBy(_PROFILE).agg(
             F.min("customer_id").alias("profile_id"),
             F.expr("min_by(nullif(segment, ''), customer_id) AS segment"),
         )
     )
-    placeholders = profiles.groupBy("address").count().where(F.col("count") > MAX_HOLDERS)
-    return materialize(lookup(profiles, placeholders, ["address"], "anti"))
+    counted = profiles
+    for value in _PROFILE:
+        holders = profiles.groupBy(value).agg(
+            F.count_distinct("profile_id").alias(f"{value}_holders")
+        )
+        counted = lookup(counted, holders, [value])
+    return counted
 
 
-def compare_candidates(profiles: DataFrame) -> DataFrame:
-    """Return each candidate pair of profiles with its levels of agreement.
+def _candidates(profiles: DataFrame, window: int) -> DataFrame:
+    """Sort each block by name and address, and pair each profile `a` with the next few, `b`.
 
-    Equal and mistyped addresses are one level: profiles with equal ones differ in name by
-    construction, so the model would learn equality as a sign of strangers. A different digit is
-    told apart, as that is how namesakes get mailboxes of their own.
+    That is every pair of an ordinary block, and in a busy one those that are most alike.
     """
-    addresses = profiles.groupBy("address").count()
-    shared = addresses.where("count > 1").selectExpr("address AS lesser", "address AS greater")
-    near = one_edit_pairs(addresses.select("address")).unionByName(shared)
-    pairs = (
-        near.join(profiles.selectExpr("address AS lesser", "struct(*) AS a"), "lesser")
-        .join(profiles.selectExpr("address AS greater", "struct(*) AS b"), "greater")
-        .where("lesser != greater OR a.profile_id < b.profile_id")
+    typos = one_edit_pairs(profiles.select("address").distinct()).selectExpr(
+        "xxhash64(lesser, greater) AS block", "explode(array(lesser, greater)) AS address"
     )
-    return pairs.selectExpr(
-        "a.profile_id AS first_id",
-        "b.profile_id AS second_id",
-        """CASE WHEN '' IN (a.name_key, b.name_key) THEN NULL
-                WHEN a.name_key = b.name_key THEN 'equal'
-                WHEN levenshtein(a.name_key, b.name_key) * 5
-                     <= greatest(length(a.name_key), length(b.name_key)) THEN 'close'
-                ELSE 'different' END AS name_match""",
-        """if(lesser != greater
-              AND translate(lesser, '0123456789', '') = translate(greater, '0123456789', ''),
-              'other_number', 'alike') AS email_match""",
+    shared = [
+        profiles.where(f"{value}_holders > 1").withColumn("block", F.xxhash64(value))
+        for value in _PROFILE
+    ]
+    blocks = materialize(stack([lookup(typos, profiles, ["address"]), *shared]))
+    ranked = with_running(blocks, ["block"], _PROFILE[::-1], {"place": running_sum(F.lit(1))})
+    profile = F.struct(*profiles.columns)
+    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + window)).alias("place")
+    return (
+        ranked.select("block", following, profile.alias("a"))
+        .join(ranked.select("block", "place", profile.alias("b")), ["block", "place"])
+        .where("a.profile_id != b.profile_id")
+        .select("a", "b")
+        .distinct()
+    )
+
+
+def compare_candidates(profiles: DataFrame, window: int = 9) -> DataFrame:
+    """Return each candidate pair of profiles with its levels of agreement and their `commonness`.
+
+    Equal and mistyped addresses are one level. A different number is told apart, as that is how
+    namesakes get mailboxes of their own.
+    """
+    levels = _candidates(profiles, window).selectExpr(
+        "*",
+        """CASE WHEN a.name_key = b.name_key THEN 'equal'
+                 WHEN levenshtein(a.name_key, b.name_key, 8) * 5
+                      BETWEEN 0 AND greatest(length(a.name_key), length(b.name_key)) THEN 'close'
+                 ELSE 'different' END AS name_match""",
+        """CASE WHEN a.address = b.address THEN 'alike'
+                WHEN translate(a.address, '0123456789', '') = translate(b.address, '0123456789', '')
+                THEN 'numbered'
+                WHEN levenshtein(a.address, b.address, 2) > 0 THEN 'alike'
+                ELSE 'different' END AS email_match""",
         """CASE WHEN a.segment = b.segment THEN 'equal'
                 WHEN a.segment != b.segment THEN 'different' END AS segment_match""",
     )
 
+    def others_with(value: str) -> str:
+        return f"greatest(a.{value}_holders - 1, b.{value}_holders - 1, 1)"
+
+    commonness = (
+        f"if(name_match != 'different', {others_with('name_key')}, 1D) "
+        f"* if(email_match = 'alike', {others_with('address')}, 1D)"
+    )
+    return levels.selectExpr(
+        "a.profile_id AS first_id",
+        "b.profile_id AS second_id",
+        "name_match",
+        "email_match",
+        "segment_match",
+        f"pow(2, round(log2({commonness}))) AS commonness",
+    )
+
 
 def resolve_parties(
-    customers: DataFrame, min_probability: float = 0.8
+    customers: DataFrame, history: DataFrame | None = None, min_probability: float = 0.8
 ) -> tuple[DataFrame, MatchModel]:
     """Add to each clean customer with an id the `golden_id` of its party, its least customer id.
 
-    The fitted model is returned too. A wrong merge does more harm than a missed one, hence the
-    high `min_probability`.
+    `history` holds the `customer_id` and `email` of earlier versions. A customer without a name or
+    any address stays alone. The fitted model is returned too. A wrong merge does more harm than a
+    missed one, hence the high `min_probability`.
     """
-    keyed = materialize(
-        customers.dropna(subset="customer_id").withColumns(
-            {"address": email_address("email"), "name_key": _name_key("name")}
-        )
+    known = materialize(customers.dropna(subset="customer_id"))
+    addresses = stack(
+        rows.select("customer_id", email_address("email").alias("address"))
+        for rows in ([known] if history is None else [known, history])
+    )
+    names = known.select("customer_id", "segment", _name_key("name").alias("name_key"))
+    holdings = materialize(
+        addresses.dropna().distinct().join(names.where("name_key != ''"), "customer_id")
     )
-    profiles = _profiles(keyed)
+    profiles, seen = materialize_measured(_profiles(holdings), profiles=F.count("*"))
+
+    population = max(seen["profiles"], _LEAST_POPULATION)
     pairs = materialize(compare_candidates(profiles))
-    model = STARTING_MODEL.fit(pairs)
+    model = starting_model(population).fit(pairs, all_pairs=population**2 / 2)
     matches = pairs.where(model.probability() >= min_probability).select("first_id", "second_id")
-    parties = profiles.select(*_PROFILE, "profile_id").join(
-        connected_components(matches).toDF("profile_id", "party"), "profile_id", "left"
+    holders = lookup(holdings.drop("segment"), profiles, _PROFILE).select(
+        "customer_id", "profile_id"
     )
-    golden_id = F.coalesce("party", "profile_id", "customer_id").alias("golden_id")
-    return lookup(keyed, parties, _PROFILE, "left").select(golden_id, *customers.columns), model
+    parties = connected_components(matches.union(holders)).toDF("customer_id", "party")
+    golden_id = F.coalesce("party", "customer_id").alias("golden_id")
+    return known.join(parties, "customer_id", "left").select(golden_id, *customers.columns), model
 
 
 def merge_parties(members: DataFrame, orders: DataFrame) -> DataFrame:

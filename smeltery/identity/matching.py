@@ -20,29 +20,37 @@ type Chances = Mapping[str, Mapping[str, tuple[float, float]]]
 
 @dataclass(frozen=True)
 class MatchModel:
-    """The share of matches among candidates, and how the levels of agreement tell them apart.
+    """The share of matches among all pairs, and how the levels of agreement tell them apart.
 
-    Pairs have a column per comparison that holds its level, or null where a value is missing.
+    Pairs have a column per comparison that holds its level, or null where a value is missing. Their
+    `commonness`, a power of two, tells how many times likelier than usual it is for strangers to
+    agree in these very values.
     """
 
     match_share: float
     chances: Chances
 
-    def fit(self, pairs: DataFrame, prior_pairs: float = 20, steps: int = 50) -> "MatchModel":
-        """Return the model that best explains `pairs`, starting from this one.
+    def fit(
+        self, pairs: DataFrame, all_pairs: float, prior_pairs: float = 20, steps: int = 50
+    ) -> "MatchModel":
+        """Return the model that best explains the candidate `pairs`, out of `all_pairs` in all.
 
-        This one also counts as `prior_pairs` observations. That keeps the two classes from
-        swapping or merging when the pairs are few or all of one kind.
+        What matches look like is learned, with this model counting as `prior_pairs` of them. The
+        chances among strangers stay, because candidates are no fair sample of those.
         """
-        patterns = [row.asDict() for row in pairs.groupBy(*self.chances).count().collect()]
+        counted = pairs.groupBy(*self.chances, "commonness").count()
+        patterns = [row.asDict() for row in counted.collect()]
         model = self
         for _ in range(steps):
-            model = self._updated(patterns, [model._chance_of(p) for p in patterns], prior_pairs)
+            matches = [
+                (pattern, pattern["count"] * model._chance_of(pattern)) for pattern in patterns
+            ]
+            model = self._updated(matches, all_pairs, prior_pairs)
         return model
 
     def probability(self) -> Column:
         """Return the chance that a pair is a match."""
-        log_odds = F.lit(log(self.match_share / (1 - self.match_share)))
+        log_odds = log(self.match_share / (1 - self.match_share)) - F.log("commonness")
         for name, levels in self.chances.items():
             found = F.col(name)
             evidence = (F.when(found == level, log(m / u)) for level, (m, u) in levels.items())
@@ -62,30 +70,23 @@ class MatchModel:
     def _chance_of(self, pattern: Mapping) -> float:
         seen = [levels[pattern[name]] for name, levels in self.chances.items() if pattern[name]]
         if_match = self.match_share * prod(m for m, _ in seen)
-        return if_match / (if_match + (1 - self.match_share) * prod(u for _, u in seen))
+        if_not = (1 - self.match_share) * prod(u for _, u in seen) * pattern["commonness"]
+        return if_match / (if_match + if_not)
 
     def _updated(
-        self, patterns: Sequence[Mapping], matching: Sequence[float], prior_pairs: float
+        self, matches: Sequence[tuple[Mapping, float]], all_pairs: float, prior_pairs: float
     ) -> "MatchModel":
-        """Estimate the parameters, given the chance that each pattern is a match."""
-        matches = [(p, p["count"] * chance) for p, chance in zip(patterns, matching, strict=True)]
-        others = [(p, p["count"] - pairs) for p, pairs in matches]
-
-        def blend(part: float, whole: float, prior: float) -> float:
-            return (part + prior_pairs * prior) / (whole + prior_pairs)
+        """Estimate the parameters, given the expected number of matches with each pattern."""
 
-        def chance(weighted: Sequence[tuple], name: str, level: str, prior: float) -> float:
-            at_level = sum(pairs for p, pairs in weighted if p[name] == level)
-            return blend(at_level, sum(pairs for p, pairs in weighted if p[name]), prior)
+        def chance(name: str, level: str, prior: float) -> float:
+            at_level = sum(pairs for pattern, pairs in matches if pattern[name] == level)
+            compared = sum(pairs for pattern, pairs in matches if pattern[name])
+            return (at_level + prior_pairs * prior) / (compared + prior_pairs)
 
-        all_pairs = sum(p["count"] for p in patterns)
         return MatchModel(
-            blend(sum(pairs for _, pairs in matches), all_pairs, self.match_share),
+            (sum(pairs for _, pairs in matches) + prior_pairs) / all_pairs,
             {
-                name: {
-                    level: (chance(matches, name, level, m), chance(others, name, level, u))
-                    for level, (m, u) in levels.items()
-                }
+                name: {level: (chance(name, level, m), u) for level, (m, u) in levels.items()}
                 for name, levels in self.chances.items()
             },
         )

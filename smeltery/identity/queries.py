@@ -23,7 +23,7 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge duplicate customers into one record each, storing who went where and why."""
     customers, orders = read_clean_feeds(spark, data_dir)
-    resolved, model = resolve_parties(customers)
+    resolved, model = resolve_parties(customers, read_raw(spark, data_dir, CUSTOMERS))
     warehouse = Warehouse.temporary(spark)
     members = warehouse.table("gold", "party_members", "Each clean customer with its golden id")
     members.replace(resolved)

@@ -3,9 +3,11 @@
 A single job's history is too noisy to show a trend, so growth is learned from all jobs together.
 Its rhythm is the fleet's as well, except so far as its own differs by more than noise would.
 
-Past days have an `age`, 1 being the last. Weekdays are numbered from the first forecast day.
+All history counts, each week for a little less than the next. Past days have an `age`, 1 being
+the last. Weekdays are numbered from the first forecast day.
 """
 
+import math
 from datetime import date
 
 import numpy as np
@@ -15,8 +17,8 @@ from pyspark.sql import functions as F
 from smeltery.runtime.scratch import materialize
 
 _BASELINE_DAYS = 28
-_HISTORY_WEEKS = 8
-_HISTORY_DAYS = 7 * _HISTORY_WEEKS
+# A week's weight halves in six weeks.
+_WEEKLY_DECAY = 0.5 ** (1 / 6)
 
 
 def daily_job_usage(usage: DataFrame) -> DataFrame:
@@ -28,50 +30,71 @@ def daily_job_usage(usage: DataFrame) -> DataFrame:
     )
 
 
-def _fleet_weeks(history: DataFrame) -> np.ndarray:
-    """Return all jobs' usage by week and weekday, from their first whole week on."""
-    totals = np.zeros(_HISTORY_DAYS)
-    for age, used in history.where(f"age <= {_HISTORY_DAYS}").groupBy("age").sum("used").collect():
+def _fleet_weeks(history: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Return all jobs' usage by week and weekday, oldest first, and the weight of each week.
+
+    A week without usage is a gap in the records and weighs nothing, nor does one in which they
+    resume only after its first day.
+    """
+    days = history.groupBy("age").sum("used").collect()
+    totals = np.zeros(7 * math.ceil(max([_BASELINE_DAYS, *(age for age, _ in days)]) / 7))
+    for age, used in days:
         totals[-age] = max(used, 0)
-    first_whole_week = (np.argmax(totals > 0) + 6) // 7
-    return totals.reshape(_HISTORY_WEEKS, 7)[first_whole_week:]
+    weeks = totals.reshape(-1, 7)
+    active = weeks.any(axis=1)
+    whole = active & (np.append(False, active[:-1]) | (weeks[:, 0] > 0))
+    return weeks, whole * _WEEKLY_DECAY ** np.arange(len(weeks))[::-1]
 
 
-def _rhythm(weeks: np.ndarray) -> list[float]:
+def _rhythm(weeks: np.ndarray, weights: np.ndarray) -> list[float]:
     """Return each weekday's usage relative to that of an average day."""
-    return (weeks.mean(axis=0) / weeks.mean()).tolist() if weeks.any() else [1.0] * 7
+    weekdays = weights @ weeks
+    return (weekdays / weekdays.mean()).tolist() if weekdays.any() else [1.0] * 7
 
 
-def _growth(weeks: np.ndarray, horizon_days: int) -> list[float]:
+def _growth(weeks: np.ndarray, weights: np.ndarray, horizon_days: int) -> list[float]:
     """Return each coming day's usage relative to the baseline weeks, by a straight line."""
-    baseline_weeks = weeks[-(_BASELINE_DAYS // 7) :]
-    if baseline_weeks.size < _BASELINE_DAYS or not baseline_weeks.any():
+    baseline = slice(-(_BASELINE_DAYS // 7), None)
+    if not weights[baseline].all():
         return [1.0] * horizon_days
-    per_day, _ = np.polyfit(7 * np.arange(len(weeks)), weeks.mean(axis=1), 1)
+    per_day, _ = np.polyfit(7 * np.arange(len(weeks)), weeks.mean(axis=1), 1, w=np.sqrt(weights))
     days_past_the_middle = np.arange(horizon_days) + (_BASELINE_DAYS + 1) / 2
-    return (1 + per_day * days_past_the_middle / baseline_weeks.mean()).clip(0).tolist()
+    return (1 + per_day * days_past_the_middle / weeks[baseline].mean()).clip(0).tolist()
 
 
 def _job_weekdays(history: DataFrame) -> DataFrame:
-    """Return seven rows per job: a weekday's `mean` and `variance`, and its `recent` usage."""
+    """Return seven rows per job: a weekday's `mean`, that mean's `noise`, and its `recent` usage.
+
+    Days without usage count as 0, from the job's first record or the baseline's start on.
+    """
     last_week = history.select("job_id").distinct().selectExpr("*", "explode(sequence(1, 7))", "0D")
+    weight, used = F.pow(_WEEKLY_DECAY, F.expr("(age - 1) div 7")), F.col("used")
+    span = F.greatest(F.max("oldest").over(Window.partitionBy("job_id")), F.lit(_BASELINE_DAYS))
+    weeks = F.floor((span + F.col("weekday")) / 7)
+
+    def weight_sum(decay: float) -> Column:
+        return (1 - F.pow(decay, weeks)) / (1 - decay)
+
+    total = weight_sum(_WEEKLY_DECAY)
+    mean, effective_weeks = F.col("sum") / total, total**2 / weight_sum(_WEEKLY_DECAY**2)
+    variance = F.greatest(F.col("squares") / total - mean**2, F.lit(0.0))
     return (
-        history.where(f"age <= {_HISTORY_DAYS}")
-        .union(last_week)
+        history.union(last_week)
         .groupBy("job_id", F.expr("pmod(-age, 7) AS weekday"))
         .agg(
-            F.expr(f"sum(used) / {_HISTORY_WEEKS} AS mean"),
-            F.expr(f"sum(used * used) / {_HISTORY_WEEKS} AS mean_square"),
+            F.sum(weight * used).alias("sum"),
+            F.sum(weight * used * used).alias("squares"),
+            F.max("age").alias("oldest"),
             F.expr(f"sum(used) FILTER (WHERE age <= {_BASELINE_DAYS}) AS recent"),
         )
-        .withColumn("variance", F.expr("mean_square - mean * mean"))
+        .withColumns({"mean": mean, "noise": variance / (effective_weeks - 1)})
     )
 
 
 def _job_rhythm(fleet: Column) -> Column:
     """Shrink a job's own rhythm towards the fleet's, in the manner of James and Stein."""
     week, mean, level = Window.partitionBy("job_id"), F.col("mean"), F.col("level")
-    noise = F.avg("variance").over(week) / (_HISTORY_WEEKS - 1)
+    noise = F.avg("noise").over(week)
     departure = F.sum((mean - level * fleet) ** 2).over(week) / 6
     trust = F.greatest(1 - F.try_divide(noise, departure), F.lit(0.0))
     return F.when(level > 0, fleet + trust * (mean / level - fleet)).otherwise(fleet)
@@ -85,14 +108,14 @@ def forecast_usage(daily: DataFrame, first_day: date, horizon_days: int = 14) ->
     age = F.datediff(F.lit(first_day), "usage_date").alias("age")
     past = daily.where(F.col("usage_date") < first_day)
     history = materialize(past.select("job_id", age, "used"))
-    weeks, week = _fleet_weeks(history), Window.partitionBy("job_id")
-    growth = F.get(F.lit(_growth(weeks, horizon_days)), "ahead")
+    fleet, week = _fleet_weeks(history), Window.partitionBy("job_id")
+    growth = F.get(F.lit(_growth(*fleet, horizon_days)), "ahead")
     expected = F.col("baseline_usage") * F.col("rhythm") * growth
     return (
         _job_weekdays(history)
         .withColumn("baseline_usage", F.sum("recent").over(week) / _BASELINE_DAYS)
         .withColumn("level", F.avg("mean").over(week))
-        .withColumn("rhythm", _job_rhythm(F.get(F.lit(_rhythm(weeks)), "weekday")))
+        .withColumn("rhythm", _job_rhythm(F.get(F.lit(_rhythm(*fleet)), "weekday")))
         .where(F.col("weekday") < horizon_days)
         .withColumn("ahead", F.expr(f"explode(sequence(weekday, {horizon_days - 1}, 7))"))
         .select(

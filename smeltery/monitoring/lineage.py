@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.graphs import find_roots
-from smeltery.operators.joins import lookup, stack
+from smeltery.operators.joins import salted_lookup, stack
+from smeltery.runtime.scratch import materialize
 
 
 def trigger_chains(job_runs: DataFrame) -> DataFrame:
@@ -15,8 +16,8 @@ def trigger_chains(job_runs: DataFrame) -> DataFrame:
     """
     runs = job_runs.selectExpr("run_id AS node").distinct()
     named = job_runs.selectExpr("run_id AS node", "parent_run_id AS parent").dropna().distinct()
-    known = lookup(named, runs.toDF("parent"), ["parent"], "semi")
+    known = salted_lookup(materialize(named), runs.toDF("parent"), "parent", "semi")
     roots = find_roots(stack([runs, known]).groupBy("node").agg(F.min("parent").alias("parent")))
-    return lookup(roots, roots.groupBy("root").count(), ["root"], "left").selectExpr(
+    return salted_lookup(roots, roots.groupBy("root").count(), "root", "left").selectExpr(
         "node AS run_id", "root AS root_run_id", "int(depth) AS depth", "count AS chain_runs"
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import lookup, stack
+from smeltery.operators.joins import lookup, salted_lookup, stack
 from smeltery.runtime.scratch import materialize_measured
 
 
@@ -76,7 +76,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
             "node AS ancestor", "ancestor AS next", "depth AS further", "rooted"
         )
         settled.append(current.where("rooted"))
-        jumped = lookup(current.where("NOT rooted").drop("rooted"), above, ["ancestor"])
+        jumped = salted_lookup(current.where("NOT rooted").drop("rooted"), above, "ancestor")
         current, seen = materialize_measured(
             jumped.selectExpr("node", "next AS ancestor", "depth + further AS depth", "rooted"),
             **tallies,

@@ -1,11 +1,14 @@
 """Putting tables together, side by side or one below the other."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_HOT_SHARE = 0.01
+_MAX_LISTED_KEYS = 1_000
+
 
 def lookup(
     facts: DataFrame,
@@ -28,6 +31,34 @@ def lookup(
     return facts.join(details.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def salted_lookup(facts: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join like `lookup`, but spread every hot key over all tasks, whatever its size in bytes.
+
+    A first pass over `facts`, which should be cheap to read, finds the at most 100 keys that may
+    hold over 1% of them. Their rows are salted by content, and their details copied for each salt.
+    """
+    (hot,) = facts.select(key).dropna().freqItems([key], _HOT_SHARE).first()
+    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = F.when(F.col(key).isin(hot), salts).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), ways))
+    copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return lookup(salted, copied, [key, "_salt"], how).drop("_salt")
+
+
+def restriction(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Return a semi join on the one column of `wanted`, in which null matches null.
+
+    Up to a thousand keys become a filter instead, which lets a scan skip files that lack them.
+    """
+    (key,) = wanted.columns
+    keys = wanted.distinct()
+    listed = [value for (value,) in keys.take(_MAX_LISTED_KEYS + 1)]
+    if len(listed) > _MAX_LISTED_KEYS:
+        return lambda rows: lookup(rows, keys, [key], "semi", match_nulls=True)
+    among = F.col(key).isin([value for value in listed if value is not None])
+    return lambda rows: rows.where(among | F.isnull(key) if None in listed else among)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """Return the rows of all `tables`, matched by column name; missing columns are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -1,106 +1,64 @@
-"""The heaviest chain in each of many dependency graphs."""
+"""The heaviest chain in each of many dependency graphs, of any size and depth."""
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup, stack
-from smeltery.runtime.scratch import materialize, materialize_measured
+from smeltery.runtime.scratch import materialize_measured
 
 
-def longest_paths(
-    nodes: DataFrame, graph: Sequence[str], max_packed_size: int = 20_000
-) -> DataFrame:
+def longest_paths(nodes: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Return each graph's `node_count`, `total_weight` and `longest_path`, null if it has a cycle.
 
     `nodes` has one row per `graph` and `node`, with a `weight` of 0 or more and the list of nodes
-    `upstream` of it, in which unknown names are ignored. Graphs are measured first. One with at
-    most `max_packed_size` nodes and edges is packed into a row and solved within a task, and a
-    larger one is solved by joins across the cluster.
+    `upstream` of it, in which unknown names are ignored.
+
+    A node ends at its `finish`, or `lag` after a `source` that it still `waits` for, if that is
+    later. Each pass lets the unfinished nodes look through every source that itself waits for at
+    most one other. Chains, and branches that rejoin, thus halve with each pass. Some node finishes
+    in every pass unless all that are left hang on a cycle.
     """
-    nodes = materialize(nodes.select(*graph, "node", "weight", "upstream"))
-    sizes, seen = materialize_measured(
-        nodes.groupBy(*graph).agg(
-            F.count("*").alias("node_count"),
-            F.sum("weight").alias("total_weight"),
-            F.expr(f"sum(1 + coalesce(array_size(upstream), 0)) > {max_packed_size} AS large"),
-        ),
-        large_graphs=F.count_if("large"),
+    tallies = {"done": F.count_if(F.size("waits") == 0), "waiting": F.count_if(F.size("waits") > 0)}
+    waits = "transform(array_compact(upstream), source -> struct(source, weight AS lag))"
+    start = nodes.selectExpr(
+        *graph, "node", "weight", "weight AS finish", f"coalesce({waits}, array()) AS waits"
+    )
+    current, seen = materialize_measured(start, **tallies)
+    settled: list[DataFrame] = []
+    while seen["waiting"] and (seen["done"] or not settled):
+        sources = stack([*settled, current])
+        settled.append(current.where("size(waits) = 0"))
+        advanced = _look_through(current.where("size(waits) > 0"), sources, graph)
+        current, seen = materialize_measured(advanced, **tallies)
+    return stack([*settled, current]).groupBy(*graph).agg(
+        F.count("*").alias("node_count"),
+        F.sum("weight").alias("total_weight"),
+        F.expr("if(bool_or(size(waits) > 0), NULL, max(finish)) AS longest_path"),
     )
-    if seen["large_graphs"]:
-        large = sizes.where("large").select(*graph)
-        lengths = _solve_packed(lookup(nodes, large, graph, "anti"), graph).unionByName(
-            _solve_by_joins(lookup(nodes, large, graph, "semi"), graph)
-        )
-    else:
-        lengths = _solve_packed(nodes, graph)
-    return sizes.drop("large").join(lengths, list(graph))
-
-
-def _solve_packed(nodes: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Treat a batch of graphs as one, and finish all its ready nodes a level at a time."""
-
-    @F.arrow_udf("long")
-    def longest_path(graphs: pa.Array) -> pa.Array:
-        members = graphs.flatten()
-        owner = pc.list_parent_indices(graphs).to_numpy()
-        upstream = members.field("upstream")
-        waiter = pc.list_parent_indices(upstream).to_numpy()
-        named = pa.table(
-            {"owner": owner, "node": members.field("node"), "source": np.arange(len(members))}
-        )
-        wanted = pa.table({"owner": owner[waiter], "node": upstream.flatten(), "target": waiter})
-        edges = wanted.join(named, ["owner", "node"], join_type="inner", use_threads=False)
-        source, target = edges["source"].to_numpy(), edges["target"].to_numpy()
-        offsets = np.concatenate([[0], np.bincount(source, minlength=len(members)).cumsum()])
-        followers = pa.LargeListArray.from_arrays(offsets, target[np.argsort(source)])
-
-        weight = members.field("weight").to_numpy()
-        finish = weight.copy()
-        blockers = np.bincount(target, minlength=len(members))
-        ready = np.flatnonzero(blockers == 0)
-        while ready.size:
-            released = followers.take(ready)
-            after = released.flatten().to_numpy()
-            before = ready[pc.list_parent_indices(released).to_numpy()]
-            np.maximum.at(finish, after, finish[before] + weight[after])
-            np.subtract.at(blockers, after, 1)
-            ready = np.unique(after[blockers[after] == 0])
-
-        longest = np.zeros(len(graphs), np.int64)
-        np.maximum.at(longest, owner, finish)
-        return pa.array(longest, mask=np.bincount(owner[blockers > 0], minlength=len(graphs)) > 0)
-
-    members = F.collect_list(F.struct("node", "weight", "upstream")).alias("members")
-    packed = nodes.groupBy(*graph).agg(members)
-    return packed.select(*graph, longest_path("members").alias("longest_path"))
 
 
-def _solve_by_joins(nodes: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Finish, in one pass per level, the nodes that wait for no unfinished node."""
-    node = [*graph, "node"]
-    named = nodes.selectExpr(*graph, "node AS source")
-    wanted = nodes.select(*node, F.explode("upstream").alias("source"))
-    edges = materialize(lookup(wanted, named, [*graph, "source"], "semi"))
-    state = nodes.selectExpr(*node, "weight", "CAST(NULL AS bigint) AS finish")
-    finished = 0
-    while True:
-        sources = state.selectExpr(*graph, "node AS source", "finish AS start")
-        waits = lookup(edges, sources, [*graph, "source"]).selectExpr(
-            *node, "start", "start IS NULL AS blocked"
-        )
-        own = state.selectExpr(*node, "weight", "0L AS start", "false AS blocked")
-        advanced = stack([own, waits]).groupBy(node).agg(
-            F.max("weight").alias("weight"),
-            F.expr("if(bool_or(blocked), NULL, max(start) + max(weight)) AS finish"),
+def _look_through(waiting: DataFrame, sources: DataFrame, graph: Sequence[str]) -> DataFrame:
+    # A source that waits for several others is waited for itself, without further lag.
+    sources = sources.selectExpr(
+        *graph,
+        "node AS source",
+        "finish AS source_finish",
+        "if(size(waits) > 1, struct(node AS source, 0L AS lag), get(waits, 0)) AS beyond",
+    )
+    # Lags around a cycle double without end. They are never used, so they may overflow to null.
+    further = "struct(beyond.source AS source, try_add(lag, beyond.lag) AS lag)"
+    longest_per_source = "filter(waits, (w, at) -> NOT w.source <=> get(waits, at + 1).source)"
+    edges = waiting.selectExpr("*", "inline(waits)").drop("waits")
+    return (
+        lookup(edges, sources, [*graph, "source"], "left")
+        .groupBy(*graph, "node", "weight")
+        .agg(
+            F.expr("max(greatest(finish, try_add(source_finish, lag))) AS finish"),
+            F.expr(
+                f"sort_array(collect_list({further}) FILTER (WHERE beyond IS NOT NULL)) AS waits"
+            ),
         )
-        state, seen = materialize_measured(advanced, finished=F.count("finish"), all=F.count("*"))
-        if seen["finished"] in (finished, seen["all"]):
-            break
-        finished = seen["finished"]
-    longest = F.expr("if(count(finish) = count(*), max(finish), NULL) AS longest_path")
-    return state.groupBy(*graph).agg(longest)
+        .withColumn("waits", F.expr(longest_per_source))
+    )

@@ -1,12 +1,45 @@
 """Finding all texts that differ by one typing error, without comparing every pair."""
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
 from smeltery.runtime.scratch import materialize
 
 
+def _variant_hashes(text: str) -> Column:
+    """Hash a text whole, then with each position cut out in turn, in time linear in its length.
+
+    A hash is a sum of one term per character and place. Behind a cut every character moves up one
+    place, so two running sums give all the variants.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def hashes(texts: pa.Array) -> pa.Array:
+        def running_terms(places: np.ndarray) -> np.ndarray:
+            terms = places.view(np.uint64) << 21 | codes
+            for _ in range(3):
+                terms = (terms ^ terms >> 32) * np.uint64(0xD6E8FEB86659FD93)
+            return np.cumsum(terms)
+
+        # Each text gets a leading place of its own, which stands for no cut.
+        codes = np.frombuffer(
+            "".join(f" {t}" for t in texts.to_pylist()).encode("utf-32-le"), "<u4"
+        )
+        sizes = pc.utf8_length(texts).to_numpy().astype(np.int64) + 1
+        offsets = np.append(0, np.cumsum(sizes))
+        first, last = np.repeat(offsets[:-1], sizes), np.repeat(offsets[1:] - 1, sizes)
+        cut = np.arange(len(codes)) - first
+        staying, moved = running_terms(cut), running_terms(cut - 1)
+        variants = np.where(cut, np.roll(staying, 1) + moved[last] - moved, staying[last])
+        return pa.ListArray.from_arrays(offsets, (variants - staying[first]).view(np.int64))
+
+    return hashes(text)
+
+
 def one_edit_pairs(texts: DataFrame) -> DataFrame:
     """Given one column of distinct texts, return each pair `lesser`, `greater` one edit apart.
 
@@ -15,22 +48,25 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     deletion leaves a cut text equal to a whole one, so the join meets only true pairs: texts
     that merely share a long ending, such as a mail domain, never meet.
     """
-    # A digest stands in for the text in the one large shuffle. Colliding hashes only add
+    # A digest stands in for the text until the pairs are known. Colliding hashes only add
     # candidates, which the final comparison of the texts removes.
     texts = texts.toDF("text").dropna().withColumn("digest", F.xxhash64("text"))
-    variants = texts.selectExpr("*", "explode(sequence(0, length(text))) AS cut").selectExpr(
-        "digest", "cut", "xxhash64(concat(left(text, cut - 1), substr(text, cut + 1))) AS rest"
+    variants = texts.select(
+        "digest", F.posexplode_outer(_variant_hashes("text")).alias("cut", "rest")
     )
     # The texts that share a variant are one edit from the same string, so there are at most as
     # many as its length times the alphabet. Most variants are unique and stop here.
     sharers = F.count("*").over(Window.partitionBy("rest"))
-    shared = variants.withColumn("sharers", sharers).where("sharers > 1")
-    shared = materialize(shared.join(texts, "digest"))
-    probes = shared.where("cut > 0").selectExpr("text", "rest", "explode(array(0, cut)) AS cut")
-    others = shared.selectExpr("text AS other", "rest", "cut")
+    shared = materialize(variants.withColumn("sharers", sharers).where("sharers > 1"))
+    probes = shared.where("cut > 0").selectExpr("digest", "rest", "explode(array(0, cut)) AS cut")
+    others = shared.selectExpr("digest AS other_digest", "rest", "cut")
     return (
         lookup(probes, others, ["rest", "cut"])
-        .where("(cut = 0 OR text < other) AND levenshtein(text, other, 1) = 1")
+        .select("digest", "other_digest")
+        .distinct()
+        .join(texts, "digest")
+        .join(texts.toDF("other", "other_digest"), "other_digest")
+        .where("levenshtein(text, other, 1) = 1")
         .selectExpr("least(text, other) AS lesser", "greatest(text, other) AS greater")
         .distinct()
     )

@@ -10,6 +10,7 @@ from smeltery.operators.joins import lookup, stack
 from smeltery.plans.gold import COMPLETED
 from smeltery.plans.silver import RULES, latest, typed
 from smeltery.plans.validation import MAX_QUARANTINE_RATE
+from smeltery.runtime.scratch import materialize
 from smeltery.sources.feeds import CUSTOMERS, INGESTED_AT, ORDERS, SOURCE_FILE, Feed
 from smeltery.sources.warehouse import Warehouse
 
@@ -17,19 +18,27 @@ from smeltery.sources.warehouse import Warehouse
 def rejected_rows(feed: Feed, raw: DataFrame) -> DataFrame:
     """Return each delivered row that does not reach silver, unchanged, with the `reason`.
 
-    The losers are needed too, so a key's rows cannot be reduced before the shuffle. They compete
-    in heats instead, one per input partition, and only the winners of the heats meet in a final.
+    Keys are counted on their own first, and only the rows of repeated keys are ranked. The losers
+    are needed too, so these cannot be reduced before the shuffle. They compete in heats instead,
+    one per input partition, and only the winners of the heats meet in a final.
     """
+    key, rules = [feed.key], RULES[feed]
+    delivered = F.struct(*raw.columns).alias("_delivered")
+    repeated = materialize(raw.groupBy(key).count().where("count > 1").select(key))
+    invalid = typed(feed, raw, delivered).select("_delivered.*", dropped_by(rules).alias("reason"))
+    alone = lookup(invalid.where("reason IS NOT NULL"), repeated, key, "anti", match_nulls=True)
+
     newest_first = [F.desc(column) for column in (*feed.version_order, "_delivered")]
     wins = F.row_number().over(Window.partitionBy(feed.key, "_heat").orderBy(*newest_first)) == 1
     is_latest = F.col("_heat").isNull() & wins
     return (
-        typed(feed, raw, F.struct(*raw.columns).alias("_delivered"))
+        typed(feed, lookup(raw, repeated, key, "semi", match_nulls=True), delivered)
         .withColumn("_heat", F.spark_partition_id())
         .withColumn("_heat", F.when(~wins, F.col("_heat")))
-        .withColumn("reason", F.when(is_latest, dropped_by(RULES[feed])).otherwise("superseded"))
+        .withColumn("reason", F.when(is_latest, dropped_by(rules)).otherwise("superseded"))
         .where("reason IS NOT NULL")
         .select("_delivered.*", "reason")
+        .union(alone)
     )
 
 

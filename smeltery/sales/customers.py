@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import utc_day
 from smeltery.functions.numbers import TOTAL, from_cents, to_cents
 from smeltery.functions.text import title_case
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import lookup, salted_lookup
 from smeltery.operators.ranking import latest_per_key, top_per_key
 from smeltery.operators.running import as_of_join, running_sum, with_running
 from smeltery.plans.gold import COMPLETED, completed_per_customer
@@ -188,6 +188,7 @@ def amount_quantiles(customers: DataFrame, orders: DataFrame, accuracy: int = 2_
     The quantile summaries are built per task and merged, and every estimate is a real amount.
     """
     segments = customers.select("customer_id", "segment")
+    sales = materialize(orders.where(COMPLETED).select("order_id", "customer_id", "amount"))
     percents = (50, 90, 99)
     cents = F.percentile_approx(to_cents(F.col("amount")), [p / 100 for p in percents], accuracy)
     amounts = (
@@ -195,7 +196,7 @@ def amount_quantiles(customers: DataFrame, orders: DataFrame, accuracy: int = 2_
         for i, percent in enumerate(percents)
     )
     return (
-        lookup(orders.where(COMPLETED), segments, ["customer_id"])
+        salted_lookup(sales, segments, "customer_id")
         .groupBy("segment")
         .agg(F.count("*").alias("sale_count"), cents.alias("cents"))
         .select("segment", "sale_count", *amounts)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import utc_day
 from smeltery.functions.numbers import TOTAL, to_cents
 from smeltery.operators.expectations import survives
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import salted_lookup
 from smeltery.operators.ranking import latest_per_key
 from smeltery.operators.running import (
     has_few_values,
@@ -150,7 +150,7 @@ def _twice_the_median_by_rank(rows: DataFrame, value: str, name: str) -> DataFra
     middle = {"low": "(n + 1) div 2", "high": "n div 2 + 1"}
     picked = order_statistics(rows, ["customer_id"], value, middle)
     doubled = picked.selectExpr("customer_id", "n AS orders", f"low + high AS {name}")
-    return materialize(lookup(rows.drop("orders"), materialize(doubled), ["customer_id"]))
+    return materialize(salted_lookup(rows.drop("orders"), materialize(doubled), "customer_id"))
 
 
 def _with_spread(rows: DataFrame, twice_the_median: Callable[..., DataFrame]) -> DataFrame:

@@ -188,6 +188,18 @@ def test_the_forecast_finds_a_weekly_job_and_ignores_the_future(spark):
     )
 
 
+def test_usage_of_ten_weeks_ago_still_counts_a_little(spark):
+    first = date(2025, 3, 18)
+
+    def forecast_total(idle_age):
+        rows = [("job", first - timedelta(age), 2.0 * (age != idle_age)) for age in range(1, 78)]
+        daily = literal_rows(spark, rows, "job_id string, usage_date date, used double")
+        return sum(row.forecast_usage for row in forecast_usage(daily, first).collect())
+
+    assert forecast_total(idle_age=None) == pytest.approx(28)
+    assert 28.01 < forecast_total(idle_age=70) < 29.5
+
+
 def test_amount_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, sample):
     sold = truth(sample, "sales")
     for row in sales.approx_amount_quantiles(spark, sample).collect():

@@ -36,14 +36,20 @@ def registrations():
         ][n % 6]
     yield from (("copied", "Ann Lee", "ann@x.example") for _ in range(100))
     yield from ((f"no address {n}", "Bo Ray", "n/a") for n in range(2))
-    yield from ((f"placeholder {n}", "Cy Fox", "none@x.example") for n in range(2))
+    yield from (("twins at a busy address", "Cy Fox", "none@x.example") for _ in range(2))
+    yield from ((f"numbered {n}", "Di Orr", f"di.orr{n}@x.example") for n in (1, 2))
+    yield from (("two typos", "Ed Poe", f"{mailbox}@x.example") for mailbox in ("ed.poe", "de.poe"))
+    yield from (("moved", "Flo Ash", email) for email in ("flo@old.example", "ash@new.example"))
 
 
 def test_duplicates_are_merged_and_lookalikes_are_not(spark):
     known = list(registrations())
     rows = [(f"c{n:03}", name, email, "Smb", *LINEAGE) for n, (_, name, email) in enumerate(known)]
     least = {party: f"c{n:03}" for n, (party, _, _) in reversed(list(enumerate(known)))}
-    members, model = resolve_parties(frame(spark, "raw_customers", rows))
+    history = frame(
+        spark, "raw_customers", [(rows[-1][0], None, "flo@old.example", None, *LINEAGE)]
+    )
+    members, model = resolve_parties(frame(spark, "raw_customers", rows), history)
     assert_same_rows(
         members.select("customer_id", "golden_id"),
         [(f"c{n:03}", least[party]) for n, (party, _, _) in enumerate(known)],

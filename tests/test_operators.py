@@ -153,8 +153,7 @@ def test_shortest_distances_with_shortcuts_and_cycles(spark):
     assert_same_rows(shortest_distances(table, ["graph"]), expected)
 
 
-@pytest.mark.parametrize("max_packed_size", [0, 6, 1000])
-def test_longest_paths_are_the_same_packed_or_by_joins(spark, max_packed_size):
+def test_longest_paths_of_small_graphs(spark):
     graphs = {
         "diamond": [
             ("a", 1, None),
@@ -170,11 +169,31 @@ def test_longest_paths_are_the_same_packed_or_by_joins(spark, max_packed_size):
     schema = "graph string, node string, weight long, upstream array<string>"
     nodes = literal_rows(spark, rows, schema)
     assert_same_rows(
-        longest_paths(nodes, ["graph"], max_packed_size),
+        longest_paths(nodes, ["graph"]),
         [("diamond", 4, 15, 13), ("apart", 3, 9, 5), ("loop", 1, 1, None), ("cycle", 4, 12, None)],
     )
 
 
+def test_deep_graphs_take_few_passes(spark):
+    # In the second graph, every third node joins two branches that the third before it opened.
+    diamonds = "if(id % 3 = 0, array(id - 1, id - 2), array(id - id % 3))"
+    nodes = spark.range(30_000).selectExpr(
+        "'chain' graph", "id node", "1L weight", "array(id - 1) upstream"
+    )
+    nodes = nodes.union(spark.range(3_001).selectExpr("'diamonds'", "id", "id % 3", diamonds))
+    assert_same_rows(
+        longest_paths(nodes, ["graph"]),
+        [("chain", 30_000, 30_000, 30_000), ("diamonds", 3_001, 3_000, 2_000)],
+    )
+
+
+def test_one_edit_pairs_of_very_long_texts(spark):
+    varied = "".join(Random(1).choices("abcdefgh", k=80_000))
+    pairs = [(varied, varied + "z"), ("x" * 80_000, "x" * 80_001)]
+    table = literal_rows(spark, [(text,) for pair in pairs for text in pair], "text string")
+    assert_same_rows(one_edit_pairs(table), pairs)
+
+
 def test_one_edit_pairs_are_complete(spark):
     texts = ["".join(letters) for size in range(5) for letters in product("aé😀", repeat=size)]
     texts += ["x" * 3000 + "y", "x" * 3000 + "z", "y" + "x" * 3000]
