@@ -4,37 +4,63 @@ import argparse
 import sys
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.catalog import AREAS, all_queries, queries_of
+from smeltery.monitoring.dashboard import LOOKBACK_DAYS, Selection, refresh_dashboard
+from smeltery.plans.backfill import backfill_summary_history
+from smeltery.plans.comparison import compare_environments
+from smeltery.plans.erasure import ErasureIncomplete, erase_customers
+from smeltery.plans.evolution import AddedColumns
+from smeltery.plans.formats import FILE_FORMATS, FormatMismatch
+from smeltery.plans.inspection import inspect_deliveries
 from smeltery.plans.refresh import refresh, run_daily_job
 from smeltery.plans.validation import ValidationError, gate, validate
 from smeltery.runtime.scratch import materialize
 from smeltery.runtime.session import cluster_session
+from smeltery.sources.datasets import read_dataset
 from smeltery.sources.feeds import FEEDS
 from smeltery.sources.inventory import inventory
-from smeltery.sources.site_files import SiteFiles
-from smeltery.sources.standard_files import StandardFiles
 from smeltery.sources.warehouse import Warehouse
 
-_FILE_FORMATS = {"site": SiteFiles, "standard": StandardFiles}
-
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.root, args.environment)
 
 
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _print_rows(rows: DataFrame) -> None:
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land one day's records as CSV deliveries, refresh all tables and validate them."""
     records = {feed: spark.read.parquet(getattr(args, feed.name)) for feed in FEEDS}
-    run_daily_job(_warehouse(spark, args), records, F.lit(args.day), full_refresh=args.full_refresh)
+    options = {"full_refresh": args.full_refresh, "merge": args.merge}
+    run_daily_job(_warehouse(spark, args), records, F.lit(args.day), **options)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the new files in the landing folder, and rebuild silver and gold."""
-    refresh(_warehouse(spark, args), _FILE_FORMATS[args.format], full_refresh=args.full_refresh)
+    """Load the new files in the landing folder, and bring silver and gold up to date."""
+    refresh(_warehouse(spark, args), args.format, full_refresh=args.full_refresh, merge=args.merge)
+
+
+def _widen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Infer the columns that senders have added, and offer them in views of the bronze tables."""
+    for feed in FEEDS:
+        columns = AddedColumns(_warehouse(spark, args), feed)
+        columns.update()
+        for name, inferred_type in columns.types().items():
+            print(feed.name, name, inferred_type, sep="\t")
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -46,9 +72,47 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _inventory(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the files in the landing folder with their bytes and rows."""
-    files = inventory(spark, _warehouse(spark, args).landing).orderBy("file_name")
-    for row in files.toLocalIterator():
-        print(*row, sep="\t")
+    _print_rows(inventory(spark, _warehouse(spark, args).landing).orderBy("file_name"))
+
+
+def _deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the daily deliveries with their rows, loaded rows and bytes, and preview the latest."""
+    _print_rows(inspect_deliveries(_warehouse(spark, args)))
+
+
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refresh the four stored views of a monitoring dashboard."""
+    task_jobs = args.task_job_names or args.job_names
+    chosen = Selection(args.job_names, task_jobs, args.flow_names, args.job_ids, args.flow_ids)
+    log = partial(read_dataset, spark, args.logs)
+    refresh_dashboard(_warehouse(spark, args), args.name, log, chosen, args.as_of, args.days)
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the rows in which this environment differs from production, and count them."""
+    prod = Warehouse(spark, args.root, args.production)
+    found = compare_environments(prod, _warehouse(spark, args))
+    _print_rows(
+        found.groupBy("table_name", "difference").count().orderBy("table_name", "difference")
+    )
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store what the sales summary said on every past day."""
+    backfill_summary_history(_warehouse(spark, args))
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase customers from all five tables, and show the receipt."""
+    _print_rows(
+        erase_customers(_warehouse(spark, args), spark.read.parquet(args.ids), args.request)
+    )
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the table folders that are no longer in use, for a clean-up job to remove."""
+    for folder in _warehouse(spark, args).superseded():
+        print(folder)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     place.add_argument("--environment", required=True, help="such as dev or prod")
     reload = argparse.ArgumentParser(add_help=False)
     reload.add_argument("--full-refresh", action="store_true", help="load all landed files anew")
+    reload.add_argument("--merge", action="store_true", help="clean and sum only the new loads")
 
     parser = argparse.ArgumentParser(prog="smeltery")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -90,12 +155,29 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--day", type=date.fromisoformat, default=today, help="today by default")
     command("refresh", _refresh, place, reload).add_argument(
         "--format",
-        choices=_FILE_FORMATS,
-        default="site",
-        help="site files are unquoted and may vary their header; standard files the reverse",
+        choices=FILE_FORMATS,
+        help="needed only the first time, and only for standard files, which may quote fields",
     )
     command("validate", _validate, place)
+    command("widen", _widen, place)
     command("inventory", _inventory, place)
+    command("deliveries", _deliveries, place)
+    command("compare", _compare, place).add_argument("--production", default="prod")
+    command("backfill", _backfill, place)
+    command("superseded", _superseded, place)
+    erase = command("erase", _erase, place)
+    erase.add_argument("--ids", required=True, help="Parquet with a column customer_id")
+    erase.add_argument("--request", required=True, help="a name; give it again to resume")
+    dashboard = command("dashboard", _dashboard, place)
+    dashboard.add_argument("name")
+    dashboard.add_argument("--logs", required=True, help="the folder of the log datasets")
+    dashboard.add_argument("--as-of", type=_instant, help="in UTC unless stated; now by default")
+    dashboard.add_argument("--days", type=int, default=LOOKBACK_DAYS)
+    dashboard.add_argument("--job-names", default="%", help="a LIKE pattern")
+    dashboard.add_argument("--task-job-names", help="another one for the task durations")
+    dashboard.add_argument("--flow-names", default="%", help="a LIKE pattern")
+    dashboard.add_argument("--job-ids", nargs="*", default=[], help="whose usage to sum")
+    dashboard.add_argument("--flow-ids", nargs="*", default=[], help="whose usage to sum")
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
@@ -104,14 +186,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command, and return 1 if validation failed."""
+    """Run a command, and return 1 if it was refused or its checks failed."""
     args = _parser().parse_args(arguments)
     if args.run is None:
         _print_queries()
         return 0
     try:
         args.run(SparkSession.getActiveSession() or cluster_session(), args)
-    except ValidationError as error:
+    except (ValidationError, FormatMismatch, ErasureIncomplete) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

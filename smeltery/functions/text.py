@@ -29,6 +29,16 @@ def narrowest_type(text: Column) -> Column:
     )
 
 
+def widest_type(name: Column) -> Column:
+    """Aggregate names of `narrowest_type` to the one that fits them all; null if there are none."""
+    return (
+        F.when(F.bool_and(name == "integer"), "integer")
+        .when(F.bool_and(name.isin("integer", "double")), "double")
+        .when(F.bool_and(name == "date"), "date")
+        .when(F.count(name) > 0, "string")
+    )
+
+
 def title_case(text: Column | str) -> Column:
     """Strip outer spaces and capitalise each space-separated word, so that `SMB` gives `Smb`."""
     return F.initcap(F.trim(text))

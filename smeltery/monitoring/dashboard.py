@@ -4,7 +4,9 @@ Each looks back `days` from `as_of`, which is now by default, and has no upper b
 those of SQL's LIKE, and match a job or flow under any name that it ever had.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,9 +15,25 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import utc_day
 from smeltery.monitoring.definitions import matching_names
 from smeltery.operators.joins import lookup
+from smeltery.runtime.session import side_by_side
+from smeltery.sources.warehouse import Warehouse
 
 LOOKBACK_DAYS = 30
 
+# A few ids, or any number of them as a table of one column.
+type Ids = Sequence[str] | DataFrame
+
+
+@dataclass(frozen=True)
+class Selection:
+    """What a dashboard follows: name patterns for three of its views, and ids for the usage."""
+
+    job_names: str
+    task_job_names: str
+    flow_names: str
+    job_ids: Ids = ()
+    flow_ids: Ids = ()
+
 
 def _recent(log: DataFrame, as_of: datetime | None, days: int) -> DataFrame:
     since = (as_of or datetime.now(UTC)) - timedelta(days=days)
@@ -87,18 +105,61 @@ def task_durations(
 
 def usage_per_day(
     usage: DataFrame,
-    job_ids: Sequence[str],
-    flow_ids: Sequence[str],
+    job_ids: Ids,
+    flow_ids: Ids,
     as_of: date | None = None,
     days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Sum per day the usage billed to any of the jobs or flows, corrections included."""
     since = (as_of or datetime.now(UTC).date()) - timedelta(days=days)
-    charged = F.col("usage_metadata")
-    chosen = charged["job_id"].isin(list(job_ids)) | charged["dlt_pipeline_id"].isin(list(flow_ids))
+    chosen = F.lit(False)
+    for owner, ids in (("job_id", job_ids), ("dlt_pipeline_id", flow_ids)):
+        charged = F.col("usage_metadata")[owner]
+        if isinstance(ids, DataFrame):
+            listed = ids.toDF(owner).distinct().withColumn(f"{owner}_listed", F.lit(True))
+            usage = lookup(usage.withColumn(owner, charged), listed, [owner], "left")
+            chosen |= F.col(f"{owner}_listed")
+        else:
+            chosen |= charged.isin(list(ids))
     return (
         usage.where((F.col("usage_date") >= since) & chosen)
         .groupBy("usage_date")
         .agg(F.sum("usage_quantity").alias("total_usage"))
         .orderBy("usage_date")
     )
+
+
+def refresh_dashboard(
+    warehouse: Warehouse,
+    name: str,
+    log: Callable[[str], DataFrame],
+    selection: Selection,
+    as_of: datetime | None = None,
+    days: int = LOOKBACK_DAYS,
+) -> dict[str, DataFrame]:
+    """Replace a dashboard's four gold tables `<name>_<view>`, and return them by view.
+
+    `log` returns a dataset such as `job_runs` by its name. The clock is read once for all views.
+    """
+    if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
+        raise ValueError(f"A dashboard has a lower-case SQL name, not {name!r}.")
+    now = (as_of or datetime.now(UTC)).astimezone(UTC)
+    jobs, flows = log("job_versions"), log("flow_versions")
+    billed = selection.job_ids, selection.flow_ids
+    views = {
+        "job_run_history": run_history(log("job_runs"), jobs, selection.job_names, now, days),
+        "task_duration_trend": task_durations(
+            log("task_runs"), jobs, selection.task_job_names, now, days
+        ),
+        "daily_usage": usage_per_day(log("billing_usage"), *billed, now.date(), days),
+        "flow_update_history": update_history(
+            log("flow_updates"), flows, selection.flow_names, now, days
+        ),
+    }
+
+    def store(view: str) -> DataFrame:
+        table = warehouse.table("gold", f"{name}_{view}", f"The {view} view of dashboard {name}")
+        table.replace(views[view])
+        return table.read()
+
+    return dict(zip(views, side_by_side(warehouse.spark, store, views), strict=True))

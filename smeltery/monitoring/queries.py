@@ -2,11 +2,18 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from smeltery.functions.dates import utc
+from smeltery.functions.numbers import USAGE
 from smeltery.monitoring import costs, dashboard, flows, lineage, runs, tasks
+from smeltery.monitoring.definitions import matching_names
+from smeltery.operators.joins import stack
 from smeltery.sources.datasets import AS_OF, TODAY, read_dataset, read_datasets
+from smeltery.sources.warehouse import Warehouse
 
 TOKYO_OFFSET_HOURS = 9
 
@@ -47,6 +54,38 @@ def flow_update_history(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return dashboard.update_history(log, versions, WATCHED_NAMES, as_of)
 
 
+def monitoring_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh two dashboards with different clocks, names and ids, and list all their rows."""
+    warehouse, log = Warehouse.temporary(spark), partial(read_dataset, spark, data_dir)
+    etl = dashboard.Selection(
+        WATCHED_NAMES, ORCHESTRATION_NAMES, WATCHED_NAMES, BILLED_JOBS, BILLED_FLOWS
+    )
+    orders = dashboard.Selection(
+        "%Orders%",
+        "%Orders%Orchestration%",
+        "%Orders%",
+        matching_names(log("job_versions"), "job_id", "%Orders%").drop("names"),
+        matching_names(log("flow_versions"), "pipeline_id", "%Orders%").drop("names"),
+    )
+    clocks = {"etl": AS_OF, "orders": utc(2025, 4, 10, 6) + timedelta(minutes=30)}
+
+    def listed(name: str, view: str, rows: DataFrame) -> DataFrame:
+        day, *label, figure = rows.columns
+        return rows.select(
+            F.lit(name).alias("dashboard"),
+            F.lit(view).alias("dataset"),
+            F.col(day).alias("report_date"),
+            F.coalesce(*label, F.lit(None).cast("string")).alias("label"),
+            F.col(figure).cast(USAGE).alias("figure"),
+        )
+
+    stored = {
+        name: dashboard.refresh_dashboard(warehouse, name, log, selection, clocks[name])
+        for name, selection in (("etl", etl), ("orders", orders))
+    }
+    return stack(listed(name, *view) for name, views in stored.items() for view in views.items())
+
+
 def job_run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return one row per run with its start, end, duration and result."""
     return runs.assemble_runs(read_dataset(spark, data_dir, "job_runs"))

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from smeltery.runtime.folders import glob, make_folder
+from smeltery.operators.joins import lookup
+from smeltery.runtime.folders import exists, make_folder
 from smeltery.runtime.literals import literal_rows
 from smeltery.runtime.sinks import batch_writer
-from smeltery.sources.feeds import INGESTED_AT, Feed
+from smeltery.sources.feeds import INGESTED_AT, SOURCE_FILE, Feed
 from smeltery.sources.tables import Table, new_label
 from smeltery.sources.warehouse import CatalogTable, Warehouse
 
@@ -20,16 +21,20 @@ _MAX_FILE_AGE = "36500d"
 
 
 class FileSource(Protocol):
-    """The landed files of one feed, in some format."""
+    """The landed files of one feed, in some format.
+
+    If a source `renames_files` when a delivery is written again, the stream takes them for new.
+    """
 
     feed: Feed
     folder: str
+    renames_files: bool
 
     def read(self, reader: DataStreamReader) -> DataFrame:
         """Return the stream of whatever the files hold."""
 
-    def records(self, batch: DataFrame, loaded: DataFrame | None) -> DataFrame:
-        """Turn a batch of that stream into the rows to add to `loaded`, with `_source_file`."""
+    def records(self, batch: DataFrame) -> DataFrame:
+        """Turn a batch of that stream into rows of the feed, with `_source_file`."""
 
 
 def bronze_table(warehouse: Warehouse, feed: Feed) -> CatalogTable:
@@ -42,6 +47,20 @@ def load_series(table: Table) -> str | None:
     return next((label.partition("-")[0] for label in table.parts()), None)
 
 
+def loaded_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """Return each `_source_file` loaded since the last full refresh.
+
+    They are noted in a small table, so that only loads not noted yet have to be scanned.
+    """
+    bronze = bronze_table(warehouse, feed)
+    ledger = Table(
+        warehouse.spark, f"{warehouse.checkpoints(feed.name)}/{load_series(bronze)}-files"
+    )
+    for label in bronze.parts().keys() - ledger.parts().keys():
+        ledger.add(bronze.read_part(label).select(SOURCE_FILE).distinct(), label)
+    return ledger.read()
+
+
 def ingest(
     warehouse: Warehouse,
     source: FileSource,
@@ -65,16 +84,21 @@ def ingest(
     table = bronze_table(warehouse, feed)
     series = new_label() if full_refresh else load_series(table) or new_label()
     checkpoint = f"{warehouse.checkpoints(feed.name)}/{series}"
-    if f"{series}-0" in table.parts() and not glob(spark, f"{checkpoint}/offsets"):
+    has_loads = any(label.removeprefix(f"{series}-").isdigit() for label in table.parts())
+    if has_loads and not exists(spark, f"{checkpoint}/offsets"):
         raise FileNotFoundError(f"The progress of {table.name} is gone; it needs a full refresh.")
     stamp = F.lit(ingested_at or datetime.now(UTC))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         label = f"{series}-{batch_id}"
         if load_series(table) != series:
-            table.replace(source.records(batch, None).withColumn(INGESTED_AT, stamp), label)
+            table.replace(source.records(batch).withColumn(INGESTED_AT, stamp), label)
         elif label not in table.parts():
-            table.add(source.records(batch, table.read()).withColumn(INGESTED_AT, stamp), label)
+            rows = source.records(batch).withColumn(INGESTED_AT, stamp)
+            if source.renames_files:
+                rows = lookup(rows, loaded_files(warehouse, feed), [SOURCE_FILE], "anti")
+            if not (source.renames_files and rows.isEmpty()):
+                table.add(rows, label)
         if after_write:
             after_write()
 

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import MEAN_AMOUNT
+from smeltery.operators.joins import lookup
 from smeltery.plans.silver import silver_table
 from smeltery.sources.feeds import CUSTOMERS, FEEDS
+from smeltery.sources.tables import label_for
 from smeltery.sources.warehouse import CatalogTable, Warehouse
 
 COMPLETED = "status = 'completed'"
@@ -31,8 +33,13 @@ def completed_per_customer(orders: DataFrame, *also_by: Column | str) -> DataFra
 
 def summarize(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Return the total, count, mean and last date of the sales of each customer who has any."""
+    return summarize_totals(customers, completed_per_customer(orders))
+
+
+def summarize_totals(customers: DataFrame, totals: DataFrame) -> DataFrame:
+    """Finish the summary from the figures of `completed_per_customer`."""
     # Spark averages narrow decimals through doubles, which can misplace the sixth digit.
-    return customers.join(completed_per_customer(orders), "customer_id").selectExpr(
+    return customers.join(totals, "customer_id").selectExpr(
         *CUSTOMERS.columns,
         "total_amount",
         "order_count",
@@ -46,8 +53,24 @@ def summary_table(warehouse: Warehouse) -> CatalogTable:
     return warehouse.table("gold", "customer_sales_summary", description)
 
 
-def store_summary(warehouse: Warehouse) -> DataFrame:
-    """Replace the gold table from the two stored silver tables, and return it."""
-    table = summary_table(warehouse)
-    table.replace(summarize(*(silver_table(warehouse, feed).read() for feed in FEEDS)))
+def summary_label(warehouse: Warehouse) -> str:
+    """Return the label of a summary that is built from the silver tables as they are now."""
+    return label_for(*(silver_table(warehouse, feed).version() for feed in FEEDS))
+
+
+def store_summary(warehouse: Warehouse, touched: DataFrame | None = None) -> DataFrame:
+    """Bring the gold table up to the two stored silver tables, unless it is already, and return it.
+
+    If only the `touched` customer ids can have changed, the other rows are carried over.
+    """
+    table, label = summary_table(warehouse), summary_label(warehouse)
+    if label not in table.parts():
+        silver = [silver_table(warehouse, feed).read() for feed in FEEDS]
+        if touched is None:
+            table.replace(summarize(*silver), label)
+        else:
+            fresh = summarize(*(lookup(rows, touched, ["customer_id"], "semi") for rows in silver))
+            table.replace(
+                fresh.union(lookup(table.read(), touched, ["customer_id"], "anti")), label
+            )
     return table.read()

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.plans.bronze import bronze_table
 from smeltery.plans.silver import clean
+from smeltery.runtime.session import side_by_side
 from smeltery.sources.datasets import read_dataset, read_raw
-from smeltery.sources.feeds import CUSTOMERS, ORDERS, Feed
+from smeltery.sources.feeds import CUSTOMERS, FEEDS, ORDERS, Feed
 from smeltery.sources.landing import newest_versions
 from smeltery.sources.landing_writer import land_files
 from smeltery.sources.warehouse import Warehouse
@@ -20,6 +22,17 @@ def read_clean_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return read_clean(spark, data_dir, CUSTOMERS), read_clean(spark, data_dir, ORDERS)
 
 
+def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """Return a scratch environment whose bronze tables hold all delivered rows."""
+    warehouse = Warehouse.temporary(spark)
+
+    def store(feed: Feed) -> None:
+        bronze_table(warehouse, feed).replace(read_raw(spark, data_dir, feed))
+
+    side_by_side(spark, store, FEEDS)
+    return warehouse
+
+
 def landed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """Return a scratch environment whose landing folder holds each archived file's last version."""
     warehouse = Warehouse.temporary(spark)

@@ -3,31 +3,44 @@
 Whatever a query lands or stores goes to fresh scratch space, and its result is read from there.
 """
 
-from datetime import timedelta
+from contextlib import suppress
+from datetime import date, datetime, timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import utc, utc_day
-from smeltery.operators.joins import stack
+from smeltery.operators.expectations import DROP, Expectation
+from smeltery.operators.joins import lookup, stack
+from smeltery.plans.backfill import backfill_summary_history
 from smeltery.plans.bronze import bronze_table, ingest
+from smeltery.plans.comparison import compare_environments
+from smeltery.plans.erasure import dormant_customers, erase_customers
+from smeltery.plans.evolution import AddedColumns
 from smeltery.plans.gold import store_summary, summarize, summary_table
 from smeltery.plans.history import CustomerHistory
-from smeltery.plans.inputs import landed_warehouse, read_clean_feeds
-from smeltery.plans.refresh import land_deliveries, refresh, refresh_by_merging, run_daily_job
+from smeltery.plans.inputs import landed_warehouse, loaded_warehouse, read_clean_feeds
+from smeltery.plans.inspection import inspect_deliveries
+from smeltery.plans.refresh import build_tables, land_deliveries, refresh, run_daily_job
 from smeltery.plans.rollback import describe_order_changes, withdraw_delivery
-from smeltery.plans.silver import clean, store_silver
+from smeltery.plans.silver import KNOWN_STATUS, RULES, Rules, clean, store_silver
 from smeltery.plans.upserts import CleanTable, SalesSummary
-from smeltery.plans.validation import ValidationError, reconcile_totals, validate
-from smeltery.runtime.scratch import scratch_folder
+from smeltery.plans.validation import (
+    Layers,
+    ValidationError,
+    layer_status,
+    reconcile_totals,
+    validate,
+)
+from smeltery.runtime.scratch import materialize, scratch_folder
 from smeltery.runtime.session import side_by_side
 from smeltery.sources.datasets import read_dataset, read_feeds, read_raw
 from smeltery.sources.deliveries import DailyDeliveries
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, INGESTED_AT, ORDERS, SOURCE_FILE, Feed
 from smeltery.sources.landing import newest_versions
 from smeltery.sources.landing_writer import land_files
-from smeltery.sources.site_files import SiteFiles, added_columns
+from smeltery.sources.site_files import SiteFiles
 from smeltery.sources.warehouse import Warehouse
 
 # The moments at which the recorded history is cut into successive runs.
@@ -35,6 +48,16 @@ FIRST_LOAD_AT = utc(2025, 3, 21)
 FIRST_MERGE_AT = utc(2025, 3, 1)
 SUMMARY_BUILT_AT = utc(2025, 3, 25)
 LAST_DAY_STARTS_AT = utc(2025, 3, 31)
+MONTHLY_LOADS_AT = (utc(2025, 2, 1), utc(2025, 3, 1))
+
+# Rules on trial: an email needs an `@`, negative amounts are refunds, and unknown statuses go.
+TRIAL_RULES = {
+    CUSTOMERS: (Expectation("valid_email", "contains(email, '@')", DROP),),
+    ORDERS: (
+        Expectation("valid_amount", "amount != 0", DROP),
+        Expectation("valid_status", KNOWN_STATUS, DROP),
+    ),
+}
 
 
 def _landing_waves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -69,8 +92,84 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     for wave in _landing_waves(spark, data_dir):
         land_files(wave, warehouse.landing)
-        layers = refresh_by_merging(warehouse)
-    return layers.gold
+        refresh(warehouse, merge=True)
+    return summary_table(warehouse).read()
+
+
+def _deliver_until_last_week(warehouse: Warehouse, data_dir: str) -> None:
+    raw, early = read_feeds(warehouse.spark, data_dir), F.col(INGESTED_AT) < SUMMARY_BUILT_AT
+    records = {feed: rows.where(early) for feed, rows in raw.items()}
+    with suppress(ValidationError):
+        run_daily_job(warehouse, records, utc_day(INGESTED_AT))
+
+
+def _land_last_week(warehouse: Warehouse, data_dir: str) -> None:
+    raw, late = read_feeds(warehouse.spark, data_dir), F.col(INGESTED_AT) >= SUMMARY_BUILT_AT
+    records = {feed: rows.where(late) for feed, rows in raw.items()}
+    land_deliveries(warehouse, records, utc_day(INGESTED_AT))
+
+
+def environment_refresh_cycle(
+    spark: SparkSession, data_dir: str, taken_out: date = date(2025, 2, 12)
+) -> DataFrame:
+    """Measure one environment after the daily job, two refreshes and a full refresh.
+
+    The first refresh finds a week of new deliveries. Before the second, one day's orders are taken
+    out of the landing folder, which only the full refresh notices.
+    """
+    warehouse, stages = Warehouse.temporary(spark), []
+
+    def measure() -> None:
+        status = layer_status(Layers.stored_in(warehouse))
+        stages.append(materialize(status.select(F.lit(len(stages) + 1).alias("stage"), "*")))
+
+    _deliver_until_last_week(warehouse, data_dir)
+    measure()
+    _land_last_week(warehouse, data_dir)
+    refresh(warehouse)
+    measure()
+    DailyDeliveries(warehouse.landing, ORDERS).take_out(spark, taken_out, f"{warehouse.home}/aside")
+    refresh(warehouse)
+    measure()
+    refresh(warehouse, full_refresh=True)
+    measure()
+    return stack(stages).orderBy("stage")
+
+
+def delivery_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the daily job's deliveries with bronze while the last week's are not yet loaded."""
+    warehouse = Warehouse.temporary(spark)
+    _deliver_until_last_week(warehouse, data_dir)
+    _land_last_week(warehouse, data_dir)
+    return inspect_deliveries(warehouse)
+
+
+def environment_comparison(
+    spark: SparkSession, data_dir: str, trial_rules: Rules = TRIAL_RULES
+) -> DataFrame:
+    """Build production and a development environment with other rules, and list what differs."""
+
+    def build(rules: Rules) -> Warehouse:
+        warehouse = loaded_warehouse(spark, data_dir)
+        build_tables(warehouse, rules)
+        return warehouse
+
+    return compare_environments(*side_by_side(spark, build, (RULES, trial_rules)))
+
+
+def summary_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store what the summary said about each customer on every past day, as spans of days."""
+    return backfill_summary_history(loaded_warehouse(spark, data_dir))
+
+
+def customer_erasure(
+    spark: SparkSession, data_dir: str, dormant_since: datetime = utc(2025, 1, 31)
+) -> DataFrame:
+    """Store all five tables, erase the dormant customers from them, and return the receipt."""
+    warehouse = loaded_warehouse(spark, data_dir)
+    build_tables(warehouse)
+    ids = dormant_customers(*read_feeds(spark, data_dir).values(), dormant_since)
+    return erase_customers(warehouse, ids, request="dormant")
 
 
 def write_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,18 +268,44 @@ def ingest_added_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order files in two runs, and list the values of all columns that senders added."""
     warehouse = Warehouse.temporary(spark)
     files = newest_versions(read_dataset(spark, data_dir, "landing_lines"))
-    early = F.col("landed_at") < FIRST_LOAD_AT
+    early, columns = F.col("landed_at") < FIRST_LOAD_AT, AddedColumns(warehouse, ORDERS)
     for wave in (early, ~early):
         land_files(files.where(wave), warehouse.landing)
         ingest(warehouse, SiteFiles(warehouse.landing, ORDERS))
+        columns.update()
+    return columns.cells(typed=False).selectExpr(
+        SOURCE_FILE, "order_id", "column_name", "string_value AS column_value"
+    )
+
+
+def ingest_typed_added_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both feeds in three runs, and list each added field in its column's inferred type."""
+    warehouse = Warehouse.temporary(spark)
+    files = newest_versions(read_dataset(spark, data_dir, "evolving_lines"))
+    run = sum((F.col("landed_at") >= cut).cast("int") for cut in MONTHLY_LOADS_AT)
+
+    def load(feed: Feed) -> None:
+        ingest(warehouse, SiteFiles(warehouse.landing, feed))
+        AddedColumns(warehouse, feed).update()
+
+    def fields(feed: Feed) -> DataFrame:
+        columns = AddedColumns(warehouse, feed)
+        return lookup(columns.cells(), columns.history(), [INGESTED_AT, "column_name"]).selectExpr(
+            SOURCE_FILE,
+            f"{feed.key} AS record_id",
+            "column_name",
+            "inferred_type AS loaded_type",
+            "column_type AS final_type",
+            "integer_value",
+            "double_value",
+            "date_value",
+            "string_value",
+        )
 
-    loaded = bronze_table(warehouse, ORDERS).read()
-    cells = [
-        F.struct(F.lit(name), F.col(column).alias("value"))
-        for name, column in added_columns(loaded).items()
-    ]
-    listed = F.array(*cells).cast("array<struct<column_name: string, column_value: string>>")
-    return loaded.select(SOURCE_FILE, "order_id", F.inline(listed)).dropna(subset="column_value")
+    for number in range(len(MONTHLY_LOADS_AT) + 1):
+        land_files(files.where(run == number), warehouse.landing)
+        side_by_side(spark, load, FEEDS)
+    return stack(map(fields, FEEDS))
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:

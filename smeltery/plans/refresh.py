@@ -1,67 +1,103 @@
-"""The whole chain: land, ingest, clean, summarise and validate."""
+"""The whole chain: land, ingest, clean, summarise and validate.
 
-from collections.abc import Callable, Mapping
+Silver and gold are labelled with what they were built from. So a table that is up to date is not
+written again, and one that a stopped job left behind is caught up by the next.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from smeltery.plans.bronze import FileSource, bronze_table, ingest, load_series
-from smeltery.plans.gold import store_summary
-from smeltery.plans.silver import store_silver
-from smeltery.plans.upserts import SalesSummary
-from smeltery.plans.validation import Layers, gate, validate
+from smeltery.operators.expectations import Expectation
+from smeltery.operators.joins import lookup, stack
+from smeltery.plans.bronze import bronze_table, ingest
+from smeltery.plans.formats import FILE_FORMATS, settle_format
+from smeltery.plans.gold import store_summary, summary_label, summary_table
+from smeltery.plans.silver import RULES, Rules, silver_table, store_silver
+from smeltery.plans.validation import gate, validate
+from smeltery.runtime.scratch import materialize
 from smeltery.runtime.session import side_by_side
 from smeltery.sources.deliveries import DailyDeliveries
 from smeltery.sources.feeds import FEEDS, Feed
-from smeltery.sources.site_files import SiteFiles
+from smeltery.sources.tables import label_for
 from smeltery.sources.warehouse import Warehouse
 
 
 def refresh(
     warehouse: Warehouse,
-    file_format: Callable[[str, Feed], FileSource] = SiteFiles,
+    file_format: str | None = None,
     *,
     full_refresh: bool = False,
+    merge: bool = False,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Bring all five tables up to date with the landing folder, and return the summary.
 
-    The two feeds go to silver side by side. The summary is rebuilt only once both got there.
+    The `file_format` need be named only on an environment's first refresh. See `build_tables` for
+    what `merge` does.
     """
-
-    def bring_to_silver(feed: Feed) -> None:
-        source = file_format(warehouse.landing, feed)
-        store_silver(warehouse, feed, ingest(warehouse, source, full_refresh=full_refresh))
-
     warehouse.prepare()
-    side_by_side(warehouse.spark, bring_to_silver, FEEDS)
-    return store_summary(warehouse)
+    source = FILE_FORMATS[settle_format(warehouse, file_format)]
 
+    def load(feed: Feed) -> None:
+        ingest(warehouse, source(warehouse.landing, feed), full_refresh=full_refresh)
 
-def merged_tables(warehouse: Warehouse) -> SalesSummary:
-    """Return the tables of `refresh_by_merging`. A full refresh of bronze starts new ones."""
-    series = "-".join(load_series(bronze_table(warehouse, feed)) or "" for feed in FEEDS)
-    return SalesSummary(warehouse.spark, f"{warehouse.home}/merged/{series}")
+    return build_tables(warehouse, rules, merge, load)
 
 
-def refresh_by_merging(
+def build_tables(
     warehouse: Warehouse,
-    file_format: Callable[[str, Feed], FileSource] = SiteFiles,
-    *,
-    full_refresh: bool = False,
-) -> Layers:
-    """Do what `refresh` does without ranking all of bronze again: merge just the new loads.
+    rules: Rules = RULES,
+    merge: bool = False,
+    load: Callable[[Feed], None] | None = None,
+) -> DataFrame:
+    """Bring silver and gold up to the stored bronze tables, and return the summary.
 
-    Silver and gold are then the `merged_tables`, not those in the catalog, so they are returned,
-    ready for `check_layers`.
+    The two feeds go to silver side by side, each after its `load`. With `merge`, only the new loads
+    are ranked and only their customers summed, while all other rows are copied. That relies on
+    later loads having later ingest times. After any other change, to bronze or to the rules, the
+    tables are rebuilt all the same.
     """
 
-    def load(feed: Feed) -> DataFrame:
-        return ingest(warehouse, file_format(warehouse.landing, feed), full_refresh=full_refresh)
+    def bring_to_silver(feed: Feed) -> DataFrame | None:
+        if load:
+            load(feed)
+        return _update_silver(warehouse, feed, rules[feed], merge)
+
+    gold = summary_table(warehouse)
+    gold_was_current = merge and summary_label(warehouse) in gold.parts()
+    touched = side_by_side(warehouse.spark, bring_to_silver, FEEDS)
+    if summary_label(warehouse) in gold.parts():
+        gold.register()
+        return gold.read()
+    if gold_was_current and None not in touched:
+        return store_summary(warehouse, materialize(stack(touched).distinct()))
+    return store_summary(warehouse)
 
-    warehouse.prepare()
-    loaded = dict(zip(FEEDS, side_by_side(warehouse.spark, load, FEEDS), strict=True))
-    summary = merged_tables(warehouse)
-    summary.follow({feed: bronze_table(warehouse, feed) for feed in FEEDS})
-    return Layers(loaded, {feed: summary.silver[feed].read() for feed in FEEDS}, summary.read())
+
+def _update_silver(
+    warehouse: Warehouse, feed: Feed, rules: Sequence[Expectation], merge: bool
+) -> DataFrame | None:
+    """Bring a silver table up to bronze. Return the customer ids concerned, or None for all."""
+    bronze, silver = bronze_table(warehouse, feed), silver_table(warehouse, feed)
+    loads, stored = bronze.version(), silver.parts()
+    label = label_for(loads, *rules)
+    if label in stored:
+        silver.register()
+        return silver.read().select("customer_id").limit(0)
+
+    shorter = range(len(loads) - 1, 0, -1) if merge else ()
+    covered = next((count for count in shorter if label_for(loads[:count], *rules) in stored), None)
+    if covered is None:
+        store_silver(warehouse, feed, bronze.read(), rules, label)
+        return None
+
+    new, old = bronze.read_parts(list(bronze.parts())[covered:]), silver.read()
+    keys = materialize(new.select(feed.key).distinct())
+    untouched = lookup(old, keys, [feed.key], "anti", match_nulls=True)
+    store_silver(warehouse, feed, new, rules, label, untouched)
+    replaced = lookup(old, keys, [feed.key], "semi", match_nulls=True)
+    return new.select("customer_id").union(replaced.select("customer_id"))
 
 
 def land_deliveries(warehouse: Warehouse, records: Mapping[Feed, DataFrame], day: Column) -> None:
@@ -70,6 +106,7 @@ def land_deliveries(warehouse: Warehouse, records: Mapping[Feed, DataFrame], day
     def land(feed: Feed) -> None:
         DailyDeliveries(warehouse.landing, feed).write(records[feed], day)
 
+    settle_format(warehouse, "daily")
     side_by_side(warehouse.spark, land, records)
 
 
@@ -79,13 +116,13 @@ def run_daily_job(
     day: Column,
     *,
     full_refresh: bool = False,
+    merge: bool = False,
 ) -> None:
     """Land `records`, refresh the tables and raise `ValidationError` if any check fails.
 
     Each step starts only after the one before has succeeded. After a stop, run the job again:
     no delivery is loaded twice. A failed gate leaves the refreshed tables in place.
     """
-    warehouse.prepare()
     land_deliveries(warehouse, records, day)
-    refresh(warehouse, DailyDeliveries, full_refresh=full_refresh)
+    refresh(warehouse, full_refresh=full_refresh, merge=merge)
     gate(validate(warehouse))

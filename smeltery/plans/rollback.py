@@ -21,16 +21,20 @@ def withdraw_delivery(
     a full refresh would load it again unless it has been corrected or taken away by then.
     """
     from_file = F.col(SOURCE_FILE) == file_name
-    loads = bronze.labels_where(from_file)
-    if not loads:
+    if bronze.read().where(from_file).isEmpty():
         return silver.stored.read_parts([])
+    changes = silver.forget_file(file_name, bronze.read().where(~from_file))
+    withdraw_from_bronze(file_name, bronze, set_aside)
+    return changes
+
+
+def withdraw_from_bronze(file_name: str, bronze: Table, set_aside: Table) -> None:
+    """Move a file's rows from `bronze` to `set_aside`. The next refresh notices and rebuilds."""
+    from_file = F.col(SOURCE_FILE) == file_name
     file_digest = hashlib.sha256(file_name.encode()).hexdigest()[:16]
-    for label in loads:
+    for label in bronze.labels_where(from_file):
         set_aside.add(bronze.read_part(label).where(from_file), f"{file_digest}-{label}")
-    changes = silver.forget_file(file_name, bronze.read().where(~from_file))
-    for label in loads:
         bronze.add(bronze.read_part(label).where(~from_file), label)
-    return changes
 
 
 def describe_order_changes(changes: DataFrame) -> DataFrame:

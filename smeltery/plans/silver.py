@@ -4,7 +4,7 @@ Rules apply after deduplication. A key whose latest row is invalid disappears, b
 back to an older row would present outdated values as current.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +17,15 @@ from smeltery.sources.feeds import CUSTOMERS, LINEAGE, ORDERS, Feed
 from smeltery.sources.tables import new_label
 from smeltery.sources.warehouse import CatalogTable, Warehouse
 
-RULES = {
+type Rules = Mapping[Feed, Sequence[Expectation]]
+
+KNOWN_STATUS = "status IN ('completed', 'pending', 'cancelled')"
+
+RULES: Rules = {
     CUSTOMERS: (Expectation("valid_email", "email != ''", DROP),),
     ORDERS: (
         Expectation("valid_amount", "amount > 0", DROP),
-        Expectation("valid_status", "status IN ('completed', 'pending', 'cancelled')", WARN),
+        Expectation("valid_status", KNOWN_STATUS, WARN),
     ),
 }
 
@@ -57,17 +61,28 @@ def silver_table(warehouse: Warehouse, feed: Feed) -> CatalogTable:
 
 
 def rule_counts_table(warehouse: Warehouse, feed: Feed) -> CatalogTable:
-    description = f"How many {feed.name} passed and failed each quality rule in each refresh"
+    description = (
+        f"How many of the {feed.name} that each refresh cleaned passed and failed each rule"
+    )
     return warehouse.table("audit", f"{feed.name}_rule_counts", description)
 
 
 def store_silver(
-    warehouse: Warehouse, feed: Feed, raw: DataFrame, rules: Sequence[Expectation] | None = None
+    warehouse: Warehouse,
+    feed: Feed,
+    raw: DataFrame,
+    rules: Sequence[Expectation] | None = None,
+    label: str = "all",
+    untouched: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace the feed's silver table, record the rule counts of that write, and return it."""
+    """Replace the feed's silver table, record the rule counts of `raw`, and return the table.
+
+    `untouched` are clean rows of other keys, which are carried over as they are.
+    """
     table = silver_table(warehouse, feed)
     enforced = Enforcement(tidied(feed, latest(feed, raw)), RULES[feed] if rules is None else rules)
-    table.replace(enforced.survivors)
+    rows = enforced.survivors
+    table.replace(rows if untouched is None else rows.unionByName(untouched), label)
     counts = enforced.metrics().withColumn("measured_at", F.current_timestamp())
     rule_counts_table(warehouse, feed).add(counts, new_label())
     return table.read()

@@ -2,21 +2,22 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions.numbers import TOTAL
 from smeltery.operators.expectations import survives
-from smeltery.operators.joins import lookup
-from smeltery.plans.gold import summarize
+from smeltery.operators.joins import lookup, restriction, stack
+from smeltery.plans.gold import completed_per_customer, summarize_totals
 from smeltery.plans.silver import RULES, latest, tidied
-from smeltery.runtime.literals import literal_rows
 from smeltery.runtime.session import side_by_side
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, ORDERS, SOURCE_FILE, Feed
-from smeltery.sources.tables import DELETED, KeyedTable, Table, new_label
+from smeltery.sources.tables import DELETED, KeyedTable, new_label
 
 PREVIOUS = "_previous"
 
-_LOADS_SCHEMA = "feed string, label string"
+_DAY = ["customer_id", "order_date"]
+_ADDITIVE = {"total_amount": TOTAL, "sale_count": "bigint", "order_count": "bigint"}
 
 
 class CleanTable:
@@ -40,8 +41,7 @@ class CleanTable:
         key, order = [self.feed.key], self.feed.version_order
         arrived = latest(self.feed, raw)
         if self.stored.exists():
-            held = self.stored.read_with_deleted()
-            held = lookup(held, raw.select(key).distinct(), key, "semi", match_nulls=True)
+            held = restriction(raw.select(key))(self.stored.read_with_deleted())
         else:
             held = arrived.limit(0).withColumn(DELETED, F.lit(False))
         is_later = F.struct(*order) > F.struct(*(f"{PREVIOUS}.{column}" for column in order))
@@ -65,22 +65,24 @@ class CleanTable:
         return held.select(self.feed.key, previous)
 
     def _store(self, changes: DataFrame, label: str) -> DataFrame:
-        self.stored.merge(changes, label, deleted=~survives(RULES[self.feed]))
+        write = self.stored.merge if self.stored.exists() else self.stored.reset
+        write(changes, label, deleted=~survives(RULES[self.feed]))
         return self.stored.read_part(label)
 
 
 class SalesSummary:
     """The gold table, with the two silver tables behind it, maintained batch by batch.
 
-    Only the customers whom a batch touches are summed again, and only the summary rows that
-    really differ are written.
+    Changed orders adjust a table of sales per customer and order date, from which just the touched
+    customers are summed again. All tables are looked up by the key that they are sorted by, so a
+    small batch reads a small part of them, even if it concerns the largest customer.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.silver = {feed: CleanTable(spark, f"{folder}/{feed.name}", feed) for feed in FEEDS}
+        self.days = KeyedTable(spark, f"{folder}/days", _DAY)
         self.stored = KeyedTable(spark, f"{folder}/summary", ["customer_id"])
-        self._followed = Table(spark, f"{folder}/followed_loads")
 
     def read(self) -> DataFrame:
         return self.stored.read().select("customer_id", "new.*")
@@ -92,41 +94,60 @@ class SalesSummary:
         `old` and `new`. To resume after a stop, apply the batch again.
         """
         label = label or new_label()
-        side_by_side(self.spark, lambda feed: self.silver[feed].merge(raw[feed], label), FEEDS)
-        customers, orders = self.silver[CUSTOMERS].read(), self.silver[ORDERS].read()
-        old = self.read() if self.stored.exists() else summarize(customers, orders).limit(0)
-        touched = self._touched_customers()
-        if touched is not None:
-            customers, orders, old = (
-                lookup(rows, touched, ["customer_id"], "semi") for rows in (customers, orders, old)
-            )
-        changes = _differences(old, summarize(customers, orders))
-        self.stored.merge(changes, label, deleted=F.isnull("new"))
+
+        def merge(feed: Feed) -> None:
+            self.silver[feed].merge(raw[feed], label)
+            if feed == ORDERS:
+                self._adjust_days(label)
+
+        side_by_side(self.spark, merge, FEEDS)
+        customers, days = self.silver[CUSTOMERS].read(), self.days.read()
+        old = self.read() if self.stored.exists() else _summarize_days(customers, days).limit(0)
+        news = [
+            _news_for(self.stored, table) for table in (self.silver[CUSTOMERS].stored, self.days)
+        ]
+        if None not in news:
+            touched = restriction(stack(rows.select("customer_id") for rows in news))
+            customers, days, old = map(touched, (customers, days, old))
+        write = self.stored.merge if self.stored.exists() else self.stored.reset
+        write(_differences(old, _summarize_days(customers, days)), label, deleted=F.isnull("new"))
         return self.stored.read_part(label).drop(DELETED)
 
-    def follow(self, bronze: Mapping[Feed, Table]) -> None:
-        """Apply the bronze loads that no earlier call has, along with any repairs of silver."""
-        applied = set(self._followed.read().collect()) if self._followed.exists() else set()
-        new = {
-            feed: [label for label in table.parts() if (feed.name, label) not in applied]
-            for feed, table in bronze.items()
-        }
-        self.apply({feed: bronze[feed].read_parts(labels) for feed, labels in new.items()})
-        if loads := [(feed.name, label) for feed, labels in new.items() for label in labels]:
-            self._followed.add(literal_rows(self.spark, loads, _LOADS_SCHEMA), new_label())
-
-    def _touched_customers(self) -> DataFrame | None:
-        """Return whom the silver changes since the last summary concern; None means everyone."""
-        summarized = list(self.stored.parts())
-        if not summarized:
-            return None
-        customers, orders = (
-            self.silver[feed].stored.changes_since(summarized[-1]) for feed in (CUSTOMERS, ORDERS)
+    def _adjust_days(self, label: str) -> None:
+        changes = _news_for(self.days, self.silver[ORDERS].stored)
+        if changes is None:
+            self.days.reset(_sales_per_day(self.silver[ORDERS].read()), label)
+            return
+        gained = _sales_per_day(changes.where(f"NOT {DELETED}"))
+        lost = _sales_per_day(changes.select("order_id", f"{PREVIOUS}.*").where(f"NOT {DELETED}"))
+        moves = gained.union(lost.withColumns({name: -F.col(name) for name in _ADDITIVE}))
+        owners = F.explode(F.array("customer_id", f"{PREVIOUS}.customer_id")).alias("customer_id")
+        held = restriction(changes.select(owners))(self.days.read())
+        adjusted = (
+            stack([moves.withColumn("moved", F.lit(True)), held])
+            .groupBy(_DAY)
+            .agg(*_sums(), F.bool_or("moved").alias("moved"))
         )
-        if customers is None or orders is None:
-            return None
-        owners = F.explode(F.array("customer_id", f"{PREVIOUS}.customer_id"))
-        return customers.select("customer_id").union(orders.select(owners)).distinct()
+        self.days.merge(adjusted.where("moved").drop("moved"), label, F.col("sale_count") == 0)
+
+
+def _news_for(follower: KeyedTable, source: KeyedTable) -> DataFrame | None:
+    """Return the changes of `source` since the last batch of `follower`; None if not known."""
+    labels = list(follower.parts())
+    return source.changes_since(labels[-1]) if labels else None
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).cast(data_type).alias(name) for name, data_type in _ADDITIVE.items()]
+
+
+def _sales_per_day(orders: DataFrame) -> DataFrame:
+    return completed_per_customer(orders, "order_date").select(*_DAY, *_ADDITIVE)
+
+
+def _summarize_days(customers: DataFrame, days: DataFrame) -> DataFrame:
+    totals = days.groupBy("customer_id").agg(*_sums(), F.max("order_date").alias("last_order_date"))
+    return summarize_totals(customers, totals)
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

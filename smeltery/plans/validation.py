@@ -122,14 +122,37 @@ def check_layers(
     than `max_rate` of their rows on the way to silver, repeated keys included. `totals_match`
     wants the summary's revenue within `tolerance` of silver's.
     """
+    return _figures(layers).select(F.inline(_checks(max_rate, tolerance)))
+
+
+def layer_status(layers: Layers) -> DataFrame:
+    """Return one row with the size of each table, the summary's revenue and the gate's verdict."""
+    sizes = [
+        F.col(f"{layer}_{feed.name}").alias(f"{layer}_{feed.name.removesuffix('s')}_rows")
+        for layer in ("bronze", "silver")
+        for feed in FEEDS
+    ]
+    checks = _checks(MAX_QUARANTINE_RATE, TOTALS_TOLERANCE)
+    return _figures(layers).select(
+        *sizes,
+        F.col("gold_rows").alias("summary_rows"),
+        F.col("gold_total").alias("total_amount"),
+        F.array_min(checks["passed"]).alias("gate_passed"),
+    )
+
+
+def _checks(max_rate: float, tolerance: float) -> Column:
+    return F.array(_check_not_empty(), _check_quarantine(max_rate), _check_totals(tolerance))
+
+
+def _figures(layers: Layers) -> DataFrame:
     counts = [
         rows.selectExpr(f"count(*) AS {layer}_{feed.name}")
         for layer, tables in (("bronze", layers.bronze), ("silver", layers.silver))
         for feed, rows in tables.items()
     ]
     revenue = _silver_total(layers.silver[CUSTOMERS], layers.silver[ORDERS])
-    checks = F.array(_check_not_empty(), _check_quarantine(max_rate), _check_totals(tolerance))
-    return _one_row(*counts, _gold_figures(layers.gold), revenue).select(F.inline(checks))
+    return _one_row(*counts, _gold_figures(layers.gold), revenue)
 
 
 def validate(warehouse: Warehouse) -> DataFrame:

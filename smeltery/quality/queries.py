@@ -16,7 +16,7 @@ from smeltery.runtime.session import side_by_side
 from smeltery.sources.datasets import read_dataset, read_raw
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, INGESTED_AT, LINEAGE, ORDERS, SOURCE_FILE, Feed
 from smeltery.sources.inventory import inventory
-from smeltery.sources.landing import feed_files, newest_versions
+from smeltery.sources.landing import feed_files, newest_versions, newest_versions_as_read
 from smeltery.sources.site_files import read_lines
 from smeltery.sources.warehouse import Warehouse
 
@@ -36,7 +36,7 @@ def _for_both_feeds(
 
 
 def _landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return newest_versions(read_dataset(spark, data_dir, "landing_lines"))
+    return newest_versions_as_read(read_dataset(spark, data_dir, "landing_lines"))
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the header and first five rows of the files that landed last."""
-    return files.preview_latest(_landed_lines(spark, data_dir))
+    return files.preview_latest(newest_versions(read_dataset(spark, data_dir, "landing_lines")))
 
 
 def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

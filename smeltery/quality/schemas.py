@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.text import narrowest_type, sql_literal
+from smeltery.functions.text import narrowest_type, widest_type
 from smeltery.operators.ranking import top_per_key
 from smeltery.sources.feeds import FEEDS, Feed
 from smeltery.sources.landing import feed_files
@@ -50,22 +50,13 @@ def schemas_table(warehouse: Warehouse) -> CatalogTable:
 
 def common_layout(schemas: DataFrame, *by: str) -> DataFrame:
     """Merge the schemas of many files into one column per name, of a type that fits them all."""
-
-    def all_are(*types: str) -> str:
-        listed = ", ".join(map(sql_literal, types))
-        return f"bool_and(inferred_type IN ({listed})) FILTER (WHERE value_count > 0)"
-
+    widest = widest_type(F.when(F.col("value_count") > 0, F.col("inferred_type")))
     named = schemas.where("column_name != ''")
     return (
         top_per_key(named, ["file_name", "column_name"], ["position"])
         .groupBy(*by, "column_name")
         .agg(
-            F.expr(
-                f"""CASE WHEN {all_are("integer")} THEN 'integer'
-                         WHEN {all_are("integer", "double")} THEN 'double'
-                         WHEN {all_are("date")} THEN 'date'
-                         ELSE 'string' END AS inferred_type"""
-            ),
+            F.coalesce(widest, F.lit("string")).alias("inferred_type"),
             F.avg("position").alias("mean_position"),
             F.count("*").alias("files"),
             F.sum("value_count").alias("value_count"),

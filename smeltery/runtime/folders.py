@@ -10,8 +10,18 @@ from pyspark.sql import SparkSession
 
 BUFFER_BYTES = 8 << 20
 
-# Hadoop's names for the stores that Arrow knows under another scheme.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# The stores that Arrow can open, by Hadoop's name for them and by its own.
+_ARROW_SCHEMES = {
+    "s3": "s3",
+    "s3a": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+    "hdfs": "hdfs",
+}
+
+# The folders that this process has named for itself and not yet removed.
+_claimed: set[str] = set()
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -52,6 +62,35 @@ def passing_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[s
         filesystem.delete(location, True)
 
 
+def claim_folder(prefix: str) -> str:
+    """Complete `prefix` to the path of a folder that nobody has used, for this process to fill."""
+    folder = prefix + uuid4().hex[:12]
+    _claimed.add(folder)
+    return folder
+
+
+def is_claimed(folder: str) -> bool:
+    return folder in _claimed
+
+
+def release_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this process claimed. Any other is refused with a `KeyError`."""
+    _claimed.remove(folder)
+    filesystem, location = _resolve(spark, folder)
+    filesystem.delete(location, True)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def encoded_path(spark: SparkSession, path: str) -> str:
+    """Return `path` without its file system, percent-encoded as in Spark's file metadata."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toUri().getRawPath()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, which must not exist yet."""
     filesystem, location = _resolve(spark, path)
@@ -66,6 +105,37 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def stream_bytes(spark: SparkSession, folder: str, name: str) -> Iterator[bytes]:
+    """Read a file of any name, size and store, piece by piece."""
+    filesystem, location = _resolve(spark, f"{folder}/{name}")
+    filesystem, location = _resolve(spark, filesystem.resolvePath(location).toString())
+    if filesystem.getClass().getName().endswith(".LocalFileSystem"):
+        # Its look for a checksum file fails if the name has a colon.
+        filesystem = filesystem.getRawFileSystem()
+    with closing(filesystem.open(location)) as stream:
+        while piece := stream.readNBytes(BUFFER_BYTES):
+            yield bytes(piece)
+
+
+def list_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """Yield the relative path and the size of each file below `folder`, hidden or empty or not."""
+    if not exists(spark, folder):
+        return
+    if reachable := open_with_arrow(spark, folder):
+        filesystem, root = reachable
+        found = filesystem.get_file_info(pyarrow.fs.FileSelector(root))
+        entries = ((entry.base_name, entry.is_file, entry.size) for entry in found)
+    else:
+        filesystem, location = _resolve(spark, folder)
+        found = filesystem.listStatus(location)
+        entries = ((entry.getPath().getName(), entry.isFile(), entry.getLen()) for entry in found)
+    for name, is_file, size in entries:
+        if is_file:
+            yield name, size
+        elif not name.startswith(("_", ".")):
+            yield from ((f"{name}/{path}", n) for path, n in list_files(spark, f"{folder}/{name}"))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match a glob pattern, in name order."""
     filesystem, location = _resolve(spark, pattern)
@@ -79,7 +149,7 @@ def size_of(spark: SparkSession, path: str) -> int:
 
 
 def move_file(spark: SparkSession, source: str, target: str) -> None:
-    """Give a finished file its final name, taking the place of an earlier version."""
+    """Give a file or folder a new name, taking the place of an earlier file."""
     filesystem, location = _resolve(spark, source)
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
@@ -88,13 +158,20 @@ def move_file(spark: SparkSession, source: str, target: str) -> None:
 
 
 def open_with_arrow(spark: SparkSession, path: str) -> tuple[pyarrow.fs.FileSystem, str] | None:
-    """Return a file system that Python tasks can use and `path` within it, if Arrow has one."""
+    """Return a file system that Python tasks can use and `path` within it, if Arrow has one.
+
+    A store that Arrow knows but cannot connect to is an error.
+    """
     address = qualify(spark, path)
     scheme = urlsplit(address).scheme
     rest = address.removeprefix(f"{scheme}:")
     if scheme == "file":
         return pyarrow.fs.LocalFileSystem(), rest
+    if scheme not in _ARROW_SCHEMES:
+        return None
     try:
-        return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
-    except (OSError, pyarrow.ArrowException):
+        return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}:{rest}")
+    except OSError as error:
+        if "Unable to load lib" not in str(error):
+            raise
         return None

@@ -9,12 +9,14 @@ from smeltery.sources.feeds import CUSTOMERS, FEEDS, ORDERS, Feed
 AS_OF = utc(2025, 3, 31, 12)
 TODAY = AS_OF.date()
 
+_ARCHIVE = "file_name string, landed_at timestamp, line_no bigint, line_text string"
 _PERIOD = "period_start_time timestamp, period_end_time timestamp, result_state string"
 
 SCHEMAS = {
     "raw_customers": CUSTOMERS.raw_schema,
     "raw_orders": ORDERS.raw_schema,
-    "landing_lines": "file_name string, landed_at timestamp, line_no bigint, line_text string",
+    "landing_lines": _ARCHIVE,
+    "evolving_lines": _ARCHIVE,
     "job_versions": (
         "job_id string, name string, change_time timestamp, schedule_hour int, "
         "max_concurrent_runs int"

@@ -1,13 +1,13 @@
 """Dated CSV deliveries that Spark writes: `<folder>/<feed>/day=<yyyyMMdd>/part-*.csv`."""
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from smeltery.operators.joins import lookup
-from smeltery.runtime.scratch import materialize
+from smeltery.runtime import folders
 from smeltery.sources.feeds import SOURCE_FILE, Feed
 
 # Standard quoting and no trimming, so that every value but empty text survives the file.
@@ -26,6 +26,7 @@ class DailyDeliveries:
 
     landing: str
     feed: Feed
+    renames_files = True
 
     @property
     def folder(self) -> str:
@@ -46,15 +47,41 @@ class DailyDeliveries:
 
     def read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """Read the records, naming their delivery `<feed>_<yyyyMMdd>` in `_source_file`."""
+        return self._load(reader).select(*self.feed.columns, self._delivery().alias(SOURCE_FILE))
+
+    def records(self, batch: DataFrame) -> DataFrame:
+        return batch
+
+    def days(self, spark: SparkSession) -> list[str]:
+        """Return the days that have a delivery, as `yyyyMMdd` in ascending order."""
+        return [path.rsplit("=", 1)[1] for path in folders.glob(spark, f"{self.folder}/day=*")]
+
+    def measure(self, spark: SparkSession) -> DataFrame:
+        """Return each `delivery` with its `row_count` of records and its `size_bytes`."""
+        file = ["day", "_metadata.file_name", "_metadata.file_size"]
+        files = self._load(spark.read).select(file).groupBy("day", "file_name", "file_size").count()
+        return files.groupBy(self._delivery().alias("delivery")).agg(
+            F.sum("count").alias("row_count"), F.sum("file_size").alias("size_bytes")
+        )
+
+    def preview(self, spark: SparkSession, day: str, records: int = 5) -> str:
+        """Return the header and the first records of a delivery as CSV text."""
+        # Taking no text for null keeps a quoted empty field apart from a missing one.
+        rows = self._load(spark.read.option("nullValue", "\0" * 8)).where(F.col("day") == day)
+        lines = rows.select(F.to_csv(F.struct(*self.feed.columns), _DIALECT)).take(records)
+        return "".join(f"{line}\n" for (line,) in [(",".join(self.feed.columns),), *lines])
+
+    def take_out(self, spark: SparkSession, day: date, target: str) -> None:
+        """Move a day's delivery, if there is one, out of the landing folder and into `target`."""
+        delivery = f"{self.folder}/day={day:%Y%m%d}"
+        if folders.exists(spark, delivery):
+            folders.make_folder(spark, target)
+            folders.move_file(spark, delivery, f"{target}/{self.feed.name}_{day:%Y%m%d}")
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         # Checking the headers makes a changed layout fail instead of shifting columns.
         reader = reader.options(**_DIALECT, multiLine=True, enforceSchema=False)
-        rows = reader.schema(f"{self.feed.schema}, day string").csv(self.folder)
-        delivery = F.concat(F.lit(f"{self.feed.name}_"), "day")
-        return rows.select(*self.feed.columns, delivery.alias(SOURCE_FILE))
-
-    def records(self, batch: DataFrame, loaded: DataFrame | None) -> DataFrame:
-        """Leave out deliveries that were loaded before: a rewritten day has new part names."""
-        if loaded is None:
-            return batch
-        known = materialize(loaded.select(SOURCE_FILE).distinct())
-        return lookup(batch, known, [SOURCE_FILE], "anti")
+        return reader.schema(f"{self.feed.schema}, day string").csv(self.folder)
+
+    def _delivery(self) -> Column:
+        return F.concat(F.lit(f"{self.feed.name}_"), "day")

@@ -1,39 +1,55 @@
 """Measuring the files in the landing folder as they lie there."""
 
+import re
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.runtime.folders import BUFFER_BYTES, open_with_arrow
+from smeltery.operators.joins import stack
+from smeltery.runtime import folders
+from smeltery.runtime.folders import BUFFER_BYTES
 from smeltery.runtime.literals import literal_rows
-from smeltery.sources.landing import landed_name
 
 _FILES_PER_TASK = 32
+_FILES_AT_ONCE = 20_000
+_COUNTS = "file_name string, size_bytes bigint, lines bigint"
+
+# What Hadoop keeps beside each file that Spark writes to a local disk.
+_CHECKSUM = re.compile(r".+/\.[^/]+\.crc")
+# The paths that Spark's reader takes literally, and neither skips nor decompresses.
+_ORDINARY = re.compile(r"([\w=-]+/)*[A-Za-z0-9][\w.-]*\.(csv|txt)", re.ASCII)
+
+type Listing = tuple[tuple[str, int], ...]
 
 
 def inventory(spark: SparkSession, folder: str, bytes_per_task: int = 128 << 20) -> DataFrame:
-    """List every file in `folder` with its size and its number of lines after the header.
+    """List every file below `folder` with its size and its number of lines after the header.
 
-    Spark's reader skips files that are empty or whose name starts with `_` or `.`, and those are
-    just the strays that an inventory should show. So it serves only where Arrow cannot.
+    Files in subfolders, such as daily deliveries, go by their relative path. Empty and hidden files
+    are listed on every store, since they are just the strays that an inventory should show. Only
+    hidden folders, in which writers stage their work, and Hadoop's checksums are left out.
     """
-    if reachable := open_with_arrow(spark, folder):
-        counts = _count_in_byte_ranges(spark, *reachable, bytes_per_task)
-    else:
-        lines = spark.read.text(folder, lineSep="\n")
-        counts = lines.select(landed_name(), "_metadata.file_size", F.lit(1))
+    reachable = folders.open_with_arrow(spark, folder)
+    files = (file for file in folders.list_files(spark, folder) if not _CHECKSUM.fullmatch(file[0]))
+    counts = [
+        _count_through_arrow(spark, *reachable, some, bytes_per_task)
+        if reachable
+        else _count_through_hadoop(spark, folder, some)
+        for some in batched(files, _FILES_AT_ONCE)
+    ]
     return (
-        counts.toDF("file_name", "size_bytes", "lines")
+        stack(counts or [literal_rows(spark, [], _COUNTS)])
         .groupBy("file_name", "size_bytes")
         .agg(F.expr("greatest(sum(lines) - 1, 0) AS row_count"))
     )
 
 
-def _count_in_byte_ranges(
-    spark: SparkSession, filesystem: FileSystem, root: str, bytes_per_task: int
+def _count_through_arrow(
+    spark: SparkSession, filesystem: FileSystem, root: str, files: Listing, bytes_per_task: int
 ) -> DataFrame:
     def count_range(file_name: str, size_bytes: int, start: int) -> int:
         end = min(start + bytes_per_task, size_bytes)
@@ -48,16 +64,39 @@ def _count_in_byte_ranges(
     def count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ranges in batches:
             counts = [count_range(**byte_range) for byte_range in ranges.to_pylist()]
-            files = ranges.select(["file_name", "size_bytes"])
-            yield files.append_column("lines", pa.array(counts, pa.int64()))
+            named = ranges.select(["file_name", "size_bytes"])
+            yield named.append_column("lines", pa.array(counts, pa.int64()))
 
-    listed = filesystem.get_file_info(FileSelector(root))
-    sizes = {entry.base_name: entry.size for entry in listed if entry.is_file}
-    tasks = 1 + max(sum(sizes.values()) // bytes_per_task, len(sizes) // _FILES_PER_TASK)
+    tasks = 1 + max(sum(size for _, size in files) // bytes_per_task, len(files) // _FILES_PER_TASK)
     starts = f"explode(sequence(0L, greatest(size_bytes - 1, 0), {bytes_per_task}L)) AS start"
     return (
-        literal_rows(spark, sizes.items(), "file_name string, size_bytes bigint")
+        literal_rows(spark, files, "file_name string, size_bytes bigint")
         .selectExpr("*", starts)
         .repartition(tasks, "file_name", "start")
-        .mapInArrow(count_lines, "file_name string, size_bytes bigint, lines bigint")
+        .mapInArrow(count_lines, _COUNTS)
     )
+
+
+def _count_through_hadoop(spark: SparkSession, folder: str, files: Listing) -> DataFrame:
+    """Count with Spark's reader, and stream the few strays that it would not read as they are."""
+    ordinary = {name for name, size in files if size and _ORDINARY.fullmatch(name)}
+    strays = [
+        (name, size, _stream_lines(spark, folder, name))
+        for name, size in files
+        if name not in ordinary
+    ]
+    counts = literal_rows(spark, strays, _COUNTS)
+    if not ordinary:
+        return counts
+    lines = spark.read.text([f"{folder}/{name}" for name in ordinary], lineSep="\n")
+    relative = F.substring_index(
+        "_metadata.file_path", f"{folders.encoded_path(spark, folder)}/", -1
+    )
+    return counts.union(lines.select(relative, "_metadata.file_size", F.lit(1)))
+
+
+def _stream_lines(spark: SparkSession, folder: str, name: str) -> int:
+    lines, piece = 0, b"\n"
+    for piece in folders.stream_bytes(spark, folder, name):
+        lines += piece.count(b"\n")
+    return lines + (not piece.endswith(b"\n"))

@@ -9,16 +9,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from smeltery.operators.joins import lookup
+from smeltery.runtime.folders import encoded_path
 from smeltery.runtime.scratch import materialize
 from smeltery.sources.feeds import FEEDS, Feed
 
+_ANY_FILE_NAME = {
+    # Without the recursive lookup, one name with a character such as `[` makes a file stream read
+    # all the other files of its batch twice.
+    "recursiveFileLookup": True,
+    # On a local disk Hadoop looks for a checksum file, and fails if the name has a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 def load_landed(reader: DataFrameReader | DataStreamReader, folder: str, *feeds: Feed) -> DataFrame:
-    """Load the files `<feed>_*.csv` of some feeds out of the shared folder."""
+    """Load the files `<feed>_*.csv` of some feeds out of the shared folder, not its subfolders."""
     names = ",".join(feed.name for feed in feeds)
-    # Without the recursive lookup, one name with a character such as `[` makes a file stream
-    # read all the other files of its batch twice.
-    return reader.option("recursiveFileLookup", True).load(f"{folder}/{{{names}}}_*.csv")
+    rows = reader.options(**_ANY_FILE_NAME, pathGlobFilter=f"{{{names}}}_*.csv").load(folder)
+    own_path = F.concat(F.lit(f"{encoded_path(rows.sparkSession, folder)}/"), "_metadata.file_name")
+    return rows.where(F.endswith("_metadata.file_path", own_path))
 
 
 def landed_name() -> Column:
@@ -47,3 +57,17 @@ def newest_versions(archive: DataFrame) -> DataFrame:
     """Keep the archived lines that are in the folder now: a rewrite replaces the whole file."""
     newest = archive.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
     return lookup(archive, materialize(newest), ["file_name", "landed_at"], "semi")
+
+
+def newest_versions_as_read(archive: DataFrame) -> DataFrame:
+    """Return `newest_versions` as a reader of the files sees them: without a byte-order mark."""
+    starts = archive.groupBy("file_name").agg(
+        F.expr("max(struct(landed_at, -line_no AS up)) AS top")
+    )
+    starts = starts.selectExpr("file_name", "top.landed_at", "-top.up AS first_line_no")
+    marked = (F.col("line_no") == F.col("first_line_no")) & F.col("line_text").startswith("\ufeff")
+    return (
+        lookup(archive, materialize(starts), ["file_name", "landed_at"])
+        .withColumn("line_text", F.substr("line_text", F.when(marked, 2).otherwise(1)))
+        .drop("first_line_no")
+    )

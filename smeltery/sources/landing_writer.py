@@ -1,11 +1,12 @@
 """Writing lines into the landing folder as files with exact names."""
 
 import shutil
+from itertools import batched
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from smeltery.runtime.folders import (
@@ -15,6 +16,7 @@ from smeltery.runtime.folders import (
     move_file,
     open_with_arrow,
 )
+from smeltery.runtime.session import side_by_side
 
 
 def land_files(lines: DataFrame, folder: str, lines_per_piece: int = 100_000) -> None:
@@ -81,6 +83,10 @@ def _land_through_hadoop(lines: DataFrame, folder: str) -> None:
     ordered = lines.repartition("file").sortWithinPartitions("file", "line_no")
     writer = ordered.select("file", "line_text").write.partitionBy("file")
     writer.option("maxRecordsPerFile", 0).text(f"{staging}/files", lineSep="\n")
-    for file, name in lines.select("file", "file_name").distinct().toLocalIterator():
-        (part,) = glob(spark, f"{staging}/files/file={file}/part-*")
-        move_file(spark, part, f"{folder}/{name}")
+
+    def publish(landed: Row) -> None:
+        (part,) = glob(spark, f"{staging}/files/file={landed.file}/part-*")
+        move_file(spark, part, f"{folder}/{landed.file_name}")
+
+    for some in batched(lines.select("file", "file_name").distinct().toLocalIterator(), 64):
+        side_by_side(spark, publish, some)

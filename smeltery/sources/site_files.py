@@ -3,14 +3,12 @@
 Spark's CSV reader lays one column order over all the files of a read, while these files reorder,
 drop and add columns. They are therefore read as lines, which Spark splits across tasks at any
 size, and each line is matched with the header of its file. Throughout, `lines` has the columns
-`file_name`, `line_text` and a `line_no` that orders the lines of a file.
+`file_name`, `line_text` and a `line_no` that orders the lines of a file. A byte-order mark at the
+start of a file belongs to its encoding, and never to the name of its first column.
 """
 
-import hashlib
-import re
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -18,13 +16,13 @@ from pyspark.sql.streaming import DataStreamReader
 from smeltery.functions.text import parse_as
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import top_per_key
+from smeltery.runtime.folders import exists
 from smeltery.runtime.literals import literal_rows
 from smeltery.runtime.scratch import materialize
 from smeltery.sources.feeds import SOURCE_FILE, Feed
 from smeltery.sources.landing import landed_name, load_landed
 
-_HEADER_NAME = "header_name"
-_MAX_COLUMNS = 10_000
+ADDED = "_added"
 
 
 def read_text(reader: DataFrameReader | DataStreamReader, folder: str, *feeds: Feed) -> DataFrame:
@@ -43,12 +41,9 @@ def number_lines(text: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str, *feeds: Feed) -> DataFrame:
     """Return the `lines` of some feeds' files as they are now, none if there is no such file."""
-    try:
-        return number_lines(read_text(spark.read, folder, *feeds))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    if not exists(spark, folder):
         return literal_rows(spark, [], "file_name string, line_no bigint, line_text string")
+    return number_lines(read_text(spark.read, folder, *feeds))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -80,53 +75,30 @@ def typed_fields(feed: Feed) -> list[Column]:
     return [parse_as(field(name), kind).alias(name) for name, kind in feed.layout.items()]
 
 
-def added_columns(loaded: DataFrame) -> dict[str, str]:
-    """Map each header name beyond the agreed layout to the column of `loaded` that holds it."""
-    return {
-        column.metadata[_HEADER_NAME]: column.name
-        for column in loaded.schema
-        if _HEADER_NAME in column.metadata
-    }
-
-
-def _column_for(header_name: str) -> str:
-    """Name a column after its header, unless that might clash or could not be stored.
-
-    Spark ignores case in column names and the lineage columns start with `_`, so any name that
-    is not plain lower case gets a digest of its exact spelling.
-    """
-    if re.fullmatch(r"[a-z][a-z0-9_]*", header_name):
-        return header_name
-    readable = re.sub(r"[^a-z0-9]+", "_", header_name.lower()).strip("_") or "column"
-    return f"{readable}_{hashlib.sha256(header_name.encode()).hexdigest()[:8]}"
-
-
-def _header_names(headers: DataFrame) -> set[str]:
-    names = headers.select(F.explode("header")).distinct().take(_MAX_COLUMNS + 1)
-    if len(names) > _MAX_COLUMNS:
-        raise ValueError(f"The new files name over {_MAX_COLUMNS} columns. Do they lack headers?")
-    return {name for (name,) in names}
-
-
 @dataclass(frozen=True)
 class SiteFiles:
     """The files `<feed>_*.csv` in a landing folder, as a source for ingestion."""
 
     folder: str
     feed: Feed
+    renames_files = False
 
     def read(self, reader: DataStreamReader) -> DataFrame:
         return read_text(reader, self.folder, self.feed)
 
-    def records(self, batch: DataFrame, loaded: DataFrame | None) -> DataFrame:
-        """Parse a batch of files, keeping as text every column that any file has added so far."""
+    def records(self, batch: DataFrame) -> DataFrame:
+        """Parse a batch of files. Fields beyond the layout go into the map `_added`, as text."""
         lines = number_lines(batch)
-        headers = materialize(file_headers(lines))
-        added = {} if loaded is None else added_columns(loaded)
-        new = _header_names(headers) - {"", *self.feed.columns, *added}
-        added |= {name: _column_for(name) for name in sorted(new)}
+        names = F.array_except("header", F.lit(["", *self.feed.columns]))
+        places = F.transform("added_names", lambda name: F.array_position("header", name) - 1)
+        headers = materialize(
+            file_headers(lines).withColumn("added_names", names).withColumn("added_places", places)
+        )
+        values = F.transform(
+            "added_places", lambda at: F.nullif(F.get("fields", at.cast("int")), F.lit(""))
+        )
         return data_lines(lines, headers).select(
             *typed_fields(self.feed),
-            *(field(name).alias(added[name], metadata={_HEADER_NAME: name}) for name in added),
+            F.map_from_arrays("added_names", values).alias(ADDED),
             F.col("file_name").alias(SOURCE_FILE),
         )

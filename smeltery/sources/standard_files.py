@@ -19,11 +19,12 @@ class StandardFiles:
 
     folder: str
     feed: Feed
+    renames_files = False
 
     def read(self, reader: DataStreamReader) -> DataFrame:
         reader = reader.format("csv").options(header=True, escape='"', enforceSchema=False)
         rows = load_landed(reader.schema(self.feed.schema), self.folder, self.feed)
         return rows.withColumn(SOURCE_FILE, landed_name())
 
-    def records(self, batch: DataFrame, loaded: DataFrame | None) -> DataFrame:
+    def records(self, batch: DataFrame) -> DataFrame:
         return batch

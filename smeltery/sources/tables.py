@@ -2,9 +2,14 @@
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist. So every write goes
 to a new numbered subfolder instead, which counts once Spark has put `_SUCCESS` into it. A table
-has one writer at a time. Nothing is deleted here: `Table.superseded` lists what may be.
+has one writer at a time.
+
+A superseded folder stays for `RETAINED_WRITES` more writes, for readers that are still on it. Then
+the process that wrote it removes it, which keeps a long-running stream's tables bounded. Folders of
+earlier processes are never removed here: `Table.superseded` lists them.
 """
 
+import hashlib
 from collections.abc import Iterable, Sequence
 from itertools import islice
 from uuid import uuid4
@@ -18,8 +23,11 @@ from smeltery.operators.ranking import latest_per_key
 from smeltery.runtime import folders
 
 DELETED = "_deleted"
+RETAINED_WRITES = 4
+MAX_PARTS = 16
 
-# How many of the earlier parts each mode of writing leaves in force; None means all.
+# How many of the earlier parts each mode of writing leaves in force; None means all. A mode that
+# is a number leaves that many.
 _PARTS_KEPT = {"replace": 0, "fold": 1, "add": None}
 _REWRITE_SHARE = 0.25
 
@@ -29,6 +37,29 @@ def new_label() -> str:
     return uuid4().hex[:12]
 
 
+def label_for(*inputs: object) -> str:
+    """Return a label that stands for what a write was made from."""
+    return hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
+
+
+def _parts_after(writes: Iterable[str]) -> dict[str, str]:
+    """Return the folder of each part that is in force after some writes, oldest first."""
+    current: dict[str, str] = {}
+    for folder in writes:
+        _, mode, label, _ = folder.rsplit("/", 1)[1].split(".")
+        kept = int(mode) if mode.isdigit() else _PARTS_KEPT[mode]
+        if kept is not None:
+            current = dict(islice(current.items(), kept))
+        current.pop(label, None)
+        current[label] = folder
+    return current
+
+
+def _clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give each file a narrow range of values, so that a filter on them can skip most files."""
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns) if columns else rows
+
+
 class Table:
     """The rows of the last `replace`, followed by those of each `add` since.
 
@@ -43,18 +74,23 @@ class Table:
 
     def parts(self) -> dict[str, str]:
         """Return the folder of each current part by label, oldest first."""
-        current: dict[str, str] = {}
-        for folder in self._finished_folders():
-            _, mode, label, _ = folder.rsplit("/", 1)[1].split(".")
-            if _PARTS_KEPT[mode] is not None:
-                current = dict(islice(current.items(), _PARTS_KEPT[mode]))
-            current.pop(label, None)
-            current[label] = folder
-        return current
+        return _parts_after(self._finished_folders())
+
+    def version(self) -> list[str]:
+        """Name the writes that make up the table now. Every further write changes this."""
+        return [folder.rsplit("/", 1)[1] for folder in self.parts().values()]
 
     def superseded(self) -> list[str]:
-        """Return the folders that new readers no longer use."""
-        return sorted(set(self._finished_folders()) - set(self.parts().values()))
+        """Return the folders that new readers do not use, those of unfinished writes included."""
+        present = (
+            path.rsplit("/", 1)[1] for path in folders.glob(self.spark, f"{self.path}/*.*.*.*")
+        )
+        return [f"{self.path}/{name}" for name in sorted(set(present) - set(self.version()))]
+
+    def purge(self) -> list[str]:
+        """Remove at once the superseded folders that this process wrote, and return the others."""
+        self._release(self.superseded(), self._finished_folders())
+        return self.superseded()
 
     def exists(self) -> bool:
         return bool(self._finished_folders())
@@ -93,9 +129,21 @@ class Table:
         finished = self._finished_folders()
         number = int(finished[-1].rsplit("/", 1)[1].split(".")[0]) + 1 if finished else 0
         # The random ending keeps a retry clear of what a stopped attempt left behind.
-        folder = f"{self.path}/{number:09d}.{mode}.{label}.{new_label()}"
+        folder = folders.claim_folder(f"{self.path}/{number:09d}.{mode}.{label}.")
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         self._known_schema = {folder: rows.schema}
+        finished.append(folder)
+        old = finished[:-RETAINED_WRITES]
+        self._release(sorted(set(old) - set(_parts_after(old).values())), finished)
+
+    def _release(self, unused: Iterable[str], finished: list[str]) -> None:
+        current = _parts_after(finished)
+        for folder in filter(folders.is_claimed, unused):
+            others = [other for other in finished if other != folder]
+            # A folder that is all that keeps still older ones out of force has to stay.
+            if _parts_after(others) == current:
+                folders.release_folder(self.spark, folder)
+                finished = others
 
     def _read_folders(self, chosen: Sequence[str]) -> DataFrame:
         newest = self._current_folders()[-1]
@@ -114,12 +162,44 @@ class Table:
         return [f"{self.path}/{marker.split('/')[-2]}" for marker in markers]
 
 
+class AppendTable(Table):
+    """A table that takes one batch after another, yet never has more than `max_parts` parts.
+
+    Small recent parts are folded together, and a large old one only once the newer ones rival it in
+    size. Folding sorts the rows by the `cluster_by` columns.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        cluster_by: Sequence[str] = (),
+        max_parts: int = MAX_PARTS,
+    ):
+        super().__init__(spark, path)
+        self.cluster_by = cluster_by
+        self.max_parts = max_parts
+
+    def add(self, rows: DataFrame, label: str) -> None:
+        """Append a batch. Only the last one may be written again."""
+        parts = self.parts()
+        if len(parts) >= self.max_parts and label not in parts:
+            stored = list(parts.values())
+            sizes = [folders.size_of(self.spark, folder) for folder in stored]
+            rivalled = (n for n in range(len(sizes) - 2) if sizes[n] <= sum(sizes[n + 1 :]))
+            kept = next(rivalled, len(sizes) - 2)
+            folded = _clustered(self._read_folders(stored[kept:]), self.cluster_by)
+            self._write(folded, str(kept), list(parts)[-1])
+        super().add(rows, label)
+
+
 class KeyedTable(Table):
     """A table with one row per key, null being a key like any other, that takes upserts.
 
     A merge writes only the changed rows, so it costs as much as the change and not as much as
     the table. Readers let these parts override the first, the base. Once there are `max_parts`,
     the changes are compacted. Removed keys are eventually forgotten, unless `keep_deleted`.
+    Compaction sorts by key, so that looking up a few keys reads a few files.
     """
 
     def __init__(
@@ -128,7 +208,7 @@ class KeyedTable(Table):
         path: str,
         keys: Sequence[str],
         keep_deleted: bool = False,
-        max_parts: int = 16,
+        max_parts: int = MAX_PARTS,
     ):
         super().__init__(spark, path)
         self.keys = list(keys)
@@ -167,6 +247,11 @@ class KeyedTable(Table):
         self.add(changes.withColumn(DELETED, F.lit(False) if deleted is None else deleted), label)
         return True
 
+    def reset(self, rows: DataFrame, label: str, deleted: Column | None = None) -> None:
+        """Start over with `rows` as the base, sorted by key."""
+        marked = rows.withColumn(DELETED, F.lit(False) if deleted is None else deleted)
+        self.replace(_clustered(marked, self.keys), label)
+
     def _last_changes(self, later: Sequence[str]) -> DataFrame:
         changes = self._read_folders(later)
         if len(later) == 1:
@@ -179,7 +264,8 @@ class KeyedTable(Table):
         base, *later = self._current_folders()
         changed_bytes = sum(folders.size_of(self.spark, folder) for folder in later)
         if changed_bytes < _REWRITE_SHARE * folders.size_of(self.spark, base):
-            self._write(self._last_changes(later), "fold", label)
+            self._write(_clustered(self._last_changes(later), self.keys), "fold", label)
         else:
             rows = self.read_with_deleted()
-            self.replace(rows if self.keep_deleted else rows.where(f"NOT {DELETED}"), label)
+            rows = rows if self.keep_deleted else rows.where(f"NOT {DELETED}")
+            self.replace(_clustered(rows, self.keys), label)

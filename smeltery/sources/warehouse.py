@@ -1,5 +1,6 @@
 """Where one environment keeps its landing folder, tables and ingest progress."""
 
+import atexit
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,8 +88,16 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """Return an empty environment in scratch space."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{new_label()}")
+        """Return an empty environment in scratch space. Its names end with the application."""
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{new_label()}")
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(warehouse._drop_namespaces)
+        return warehouse
+
+    def _drop_namespaces(self) -> None:
+        if SparkSession.getActiveSession():
+            for layer in self._created_layers:
+                self.spark.sql(f"DROP NAMESPACE IF EXISTS {self.namespace(layer)} CASCADE")
 
     def namespace(self, layer: str) -> str:
         if layer not in LAYERS:
@@ -114,6 +123,11 @@ class Warehouse:
         table.description = description or table.description
         return table
 
+    def superseded(self) -> list[str]:
+        """Return the folders of all tables that new readers do not use."""
+        stored = folders.glob(self.spark, f"{self.home}/{{{','.join(LAYERS)}}}/*")
+        return [folder for path in stored for folder in Table(self.spark, path).superseded()]
+
     def checkpoints(self, name: str) -> str:
         """Return the folder in which the stream that feeds table `name` keeps its progress."""
         return f"{self.home}/checkpoints/{name}"

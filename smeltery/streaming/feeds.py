@@ -11,7 +11,7 @@ from smeltery.operators.joins import lookup, stack
 from smeltery.plans.silver import RULES, tidied, typed
 from smeltery.plans.upserts import SalesSummary
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, INGESTED_AT, LINEAGE, ORDERS, Feed
-from smeltery.sources.tables import KeyedTable, Table
+from smeltery.sources.tables import AppendTable, KeyedTable, Table
 from smeltery.streaming.jobs import StreamJob, first_sightings, upsert_job, with_entity
 
 _PAIR = ["order_id", "customer_id"]
@@ -45,7 +45,7 @@ def sales_summary(raw_customers: DataFrame, raw_orders: DataFrame, folder: str)
 
 def distinct_records(raw: DataFrame, folder: str) -> StreamJob:
     """Append each record once, however often and in whichever file it is sent again."""
-    records = Table(raw.sparkSession, f"{folder}/records")
+    records = AppendTable(raw.sparkSession, f"{folder}/records")
     return StreamJob(folder, first_sightings(raw.drop(*LINEAGE)), records.add, records.read)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import SECONDS_PER_DAY, seconds_between, utc_day
 from smeltery.functions.numbers import USAGE, sum_or_zero
 from smeltery.monitoring.runs import FAILED
-from smeltery.operators.joins import lookup, stack
-from smeltery.sources.tables import KeyedTable, Table
+from smeltery.operators.joins import lookup, restriction, stack
+from smeltery.sources.tables import AppendTable, KeyedTable, Table
 from smeltery.streaming.jobs import StreamJob, first_sightings, upsert, upsert_job
 
 _RUN = ["job_id", "run_id"]
@@ -44,16 +44,13 @@ def _match_failures(task_failures: DataFrame, run_failures: DataFrame) -> DataFr
 
     These fall on the same day or the next, so the day is part of the join key.
     """
-    day = utc_day("task_failed_at")
     tasks = (
         task_failures.where("task_key IS NOT NULL")
         .withColumnRenamed("period_end_time", "task_failed_at")
-        .withColumn("day", F.explode(F.array(day, F.date_add(day, 1))))
+        .withColumn("day", F.explode(F.array("day", F.date_add("day", 1))))
     )
-    runs = (
-        run_failures.where("task_key IS NULL")
-        .selectExpr(*_RUN, "period_end_time AS run_failed_at")
-        .withColumn("day", utc_day("run_failed_at"))
+    runs = run_failures.where("task_key IS NULL").selectExpr(
+        *_RUN, "day", "period_end_time AS run_failed_at"
     )
     return (
         lookup(tasks, runs, [*_RUN, "day"])
@@ -63,9 +60,12 @@ def _match_failures(task_failures: DataFrame, run_failures: DataFrame) -> DataFr
 
 
 def failure_alerts(job_runs: DataFrame, task_runs: DataFrame, folder: str) -> StreamJob:
-    """Raise one alert for each failed task of a failed run, whichever is logged first."""
-    seen = Table(job_runs.sparkSession, f"{folder}/failures")
-    alerts = Table(job_runs.sparkSession, f"{folder}/alerts")
+    """Raise one alert for each failed task of a failed run, whichever is logged first.
+
+    Past failures are kept sorted by day, and a batch reads only the days next to its own.
+    """
+    seen = AppendTable(job_runs.sparkSession, f"{folder}/failures", cluster_by=["day", *_RUN])
+    alerts = AppendTable(job_runs.sparkSession, f"{folder}/alerts")
     # The failure of a run is one without a task key.
     failures = stack(
         [
@@ -75,11 +75,12 @@ def failure_alerts(job_runs: DataFrame, task_runs: DataFrame, folder: str) -> St
     )
 
     def store(batch: DataFrame, label: str) -> None:
-        seen.add(batch, label)
+        seen.add(batch.withColumn("day", utc_day("period_end_time")), label)
         new = seen.read_part(label)
-        matches = [_match_failures(new, seen.read())]
+        nearby = restriction(new.selectExpr("explode(array(day - 1, day, day + 1)) AS day"))
+        matches = [_match_failures(new, nearby(seen.read()))]
         if earlier := seen.parts().keys() - {label}:
-            matches.append(_match_failures(seen.read_parts(earlier), new))
+            matches.append(_match_failures(nearby(seen.read_parts(earlier)), new))
         alerts.add(stack(matches), label)
 
     return StreamJob(folder, first_sightings(failures), store, alerts.read)

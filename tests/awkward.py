@@ -74,9 +74,35 @@ FILES = {
     ("orders_4.csv", "03-25 23:59"): [ORDER_HEADER],
     ("Orders_5.csv", "03-30"): [ORDER_HEADER, "no,c1,1,completed,2025-03-01"],
     ("orders_5.csv.gz", "03-30"): [ORDER_HEADER, "no,c1,1,completed,2025-03-01", ""],
+    ("notes 10:30.txt", "03-12"): ["a stray"],
+    ("orders_10:30.csv", "03-22"): [ORDER_HEADER, "o14,c1,2,completed,2025-03-04"],
+    ("orders_marked.csv", "03-13"): ["\ufeff" + ORDER_HEADER, "\ufeffo15,c1,3,completed,"],
     ("_notes", "03-30"): ["hidden", "from Spark"],
     (".notes", "03-30"): [""],
 }
+EVOLVING_FILES = {
+    ("orders_1.csv", "01-05"): [
+        "order_id,code,price,day,big,late,never,it's.a `name`",
+        "o1,007,1,2025-01-01,9223372036854775807,,,x",
+        ",-3,2,2024-02-29,1",
+    ],
+    ("orders_2.csv", "02-01"): [
+        "late,price,big,order_id,price",
+        "5,2.50,9223372036854775808,o2,no",
+    ],
+    ("orders_3.csv", "01-20"): ["order_id,draft", "o3,gone"],
+    ("orders_3.csv", "03-01"): ["order_id,code,Code,price,day", "o3,A7,1.5,3,", "o3,A7,1.5,3,"],
+    ("customers_1.csv", "02-10"): ["customer_id,code,amount,day", "c1,8,9,2025-02-30"],
+    ("orders_3.csv.draft", "03-01"): ["order_id,draft", "o3,gone"],
+}
+
+
+def _archive(files: dict) -> list[tuple]:
+    return [
+        (name, at(landed), number * number, text)
+        for (name, landed), lines in files.items()
+        for number, text in reversed(list(enumerate(lines, 1)))
+    ]
 
 
 def awkward_datasets(seed: int) -> dict[str, list[tuple]]:
@@ -150,11 +176,8 @@ def awkward_datasets(seed: int) -> dict[str, list[tuple]]:
     return {
         "raw_customers": delivered("customers", [customer() for _ in range(140)]),
         "raw_orders": delivered("orders", [order() for _ in range(500)]),
-        "landing_lines": [
-            (name, at(landed), number * number, text)
-            for (name, landed), lines in FILES.items()
-            for number, text in reversed(list(enumerate(lines, 1)))
-        ],
+        "landing_lines": _archive(FILES),
+        "evolving_lines": _archive(EVOLVING_FILES),
         "job_versions": with_copies(
             [
                 (job_id, pick(DEFINITION_NAMES), changed, pick(schedules), pick([None, 0, 1, 3, 9]))

@@ -2,9 +2,13 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from typing import NamedTuple
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -107,10 +111,14 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+    """Compare a result with a statement's, and the order of its first column if that sorts."""
     columns, expected = run_sql(data_dir, sql)
     assert result.columns == columns
     try:
-        assert_same_rows(result, expected)
+        rows = result.collect()
+        assert_same_rows(rows, expected)
+        if re.search(r"\nORDER BY [\w, ]+\n\)?$", sql):
+            assert [row[0] for row in rows] == [row[0] for row in expected]
     except AssertionError as mismatch:
         mismatch.add_note(f"with the datasets in {data_dir}")
         raise
@@ -120,3 +128,28 @@ def executed_plan(rows: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution ended with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stage(NamedTuple):
+    scanned_rows: int
+    most_shuffled_rows: int
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
+    """After the block, list how many rows each stage scanned and its busiest task received."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setJobGroup(group, "measured")
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for job in tracker.getJobIdsForGroup(group):
+        for stage in tracker.getJobInfo(job).stageIds:
+            tasks = store.taskList(stage, 0, 1_000)
+            metrics = [tasks.apply(n).taskMetrics().get() for n in range(tasks.size())]
+            received = (task.shuffleReadMetrics().recordsRead() for task in metrics)
+            scanned = sum(task.inputMetrics().recordsRead() for task in metrics)
+            stages.append(Stage(scanned, max(received, default=0)))

@@ -12,9 +12,16 @@ from smeltery.plans import refresh
 from smeltery.plans.bronze import bronze_table
 from smeltery.plans.gold import summarize, summary_table
 from smeltery.plans.publish import publish_if_valid, reports_table
-from smeltery.plans.rollback import withdraw_delivery
+from smeltery.plans.rollback import withdraw_from_bronze
 from smeltery.plans.silver import clean, rule_counts_table
-from smeltery.plans.validation import Layers, ValidationError, check_layers, failures, gate
+from smeltery.plans.validation import (
+    Layers,
+    ValidationError,
+    check_layers,
+    failures,
+    gate,
+    validate,
+)
 from smeltery.sources.deliveries import DailyDeliveries
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, ORDERS
 from smeltery.sources.warehouse import Warehouse
@@ -87,9 +94,9 @@ def test_a_batch_whose_files_were_landed_again_before_its_retry_loads_once(
 
 def test_merging_refreshes_follow_new_files_withdrawals_and_full_refreshes(warehouse):
     def total(**options):
-        layers = refresh.refresh_by_merging(warehouse, **options)
-        assert "totals_match" not in failures(check_layers(layers))
-        return layers.gold.first().total_amount
+        refresh.refresh(warehouse, merge=True, **options)
+        assert "totals_match" not in failures(validate(warehouse))
+        return sum(revenue(warehouse))
 
     header = "order_id,customer_id,amount,status"
     drop_file(warehouse, "customers_1.csv", "customer_id,email", "c,ann@x.example")
@@ -98,8 +105,10 @@ def test_merging_refreshes_follow_new_files_withdrawals_and_full_refreshes(wareh
     drop_file(warehouse, "orders_1.csv", header + ",channel", "a,c,10,completed,web")
     drop_file(warehouse, "orders_2.csv", header)
     assert total() == 12
-    silver, set_aside = refresh.merged_tables(warehouse).silver, warehouse.table("audit", "aside")
-    withdraw_delivery("orders_1.csv", bronze_table(warehouse, ORDERS), silver[ORDERS], set_aside)
+    counts = rule_counts_table(warehouse, ORDERS).read().where("rule_name = 'valid_amount'")
+    assert [row.passed_rows for row in counts.orderBy("measured_at").collect()] == [2, 1]
+    set_aside = warehouse.table("audit", "aside")
+    withdraw_from_bronze("orders_1.csv", bronze_table(warehouse, ORDERS), set_aside)
     assert total() == total() == 3
     assert total(full_refresh=True) == 10
 

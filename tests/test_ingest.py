@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from smeltery.plans.bronze import bronze_table, ingest
+from smeltery.plans.evolution import AddedColumns, column_for
 from smeltery.quality.files import quarantine_malformed_lines
 from smeltery.quality.schemas import infer_feed
 from smeltery.runtime.literals import literal_rows
@@ -19,7 +20,7 @@ from smeltery.sources.feeds import CUSTOMERS, FEEDS, LINEAGE, ORDERS
 from smeltery.sources.inventory import inventory
 from smeltery.sources.landing import feed_files, newest_versions
 from smeltery.sources.landing_writer import land_files
-from smeltery.sources.site_files import SiteFiles, added_columns
+from smeltery.sources.site_files import ADDED, SiteFiles
 from smeltery.sources.standard_files import StandardFiles
 from smeltery.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, at, drop_file, local_path, rows_of, stop
@@ -34,6 +35,13 @@ def load(warehouse, **options):
     return ingest(reopened, SiteFiles(reopened.landing, ORDERS), **options)
 
 
+def widened(warehouse, **options):
+    load(warehouse, **options)
+    columns = AddedColumns(warehouse, ORDERS)
+    columns.update()
+    return columns
+
+
 def order_ids(loaded):
     return sorted(row.order_id for row in loaded.collect())
 
@@ -58,9 +66,16 @@ def test_the_inventory_counts_across_byte_ranges_and_misses_no_file(spark, tmp_p
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     (tmp_path / "folder").mkdir()
+    (tmp_path / "folder/inner").write_bytes(b"h\n1\n")
     assert_same_rows(
         inventory(spark, str(tmp_path), bytes_per_task=4),
-        [("empty", 0, 0), ("_hidden", 2, 0), ("open", 5, 2), ("long", 82, 40)],
+        [
+            ("empty", 0, 0),
+            ("_hidden", 2, 0),
+            ("open", 5, 2),
+            ("long", 82, 40),
+            ("folder/inner", 4, 1),
+        ],
     )
 
 
@@ -101,17 +116,17 @@ def test_lost_progress_is_reported_instead_of_skipping_files(warehouse, monkeypa
 
 def test_a_full_refresh_switches_rows_and_progress_together(spark, warehouse):
     class Unreadable(SiteFiles):
-        def records(self, batch, loaded):
+        def records(self, batch):
             stop()
 
     drop_file(warehouse, "orders_1.csv", "order_id,gone", "old,x")
-    load(warehouse)
+    assert "gone" in widened(warehouse).read().columns
     drop_file(warehouse, "orders_1.csv", "order_id", "new")
     with pytest.raises(StreamingQueryException):
         ingest(warehouse, Unreadable(warehouse.landing, ORDERS), full_refresh=True)
     assert order_ids(load(warehouse)) == ["old"]
 
-    assert "gone" not in load(warehouse, full_refresh=True).columns
+    assert "gone" not in widened(warehouse, full_refresh=True).read().columns
     drop_file(warehouse, "orders_2.csv", "order_id", "next")
     assert order_ids(load(warehouse)) == ["new", "next"]
     assert order_ids(spark.table(bronze_table(warehouse, ORDERS).name)) == ["new", "next"]
@@ -121,14 +136,42 @@ def test_added_columns_stay_when_later_files_lack_them(warehouse):
     drop_file(warehouse, "orders_1.csv", "order_id,channel", "a,web")
     load(warehouse)
     drop_file(warehouse, "orders_2.csv", "Channel,order_id", "WEB,b")
-    loaded = load(warehouse)
-    columns = added_columns(loaded)
     assert_same_rows(
-        loaded.select("order_id", columns["channel"], columns["Channel"]),
+        widened(warehouse).read().select("order_id", "channel", column_for("Channel")),
         [("a", "web", None), ("b", None, "WEB")],
     )
 
 
+def test_added_columns_widen_and_keep_the_rows_already_loaded(warehouse):
+    drop_file(warehouse, "orders_1.csv", "order_id,discount,code,late", "a,5,007,")
+    first = widened(warehouse)
+    assert first.types() == {"code": "integer", "discount": "integer", "late": "string"}
+    assert first.read().select("discount", "code").collect() == [(5, 7)]
+
+    drop_file(warehouse, "orders_2.csv", "order_id,discount,code,late", "b,2.5,x,2025-03-01")
+    second = widened(warehouse)
+    assert second.types() == {"code": "string", "discount": "double", "late": "date"}
+    assert_same_rows(
+        second.read().select("discount", "code", "late"),
+        [(5.0, "007", None), (2.5, "x", date(2025, 3, 1))],
+    )
+    assert_same_rows(second.read(typed=False).select("discount"), [("5",), ("2.5",)])
+
+
+def test_a_very_wide_file_loads_with_all_its_fields(warehouse):
+    header = ",".join(["order_id", *(f"c{n}" for n in range(10_004))])
+    drop_file(warehouse, "orders_wide.csv", header, ",".join(["wide", *map(str, range(10_004))]))
+    drop_file(warehouse, "orders_sound.csv", "order_id", "sound")
+    added = dict(load(warehouse).select("order_id", ADDED).collect())
+    assert added == {"sound": {}, "wide": {f"c{n}": str(n) for n in range(10_004)}}
+
+
+def test_files_in_subfolders_are_not_loaded(warehouse):
+    for name in ("orders_1.csv", "old/orders_2.csv", "day=1/orders_3.csv", "landing/orders_4.csv"):
+        drop_file(warehouse, name, "order_id", name)
+    assert order_ids(load(warehouse)) == ["orders_1.csv"]
+
+
 def test_a_file_read_in_many_splits_keeps_its_one_header(spark, warehouse):
     lines = [*[""] * 300, "amount,order_id", *(f"{n},o{n}" for n in range(200)), "amount,order_id"]
     drop_file(warehouse, "orders_1.csv", *lines)
@@ -181,15 +224,15 @@ def test_an_unknown_feed_is_ingested_with_its_saved_inferred_types(warehouse):
 
     drop_file(warehouse, "returns_1.csv", "n,x,day,text", "1,2,2025-03-01,3")
     drop_file(warehouse, "returns_2.csv", "n,x,day,text", "-4,5.5,, 6")
-    types = [data_type for _, data_type in load_returns().dtypes]
+    types = [data_type for _, data_type in load_returns().drop(ADDED).dtypes]
     assert types == ["bigint", "double", "date", "string"]
     drop_file(warehouse, "returns_3.csv", "x,n,note", "7,damaged,new")
     assert_same_rows(
         load_returns(),
         [
-            (1, 2.0, date(2025, 3, 1), "3", None),
-            (-4, 5.5, None, " 6", None),
-            (None, 7.0, None, None, "new"),
+            (1, 2.0, date(2025, 3, 1), "3", {}),
+            (-4, 5.5, None, " 6", {}),
+            (None, 7.0, None, None, {"note": "new"}),
         ],
     )
 

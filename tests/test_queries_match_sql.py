@@ -1,5 +1,8 @@
 """Every query whose result can be stated in plain SQL returns just that."""
 
+import json
+from pathlib import Path
+
 import pytest
 
 from smeltery.catalog import all_queries
@@ -7,6 +10,7 @@ from smeltery.portable_sql import has_statement, statement
 from smeltery.runtime.session import side_by_side
 from tests.helpers import assert_matches_sql, sample_folder
 
+RESULT_SCHEMAS = json.loads(Path(__file__).with_name("result_schemas.json").read_text())
 STATED = {name: query for name, query in all_queries().items() if has_statement(name)}
 
 
@@ -17,9 +21,15 @@ def test_on_sample_awkward_and_empty_datasets(spark, awkward_dir, empty_dir, nam
         assert_matches_sql(result, data_dir, statement(name))
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-        return result.dtypes
+        return ", ".join(map(" ".join, result.dtypes))
 
     on_sample, on_awkward, on_empty = side_by_side(
         spark, compare, [sample_folder("sf0.001"), awkward_dir, empty_dir]
     )
-    assert on_sample == on_awkward == on_empty
+    assert on_sample == on_awkward == on_empty == RESULT_SCHEMAS[name]
+
+
+@pytest.mark.parametrize("name", sorted(RESULT_SCHEMAS.keys() - STATED.keys()))
+def test_the_other_queries_keep_their_columns_and_types(spark, name):
+    result = all_queries()[name](spark, sample_folder("sf0.001"))
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULT_SCHEMAS[name]

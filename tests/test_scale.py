@@ -1,23 +1,30 @@
 """What keeps the jobs parallel on large, skewed data is really in their plans."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from smeltery.catalog import all_queries
+from smeltery.functions.dates import utc_day
+from smeltery.monitoring.lineage import trigger_chains
 from smeltery.monitoring.queries import daily_usage, job_run_history
 from smeltery.operators import running
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import lookup, salted_lookup
 from smeltery.plans.gold import summarize
 from smeltery.plans.inputs import read_clean, read_clean_feeds
+from smeltery.plans.upserts import SalesSummary
 from smeltery.portable_sql import statement
 from smeltery.runtime.session import settings
-from smeltery.sources.feeds import ORDERS
-from smeltery.sources.tables import KeyedTable
-from tests.helpers import assert_matches_sql, executed_plan
+from smeltery.sales.customers import amount_quantiles
+from smeltery.sources.feeds import CUSTOMERS, ORDERS
+from smeltery.sources.tables import AppendTable, KeyedTable
+from smeltery.streaming.logs import failure_alerts
+from tests.helpers import assert_matches_sql, assert_same_rows, at, executed_plan, frame, stages_run
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+MANY_TASKS = {"spark.sql.shuffle.partitions": "20"}
 
 
 def skewed(spark):
@@ -50,6 +57,31 @@ def test_a_lookup_in_grouped_details_has_its_hot_key_split(spark):
         assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max_by("n", "count")))
 
 
+def test_a_salted_lookup_gives_no_task_a_hot_key_whole(spark):
+    with settings(spark, NO_BROADCAST | MANY_TASKS):
+        facts = skewed(spark)
+        details = facts.groupBy("key").count()
+        joined = salted_lookup(facts, details, "key")
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*")).collect()
+        assert max(rows for _, rows in tasks) < 8_000
+        assert_same_rows(joined, lookup(facts, details, ["key"]))
+
+
+def test_trigger_chains_and_quantiles_spread_a_key_with_a_third_of_the_rows(spark):
+    runs = spark.range(0, 30_000, 1, 6).selectExpr(
+        "id run_id", "if(id % 3 = 1, 0, NULL) parent_run_id"
+    )
+    sale = ["n order_id", "key customer_id", "decimal(1) amount", "'completed' status"]
+    customers = spark.range(60_000).selectExpr("id customer_id", "'Smb' segment")
+    with settings(spark, NO_BROADCAST | MANY_TASKS):
+        with stages_run(spark) as stages:
+            assert trigger_chains(runs).agg(F.max("chain_runs")).first() == (10_001,)
+        assert max(stage.most_shuffled_rows for stage in stages) < 6_000
+        with stages_run(spark) as stages:
+            assert amount_quantiles(customers, skewed(spark).selectExpr(sale)).first()[1] == 60_000
+        assert max(stage.most_shuffled_rows for stage in stages) < 12_000
+
+
 def test_a_running_total_spreads_a_hot_key_over_even_slices(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
         place = {"place": running.running_sum(F.lit(1))}
@@ -80,6 +112,55 @@ def test_small_merges_neither_rewrite_nor_shuffle_the_table(spark, tmp_path):
     assert table.read().selectExpr("min(id)", "count(*)").first() == (4, 49_996)
 
 
+def test_one_order_reads_a_small_part_of_the_summarys_tables(spark, tmp_path):
+    lineage = ["'file' _source_file", "timestamp('2025-03-01') _ingested_at"]
+    customer = ["string(id) customer_id", "'Ann' name", "'a@x' email", "'Smb' segment"]
+    order = [
+        "string(id) order_id",
+        "string(id % 2000) customer_id",
+        "1D amount",
+        "'completed' status",
+    ]
+    summary = SalesSummary(spark, str(tmp_path))
+    with settings(spark, MANY_TASKS):
+        summary.apply(
+            {
+                CUSTOMERS: spark.range(2_000).selectExpr(*customer, *lineage),
+                ORDERS: spark.range(60_000).selectExpr(
+                    *order, "date('2025-03-01') order_date", *lineage
+                ),
+            }
+        )
+    repriced = ("7", "7", 5.0, "completed", date(2025, 3, 1), "file", at("03-05"))
+    batch = {
+        CUSTOMERS: frame(spark, "raw_customers", []),
+        ORDERS: frame(spark, "raw_orders", [repriced]),
+    }
+    with stages_run(spark) as stages:
+        (change,) = summary.apply(batch).collect()
+    assert (change.old.total_amount, change.new.total_amount) == (30, 34)
+    assert sum(stage.scanned_rows for stage in stages) < 6_000
+
+
+def test_one_failure_reads_only_the_days_next_to_its_own(spark, tmp_path):
+    def failures(runs: int, task_key: str):
+        failed_at = "timestamp_seconds(id % 200 * 86400) period_end_time"
+        return spark.range(runs).selectExpr(
+            "'job' job_id", "id run_id", failed_at, f"{task_key} task_key"
+        )
+
+    job = failure_alerts(frame(spark, "job_runs", []), frame(spark, "task_runs", []), str(tmp_path))
+    with settings(spark, MANY_TASKS):
+        history = AppendTable(spark, f"{tmp_path}/failures", ["day"], max_parts=2)
+        for number, runs in enumerate((20_000, 20_000, 0)):
+            past = failures(runs, f"'task {number}'")
+            history.add(past.withColumn("day", utc_day("period_end_time")), f"batch-{number}")
+    with stages_run(spark) as stages:
+        job.store(failures(1, "string(NULL)"), "batch-3")
+    assert job.read().count() == 2
+    assert sum(stage.scanned_rows for stage in stages) < 8_000
+
+
 def test_lookbacks_and_column_choices_reach_the_scan(spark, awkward_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         runs = executed_plan(job_run_history(spark, awkward_dir))

@@ -5,12 +5,18 @@ import pytest
 from smeltery.catalog import all_queries
 from smeltery.portable_sql import statement
 from smeltery.runtime import scratch
-from tests.helpers import assert_matches_sql, sample_folder
+from smeltery.sources.inventory import inventory
+from tests.helpers import assert_matches_sql, assert_same_rows, sample_folder
 
 
 @pytest.fixture(scope="module")
-def mounted_folder(spark, tmp_path_factory):
-    target = tmp_path_factory.mktemp("mounted").as_uri()
+def mount_target(tmp_path_factory):
+    return tmp_path_factory.mktemp("mounted")
+
+
+@pytest.fixture(scope="module")
+def mounted_folder(spark, mount_target):
+    target = mount_target.as_uri()
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.cluster.link./shared", target)
     return "viewfs://cluster/shared"
 
@@ -24,3 +30,21 @@ def test_on_a_mounted_file_system(spark, mounted_folder, monkeypatch, name):
     result = all_queries()[name](spark, data_dir)
     assert {file.startswith(mounted_folder) for file in result.inputFiles()} == {True}
     assert_matches_sql(result, data_dir, statement(name))
+
+
+def test_the_inventory_is_the_same_on_both_stores(spark, mounted_folder, mount_target):
+    names = [
+        "a.csv",
+        "_hidden",
+        ".dotted",
+        "notes 10:30.txt",
+        "plain.gz",
+        "orders/day=1/part-0.csv",
+    ]
+    for name, content in {"empty.csv": b"", **dict.fromkeys(names, b"h\n1\n2")}.items():
+        file = mount_target / "strays" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+    for folder in (mounted_folder, mount_target):
+        expected = [("empty.csv", 0, 0), *((name, 5, 2) for name in names)]
+        assert_same_rows(inventory(spark, f"{folder}/strays"), expected)

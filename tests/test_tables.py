@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from smeltery.runtime import folders
 from smeltery.runtime.literals import literal_rows
 from smeltery.runtime.scratch import materialize, scratch_folder
-from smeltery.sources.tables import KeyedTable, Table
+from smeltery.sources.tables import RETAINED_WRITES, AppendTable, KeyedTable, Table
 from smeltery.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows
 
@@ -64,6 +65,30 @@ def test_merges_give_the_same_table_across_compactions(spark, tmp_path, keep_del
     assert table.read_with_deleted().where("key = 'b'").count() == keep_deleted
 
 
+def test_many_batches_leave_few_folders(spark, tmp_path):
+    appended = AppendTable(spark, f"{tmp_path}/appended", ["value"], max_parts=4)
+    replaced = Table(spark, f"{tmp_path}/replaced")
+    for number in [*range(20), 19]:
+        appended.add(pairs(spark, ("a", number)), f"batch-{number}")
+        replaced.replace(pairs(spark, ("a", number)))
+    assert_same_rows(appended.read(), [("a", number) for number in range(20)])
+    assert len(appended.parts()) <= 4 and replaced.read().collect() == [("a", 19)]
+    assert len(list(Path(appended.path).iterdir())) <= 4 + RETAINED_WRITES
+    assert len(list(Path(replaced.path).iterdir())) == 1 + RETAINED_WRITES
+
+
+def test_folders_of_earlier_runs_are_listed_but_never_removed(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path))
+    table.replace(pairs(spark, ("earlier run", 1)), "old")
+    earlier = table.parts()["old"]
+    monkeypatch.setattr(folders, "_claimed", set())
+    table.replace(pairs(spark, ("this run", 2)))
+    table.add(pairs(spark, ("this run", 3)), "all")
+    assert earlier in table.purge() and table.read().collect() == [("this run", 3)]
+    table.replace(pairs(spark, ("this run", 4)))
+    assert table.purge() == [earlier]
+
+
 def test_the_catalog_follows_replacements_appends_and_new_columns(spark, warehouse):
     replaced, appended = warehouse.table("gold", "t", "It's a test"), warehouse.table("bronze", "t")
     for table in (replaced, appended):

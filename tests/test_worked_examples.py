@@ -4,14 +4,19 @@ from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 from smeltery.monitoring.dashboard import run_history, usage_per_day
+from smeltery.monitoring.flows import refresh_durations
 from smeltery.monitoring.runs import assemble_runs, failure_streaks, over_concurrency_limit
+from smeltery.monitoring.tasks import retries
 from smeltery.plans.gold import summarize
 from smeltery.plans.silver import clean
+from smeltery.quality.files import rewrites
 from smeltery.quality.losses import rejected_rows
+from smeltery.quality.queries import rule_counts_by_delivery
+from smeltery.quality.schemas import common_layout, infer_schemas
 from smeltery.runtime.literals import literal_rows
 from smeltery.sales.customers import abc_classes
 from smeltery.sources.feeds import CUSTOMERS, ORDERS
-from tests.helpers import assert_same_rows, at, frame
+from tests.helpers import assert_same_rows, at, frame, write_datasets
 
 FIRST, SECOND = ("file_1", at("03-01")), ("file_2", at("03-02"))
 
@@ -104,3 +109,60 @@ def test_a_customer_starting_exactly_at_a_limit_falls_into_the_next_class(spark)
         abc_classes(summary).drop("total_amount"),
         [("a", 1, 0.5, "A"), ("b", 2, 0.8, "A"), ("c", 3, 0.95, "B"), ("d", 4, 1.0, "C")],
     )
+
+
+def test_a_rewrite_is_compared_as_a_bag_of_lines(spark):
+    versions = {"03-01": ["h", "a", "b"], "03-02": ["h"], "03-03": ["h", "c", "a", "a"]}
+    lines = [
+        ("orders_1.csv", at(day), number, text)
+        for day, texts in versions.items()
+        for number, text in enumerate(texts, 1)
+    ]
+    archive = frame(spark, "landing_lines", [*lines, ("orders_2.csv", at("03-01"), 1, "h")])
+    assert_same_rows(rewrites(archive), [("orders_1.csv", 3, at("03-01"), at("03-03"), 2, 1)])
+
+
+def test_a_common_layout_ignores_the_files_in_which_a_column_is_empty(spark):
+    texts = {"a.csv": ["n,day", "1,2025-03-01", "2,"], "b.csv": ["day,x,n", ",y,2.5"]}
+    rows = [(name, number, text) for name in texts for number, text in enumerate(texts[name])]
+    lines = literal_rows(spark, rows, "file_name string, line_no bigint, line_text string")
+    assert_same_rows(
+        common_layout(infer_schemas(lines)),
+        [("n", "double", 2.0, 2, 3), ("day", "date", 1.5, 2, 1), ("x", "string", 2.0, 1, 1)],
+    )
+
+
+def test_rule_counts_go_to_the_file_of_the_latest_row(spark, tmp_path):
+    orders = [("a", -1.0, FIRST), ("a", 1.0, SECOND), ("b", -1.0, FIRST), ("c", 1.0, FIRST)]
+    raw = [(key, "c", amount, "completed", None, *lineage) for key, amount, lineage in orders]
+    counts = rule_counts_by_delivery(spark, write_datasets(tmp_path, {"raw_orders": raw}))
+    assert_same_rows(
+        counts.where("rule_name = 'valid_amount'").select(
+            "_source_file", "passed_rows", "failed_rows"
+        ),
+        [("file_1", 1, 1), ("file_2", 1, 0)],
+    )
+
+
+def test_retries_that_rescue_a_run_and_retries_that_do_not(spark):
+    results = {1: ["SUCCEEDED"], 2: ["FAILED", "SUCCEEDED"], 3: ["FAILED", "FAILED", "TIMED_OUT"]}
+    log = [
+        (run_id, "job", "load", attempt, at("03-01"), at("03-01"), result, 10 * attempt)
+        for run_id in results
+        for attempt, result in enumerate(results[run_id], 1)
+    ]
+    assert retries(frame(spark, "task_runs", log + log)).collect() == [
+        ("job", "load", 3, 2, 1, 3, 70)
+    ]
+
+
+def test_only_completed_refreshes_count_towards_their_durations(spark):
+    periods = [(1, 0, 1, None, True), (1, 1, 3, "COMPLETED", True), (2, 4, 5, "COMPLETED", False)]
+    periods += [(3, 5, 7, "COMPLETED", None), (4, 0, 9, "FAILED", True)]
+    log = [
+        (update, "flow", at(f"03-01 0{start}:00"), at(f"03-01 0{end}:00"), result, in_full)
+        for update, start, end, result, in_full in periods
+    ]
+    assert refresh_durations(frame(spark, "flow_updates", log)).collect() == [
+        ("flow", 2, 1, 5400, 10_800)
+    ]
