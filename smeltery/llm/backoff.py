@@ -184,13 +184,12 @@ def _sum_scores(
         context = np.roll(seen, 1)
 
     given_up = np.minimum(words.positions + 1, order) - matched
+    scores = np.log10(frequency) + given_up * math.log10(backoff)
     matches = np.bincount(words.owners * (order + 1) + matched, minlength=len(block) * (order + 1))
     return {
         "doc_id": block["doc_id"].combine_chunks(),
         "n_words": words.counts,
-        "log10_score": row_sums(
-            np.log10(frequency) + given_up * math.log10(backoff), words.offsets
-        ),
+        "log10_score": row_sums(scores, words.offsets),
         "matches": list_rows(matches, np.arange(len(block) + 1) * (order + 1)),
     }
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from smeltery.llm.arrays import GOLDEN, mix, offsets_of, owners_of, python_values
 from smeltery.llm.documents import doc_key, keyed_rows, whole_text
 from smeltery.llm.edit_distance import bounded_edit_distance
-from smeltery.llm.linking import TaskSizes, link_within_groups, shared_keys
+from smeltery.llm.linking import PairTest, TaskSizes, link_within_groups, shared_keys
 from smeltery.llm.workspace import Workspace, workspace
 from smeltery.operators.joins import lookup
 from smeltery.runtime.scratch import materialize
@@ -209,9 +209,7 @@ def _postings(allowance: EditAllowance, chunk: pa.RecordBatch) -> tuple[np.ndarr
     return np.concatenate(keys), np.concatenate(members)
 
 
-def _matcher(
-    allowance: EditAllowance, payloads: pa.Array
-) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+def _matcher(allowance: EditAllowance, payloads: pa.Array) -> PairTest:
     lines = python_values(payloads)
     codes, offsets = _code_points(lines)
     lengths = np.diff(offsets)
@@ -224,10 +222,8 @@ def _matcher(
         changes = np.abs(histograms[left] - histograms[right]).sum(axis=1)
         near = changes + np.abs(lengths[left] - lengths[right]) <= 2 * limits
         for pair in np.flatnonzero(near):
-            limit = int(limits[pair])
-            near[pair] = (
-                bounded_edit_distance(lines[left[pair]], lines[right[pair]], limit) <= limit
-            )
+            first, second, limit = lines[left[pair]], lines[right[pair]], int(limits[pair])
+            near[pair] = bounded_edit_distance(first, second, limit) <= limit
         return near
 
     return match

@@ -23,8 +23,9 @@ _POSTINGS_PER_BUCKET = 1 << 20
 _BRIDGE_ONE_IN = 8
 _LINKS = "node bigint, component bigint"
 
-# Given the payloads of some rows, returns a test for pairs of them, named by row number.
-type Matcher = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Tells for pairs of rows, given by number, whether they match. A matcher makes one from payloads.
+type PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+type Matcher = Callable[[pa.Array], PairTest]
 
 
 @dataclass(frozen=True)
@@ -96,10 +97,8 @@ def link_within_groups(
     the group's main component meets every block of the group, so no link is lost. That step is
     quadratic in the worst case, but spread over tasks of bounded size.
     """
-    least_load = F.lit(sizes.block_bytes // sizes.block_rows)
-    members = space.store(
-        members.withColumn("load", F.greatest(F.octet_length("payload"), least_load))
-    )
+    load = F.greatest(F.octet_length("payload"), F.lit(sizes.block_bytes // sizes.block_rows))
+    members = space.store(members.withColumn("load", load))
     totals = members.groupBy("group").agg(_blocks(F.sum("load"), sizes).alias("blocks"))
     large, large_groups = space.store_counted(totals.where("blocks > 1"))
 

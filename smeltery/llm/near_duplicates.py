@@ -8,7 +8,6 @@ such pairs. The links themselves are then decided on the documents' full shingle
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import accumulate, combinations, pairwise
@@ -32,15 +31,13 @@ from smeltery.llm.arrays import (
     runs,
 )
 from smeltery.llm.documents import DOC, doc_key, keyed_rows, whole_text
-from smeltery.llm.linking import TaskSizes, link_within_groups, shared_keys
+from smeltery.llm.linking import PairTest, TaskSizes, link_within_groups, shared_keys
 from smeltery.llm.tasks import Columns, map_chunks
 from smeltery.llm.words import split_words
 from smeltery.llm.workspace import Workspace, workspace
 from smeltery.operators.joins import lookup
 from smeltery.runtime.scratch import materialize
 
-type PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
 
 @dataclass(frozen=True)
 class HammingIndex:

@@ -75,9 +75,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's plain secrets, and list them with the credential parts near them."""
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(
-            ",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
-        )
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        return F.concat_ws(",", entries)
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")

@@ -84,9 +84,10 @@ def map_partitions(
 
 
 def map_chunks(
-    rows: DataFrame, work: Callable[
-        [pa.RecordBatch], Columns
-    ], schema: str, limit: int = CHUNK_BYTES
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    limit: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Turn each chunk of about `limit` bytes into columns."""
     return map_partitions(rows, lambda batches: map(work, chunks(batches, limit)), schema)
@@ -99,9 +100,10 @@ def map_groups(groups: GroupedData, work: Callable[[pa.Table], Columns], schema:
 
 
 def map_cogroups(
-    left: GroupedData, right: GroupedData, work: Callable[
-        [pa.Table, pa.Table], Columns
-    ], schema: str
+    left: GroupedData,
+    right: GroupedData,
+    work: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
 ) -> DataFrame:
     """Turn the two bounded groups of each key into columns. Either one may be empty."""
     to_batch = _batch_maker(left.session, schema)

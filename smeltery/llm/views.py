@@ -111,9 +111,8 @@ def fit_logistic(inputs: np.ndarray, targets: np.ndarray, penalty: float) -> np.
         chances = _sigmoid(inputs @ weights)
         scaled = inputs * np.sqrt(chances * (1 - chances))[:, None]
         gradient = inputs.T @ (chances - targets).astype(inputs.dtype) + penalties * weights
-        step = (
-            np.linalg.solve(scaled.T @ scaled + np.diag(penalties), gradient).astype(inputs.dtype)
-        )
+        curvature = scaled.T @ scaled + np.diag(penalties)
+        step = np.linalg.solve(curvature, gradient).astype(inputs.dtype)
         while np.abs(step).max() > 1e-3 and loss(weights - step) > loss(weights):
             step /= 2
         weights -= step
@@ -165,12 +164,10 @@ class ViewClassifier:
     def logits(self, view: pa.StructArray) -> np.ndarray:
         tokens, offsets = flatten_lists(view.field("tokens"))
         known, columns = _find(self.vocabulary, tokens)
-        logits = self.intercept + row_sums(
-            self.token_weights[columns], np.searchsorted(known, offsets)
-        )
+        logits = row_sums(self.token_weights[columns], np.searchsorted(known, offsets))
         if len(view) and len(self.measure_weights):
             logits += _measures(view) @ self.measure_weights
-        return logits
+        return logits + self.intercept
 
 
 def _measures(view: pa.StructArray) -> np.ndarray:

@@ -23,20 +23,7 @@ def strong_spans(text: str | None) -> list[tuple]:
 
 def test_strong_parts_match_plain_regular_expressions(spark):
     chance = random.Random(1)
-    bits = [
-        "token",
-        "API_Key",
-        "ſecret",
-        "=",
-        ": ",
-        "'",
-        "AKIA",
-        "0123456789ab",
-        "c" * 20,
-        " ",
-        "😀",
-        "\n",
-    ]
+    bits = ["token", "API_Key", "ſecret", "AKIA", "0123456789ab", "c" * 20, ": ", *"=' 😀\n"]
     rows = [(n, "".join(chance.choices(bits, k=120))) for n in range(300)]
     rows += [*odd_documents(), (1, "token=token: abcdefgh"), *[(None, f"é {ACCESS}")] * 2]
     rows += [(2, "token=abcdefgh " * 20_000)]

@@ -82,5 +82,11 @@ def test_filter_on_odd_documents(spark):
     assert_same_rows(cleaned, documents(spark, [*odd_documents(), (9011, "\nnew")]))
 
 
+def test_a_text_of_very_many_lines(spark):
+    lines = [str(number % 50_000) for number in range(150_000)]
+    (row,) = drop_repeated_lines(documents(spark, [(1, "\n".join(lines))])).collect()
+    assert row.text == "\n".join(lines[:50_000])
+
+
 def test_no_documents(spark):
     assert dedup_lines(documents(spark, [])).collect() == []

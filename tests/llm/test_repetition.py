@@ -71,9 +71,8 @@ def test_each_limit_may_be_reached_but_not_passed(spark):
 
     shapes = [(0, 50), (0, 49), (15, 100), (16, 100), (200, 2000), (201, 2000)]
     rows = [(number, with_repeat(*shape)) for number, shape in enumerate(shapes)]
-    report = apply_repetition_rules(
-        documents(spark, [*rows, (6, "ha " * 300_000)])
-    ).orderBy("doc_id").collect()
+    rows.append((6, "ha " * 300_000))
+    report = apply_repetition_rules(documents(spark, rows)).orderBy("doc_id").collect()
     assert [row.kept for row in report] == [True, False, True, False, True, False, False]
     assert [row.base_failed for row in report] == [False, True, False, False, False, False, True]
     assert report[6].longest_repeat == 299_999

@@ -53,9 +53,8 @@ def test_round_trip_in_order_of_ids(spark, tmp_path):
     ]
     assert_same_rows([(row.doc_id, row.ids) for row in stored], expected)
     assert [row.doc_id for row in stored] == [*sorted(n for n, _ in rows if n), None, None]
-    assert [row.start for row in stored] == np.cumsum(
-        [0, *(len(row.ids) for row in stored[:-1])]
-    ).tolist()
+    ends = [row.start + len(row.ids) for row in stored]
+    assert [row.start for row in stored] == [0, *ends[:-1]]
 
     chosen = archive.read("doc_id IN (3, 4, 50)", as_bytes=True).select("doc_id", "ids").collect()
     assert {n: np.frombuffer(ids, "<u4").tolist() for n, ids in chosen} == {
@@ -67,9 +66,7 @@ def test_a_short_document_is_one_small_frame(spark, tmp_path):
     rows = [(n, f"{prose(n % 20, 30)} {n}") for n in range(600)]
     archive = write(spark, rows, tmp_path, dictionary_bytes=8192, sample_documents=300)
     entry = archive.index.where("doc_id = 77").first()
-    frame = (tmp_path / "frames" / entry.file).read_bytes()[
-        entry.offset : entry.offset + entry.length
-    ]
+    frame = (tmp_path / "frames" / entry.file).read_bytes()[entry.offset :][: entry.length]
     dictionary = zstandard.ZstdCompressionDict(archive.dictionary)
     ids = zstandard.ZstdDecompressor(dictionary).decompress(frame)
     assert len(ids) == 2 * entry.n_tokens
@@ -77,6 +74,12 @@ def test_a_short_document_is_one_small_frame(spark, tmp_path):
     assert len(frame) < len(zstandard.compress(ids)) / 3
 
 
+@pytest.mark.parametrize("texts", [["the " * 3000], [""], ["the " * 200] * 500])
+def test_texts_that_make_a_poor_dictionary_sample(spark, tmp_path, texts):
+    stored = write(spark, enumerate(texts), tmp_path).read().collect()
+    assert [len(row.ids) for row in stored] == [len(text.split()) + 1 for text in texts]
+
+
 def test_an_empty_archive_is_neither_overwritten_nor_read_with_another_dictionary(spark, tmp_path):
     assert write(spark, [], tmp_path).read().collect() == []
     with pytest.raises(Py4JJavaError, match="FileAlreadyExists"):
