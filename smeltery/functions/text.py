@@ -51,5 +51,5 @@ def email_address(email: Column | str) -> Column:
 
 
 def sql_literal(text: str) -> str:
-    """Quote a Python string for use in Spark SQL."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Quote a Python string for Spark SQL, which would expand `${...}` even within quotes."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

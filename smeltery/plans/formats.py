@@ -36,7 +36,7 @@ def settle_format(warehouse: Warehouse, wanted: str | None = None) -> str:
         found = wanted or "site"
     if found not in FILE_FORMATS or wanted not in (None, found):
         raise FormatMismatch(
-            f"{warehouse.environment} is fed with {found!r} files, not {wanted!r}."
+            f"{warehouse.environment} is fed with {found!r} files, not {wanted!r}; see {record}."
         )
     if not recorded and (wanted or any(folders.list_files(spark, warehouse.landing))):
         folders.write_bytes(spark, record, found.encode())

@@ -82,7 +82,7 @@ FILES = {
 }
 EVOLVING_FILES = {
     ("orders_1.csv", "01-05"): [
-        "order_id,code,price,day,big,late,never,it's.a `name`",
+        "order_id,code,price,day,big,late,never,it's.a `${env:HOME}`",
         "o1,007,1,2025-01-01,9223372036854775807,,,x",
         ",-3,2,2024-02-29,1",
     ],
