@@ -31,7 +31,7 @@ class CoTraining:
     """What to learn, and the bounds on what is fitted where the application starts.
 
     `wanted` names each 0/1 label with the value that a document needs to be kept. At most
-    `max_labelled` labelled texts are used, a third of them only to calibrate. In each of the
+    `max_labelled` labelled texts are used, a third held out to calibrate. In each of the
     `exchanges`, a view passes on about `pseudo_labels` documents per label and value, drawn from
     all that it gives a chance of `confidence` or more. A classifier uses at most `max_tokens`
     tokens.
@@ -52,7 +52,6 @@ class LabelModel:
 
     views: Mapping[str, ViewClassifier]
     blend: np.ndarray
-    pseudo_labelled: Mapping[str, int]
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()) -> DataFrame:
@@ -89,7 +88,7 @@ def co_train(
         taught = _fetch(views, _pseudo_labels(unlabelled, models, exchange, plan, space))
         for name, student in students.items():
             student.learn(taught.filter(pc.field("name") == name))
-    return {name: student.fit() for name, student in students.items()}
+    return {name: student.fit(final=True) for name, student in students.items()}
 
 
 class _Student:
@@ -112,18 +111,24 @@ class _Student:
                 [self._taught[view], new.cast(self._training.schema)]
             )
 
-    def fit(self) -> LabelModel:
+    def fit(self, final: bool = False) -> LabelModel:
+        """Fit and calibrate both views. The `final` fit then learns from the held-out rows too."""
         truth = self._held_out["label"].to_numpy()
         classifiers, logits = {}, []
         for view in VIEWS:
-            rows = pa.concat_tables([self._training, self._taught[view]])
-            held_out = self._held_out[view].combine_chunks()
-            classifiers[view] = ViewClassifier.fit(
-                rows[view].combine_chunks(), rows["label"].to_numpy(), self._max_tokens
-            ).calibrated(held_out, truth)
-            logits.append(classifiers[view].logits(held_out))
-        taught = {view: len(rows) for view, rows in self._taught.items()}
-        return LabelModel(classifiers, calibrate(np.column_stack(logits), truth), taught)
+            classifier = self._fit_view(view, self._training)
+            raw = classifier.logits(self._held_out[view].combine_chunks())
+            slope, shift = calibrate(raw[:, None], truth)
+            if final:
+                classifier = self._fit_view(view, self._training, self._held_out)
+            classifiers[view] = classifier.rescaled(slope, shift)
+            logits.append(slope * raw + shift)
+        return LabelModel(classifiers, calibrate(np.column_stack(logits), truth))
+
+    def _fit_view(self, view: str, *labelled: pa.Table) -> ViewClassifier:
+        rows = pa.concat_tables([*labelled, self._taught[view]])
+        labels = rows["label"].to_numpy()
+        return ViewClassifier.fit(rows[view].combine_chunks(), labels, self._max_tokens)
 
 
 def _labelled_sample(views: DataFrame, labels: DataFrame, plan: CoTraining) -> DataFrame:

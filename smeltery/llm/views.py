@@ -1,7 +1,7 @@
 """Two views of a document for co-training, and the linear classifier that learns from either.
 
-The content view sees which words a text uses. The page view sees none of them, only where the
-document came from and how it is laid out.
+The content view sees which words and marks a text uses. The page view sees none of them, only
+where the document came from, how large it is and how it is laid out.
 """
 
 import string
@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +19,13 @@ from smeltery.llm.arrays import (
     flatten_lists,
     list_rows,
     owners_of,
+    python_values,
     row_sums,
     run_starts,
 )
 from smeltery.llm.documents import DOC, doc_key, whole_text
 from smeltery.llm.tasks import Columns, map_chunks
-from smeltery.llm.words import byte_set, split_terms
+from smeltery.llm.words import Words, byte_set, split_marks, split_terms
 
 VIEWS = ("content", "page")
 
@@ -51,6 +53,9 @@ _PRIOR_WORDS, _PRIOR_BYTES = 10, 60
 # A token is used if its G statistic exceeds this, which happens by chance once in 10,000 tokens.
 _SIGNIFICANT = 15.1
 
+# A token counts like three standard deviations of a measure, or the penalty would mute rare ones.
+_TOKEN_SCALE = 3
+
 
 def extract_views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
     """Return `doc`, `n_words` and each view, as a set of hashed `tokens` and a few `measures`."""
@@ -67,30 +72,51 @@ def _view(tokens: pa.ListArray, measures: np.ndarray) -> pa.StructArray:
 
 def _views(chunk: pa.RecordBatch) -> Columns:
     words = split_terms(chunk["text"])
-    keyed = words.owners << 32 | (words.hashes() >> 32).view(np.int64)
-    terms, uses = np.unique(keyed, return_counts=True)
-    term_offsets = np.searchsorted(terms >> 32, np.arange(len(chunk) + 1))
+    return {
+        "doc": chunk["doc"],
+        "n_words": words.counts,
+        "content": _content_view(words, split_marks(chunk["text"])),
+        "page": _page_view(chunk["text"], chunk["tags"]),
+    }
+
+
+def _content_view(words: Words, marks: Words) -> pa.StructArray:
+    def keyed(tokens: Words) -> np.ndarray:
+        return tokens.owners << 32 | (tokens.hashes() >> 32).view(np.int64)
+
+    def offsets(keys: np.ndarray) -> np.ndarray:
+        return np.searchsorted(keys >> 32, np.arange(len(words.offsets)))
+
+    word_keys = keyed(words)
+    terms, uses = np.unique(word_keys, return_counts=True)
+    tokens = np.sort(np.concatenate([terms, keyed(marks)]))
+    tokens = tokens[run_starts(tokens)]
     lengths, padded = words.ends - words.starts, words.counts + _PRIOR_WORDS
-    content = [
-        np.log(np.diff(term_offsets) + _PRIOR_WORDS) / np.log(padded),
-        np.sqrt(row_sums(uses * (uses - 1), term_offsets)) / padded,
-        row_sums(~run_starts(keyed), words.offsets) / padded,
+    measures = [
+        np.log(np.diff(offsets(terms)) + _PRIOR_WORDS) / np.log(padded),
+        np.sqrt(row_sums(uses * (uses - 1), offsets(terms))) / padded,
+        row_sums(~run_starts(word_keys), words.offsets) / padded,
         row_sums(lengths > 3, words.offsets) / padded,
         row_sums(lengths > 20, words.offsets) / padded,
         np.log(padded),
     ]
+    return _view(list_rows(tokens.astype(np.int32), offsets(tokens)), np.column_stack(measures))
+
 
-    data, offsets = flatten(chunk["text"])
+def _page_view(texts: pa.Array, tags: pa.ListArray) -> pa.StructArray:
+    data, offsets = flatten(texts)
     classes, sizes = len(_CHARACTER_CLASSES) + 1, np.diff(offsets) + _PRIOR_BYTES
     cells = owners_of(offsets) * classes + _CLASS_OF_BYTE[data]
-    counts = np.bincount(cells, minlength=len(chunk) * classes).reshape(-1, classes)
-    layout = [np.sqrt(counts / sizes[:, None]), np.log(sizes), np.log1p(counts[:, 1])]
-    return {
-        "doc": chunk["doc"],
-        "n_words": words.counts,
-        "content": _view(list_rows(terms.astype(np.int32), term_offsets), np.column_stack(content)),
-        "page": _view(chunk["tags"], np.column_stack(layout)),
-    }
+    counts = np.bincount(cells, minlength=len(texts) * classes).reshape(-1, classes)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    packed = np.array([len(compress(text)) for text in python_values(texts.cast(pa.binary()))])
+    measures = [
+        np.sqrt(counts / sizes[:, None]),
+        np.log(sizes),
+        np.log1p(counts[:, 1]),
+        np.log((packed + _PRIOR_BYTES) / sizes),
+    ]
+    return _view(tags, np.column_stack(measures))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -149,15 +175,15 @@ class ViewClassifier:
 
         inputs = np.zeros((len(view), len(vocabulary) + len(centre)), np.float32)
         known, columns = _find(vocabulary, tokens)
-        inputs[owners[known], columns] = 1
+        inputs[owners[known], columns] = _TOKEN_SCALE
         inputs[:, len(vocabulary) :] = (measures - centre) / spread
         weights = fit_logistic(inputs, labels, penalty=1.0).astype(float)
         slopes = weights[len(vocabulary) : -1] / spread
-        return cls(vocabulary, weights[: len(vocabulary)], slopes, weights[-1] - slopes @ centre)
+        token_weights = _TOKEN_SCALE * weights[: len(vocabulary)]
+        return cls(vocabulary, token_weights, slopes, weights[-1] - slopes @ centre)
 
-    def calibrated(self, view: pa.StructArray, labels: np.ndarray) -> "ViewClassifier":
-        """Rescale the logits so that they give true chances on rows that were held out."""
-        slope, shift = calibrate(self.logits(view)[:, None], labels)
+    def rescaled(self, slope: float, shift: float) -> "ViewClassifier":
+        """Return the classifier whose logits are these after a calibration."""
         weights = slope * self.token_weights, slope * self.measure_weights
         return ViewClassifier(self.vocabulary, *weights, slope * self.intercept + shift)
 

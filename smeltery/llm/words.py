@@ -24,6 +24,7 @@ def _translation(separators: str, old: str = "", new: str = "") -> bytes:
 _AS_WRITTEN = _translation(WHITESPACE)
 _ASCII_LOWER = _translation(WHITESPACE, string.ascii_uppercase, string.ascii_lowercase)
 _NO_PUNCTUATION = _translation(WHITESPACE + string.punctuation)
+_ONLY_PUNCTUATION = bytes(byte if chr(byte) in string.punctuation else SPACE for byte in range(256))
 
 
 def byte_set(characters: str) -> np.ndarray:
@@ -108,6 +109,11 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return _between_spaces(*_laid_out(texts, _ASCII_LOWER if lower else _AS_WRITTEN))
 
 
+def split_marks(texts: pa.Array) -> Words:
+    """Return the runs of ASCII punctuation, such as `...` or `###`, as if they were the words."""
+    return _between_spaces(*_laid_out(texts, _ONLY_PUNCTUATION))
+
+
 def split_terms(texts: pa.Array) -> Words:
     """Split into lower-case words at white space and punctuation, which is dropped."""
     data, offsets = _laid_out(pc.utf8_lower(texts), _NO_PUNCTUATION)
