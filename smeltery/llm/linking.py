@@ -92,27 +92,39 @@ def link_within_groups(
 
     Returns every linked `node` with its `component`, the least node that it can reach.
 
-    A large group is first cut into blocks, with some members in two of them as bridges. For a
-    crowd of near copies that settles almost everything in linear time. Whatever then lies outside
-    the group's main component meets every block of the group, so no link is lost. That step is
-    quadratic in the worst case, but spread over tasks of bounded size.
+    A large group, a crowd, is first cut into blocks, with some members in two of them as bridges.
+    For near copies that settles almost everything in linear time. In a crowd that is still in
+    several components, whatever lies outside the main one then meets every block, so no link is
+    lost. That step is quadratic in the worst case, but spread over tasks of bounded size.
     """
     load = F.greatest(F.octet_length("payload"), F.lit(sizes.block_bytes // sizes.block_rows))
     members = space.store(members.withColumn("load", load))
     totals = members.groupBy("group").agg(_blocks(F.sum("load"), sizes).alias("blocks"))
-    large, large_groups = space.store_counted(totals.where("blocks > 1"))
-
-    tiles = _block_tiles(lookup(members, large, ["group"], "left").fillna({"blocks": 1}))
-    found = _components(_spanning_links(tiles, matcher), space, sizes)
-    if large_groups:
-        crowded = lookup(lookup(members, large, ["group"], "semi"), found, ["node"], "left")
-        crowded = space.store(crowded.withColumn("component", F.coalesce("component", "node")))
-        merged = _components(_spanning_links(_stray_tiles(crowded, sizes), matcher), space, sizes)
+    crowds, crowd_count = space.store_counted(totals.where("blocks > 1"))
+
+    tiles = _block_tiles(lookup(members, crowds, ["group"], "left").fillna({"blocks": 1}))
+    found, block_roots = _link_tiles(tiles, matcher, space, sizes)
+    if crowd_count:
+        crowds, crowd_count = space.store_counted(_still_divided(block_roots, found))
+    if crowd_count:
+        rest = space.store(_with_component(lookup(members, crowds, ["group"], "semi"), found))
+        merged, _ = _link_tiles(_stray_tiles(rest, sizes), matcher, space, sizes)
         moved = lookup(found, merged.toDF("component", "merged"), ["component"], "left")
         found = space.store(merged.union(moved.select("node", F.coalesce("merged", "component"))))
     return found.union(found.select(F.col("component").alias("node"), "component").distinct())
 
 
+def _with_component(rows: DataFrame, found: DataFrame) -> DataFrame:
+    known = lookup(rows, found, ["node"], "left")
+    return known.withColumn("component", F.coalesce("component", "node"))
+
+
+def _still_divided(block_roots: DataFrame, found: DataFrame) -> DataFrame:
+    """Tell from a few rows per block, not from all members, which crowds are still divided."""
+    divided = (F.min("component") < F.max("component")).alias("divided")
+    return _with_component(block_roots, found).groupBy("group").agg(divided).where("divided")
+
+
 def _blocks(load: Column, sizes: TaskSizes) -> Column:
     return F.ceil(load / sizes.block_bytes)
 
@@ -126,7 +138,8 @@ def _block_tiles(members: DataFrame) -> DataFrame:
     is_bridge = _draw("bridge", F.lit(_BRIDGE_ONE_IN)) == 0
     away = F.when(is_bridge, _draw("away", "blocks")).otherwise(home)
     placed = members.withColumn("block", F.explode(F.array_distinct(F.array(home, away))))
-    return placed.select(F.xxhash64("group", "block").alias("tile"), "node", "payload")
+    crowd = F.when(F.col("blocks") > 1, F.col("group")).alias("crowd")
+    return placed.select(F.xxhash64("group", "block").alias("tile"), "node", "payload", crowd)
 
 
 def _stray_tiles(members: DataFrame, sizes: TaskSizes) -> DataFrame:
@@ -152,24 +165,43 @@ def _stray_tiles(members: DataFrame, sizes: TaskSizes) -> DataFrame:
         lookup(members, shapes, ["group"])
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(tile.alias("tile"), F.col("component").alias("node"), "payload")
+        .withColumn("crowd", F.lit(None).cast("bigint"))
     )
 
 
-def _spanning_links(tiles: DataFrame, matcher: Matcher) -> DataFrame:
-    """Return just enough links to connect what matches within each tile."""
+def _link_tiles(
+    tiles: DataFrame, matcher: Matcher, space: Workspace, sizes: TaskSizes
+) -> tuple[DataFrame, DataFrame]:
+    """Connect what matches within each tile, and return the resulting `_components`.
+
+    Also return, for the tiles of a `crowd`, its `group` with one `node` of each connected part.
+    """
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (_sweep(chunk, matcher) for chunk in whole_groups(batches, "tile"))
+        for chunk in whole_groups(batches, "tile"):
+            nodes, slots = np.unique(chunk["node"].to_numpy(), return_inverse=True)
+            roots = _sweep(chunk["tile"].to_numpy(), slots, matcher(chunk["payload"]))
+            links = _stars(nodes, roots)
+            yield {**links, "crowd": pa.nulls(len(links["node"]))}
+            rows = pa.table({"crowd": chunk["crowd"], "root": nodes[roots[slots]]}).drop_null()
+            parts = rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_pydict()
+            yield {"node": parts["root"], "component": parts["root"], "crowd": parts["crowd"]}
+
+    dealt = tiles.repartition("tile").sortWithinPartitions("tile")
+    swept, link_count = space.store_measured(
+        map_partitions(dealt, sweep, f"{_LINKS}, crowd bigint").distinct(),
+        F.count_if(F.isnull("crowd")),
+    )
+    found = _components(swept.where("crowd IS NULL").drop("crowd"), link_count, space, sizes)
+    return found, swept.where("crowd IS NOT NULL").selectExpr("crowd AS group", "node")
 
-    return map_partitions(tiles.repartition("tile").sortWithinPartitions("tile"), sweep, _LINKS)
 
+def _sweep(tiles: np.ndarray, slots: np.ndarray, match: PairTest) -> np.ndarray:
+    """Test each tile's first row against the rows not yet connected to it, drop it, and repeat.
 
-def _sweep(chunk: pa.RecordBatch, matcher: Matcher) -> Columns:
-    """Test each tile's first row against the rows not yet connected to it, drop it, and repeat."""
-    tiles = chunk["tile"].to_numpy()
-    nodes, slots = np.unique(chunk["node"].to_numpy(), return_inverse=True)
-    match = matcher(chunk["payload"])
-    roots, rows = np.arange(len(nodes)), np.arange(len(chunk))
+    `slots` numbers the nodes of the rows. The result is each node's least connected node.
+    """
+    roots, rows = np.arange(slots.max() + 1), np.arange(len(tiles))
     while len(rows):
         first = run_starts(tiles[rows])
         tile_of = np.cumsum(first) - 1
@@ -180,7 +212,7 @@ def _sweep(chunk: pa.RecordBatch, matcher: Matcher) -> Columns:
         unsettled = np.zeros(tile_of[-1] + 1, bool)
         unsettled[tile_of[apart[~matched]]] = True
         rows = rows[unsettled[tile_of] & ~first]
-    return _stars(nodes, roots)
+    return roots
 
 
 def _union(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -200,7 +232,7 @@ def _stars(nodes: np.ndarray, roots: np.ndarray) -> Columns:
     return {"node": nodes[linked], "component": nodes[roots[linked]]}
 
 
-def _components(links: DataFrame, space: Workspace, sizes: TaskSizes) -> DataFrame:
+def _components(links: DataFrame, total: int, space: Workspace, sizes: TaskSizes) -> DataFrame:
     """Return the `component` of every linked `node` but the least of each.
 
     Bounded parts of the links are contracted in memory, and what spans parts is left to joins.
@@ -211,7 +243,6 @@ def _components(links: DataFrame, space: Workspace, sizes: TaskSizes) -> DataFra
         nodes, slots = np.unique(ends, return_inverse=True)
         return _stars(nodes, _union(np.arange(len(nodes)), *slots))
 
-    links, total = space.store_counted(links.distinct())
     if not total:
         return links
     parts = math.ceil(total / sizes.links)
