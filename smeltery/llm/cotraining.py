@@ -5,6 +5,7 @@ label the whole corpus, and each is refitted with a sample of what the other is
 """
 
 import math
+import pickle
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -12,23 +13,25 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.documents import DOC, bounded_sample, doc_id, lot, without
-from smeltery.llm.tasks import Columns, map_chunks
+from smeltery.llm.tasks import Columns, map_chunks, map_groups
 from smeltery.llm.views import VIEWS, ViewClassifier, calibrate, extract_views
 from smeltery.llm.workspace import Workspace, workspace
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import lookup, stack
 from smeltery.runtime.scratch import materialize
 
 _HELD_OUT_ONE_IN = 3
 
+# The teacher of an example is one of the views, or this for a label that was given.
+_GIVEN = "given"
+
 
 @dataclass(frozen=True)
 class CoTraining:
-    """What to learn, and the bounds on what is fitted where the application starts.
+    """What to learn, and the bounds on the examples that it is learned from.
 
     `wanted` names each 0/1 label with the value that a document needs to be kept. At most
     `max_labelled` labelled texts are used, a third held out to calibrate. In each of the
@@ -80,55 +83,52 @@ def co_train(
 ) -> dict[str, LabelModel]:
     """Fit a model per label to the stored result of `extract_views`."""
     known = space.store(_labelled_sample(views, labels, plan))
-    examples = _fetch(views, known)
-    students = {name: _Student(examples, name, plan.max_tokens) for name in plan.wanted}
+    given = known.unpivot("doc", list(plan.wanted), "name", "label").dropna()
+    examples = [space.store(_with_views(given.withColumn("teacher", F.lit(_GIVEN)), views))]
     unlabelled = views.join(F.broadcast(known), "doc", "anti")
     for exchange in range(plan.exchanges):
-        models = {name: student.fit() for name, student in students.items()}
-        taught = _fetch(views, _pseudo_labels(unlabelled, models, exchange, plan, space))
-        for name, student in students.items():
-            student.learn(taught.filter(pc.field("name") == name))
-    return {name: student.fit(final=True) for name, student in students.items()}
-
-
-class _Student:
-    """The growing training sets of one label's two views."""
-
-    def __init__(self, examples: pa.Table, name: str, max_tokens: int):
-        labelled = examples.filter(pc.field(name).is_valid()).sort_by(name)
-        labelled = labelled.select([*VIEWS, name]).rename_columns([*VIEWS, "label"])
-        held_out = np.arange(len(labelled)) % _HELD_OUT_ONE_IN == 1
-        self._training = labelled.filter(~held_out)
-        self._held_out = labelled.filter(held_out)
-        self._taught = {view: labelled.slice(0, 0) for view in VIEWS}
-        self._max_tokens = max_tokens
-
-    def learn(self, taught: pa.Table) -> None:
-        """Give each view the pseudo-labels of the other."""
-        for view in VIEWS:
-            new = taught.filter(pc.field("teacher") != view).select(self._training.column_names)
-            self._taught[view] = pa.concat_tables(
-                [self._taught[view], new.cast(self._training.schema)]
-            )
-
-    def fit(self, final: bool = False) -> LabelModel:
-        """Fit and calibrate both views. The `final` fit then learns from the held-out rows too."""
-        truth = self._held_out["label"].to_numpy()
-        classifiers, logits = {}, []
-        for view in VIEWS:
-            classifier = self._fit_view(view, self._training)
-            raw = classifier.logits(self._held_out[view].combine_chunks())
-            slope, shift = calibrate(raw[:, None], truth)
-            if final:
-                classifier = self._fit_view(view, self._training, self._held_out)
-            classifiers[view] = classifier.rescaled(slope, shift)
-            logits.append(slope * raw + shift)
-        return LabelModel(classifiers, calibrate(np.column_stack(logits), truth))
-
-    def _fit_view(self, view: str, *labelled: pa.Table) -> ViewClassifier:
-        rows = pa.concat_tables([*labelled, self._taught[view]])
-        labels = rows["label"].to_numpy()
-        return ViewClassifier.fit(rows[view].combine_chunks(), labels, self._max_tokens)
+        models = _fit_all(stack(examples), plan, final=False)
+        taught = _pseudo_labels(unlabelled, models, exchange, plan, space)
+        examples.append(space.store(_with_views(taught, views)))
+    return _fit_all(stack(examples), plan, final=True)
+
+
+def _fit_all(examples: DataFrame, plan: CoTraining, final: bool) -> dict[str, LabelModel]:
+    """Fit each label's model in a task of its own, to that label's bounded set of examples."""
+
+    def fit(rows: pa.Table) -> Columns:
+        model = _fit(rows, plan.max_tokens, final)
+        return {"name": [rows["name"][0].as_py()], "model": [pickle.dumps(model)]}
+
+    fitted = dict(map_groups(examples.groupBy("name"), fit, "name string, model binary").collect())
+    undecided = LabelModel(
+        dict.fromkeys(VIEWS, ViewClassifier.undecided()), np.zeros(len(VIEWS) + 1)
+    )
+    return {
+        name: pickle.loads(fitted[name]) if name in fitted else undecided for name in plan.wanted
+    }
+
+
+def _fit(examples: pa.Table, max_tokens: int, final: bool) -> LabelModel:
+    """Fit each view to the given labels and to those of the other view, and calibrate it.
+
+    The `final` fit then learns from the rows that were held out for calibration too.
+    """
+    labels, teachers = examples["label"].to_numpy(), examples["teacher"].to_numpy()
+    order = np.lexsort((examples["lot"].to_numpy(), labels))
+    held_out = order[teachers[order] == _GIVEN][1::_HELD_OUT_ONE_IN]
+    classifiers, logits = {}, []
+    for view in VIEWS:
+        rows, usable = examples[view].combine_chunks(), order[teachers[order] != view]
+        training = usable[~np.isin(usable, held_out)]
+        classifier = ViewClassifier.fit(rows.take(training), labels[training], max_tokens)
+        raw = classifier.logits(rows.take(held_out))
+        slope, shift = calibrate(raw[:, None], labels[held_out])
+        if final:
+            classifier = ViewClassifier.fit(rows.take(usable), labels[usable], max_tokens)
+        classifiers[view] = classifier.rescaled(slope, shift)
+        logits.append(slope * raw + shift)
+    return LabelModel(classifiers, calibrate(np.column_stack(logits), labels[held_out]))
 
 
 def _labelled_sample(views: DataFrame, labels: DataFrame, plan: CoTraining) -> DataFrame:
@@ -146,10 +146,10 @@ def _labelled_sample(views: DataFrame, labels: DataFrame, plan: CoTraining) -> D
     return bounded_sample(labelled, plan.max_labelled, "doc")
 
 
-def _fetch(views: DataFrame, chosen: DataFrame) -> pa.Table:
-    """Collect the views of a bounded choice of documents, in an order that is fixed but random."""
+def _with_views(chosen: DataFrame, views: DataFrame) -> DataFrame:
+    """Add their views to a bounded choice of documents, and a `lot` that orders them at random."""
     rows = views.join(F.broadcast(chosen), "doc").dropDuplicates(chosen.columns)
-    return rows.withColumn("lot", lot(*chosen.columns)).toArrow().sort_by("lot")
+    return rows.withColumn("lot", lot(*chosen.columns))
 
 
 def _pseudo_labels(

@@ -163,19 +163,22 @@ class ViewClassifier:
     measure_weights: np.ndarray
     intercept: float
 
+    @classmethod
+    def undecided(cls) -> "ViewClassifier":
+        return cls(np.zeros(0, np.int32), np.zeros(0), np.zeros(0), 0.0)
+
     @classmethod
     def fit(cls, view: pa.StructArray, labels: np.ndarray, max_tokens: int) -> "ViewClassifier":
         if not len(view):
-            return cls(np.zeros(0, np.int32), np.zeros(0), np.zeros(0), 0.0)
+            return cls.undecided()
         tokens, offsets = flatten_lists(view.field("tokens"))
-        owners = owners_of(offsets)
-        vocabulary = _telling_tokens(tokens, labels[owners], labels, max_tokens)
+        vocabulary = _telling_tokens(tokens, offsets, labels, max_tokens)
         measures = _measures(view)
         centre, spread = measures.mean(axis=0), measures.std(axis=0) + 0.01
 
         inputs = np.zeros((len(view), len(vocabulary) + len(centre)), np.float32)
         known, columns = _find(vocabulary, tokens)
-        inputs[owners[known], columns] = _TOKEN_SCALE
+        inputs[np.searchsorted(offsets, known, "right") - 1, columns] = _TOKEN_SCALE
         inputs[:, len(vocabulary) :] = (measures - centre) / spread
         weights = fit_logistic(inputs, labels, penalty=1.0).astype(float)
         slopes = weights[len(vocabulary) : -1] / spread
@@ -212,11 +215,13 @@ def _find(vocabulary: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _telling_tokens(
-    tokens: np.ndarray, token_labels: np.ndarray, labels: np.ndarray, limit: int
+    tokens: np.ndarray, offsets: np.ndarray, labels: np.ndarray, limit: int
 ) -> np.ndarray:
     """Return the tokens whose presence depends most on the label, by the G test, sorted."""
-    distinct, slots, holders = np.unique(tokens, return_inverse=True, return_counts=True)
-    ones = np.bincount(slots, token_labels, len(distinct))
+    distinct, holders = np.unique_counts(tokens)
+    distinct, holders = distinct[holders > 1], holders[holders > 1]
+    positive = np.sort(tokens[np.repeat(labels == 1, np.diff(offsets))])
+    ones = np.searchsorted(positive, distinct, "right") - np.searchsorted(positive, distinct)
 
     def likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
         counts = np.stack([hits, trials - hits])
