@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from smeltery.llm.arrays import GOLDEN, mix, offsets_of, owners_of, python_values
 from smeltery.llm.documents import doc_key, keyed_rows, whole_text
 from smeltery.llm.edit_distance import bounded_edit_distance
-from smeltery.llm.linking import PairTest, TaskSizes, link_within_groups, shared_keys
+from smeltery.llm.linking import PairTest, TaskSizes, groups_sharing_keys, link_within_groups
 from smeltery.llm.workspace import Workspace, workspace
 from smeltery.operators.joins import lookup
 from smeltery.runtime.scratch import materialize
 
 _FINGERPRINT = ["line_hash", "line_check"]
 _HISTOGRAM_BINS = 32
+_LOOKUP = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ def find_repeated_lines(
         docs.select(doc_key(), F.split(whole_text(), "\n").alias("lines"))
         .select("doc", F.posexplode("lines").alias("line_no", "line"))
         .where(_has_word(F.col("line")))
-        .withColumn("line_hash", F.shiftright(F.xxhash64("line"), 1))
+        .withColumn("line_hash", F.pmod(F.xxhash64("line"), F.lit(_LOOKUP)))
         .withColumn("line_check", F.xxhash64(F.lit("check"), "line"))
     )
     with workspace(docs.sparkSession, "lines") as space:
@@ -144,15 +145,13 @@ def _candidates(
     """Group the distinct lines by the segments that one of them has and another one looks up."""
     most = allowance.max_edits
     per_line = sum(1 for gap in range(most + 1) for _ in _selections(most, gap))
-    shared = shared_keys(
+    groups = groups_sharing_keys(
         lines.select("line_hash", "line"), partial(_postings, allowance), line_count * per_line
     )
-    shared = space.store(
-        shared.selectExpr("key AS group", "member >> 1 AS line_hash", "member & 1 = 1 AS indexed")
-    )
+    # Where even the least member only looks a segment up, no line is indexed under it.
     hits = space.store(
-        lookup(shared, shared.where("indexed").select("group").distinct(), ["group"], "semi")
-        .select("group", "line_hash")
+        groups.where(F.col("group") < _LOOKUP)
+        .select("group", (F.col("member") % _LOOKUP).alias("line_hash"))
         .distinct()
     )
     wanted = lookup(distinct, hits.select("line_hash"), ["line_hash"], "semi")
@@ -190,7 +189,7 @@ def _postings(allowance: EditAllowance, chunk: pa.RecordBatch) -> tuple[np.ndarr
     """Return the keys under which each line is indexed, and those that it looks up.
 
     A key stands for a line length, a segment number and the segment's text. A member is the line's
-    hash followed by one bit, which is set for the line's own segments.
+    hash, plus `_LOOKUP` unless the segment is the line's own.
     """
     hashes, rows = np.unique(chunk["line_hash"].to_numpy(), return_index=True)
     codes, offsets = _code_points(python_values(chunk["line"].take(rows)))
@@ -205,7 +204,7 @@ def _postings(allowance: EditAllowance, chunk: pa.RecordBatch) -> tuple[np.ndarr
                 index = (length * (allowance.max_edits + 1) + segment).view(np.uint64)
                 text = hash_of(cuts[segment] + shift, cuts[segment + 1] + shift)
                 keys.append(mix(mix(text) + index))
-                members.append(hashes[chosen] << 1 | (gap == shift == 0))
+                members.append(hashes[chosen] + (_LOOKUP if gap or shift else 0))
     return np.concatenate(keys), np.concatenate(members)
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.arrays import binary_rows, flatten, in_long_runs, run_starts
+from smeltery.llm.arrays import binary_rows, flatten, in_long_runs, offsets_of, row_sums, run_starts
 from smeltery.llm.tasks import Columns, map_chunks, map_groups, map_partitions, whole_groups
 from smeltery.llm.workspace import Workspace
 from smeltery.operators.graphs import connected_components
@@ -42,47 +42,89 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(buckets) >> 32).view(np.int64)
 
 
-def shared_keys(
+def groups_sharing_keys(
     rows: DataFrame,
     post: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
     postings: int,
 ) -> DataFrame:
-    """Return each `key` that was posted twice or more with each `member` that posted it.
+    """Return rows of `group` and `member`, such that any members who posted one key share a group.
 
     `post` gives a chunk's hashed keys and members, about `postings` in all. Nearly all keys are
-    unique, so they are shuffled as packed arrays and only the shared ones become rows, some of
-    them twice. A chunk sends each key to its bucket once, and the further holders, known to share
-    it, anywhere. A frequent key therefore overloads no bucket. `rows` should be read from files,
-    so that a retried task cuts the same chunks.
+    unique, so they are shuffled as packed arrays. A chunk sends each key to its bucket only once,
+    with its least holder, so a frequent key overloads no task. For the keys that other chunks hold
+    too, it is told the least holder of all, who names the group.
+
+    Near copies share most of their keys, and would be compared once for each. As it is, the keys
+    with the same least holder make one group, which loses no pair and adds few.
     """
-    buckets = postings // _POSTINGS_PER_BUCKET + rows.sparkSession.sparkContext.defaultParallelism
 
     def deal(chunk: pa.RecordBatch) -> Columns:
-        keys, members = post(chunk)
-        order = np.argsort(keys)
-        first = run_starts(keys[order])
-        once, shared = order[first], order[in_long_runs(first)]
-        homes = bucket_of(keys[once], buckets)
-        starts = np.flatnonzero(run_starts(homes))
-        offsets = np.append(starts, [len(once), len(once) + len(shared)])
-        order = np.concatenate([once, shared])
-        return {
-            "bucket": np.append(homes[starts], members.sum() % buckets),
-            "shared": np.arange(len(starts) + 1) == len(starts),
-            "keys": binary_rows(keys[order], offsets),
-            "members": binary_rows(members[order], offsets),
-        }
-
-    def sift(cells: pa.Table) -> Columns:
-        keys, offsets = flatten(cells["keys"].combine_chunks(), np.int64)
-        members, _ = flatten(cells["members"].combine_chunks(), np.int64)
-        shared = np.repeat(cells["shared"].to_numpy(), np.diff(offsets))
-        order = np.argsort(keys)
-        shared[order[in_long_runs(run_starts(keys[order]))]] = True
-        return {"key": keys[shared], "member": members[shared]}
-
-    cells = map_chunks(rows, deal, "bucket bigint, shared boolean, keys binary, members binary")
-    return map_groups(cells.groupBy("bucket"), sift, "key bigint, member bigint")
+        return _deal(*post(chunk), buckets)
+
+    buckets = postings // _POSTINGS_PER_BUCKET + rows.sparkSession.sparkContext.defaultParallelism
+    cell = "origin bigint, keys binary, members binary"
+    # A task that is run again must cut the same chunks, in whatever order its rows arrive.
+    ordered = rows.sortWithinPartitions(rows.columns)
+    dealt = map_chunks(ordered, deal, f"{cell}, bucket bigint, local boolean")
+    answered = map_groups(dealt.groupBy("bucket"), _answer, cell)
+    named = map_groups(answered.groupBy("origin"), _name_groups, "group bigint, member bigint")
+    return named.distinct()
+
+
+def _by_key(keys: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the order by key and, in that order, where each key starts and its least member."""
+    order = np.argsort(keys)
+    first = run_starts(keys[order])
+    least = np.minimum.reduceat(members[order], np.flatnonzero(first))
+    return order, first, least[np.cumsum(first) - 1]
+
+
+def _unpacked(cells: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys, offsets = flatten(cells["keys"].combine_chunks(), np.uint64)
+    return keys, flatten(cells["members"].combine_chunks(), np.int64)[0], offsets
+
+
+def _deal(keys: np.ndarray, members: np.ndarray, buckets: int) -> Columns:
+    """Pack a chunk's keys by bucket. One more cell keeps all holders of its `local` repeats."""
+    order, first, least = _by_key(keys, members)
+    distinct, repeats = keys[order[first]], order[in_long_runs(first)]
+    homes, origin = bucket_of(distinct, buckets), distinct.view(np.int64).sum()
+    starts = np.flatnonzero(run_starts(homes))
+    offsets = np.append(starts, [len(distinct), len(distinct) + len(repeats)])
+    return {
+        "origin": np.full(len(starts) + 1, origin),
+        "keys": binary_rows(np.concatenate([distinct, keys[repeats]]), offsets),
+        "members": binary_rows(np.concatenate([least[first], members[repeats]]), offsets),
+        "bucket": np.append(homes[starts], origin % buckets),
+        "local": np.arange(len(starts) + 1) == len(starts),
+    }
+
+
+def _answer(cells: pa.Table) -> Columns:
+    """Send back each posting whose key is shared, along with that of the key's least holder."""
+    keys, members, offsets = _unpacked(cells)
+    order, first, least = _by_key(keys, members)
+    shared = np.repeat(cells["local"].to_numpy(), np.diff(offsets))
+    shared[order[in_long_runs(first)]] = True
+    pairs = np.column_stack([members, members])
+    pairs[order, 1] = least
+    offsets = 2 * offsets_of(row_sums(shared, offsets))
+    return {
+        "origin": cells["origin"].to_numpy(),
+        "keys": binary_rows(np.repeat(keys[shared], 2), offsets),
+        "members": binary_rows(pairs[shared].ravel(), offsets),
+    }
+
+
+def _name_groups(cells: pa.Table) -> Columns:
+    keys, members, _ = _unpacked(cells)
+    order, _, least = _by_key(keys, members)
+    return _distinct(pa.table({"group": least, "member": members[order]}))
+
+
+def _distinct(rows: pa.Table) -> Columns:
+    unique = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+    return {name: unique[name].to_numpy() for name in rows.column_names}
 
 
 def link_within_groups(
@@ -183,8 +225,8 @@ def _link_tiles(
             roots = _sweep(chunk["tile"].to_numpy(), slots, matcher(chunk["payload"]))
             links = _stars(nodes, roots)
             yield {**links, "crowd": pa.nulls(len(links["node"]))}
-            rows = pa.table({"crowd": chunk["crowd"], "root": nodes[roots[slots]]}).drop_null()
-            parts = rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_pydict()
+            rooted = pa.table({"crowd": chunk["crowd"], "root": nodes[roots[slots]]})
+            parts = _distinct(rooted.drop_null())
             yield {"node": parts["root"], "component": parts["root"], "crowd": parts["crowd"]}
 
     dealt = tiles.repartition("tile").sortWithinPartitions("tile")

@@ -31,7 +31,7 @@ from smeltery.llm.arrays import (
     runs,
 )
 from smeltery.llm.documents import DOC, doc_key, keyed_rows, whole_text
-from smeltery.llm.linking import PairTest, TaskSizes, link_within_groups, shared_keys
+from smeltery.llm.linking import PairTest, TaskSizes, groups_sharing_keys, link_within_groups
 from smeltery.llm.tasks import Columns, map_chunks
 from smeltery.llm.words import split_words
 from smeltery.llm.workspace import Workspace, workspace
@@ -133,9 +133,9 @@ def hamming_components(
     signatures: DataFrame, index: HammingIndex, space: Workspace, sizes: TaskSizes = TaskSizes()
 ) -> DataFrame:
     """Connect stored rows of `node` and `signature` that lie within the radius of each other."""
-    shared = shared_keys(signatures, index.postings, signatures.count() * len(index.variants))
-    payloads = signatures.withColumnRenamed("signature", "payload")
-    members = lookup(shared.toDF("group", "node"), payloads, ["node"])
+    postings = signatures.count() * len(index.variants)
+    groups = groups_sharing_keys(signatures, index.postings, postings).toDF("group", "node")
+    members = lookup(groups, signatures.withColumnRenamed("signature", "payload"), ["node"])
     return link_within_groups(members, index.matcher, space, sizes)
 
 

@@ -1,12 +1,13 @@
 """Linking within groups is exact at any task size, and gives no task a crowd whole."""
 
 import random
+from itertools import groupby
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.llm.linking import TaskSizes, link_within_groups
+from smeltery.llm.linking import TaskSizes, groups_sharing_keys, link_within_groups
 from smeltery.llm.workspace import workspace
 from smeltery.runtime.literals import literal_rows
 from tests.llm.corpus import classes
@@ -45,6 +46,21 @@ def test_matches_all_pairs(spark, sizes):
     assert sorted(found) == [item for item in expected.items() if item[1] in linked]
 
 
+def test_keys_with_much_the_same_holders_make_few_groups_and_part_nobody(spark):
+    chance = random.Random(1)
+    holders = [*(set(chance.sample(range(100), 70)) for _ in range(100)), {100, 101}]
+    rows = [(key, node) for key, nodes in enumerate([*holders, {102}]) for node in nodes]
+    postings = literal_rows(spark, rows, "key bigint, node bigint").repartition(3, "node")
+    found = groups_sharing_keys(
+        postings.withColumn("key", F.xxhash64("key")),
+        lambda chunk: (chunk["key"].to_numpy().view(np.uint64), chunk["node"].to_numpy()),
+        len(rows),
+    ).collect()
+    groups = [{row.member for row in same} for _, same in groupby(sorted(found), lambda r: r.group)]
+    assert all(any(nodes <= group for group in groups) for nodes in holders)
+    assert {100, 101} in groups and {102} not in groups and len(found) < len(rows) / 5
+
+
 def test_a_crowd_is_split_and_takes_linear_work(spark):
     payload = F.when(F.col("id") < 20_000, F.col("id") % 3).otherwise(F.col("id") * 5)
     members = spark.range(20_003).select(
