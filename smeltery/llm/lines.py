@@ -2,6 +2,8 @@
 
 Near lines are found as in Li et al., "Pass-Join" (2011). A line that allows t edits is cut into
 t + 1 segments, of which any line within t edits must contain one, close to its original place.
+That holds wherever the cuts lie. They are even at first; where many lines share a segment, as those
+made from one template do, they are cut again at the places where they differ.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,6 +26,13 @@ from smeltery.runtime.scratch import materialize
 _FINGERPRINT = ["line_hash", "line_check"]
 _HISTOGRAM_BINS = 32
 _LOOKUP = 1 << 62
+_SHARES = 12
+
+# Hashed keys, and the member who posts each.
+type Postings = tuple[np.ndarray, np.ndarray]
+
+# Gives the bounds of some rows' segments, from their numbers, a length each and a segment count.
+type Cutter = Callable[[np.ndarray, np.ndarray, int], list[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -68,7 +77,8 @@ def find_repeated_lines(
             .withColumn("node", F.monotonically_increasing_id())
         )
         candidates = _candidates(lines, line_count, distinct, allowance, space)
-        classes = link_within_groups(candidates, partial(_matcher, allowance), space, sizes)
+        matcher, recut = partial(_matcher, allowance), partial(recut_crowds, allowance, space)
+        classes = link_within_groups(candidates, matcher, space, sizes, recut)
         repeated = space.store(
             lookup(distinct, classes, ["node"], "left")
             .where("copies > 1 OR component IS NOT NULL")
@@ -143,17 +153,9 @@ def _candidates(
     space: Workspace,
 ) -> DataFrame:
     """Group the distinct lines by the segments that one of them has and another one looks up."""
-    most = allowance.max_edits
-    per_line = sum(1 for gap in range(most + 1) for _ in _selections(most, gap))
-    groups = groups_sharing_keys(
-        lines.select("line_hash", "line"), partial(_postings, allowance), line_count * per_line
-    )
-    # Where even the least member only looks a segment up, no line is indexed under it.
-    hits = space.store(
-        groups.where(F.col("group") < _LOOKUP)
-        .select("group", (F.col("member") % _LOOKUP).alias("line_hash"))
-        .distinct()
-    )
+    posting = lines.select("line_hash", "line")
+    hits = _hits(posting, line_count, partial(_even_postings, allowance), allowance)
+    hits = space.store(hits.toDF("group", "line_hash"))
     wanted = lookup(distinct, hits.select("line_hash"), ["line_hash"], "semi")
     texts = lines.select("doc", "line_no", F.col("line").alias("payload")).join(
         wanted.select("first.*", "line_hash", "node"), ["doc", "line_no"]
@@ -161,6 +163,51 @@ def _candidates(
     return lookup(hits, texts, ["line_hash"]).select("group", "node", "payload")
 
 
+def recut_crowds(allowance: EditAllowance, space: Workspace, crowds: DataFrame) -> DataFrame:
+    """Split each `group` of lines by segments that get equal shares of what varies within it.
+
+    Rows come and go as `group`, `node` and the line as `payload`. Near lines stay together.
+    """
+    lines, line_count = space.store_counted(lookup(crowds, _variety_marks(crowds), ["group"]))
+    hits = _hits(lines, line_count, partial(_marked_postings, allowance), allowance)
+    payloads = crowds.select("node", "payload").distinct()
+    return lookup(hits.toDF("group", "node"), payloads, ["node"])
+
+
+def _variety_marks(crowds: DataFrame) -> DataFrame:
+    """Return the places, `marks`, that part each group's collision entropy into equal shares."""
+    entropy = F.log(F.sum("count") ** 2 / F.sum(F.col("count") ** 2))
+    shares = [share / _SHARES for share in range(_SHARES)]
+    return (
+        crowds.select("group", F.posexplode(F.split("payload", "")).alias("place", "character"))
+        .groupBy("group", "place", "character")
+        .count()
+        .groupBy("group", "place")
+        .agg((F.ceil(1e6 * entropy) + 1).alias("weight"))
+        .withColumn("edge", F.explode(F.array("place", F.col("place") + 1)))
+        .groupBy("group")
+        .agg(F.percentile("edge", shares, F.col("weight")).cast("array<bigint>").alias("marks"))
+    )
+
+
+def _hits(
+    lines: DataFrame,
+    line_count: int,
+    post: Callable[[pa.RecordBatch], Postings],
+    allowance: EditAllowance,
+) -> DataFrame:
+    """Return a `group` for each segment that is found, with the id of each line that posted it."""
+    most = allowance.max_edits
+    per_line = sum(1 for gap in range(most + 1) for _ in _selections(most, gap))
+    # Where even the least member only looks a segment up, no line is indexed under it.
+    return (
+        groups_sharing_keys(lines, post, line_count * per_line)
+        .where(F.col("group") < _LOOKUP)
+        .select("group", (F.col("member") % _LOOKUP).alias("member"))
+        .distinct()
+    )
+
+
 def _selections(edits: int, gap: int) -> Iterator[tuple[int, int]]:
     """Yield each segment with each shift at which a line that is `gap` longer looks for it.
 
@@ -185,26 +232,49 @@ def _substring_hasher(codes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], n
     return lambda starts, ends: (sums[ends] - sums[starts]) * powers[len(codes) - starts] * undo
 
 
-def _postings(allowance: EditAllowance, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _even_postings(allowance: EditAllowance, chunk: pa.RecordBatch) -> Postings:
+    def cut(rows: np.ndarray, length: np.ndarray, segments: int) -> list[np.ndarray]:
+        return [number * length // segments for number in range(segments + 1)]
+
+    hashes, rows = np.unique(chunk["line_hash"].to_numpy(), return_index=True)
+    return _postings(allowance, chunk["line"].take(rows), hashes, np.zeros_like(hashes), cut)
+
+
+def _marked_postings(allowance: EditAllowance, chunk: pa.RecordBatch) -> Postings:
+    def cut(rows: np.ndarray, length: np.ndarray, segments: int) -> list[np.ndarray]:
+        # A character is left for each segment on either side, so no shift runs off the line.
+        inner = [
+            np.clip(marks[rows, number * _SHARES // segments], number, length - segments + number)
+            for number in range(1, segments)
+        ]
+        return [np.zeros_like(length), *inner, length]
+
+    marks = chunk["marks"].flatten().to_numpy().reshape(-1, _SHARES)
+    nodes, groups = chunk["node"].to_numpy(), chunk["group"].to_numpy()
+    return _postings(allowance, chunk["payload"], nodes, groups, cut)
+
+
+def _postings(
+    allowance: EditAllowance, lines: pa.Array, ids: np.ndarray, scopes: np.ndarray, cut: Cutter
+) -> Postings:
     """Return the keys under which each line is indexed, and those that it looks up.
 
-    A key stands for a line length, a segment number and the segment's text. A member is the line's
-    hash, plus `_LOOKUP` unless the segment is the line's own.
+    A key stands for a scope, a line length, a segment number and the segment's text. A member is
+    the line's id, plus `_LOOKUP` unless the segment is the line's own.
     """
-    hashes, rows = np.unique(chunk["line_hash"].to_numpy(), return_index=True)
-    codes, offsets = _code_points(python_values(chunk["line"].take(rows)))
+    codes, offsets = _code_points(python_values(lines))
     hash_of, lengths = _substring_hasher(codes), np.diff(offsets)
     keys, members = [], []
     for edits in range(1, allowance.max_edits + 1):
         for gap in range(edits + 1):
             chosen = np.flatnonzero(allowance.edits(lengths - gap) == edits)
             length = lengths[chosen] - gap
-            cuts = [offsets[chosen] + cut * length // (edits + 1) for cut in range(edits + 2)]
+            cuts = [offsets[chosen] + place for place in cut(chosen, length, edits + 1)]
+            first_index = scopes[chosen] + length * (allowance.max_edits + 1)
             for segment, shift in _selections(edits, gap):
-                index = (length * (allowance.max_edits + 1) + segment).view(np.uint64)
                 text = hash_of(cuts[segment] + shift, cuts[segment + 1] + shift)
-                keys.append(mix(mix(text) + index))
-                members.append(hashes[chosen] + (_LOOKUP if gap or shift else 0))
+                keys.append(mix(mix(text) + (first_index + segment).view(np.uint64)))
+                members.append(ids[chosen] + (_LOOKUP if gap or shift else 0))
     return np.concatenate(keys), np.concatenate(members)
 
 

@@ -17,24 +17,34 @@ from smeltery.llm.arrays import binary_rows, flatten, in_long_runs, offsets_of,
 from smeltery.llm.tasks import Columns, map_chunks, map_groups, map_partitions, whole_groups
 from smeltery.llm.workspace import Workspace
 from smeltery.operators.graphs import connected_components
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import lookup, stack
 
 _POSTINGS_PER_BUCKET = 1 << 20
 _BRIDGE_ONE_IN = 8
 _LINKS = "node bigint, component bigint"
 
+# A test that only screens is cheap, so a crowd must be this much larger before it is spared one.
+_SCREENING_FACTOR = 8
+
 # Tells for pairs of rows, given by number, whether they match. A matcher makes one from payloads.
 type PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 type Matcher = Callable[[pa.Array], PairTest]
 
+# Puts rows of `group`, `node` and `payload` into smaller groups that part no matching pair.
+type Regrouping = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class TaskSizes:
-    """How much one task takes on at a time. Results do not depend on these."""
+    """How much one task takes on at a time. No choice of these loses a link.
+
+    A crowd is regrouped if its unlinked members fill more than `stray_blocks` blocks.
+    """
 
     block_rows: int = 512
     block_bytes: int = 2 << 20
     links: int = 1 << 20
+    stray_blocks: int = 4
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -128,7 +138,12 @@ def _distinct(rows: pa.Table) -> Columns:
 
 
 def link_within_groups(
-    members: DataFrame, matcher: Matcher, space: Workspace, sizes: TaskSizes = TaskSizes()
+    members: DataFrame,
+    matcher: Matcher,
+    space: Workspace,
+    sizes: TaskSizes = TaskSizes(),
+    regroup: Regrouping | None = None,
+    screening: bool = False,
 ) -> DataFrame:
     """Given rows of `group`, `node` and `payload`, link the nodes of a group whose payloads match.
 
@@ -137,8 +152,17 @@ def link_within_groups(
     A large group, a crowd, is first cut into blocks, with some members in two of them as bridges.
     For near copies that settles almost everything in linear time. In a crowd that is still in
     several components, whatever lies outside the main one then meets every block, so no link is
-    lost. That step is quadratic in the worst case, but spread over tasks of bounded size.
+    lost. That step is quadratic in these strays, so a crowd with many, as a common template makes,
+    is first broken up by `regroup`. What no regrouping helps is spread over tasks of bounded size.
+
+    With `screening`, a stricter test is to follow, so components may be too large but never too
+    small. A crowd with very many strays is then passed on whole, as one component.
     """
+
+    def regrouped(crowded: DataFrame) -> DataFrame:
+        finer = regroup(crowded.select("group", "node", "payload"))
+        return _with_component(finer.withColumn("load", load), found)
+
     load = F.greatest(F.octet_length("payload"), F.lit(sizes.block_bytes // sizes.block_rows))
     members = space.store(members.withColumn("load", load))
     totals = members.groupBy("group").agg(_blocks(F.sum("load"), sizes).alias("blocks"))
@@ -150,9 +174,15 @@ def link_within_groups(
         crowds, crowd_count = space.store_counted(_still_divided(block_roots, found))
     if crowd_count:
         rest = space.store(_with_component(lookup(members, crowds, ["group"], "semi"), found))
+        if screening:
+            presumed, link_count = space.store_counted(_presumed_links(rest, sizes))
+            if link_count:
+                found = space.store(_merge(found, _components(presumed, link_count, space, sizes)))
+                rest = space.store(_with_component(rest.drop("component"), found))
+        if regroup:
+            rest = _broken_up(rest, regrouped, space, sizes)
         merged, _ = _link_tiles(_stray_tiles(rest, sizes), matcher, space, sizes)
-        moved = lookup(found, merged.toDF("component", "merged"), ["component"], "left")
-        found = space.store(merged.union(moved.select("node", F.coalesce("merged", "component"))))
+        found = space.store(_merge(found, merged))
     return found.union(found.select(F.col("component").alias("node"), "component").distinct())
 
 
@@ -161,6 +191,23 @@ def _with_component(rows: DataFrame, found: DataFrame) -> DataFrame:
     return known.withColumn("component", F.coalesce("component", "node"))
 
 
+def _merge(found: DataFrame, merged: DataFrame) -> DataFrame:
+    """Move the nodes of `found` along with their components, which are the nodes of `merged`."""
+    moved = lookup(found, merged.toDF("component", "merged"), ["component"], "left")
+    return merged.union(moved.select("node", F.coalesce("merged", "component")))
+
+
+def _presumed_links(members: DataFrame, sizes: TaskSizes) -> DataFrame:
+    """Link each component of the largest divided crowds to its crowd's main one, untested."""
+    too_many = F.col("stray_blocks") > _SCREENING_FACTOR * sizes.stray_blocks
+    return (
+        lookup(members, _shapes(members, sizes).where(too_many), ["group"])
+        .where("component != main")
+        .selectExpr("component AS node", "main AS component")
+        .distinct()
+    )
+
+
 def _still_divided(block_roots: DataFrame, found: DataFrame) -> DataFrame:
     """Tell from a few rows per block, not from all members, which crowds are still divided."""
     divided = (F.min("component") < F.max("component")).alias("divided")
@@ -184,9 +231,32 @@ def _block_tiles(members: DataFrame) -> DataFrame:
     return placed.select(F.xxhash64("group", "block").alias("tile"), "node", "payload", crowd)
 
 
-def _stray_tiles(members: DataFrame, sizes: TaskSizes) -> DataFrame:
-    """Pair each block of strays with each block of its group. Components stand in for nodes."""
-    shapes = (
+def _broken_up(
+    members: DataFrame, regroup: Regrouping, space: Workspace, sizes: TaskSizes
+) -> DataFrame:
+    """Regroup the crowds with many strays, for as long as that at least halves their tiles."""
+
+    def costly(rows: DataFrame) -> tuple[DataFrame, int]:
+        shapes = _shapes(rows, sizes).where(F.col("stray_blocks") > sizes.stray_blocks)
+        tiles = F.expr("coalesce(sum(stray_blocks * (stray_blocks + main_blocks)), 0)")
+        return space.store_measured(shapes, tiles)
+
+    cheap = []
+    crowds, cost = costly(members)
+    while cost:
+        finer = regroup(space.store(lookup(members, crowds, ["group"], "semi")))
+        finer = space.store(finer.withColumn("group", F.xxhash64(F.lit(len(cheap)), "group")))
+        finer_crowds, finer_cost = costly(finer)
+        if 2 * finer_cost > cost:
+            break
+        cheap.append(lookup(members, crowds, ["group"], "anti"))
+        members, crowds, cost = finer, finer_crowds, finer_cost
+    return stack([*cheap, members])
+
+
+def _shapes(members: DataFrame, sizes: TaskSizes) -> DataFrame:
+    """Return each divided group's `main` component, and the blocks that it and the rest fill."""
+    return (
         members.groupBy("group", "component")
         .agg(F.sum("load").alias("load"))
         .groupBy("group")
@@ -199,12 +269,16 @@ def _stray_tiles(members: DataFrame, sizes: TaskSizes) -> DataFrame:
             _blocks(F.col("total") - F.col("main.load"), sizes).alias("stray_blocks"),
         )
     )
+
+
+def _stray_tiles(members: DataFrame, sizes: TaskSizes) -> DataFrame:
+    """Pair each block of strays with each block of its group. Components stand in for nodes."""
     strays, in_main = F.col("stray_blocks"), F.col("component") == F.col("main")
     block = F.when(in_main, strays + _draw("rest", "main_blocks")).otherwise(_draw("rest", strays))
     partners = F.when(in_main, strays).otherwise(strays + F.col("main_blocks"))
     tile = F.xxhash64("group", F.least(block, "partner"), F.greatest(block, "partner"))
     return (
-        lookup(members, shapes, ["group"])
+        lookup(members, _shapes(members, sizes), ["group"])
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(tile.alias("tile"), F.col("component").alias("node"), "payload")
         .withColumn("crowd", F.lit(None).cast("bigint"))

@@ -5,6 +5,9 @@ that differ. Following Norouzi et al., "Fast Search in Hamming Space with Multi-
 (2012), signatures are cut into so many chunks that two within the radius must agree in one chunk
 but for a few errors. Indexing each chunk with every choice of those errors blanked out finds all
 such pairs. The links themselves are then decided on the documents' full shingle sets.
+
+Pages of one template have similar signatures without being near duplicates. Where they are very
+many, the check on full sets first tells them apart by their rarest shingles, which loses no link.
 """
 
 import math
@@ -15,7 +18,7 @@ from itertools import accumulate, combinations, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import (
@@ -132,11 +135,56 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def hamming_components(
     signatures: DataFrame, index: HammingIndex, space: Workspace, sizes: TaskSizes = TaskSizes()
 ) -> DataFrame:
-    """Connect stored rows of `node` and `signature` that lie within the radius of each other."""
+    """Connect all stored rows of `node` and `signature` that lie within the radius of each other.
+
+    A very large crowd that shares a chunk stays together too, since sifting it would be quadratic.
+    """
     postings = signatures.count() * len(index.variants)
     groups = groups_sharing_keys(signatures, index.postings, postings).toDF("group", "node")
     members = lookup(groups, signatures.withColumnRenamed("signature", "payload"), ["node"])
-    return link_within_groups(members, index.matcher, space, sizes)
+    return link_within_groups(members, index.matcher, space, sizes, screening=True)
+
+
+def split_by_rare_shingles(
+    similarity: Similarity, space: Workspace, crowds: DataFrame
+) -> DataFrame:
+    """Split each `group` of texts by the prefix filter of Xiao et al., "PPJoin" (2008).
+
+    Rows come and go as `group`, `node` and the text as `payload`. With shingles ordered by their
+    frequency in the group, two similar sets share one that lies in a short prefix of the smaller
+    set and in a longer prefix of the other.
+    """
+
+    def explode(chunk: pa.RecordBatch) -> Columns:
+        shingles, offsets = _shingle_sets(chunk["payload"], similarity.shingle_words)
+        groups, owners = chunk["group"].to_numpy(), owners_of(offsets)
+        return {
+            "group": groups[owners],
+            "node": chunk["node"].to_numpy()[owners],
+            "size": np.diff(offsets)[owners],
+            "key": (shingles + mix(groups.astype(np.uint64))[owners]).view(np.int64),
+        }
+
+    def in_prefix(shared: int, of: int) -> Column:
+        """Tell if a shingle can be the first in common, when `shared` in `of` must be common."""
+        return of * (F.col("size") - F.col("rank") + 1) >= shared * F.col("size")
+
+    percent, schema = similarity.percent, "group bigint, node bigint, size bigint, key bigint"
+    held = space.store(map_chunks(crowds, explode, schema))
+    rarest_first = Window.partitionBy("group", "node").orderBy("count", "key")
+    prefixes = space.store(
+        lookup(held, held.groupBy("key").count(), ["key"])
+        .withColumn("rank", F.row_number().over(rarest_first))
+        .where(in_prefix(percent, 100) & (F.col("count") > 1))
+        .select("key", "node", in_prefix(2 * percent, 100 + percent).alias("short"))
+    )
+    names = (
+        prefixes.groupBy("key")
+        .agg(F.min("node").alias("group"), (F.bool_or("short") & (F.count("*") > 1)).alias("met"))
+        .where("met")
+    )
+    members = lookup(prefixes, names, ["key"]).select("group", "node").distinct()
+    return lookup(members, crowds.select("node", "payload").distinct(), ["node"])
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity, sizes: TaskSizes) -> DataFrame:
@@ -155,7 +203,9 @@ def _verdicts(docs: DataFrame, similarity: Similarity, sizes: TaskSizes) -> Data
         suspects = texts.join(sets.select("node", "doc").join(close, "node"), "doc").selectExpr(
             "component AS group", "node", "text AS payload"
         )
-        linked = link_within_groups(suspects, partial(_jaccard_matcher, similarity), space, sizes)
+        matcher = partial(_jaccard_matcher, similarity)
+        split = partial(split_by_rare_shingles, similarity, space)
+        linked = link_within_groups(suspects, matcher, space, sizes, split)
 
         members = space.store(
             lookup(sets, linked, ["node"], "left").selectExpr(

@@ -3,7 +3,7 @@
 import random
 import re
 from collections.abc import Callable, Hashable, Iterable, Sequence
-from itertools import combinations
+from itertools import combinations, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +64,13 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def pairs_within_groups(members: DataFrame) -> set[tuple[int, int]]:
+    """Return the ascending pairs of `node` values that share a `group`."""
+    rows = sorted(members.select("group", "node").collect())
+    groups = ([row.node for row in same] for _, same in groupby(rows, lambda row: row.group))
+    return {pair for nodes in groups for pair in combinations(nodes, 2)}
+
+
 def classes[T: Hashable](items: Sequence[T], linked: Callable[[T, T], bool]) -> dict[T, T]:
     """Compare all pairs, and map each item to the first one that it is connected to."""
     leader = {item: item for item in items}

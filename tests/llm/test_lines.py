@@ -1,16 +1,19 @@
 """Line deduplication against comparing all pairs of lines."""
 
 import random
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from smeltery.llm.edit_distance import bounded_edit_distance
-from smeltery.llm.lines import EditAllowance, dedup_lines, drop_repeated_lines
+from smeltery.llm.lines import EditAllowance, dedup_lines, drop_repeated_lines, recut_crowds
 from smeltery.llm.linking import TaskSizes
+from smeltery.llm.workspace import workspace
+from smeltery.runtime.literals import literal_rows
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import classes, documents, odd_documents, prose, words_of
+from tests.llm.corpus import classes, documents, odd_documents, pairs_within_groups, prose, words_of
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -73,6 +76,54 @@ def test_matches_all_pairs(spark, allowance, sizes):
         assert row.n_lines == sum(lines[place] in leader for place in places)
 
 
+def templated_lines(count: int) -> list[str]:
+    """Return distinct lines that differ only in a made-up reference, and mistyped copies."""
+    chance = random.Random(1)
+    lines = [
+        f"Thank you for your order, whose reference is {chance.randbytes(8).hex()}. Call again."
+        for _ in range(count)
+    ]
+    copies = [mistyped(line, chance.randint(1, 4), chance) for line in lines[::3]]
+    return list(dict.fromkeys(lines + copies))
+
+
+def within(allowance: EditAllowance, first: str, second: str) -> bool:
+    edits = int(allowance.edits(min(len(first), len(second))))
+    return bounded_edit_distance(first, second, edits) <= edits
+
+
+def recut_pairs(spark, allowance: EditAllowance, lines: list[str]) -> tuple[set, set]:
+    """Return the pairs of lines that are near, and those that still meet after a recut."""
+    rows = [(7, node, line) for node, line in enumerate(lines)]
+    crowd = literal_rows(spark, rows, "group bigint, node bigint, payload string").repartition(3)
+    with workspace(spark, "test") as space:
+        together = pairs_within_groups(recut_crowds(allowance, space, crowd))
+    pairs = combinations(range(len(lines)), 2)
+    return {(a, b) for a, b in pairs if within(allowance, lines[a], lines[b])}, together
+
+
+def test_recutting_leaves_few_pairs_of_templated_lines_but_all_near_ones(spark):
+    near, together = recut_pairs(spark, EditAllowance(), templated_lines(300))
+    assert near and near <= together and len(together) < 1000
+
+
+@pytest.mark.parametrize("allowance", [EditAllowance(3, 2), EditAllowance(13, 2)])
+def test_recutting_parts_no_near_lines_when_the_cuts_coincide(spark, allowance):
+    chance = random.Random(1)
+    lines = ["x" * 27 + chr(0x4E00 + number) for number in range(100)]
+    lines += [mistyped("x" * chance.randrange(2, 30), 2, chance) or "x" for _ in range(10)]
+    near, together = recut_pairs(spark, allowance, list(dict.fromkeys(lines)))
+    assert near and near <= together
+
+
+def test_templated_lines_match_all_pairs(spark):
+    lines, sizes = templated_lines(150), TaskSizes(block_rows=8)
+    leader = classes(lines, lambda first, second: within(EditAllowance(), first, second))
+    result = dedup_lines(documents(spark, enumerate(lines)), sizes=sizes)
+    kept_in = result.selectExpr("doc_id", "coalesce(get(removed, 0).kept_doc_id, doc_id) AS kept")
+    assert_same_rows(kept_in, [(n, lines.index(leader[line])) for n, line in enumerate(lines)])
+
+
 def test_filter_on_odd_documents(spark):
     long_copy = (9010, "y" + "x" * 199_998 + "y")
     partly_new = (9011, f"{prose(9005, 70)}\n\nnew")

@@ -1,6 +1,7 @@
 """Near-duplicate groups against comparing all pairs of shingle sets."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,12 @@ from smeltery.llm.near_duplicates import (
     Similarity,
     drop_near_duplicates,
     find_near_duplicates,
+    split_by_rare_shingles,
 )
+from smeltery.llm.workspace import workspace
+from smeltery.runtime.literals import literal_rows
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import classes, documents, odd_documents, prose, words_of
+from tests.llm.corpus import classes, documents, odd_documents, pairs_within_groups, prose, words_of
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -64,6 +68,38 @@ def test_matches_all_pairs(spark, similarity, sizes):
     assert_same_rows(found, [(n, len(sets[n]), first, first == n) for n, first in leader.items()])
 
 
+def templated_pages(count: int, own_words: int) -> list[str]:
+    """Return pages that share 100 words, near copies of some, and a pair right at the threshold."""
+    pages = [f"{prose(0, 100)} {prose(seed, own_words)}" for seed in range(1, count + 1)]
+    copies = [f"{page} {prose(-1000 - n, n)}" for n, page in enumerate(pages[:40], 1)]
+    return pages + copies + [" ".join(map(str, range(4 + size))) for size in (8, 10)]
+
+
+def similar_pairs(texts: list[str]) -> set[tuple[int, int]]:
+    sets = [shingles(text, 5) for text in texts]
+    pairs = combinations(range(len(texts)), 2)
+    return {(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+
+
+def test_rare_shingles_part_the_pages_of_a_template_but_no_similar_ones(spark):
+    texts = templated_pages(200, own_words=15)
+    rows = [(7, node, text) for node, text in enumerate(texts)]
+    crowd = literal_rows(spark, rows, "group bigint, node bigint, payload string").repartition(3)
+    with workspace(spark, "test") as space:
+        together = pairs_within_groups(split_by_rare_shingles(Similarity(), space, crowd))
+    assert {(240, 241)} < similar_pairs(texts) <= together and len(together) < len(texts)
+
+
+@pytest.mark.parametrize("own_words", [15, 35])
+def test_templated_pages_match_all_pairs(spark, own_words):
+    texts = templated_pages(150, own_words)
+    linked = similar_pairs(texts)
+    leader = classes(range(len(texts)), lambda *pair: pair in linked)
+    sizes = TaskSizes(block_rows=8, stray_blocks=1)
+    found = find_near_duplicates(documents(spark, enumerate(texts)), sizes=sizes)
+    assert_same_rows(found.select("doc_id", "component_id"), list(leader.items()))
+
+
 def test_filter_on_odd_documents(spark):
     copies = [(9010, dict(odd_documents())[9007] + " more"), (None, prose(9006, 70))]
     docs = documents(spark, odd_documents() + copies)
