@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import list_rows, python_values, row_sums, runs
-from smeltery.llm.documents import doc_id, text_bytes, whole_text
+from smeltery.llm.documents import doc_key, text_bytes, whole_text
 from smeltery.llm.linking import bucket_of
 from smeltery.llm.tasks import Columns, map_chunks, map_cogroups, map_groups
 from smeltery.llm.words import Words, split_terms
-from smeltery.llm.workspace import workspace
-from smeltery.operators.joins import stack
+from smeltery.llm.workspace import Workspace, workspace
+from smeltery.operators.joins import lookup, stack
 from smeltery.runtime.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
@@ -29,9 +29,10 @@ BLOCK_BYTES = 4 << 20
 # The key of the n-gram without words, whose count is the size of the corpus.
 _EMPTY_GRAM = np.zeros(1, np.uint64)
 _PAGE_ENTRIES = 1 << 13
+_COPIES_AT_ONCE = 1 << 14
 
 _COUNTS = "partition bigint, keys binary, counts binary"
-_SCORES = "doc_id bigint, n_words bigint, log10_score double, matches array<bigint>"
+_SCORES = "doc_id bigint, copies bigint, n_words bigint, log10_score double, matches array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -99,13 +100,32 @@ def score_documents(
             counts = count_ngrams(docs, order, min_count=2, block_bytes=block_bytes)
             counts = replace(counts, pages=space.store(counts.pages))
         blocks = counts.partitions if held_out else _blocks(docs, block_bytes)
-        texts = docs.select(doc_id(), whole_text()).withColumn(
+        texts = _distinct_texts(docs, space).withColumn(
             "block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
         )
         turns = [texts.where(F.col("block") % passes == turn) for turn in range(passes)]
         scores = stack([materialize(_score(turn, counts, backoff, held_out)) for turn in turns])
     perplexity = F.pow(10, -F.try_divide("log10_score", "n_words")).alias("perplexity")
-    return scores.select("doc_id", "n_words", "log10_score", perplexity, "matches")
+    return _each_copy(scores).select("doc_id", "n_words", "log10_score", perplexity, "matches")
+
+
+def _distinct_texts(docs: DataFrame, space: Workspace) -> DataFrame:
+    """Return each `doc_id` and `text` once with its `copies`, so that no repeat swells a block."""
+    texts = docs.select(doc_key(), whole_text())
+    copies = texts.groupBy("doc").agg(F.count("*").alias("copies"))
+    repeats, repeat_count = space.store_counted(copies.where("copies > 1"))
+    distinct = texts.withColumn("copies", F.lit(1).cast("bigint"))
+    if repeat_count:
+        repeated = space.store(lookup(texts, repeats, ["doc"]).distinct())
+        distinct = stack([lookup(distinct, repeats, ["doc"], "anti"), repeated])
+    return distinct.select("doc.doc_id", "text", "copies")
+
+
+def _each_copy(rows: DataFrame) -> DataFrame:
+    """Repeat each row `copies` times, in two steps so that no array grows large."""
+    done = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_AT_ONCE)))
+    next_ones = F.sequence(F.lit(1), F.least(F.expr("copies - done"), F.lit(_COPIES_AT_ONCE)))
+    return rows.withColumn("done", done).withColumn("copy", F.explode(next_ones))
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> int:
@@ -188,6 +208,7 @@ def _sum_scores(
     matches = np.bincount(words.owners * (order + 1) + matched, minlength=len(block) * (order + 1))
     return {
         "doc_id": block["doc_id"].combine_chunks(),
+        "copies": block["copies"].combine_chunks(),
         "n_words": words.counts,
         "log10_score": row_sums(scores, words.offsets),
         "matches": list_rows(matches, np.arange(len(block) + 1) * (order + 1)),

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from smeltery.llm.backoff import count_ngrams, score_documents
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, stages_run
 from tests.llm.corpus import documents, odd_documents
 
 _TERM = re.compile(rf"[^\x20\x09-\x0D -‿{re.escape(string.punctuation)}]+")
@@ -83,3 +83,11 @@ def test_scoring_with_the_counts_of_another_corpus(spark):
 def test_nothing_to_learn_from(spark, rows):
     expected = [expected_row(n, text, Counter(), Counter(), 3) for n, text in rows]
     assert_same_rows(score_documents(documents(spark, rows), passes=1), expected)
+
+
+def test_a_row_repeated_very_often_is_scored_once_and_returned_each_time(spark):
+    docs = spark.range(0, 40_000, 1, 4).selectExpr("bigint(NULL) doc_id", "'one two' text")
+    with stages_run(spark) as stages:
+        (row,) = score_documents(docs).groupBy("doc_id", "log10_score").count().collect()
+    assert tuple(row) == (None, pytest.approx(math.log10(0.5)), 40_000)
+    assert max(stage.most_shuffled_rows for stage in stages) < 100
