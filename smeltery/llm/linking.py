@@ -147,7 +147,8 @@ def link_within_groups(
 ) -> DataFrame:
     """Given rows of `group`, `node` and `payload`, link the nodes of a group whose payloads match.
 
-    Returns every linked `node` with its `component`, the least node that it can reach.
+    Returns every linked `node` with its `component`, the least node that it can reach. A repeated
+    row counts once.
 
     A large group, a crowd, is first cut into blocks, with some members in two of them as bridges.
     For near copies that settles almost everything in linear time. In a crowd that is still in
@@ -164,7 +165,7 @@ def link_within_groups(
         return _with_component(finer.withColumn("load", load), found)
 
     load = F.greatest(F.octet_length("payload"), F.lit(sizes.block_bytes // sizes.block_rows))
-    members = space.store(members.withColumn("load", load))
+    members = space.store(members.distinct().withColumn("load", load))
     totals = members.groupBy("group").agg(_blocks(F.sum("load"), sizes).alias("blocks"))
     crowds, crowd_count = space.store_counted(totals.where("blocks > 1"))
 

@@ -71,3 +71,12 @@ def test_a_crowd_is_split_and_takes_linear_work(spark):
         found = link_within_groups(members, neighbours_matcher(1000, tests), space)
         assert found.groupBy("component").count().collect() == [(0, 20_000)]
     assert tests.value < 10 * 20_000
+
+
+def test_a_row_repeated_very_often_fills_no_block(spark):
+    members = spark.range(20_000).selectExpr(
+        "0 AS group", "id % 2 AS node", "string(id % 2) AS payload"
+    )
+    with workspace(spark, "test") as space:
+        found = link_within_groups(members, neighbours_matcher(1), space).collect()
+    assert sorted(found) == [(0, 0), (1, 0)]
