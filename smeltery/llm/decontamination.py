@@ -2,11 +2,13 @@
 
 Every passage of the corpus is compared with the benchmark's passages in a latent semantic space.
 Where the cosine is high, the words around the passage are checked against the item itself.
+A short leak, or one from a large benchmark, can have any cosine. So an exact index of the items'
+words adds every other passage that could meet the rules, and no leak depends on the space.
 """
 
 import math
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial, reduce
 from operator import and_
@@ -20,13 +22,16 @@ from pyspark.sql import functions as F
 from smeltery.llm.documents import DOC, bounded_sample, doc_key, whole_text, without
 from smeltery.llm.latent import (
     PASSAGE_WORDS,
+    STRIDE,
     LatentSpace,
     Passages,
     count_features,
+    features_of,
     fit_latent_space,
     inverse_frequencies,
 )
 from smeltery.llm.tasks import Columns, map_chunks
+from smeltery.llm.word_index import WordIndex, run_hashes, shared_run, shared_words
 from smeltery.llm.words import split_terms
 from smeltery.llm.workspace import Workspace, workspace
 from smeltery.operators.joins import lookup, stack
@@ -42,6 +47,7 @@ class Retrieval:
 
     The space has `rank` dimensions and is fitted on the benchmark and at most `sample_documents` of
     the corpus. The benchmark is searched in blocks of about `block_bytes`, one corpus pass each.
+    Passages below `min_cosine` are left to the word index, so none of these settings loses a leak.
     """
 
     rank: int = 256
@@ -92,11 +98,12 @@ def find_leaks(
         items, item_bytes = steps.store_measured(
             items, F.sum(F.octet_length("text") + F.octet_length("answer"))
         )
-        space = _fit(texts, items, item_bytes or 0, retrieval, steps)
+        idf = inverse_frequencies(count_features(texts)) * (count_features(items) > 0)
+        space = _fit(texts, items, item_bytes or 0, idf, retrieval, steps)
         blocks, leaks = (item_bytes or 0) // retrieval.block_bytes + 1, []
         for block in range(blocks):
             chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block)
-            search = _Search(space, chosen.toArrow(), retrieval.min_cosine, rules)
+            search = _Search(space, idf, chosen.toArrow(), retrieval.min_cosine, rules)
             shared = docs.sparkSession.sparkContext.broadcast(search)
             leaks.append(materialize(map_chunks(texts, partial(_search, shared), schema)))
             shared.destroy()
@@ -134,10 +141,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _fit(
-    texts: DataFrame, items: DataFrame, item_bytes: int, retrieval: Retrieval, steps: Workspace
+    texts: DataFrame,
+    items: DataFrame,
+    item_bytes: int,
+    idf: np.ndarray,
+    retrieval: Retrieval,
+    steps: Workspace,
 ) -> LatentSpace:
     """Fit a space on the benchmark's words. The corpus sample weighs as much as the items."""
-    idf = inverse_frequencies(count_features(texts)) * (count_features(items) > 0)
     sample, sample_bytes = steps.store_measured(
         bounded_sample(texts, retrieval.sample_documents, "doc").repartition("doc"),
         F.sum(F.octet_length("text")),
@@ -164,6 +175,11 @@ class Item:
         for place, word in enumerate(words):
             self._masks[word] = self._masks.get(word, 0) | 1 << place
 
+    def resembles(self, words: list) -> bool:
+        """Tell whether `words` have as much in common with the item as the slightest leak has."""
+        masks = [self._masks[word] for word in words if word in self._masks]
+        return len(masks) >= self._fewest and self.common_subsequence(masks) >= self._fewest
+
     def evidence(self, words: list) -> tuple[float, bool, int, int] | None:
         """Return the common share, whether the answer is there, and the span, if `words` leak."""
         rules = self._rules
@@ -221,9 +237,16 @@ class Item:
 
 
 class _Search:
-    """One block of the benchmark, embedded and ready to be searched for."""
-
-    def __init__(self, space: LatentSpace, items: pa.Table, min_cosine: float, rules: LeakRules):
+    """One block of the benchmark, embedded, indexed and ready to be searched for."""
+
+    def __init__(
+        self,
+        space: LatentSpace,
+        idf: np.ndarray,
+        items: pa.Table,
+        min_cosine: float,
+        rules: LeakRules,
+    ):
         self.space, self.min_cosine, self.rules = space, min_cosine, rules
         self.item_ids = items["item_id"].to_pylist()
         passages = Passages.of(items["text"].combine_chunks())
@@ -232,12 +255,19 @@ class _Search:
         self.words = np.split(passages.hashes, passages.words.offsets[1:-1])
         self.answers = np.split(answers.hashes(), answers.offsets[1:-1])
 
+        share, demands = min(rules.paraphrase_share, rules.copy_share), []
+        for words in self.words:
+            common = max(rules.min_words, math.floor(share * len(words)), 1)
+            window = math.ceil(rules.stretch * len(words))
+            demands.append(shared_words(words, idf[features_of(words)], common, window))
+        self.by_words = WordIndex(demands)
+        self.by_runs = WordIndex([shared_run(words, rules.verbatim_words) for words in self.words])
+
     def item(self, number: int) -> Item:
         return Item(self.words[number].tolist(), self.answers[number].tolist(), self.rules)
 
-    def candidates(self, passages: Passages) -> Iterator[tuple[float, int, int]]:
+    def close_pairs(self, vectors: np.ndarray) -> Iterator[tuple[float, int, int]]:
         """Yield the cosine, passage and item of all pairs that reach the threshold."""
-        vectors = self.space.embed(passages)
         for first in range(0, len(self.queries), _QUERIES_AT_ONCE):
             cosines = vectors @ self.queries[first : first + _QUERIES_AT_ONCE].T
             close = np.flatnonzero(cosines >= self.min_cosine)
@@ -247,15 +277,46 @@ class _Search:
                 cosines.ravel()[close].tolist(), rows.tolist(), items.tolist(), strict=True
             )
 
+    def indexed_pairs(
+        self,
+        passages: Passages,
+        texts: list[np.ndarray],
+        vectors: np.ndarray,
+        item_of: Callable[[int], Item],
+    ) -> Iterator[tuple[float, int, int]]:
+        """Yield the cosine, passage and item of all pairs with a possible leak within reach."""
+        pairs = set()
+        for number, row, start in self._indexed_strides(passages):
+            item, end = item_of(number), start + STRIDE
+            if item.resembles(texts[row][max(start - item.window, 0) : end + item.window].tolist()):
+                first, stop = np.searchsorted(passages.owners, [row, row + 1])
+                bounds = [start - PASSAGE_WORDS - item.reach, end + item.reach]
+                low, high = first + np.searchsorted(passages.starts[first:stop], bounds)
+                pairs.update((passage, number) for passage in range(low, high))
+        for passage, number in pairs:
+            first, stop = np.searchsorted(self.query_items, [number, number + 1])
+            yield float(np.max(self.queries[first:stop] @ vectors[passage])), passage, number
+
+    def _indexed_strides(self, passages: Passages) -> Iterator[tuple[int, int, int]]:
+        """Yield an item, a text and a stride's start. Every leak has a word in such a stride."""
+        words, runs = passages.words, run_hashes(passages.hashes, self.rules.verbatim_words)
+        for index, keys in (self.by_words, passages.hashes), (self.by_runs, runs):
+            for items, places in index.matches(keys):
+                rows = np.searchsorted(words.offsets, places, "right") - 1
+                starts = (places - words.offsets[rows]) // STRIDE * STRIDE
+                yield from set(zip(items.tolist(), rows.tolist(), starts.tolist(), strict=True))
+
 
 def _search(shared: Broadcast, chunk: pa.RecordBatch) -> Columns:
     search: _Search = shared.value
     item_of = cache(search.item)
     passages = Passages.of(chunk["text"])
+    vectors = search.space.embed(passages)
     texts = np.split(passages.hashes, passages.words.offsets[1:-1])
     owners, starts = passages.owners.tolist(), passages.starts.tolist()
+    pairs = [*search.close_pairs(vectors), *search.indexed_pairs(passages, texts, vectors, item_of)]
     leaks = {}
-    for cosine, passage, number in sorted(search.candidates(passages), reverse=True):
+    for cosine, passage, number in sorted(pairs, reverse=True):
         row, item = owners[passage], item_of(number)
         if (row, number) in leaks:
             continue

@@ -49,8 +49,7 @@ class Passages:
         passages = np.where(filled == 1, 1, np.maximum(filled - 1, 0))
         first_strides = offsets_of(passages + (passages > 0))
         strides = np.zeros(first_strides[-1] * STRIDE, np.int32)
-        features = hashes % np.uint64(FEATURES - 1) + np.uint64(1)
-        strides[ranges(first_strides[:-1] * STRIDE, words.counts)] = features
+        strides[ranges(first_strides[:-1] * STRIDE, words.counts)] = features_of(hashes)
         halves = ranges(first_strides[:-1], passages)[:, None] + np.arange(2)
         owners, starts = owners_of(offsets_of(passages)), ranges(0, passages) * STRIDE
         return cls(words, hashes, _distinct(strides.reshape(-1, STRIDE)), halves, owners, starts)
@@ -74,6 +73,11 @@ class LatentSpace:
         return _unit_rows(sums[passages.halves[:, 0]] + sums[passages.halves[:, 1]])
 
 
+def features_of(hashes: np.ndarray) -> np.ndarray:
+    """Return the feature of each hashed word."""
+    return hashes % np.uint64(FEATURES - 1) + np.uint64(1)
+
+
 def count_features(texts: DataFrame) -> np.ndarray:
     """Count the strides that hold each feature, over all texts. Entry 0 counts all strides."""
 

@@ -112,6 +112,37 @@ def test_retrieval_finds_what_checking_every_pair_does(spark):
     assert all(row.contaminated == bool(row.item_ids) for row in flags)
 
 
+def test_slight_leaks_from_a_benchmark_far_larger_than_the_space(spark):
+    items = {n: prose(n, 40) for n in range(4000)}
+
+    # Made-up leaks that just meet a rule: 13 words in a row, or half the words with the answer.
+    def leak(n: int) -> str:
+        words = items[n].split()
+        halved = [word if at % 2 else f"other{at}" for at, word in enumerate(words[:32])]
+        return " ".join(words[n % 27 :][:13] if n % 2 else halved + words[-4:])
+
+    rows = [(n, f"{prose(5000 + n, n)} {leak(n)} {prose(6000 + n, n % 70)}") for n in range(200)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items.items())).collect()
+    assert {(row.doc.doc_id, row.item_id) for row in leaks} == {(n, n) for n, _ in rows}
+
+
+def test_the_word_index_finds_what_checking_every_passage_does(spark):
+    chance = random.Random(2)
+
+    def text(words: int) -> str:
+        return " ".join(chance.choices("abcdefghijkl", range(1, 13), k=words))
+
+    items = [(n, text(chance.randint(6, 30)), text(n % 3)) for n in range(30)]
+    table = literal_rows(spark, items, "item_id bigint, text string, answer string")
+    docs = documents(spark, [(n, text(5 * n)) for n in range(60)])
+    indexed, checked = (
+        find_leaks(docs, table, Retrieval(min_cosine=cosine)).select("doc.doc_id", "item_id")
+        for cosine in (2, -2)
+    )
+    assert 100 < checked.count() < 1500
+    assert_same_rows(indexed, checked)
+
+
 def test_filter_on_odd_documents(spark):
     leak = prose(1, 25)
     leaking = [(None, leak), (1, f"{prose(2, 50_000)} {leak}"), (9005, leak), (9005, leak)]
