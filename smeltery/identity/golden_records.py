@@ -15,7 +15,6 @@ from smeltery.identity.matching import MatchModel
 from smeltery.operators.graphs import connected_components
 from smeltery.operators.joins import lookup, stack
 from smeltery.operators.near_matches import one_edit_pairs
-from smeltery.operators.running import running_sum, with_running
 from smeltery.plans.gold import completed_per_customer
 from smeltery.runtime.scratch import materialize, materialize_measured
 from smeltery.sources.feeds import INGESTED_AT
@@ -25,6 +24,18 @@ _PROFILE = ["address", "name_key"]
 # Strangers agree no more often in a small table than in one of this many profiles.
 _LEAST_POPULATION = 1_000
 
+# A block with more profiles than this is busy, and is searched by keys instead of pair by pair.
+_QUIET_BLOCK = 10
+
+# Alike addresses are a few edits apart. Close names may have one per so many of the longer one's
+# characters.
+_ADDRESS_EDITS = 2
+_NAME_EDITS = 8
+_CHARS_PER_NAME_EDIT = 5
+_NEAR_ADDRESSES = f"levenshtein(a.address, b.address, {_ADDRESS_EDITS}) >= 0"
+_NEAR_NAMES = f"""levenshtein(a.name_key, b.name_key, {_NAME_EDITS}) * {_CHARS_PER_NAME_EDIT}
+                  BETWEEN 0 AND greatest(length(a.name_key), length(b.name_key))"""
+
 
 def starting_model(profiles: int) -> MatchModel:
     """Return first guesses for a table in which a tenth of the profiles have a match.
@@ -70,66 +81,152 @@ def _profiles(holdings: DataFrame) -> DataFrame:
     return counted
 
 
-def _candidates(profiles: DataFrame, window: int) -> DataFrame:
-    """Sort each block by name and address, and pair each profile `a` with the next few, `b`.
+def _blocks(profiles: DataFrame) -> DataFrame:
+    """Return each `profile` once per `block`, with the kind of value that is `shared` there.
 
-    That is every pair of an ordinary block, and in a busy one those that are most alike.
+    A member meets those on the `side` that it is `facing`. Only two addresses make two sides.
     """
     typos = one_edit_pairs(profiles.select("address").distinct()).selectExpr(
-        "xxhash64(lesser, greater) AS block", "explode(array(lesser, greater)) AS address"
+        "xxhash64(lesser, greater) AS block",
+        "posexplode(array(lesser, greater)) AS (side, address)",
+        "'address' AS shared",
     )
-    shared = [
-        profiles.where(f"{value}_holders > 1").withColumn("block", F.xxhash64(value))
+    across = lookup(typos, profiles, ["address"]).withColumn("facing", 1 - F.col("side"))
+    within = [
+        profiles.where(f"{value}_holders > 1").selectExpr(
+            "*", f"xxhash64({value}) AS block", f"'{value}' AS shared", "0 AS side", "0 AS facing"
+        )
         for value in _PROFILE
     ]
-    blocks = materialize(stack([lookup(typos, profiles, ["address"]), *shared]))
-    ranked = with_running(blocks, ["block"], _PROFILE[::-1], {"place": running_sum(F.lit(1))})
-    profile = F.struct(*profiles.columns)
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + window)).alias("place")
+    members = stack([across, *within]).select(
+        *("block", "shared", "side", "facing"),
+        F.struct(*profiles.columns).alias("profile"),
+        F.monotonically_increasing_id().alias("member"),
+    )
+    members = materialize(members)
+    sizes = members.groupBy("block").agg((F.count("*") > _QUIET_BLOCK).alias("busy"))
+    return materialize(lookup(members, sizes, ["block"]))
+
+
+def _every_pair(members: DataFrame) -> DataFrame:
+    ours = members.selectExpr("block", "facing AS side", "profile AS a")
+    theirs = members.selectExpr("block", "side", "profile AS b")
+    return lookup(ours, theirs, ["block", "side"]).where("a < b").select("a", "b")
+
+
+def _address_keys(members: DataFrame) -> DataFrame:
+    """Key each member by its address with up to two characters cut out.
+
+    Addresses two edits apart share such a variant, and so do their first 64 characters.
+    """
+    variants = members.withColumns({"rest": F.left("profile.address", F.lit(64)), "cut": F.lit(1)})
+    for _ in range(_ADDRESS_EDITS):
+        variants = variants.withColumn("cut", F.expr("explode(sequence(cut, length(rest) + 1))"))
+        variants = variants.withColumn("rest", F.expr("overlay(rest, '', cut, 1)"))
+    return variants.withColumns({"key": F.xxhash64("rest"), "own": F.lit(True)})
+
+
+def _name_keys(members: DataFrame) -> DataFrame:
+    """Key each member by the segments of its `own` name, and of any longer name that is close.
+
+    A name that allows t edits has t + 1 segments. A close name holds one of them unchanged, with at
+    most one edit per segment on either side of it (Li et al., "Pass-Join", 2011).
+    """
+    after = "(edits - segment)"
+    shifts = f"sequence(greatest(-segment, -gap - {after}), least(segment, {after} - gap))"
+    start, end = (f"({bound} * size div (edits + 1))" for bound in ("segment", "(segment + 1)"))
+    text = F.expr(f"substr(profile.name_key, {start} + shift + 1, {end} - {start})")
     return (
-        ranked.select("block", following, profile.alias("a"))
-        .join(ranked.select("block", "place", profile.alias("b")), ["block", "place"])
-        .where("a.profile_id != b.profile_id")
-        .select("a", "b")
-        .distinct()
+        members.withColumn("gap", F.expr(f"explode(sequence(0, {_NAME_EDITS}))"))
+        .withColumn("size", F.length("profile.name_key") + F.col("gap"))
+        .withColumn("edits", F.expr(f"least(size div {_CHARS_PER_NAME_EDIT}, {_NAME_EDITS})"))
+        .where("gap <= edits")
+        .withColumn("segment", F.expr("explode(sequence(0, edits))"))
+        .withColumn("shift", F.explode(F.expr(shifts)))
+        .withColumn("key", F.xxhash64("size", "segment", text))
+        .withColumn("own", F.expr("gap = 0 AND shift = 0"))
+    )
+
+
+def _keyed_pairs(members: DataFrame) -> DataFrame:
+    """Pair the members whose other value may agree too, wherever in their block they stand."""
+    keyed = (
+        _address_keys(members.where("shared = 'name_key'")),
+        _name_keys(members.where("shared = 'address'")),
+    )
+    keys = stack(rows.select("member", "block", "side", "facing", "key", "own") for rows in keyed)
+    sought = keys.selectExpr("member", "xxhash64(block, facing, key) AS key")
+    held = keys.where("own").selectExpr("member AS other", "xxhash64(block, side, key) AS key")
+    # Spark takes the keys to be as few as the members, and would broadcast them.
+    met = lookup(sought, held.hint("merge"), ["key"])
+    pairs = met.where("member != other").drop("key").distinct()
+    pairs = lookup(pairs, members.selectExpr("member", "profile AS a"), ["member"])
+    pairs = lookup(pairs, members.selectExpr("member AS other", "profile AS b"), ["other"])
+    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+
+
+def _candidates(blocks: DataFrame) -> DataFrame:
+    """Return every pair of a quiet block, and every pair of a busy one that agrees in both ways."""
+    agreeing = _keyed_pairs(blocks.where("busy")).where(f"{_NEAR_NAMES} AND {_NEAR_ADDRESSES}")
+    return _every_pair(blocks.where("NOT busy")).union(agreeing)
+
+
+def _lenient_pairs(blocks: DataFrame, accepted: Column) -> DataFrame:
+    """Return every pair of the busy blocks in which even the shared value alone may be accepted."""
+    by_name = "shared = 'name_key'"
+    possible = (
+        blocks.where("busy")
+        .selectExpr(
+            "*",
+            "profile AS a",
+            "profile AS b",
+            f"if({by_name}, 'equal', 'different') AS name_match",
+            f"explode(array('numbered', if({by_name}, 'different', 'alike'))) AS email_match",
+        )
+        .withColumn("segment_match", F.expr("explode(array('equal', 'different', NULL))"))
+        .withColumn("commonness", _commonness())
+    )
+    return _every_pair(possible.where(accepted).select(blocks.columns).distinct())
+
+
+def _commonness() -> Column:
+    def others_with(value: str) -> str:
+        return f"greatest(a.{value}_holders - 1, b.{value}_holders - 1, 1)"
+
+    commonness = (
+        f"if(name_match != 'different', {others_with('name_key')}, 1D) "
+        f"* if(email_match = 'alike', {others_with('address')}, 1D)"
     )
+    return F.expr(f"pow(2, round(log2({commonness})))")
 
 
-def compare_candidates(profiles: DataFrame, window: int = 9) -> DataFrame:
-    """Return each candidate pair of profiles with its levels of agreement and their `commonness`.
+def compare_candidates(pairs: DataFrame) -> DataFrame:
+    """Return each pair of profiles `a`, `b` with its levels of agreement and their `commonness`.
 
     Equal and mistyped addresses are one level. A different number is told apart, as that is how
     namesakes get mailboxes of their own.
     """
-    levels = _candidates(profiles, window).selectExpr(
+    pairs = pairs.where("a.profile_id != b.profile_id").distinct()
+    levels = pairs.selectExpr(
         "*",
-        """CASE WHEN a.name_key = b.name_key THEN 'equal'
-                 WHEN levenshtein(a.name_key, b.name_key, 8) * 5
-                      BETWEEN 0 AND greatest(length(a.name_key), length(b.name_key)) THEN 'close'
+        f"""CASE WHEN a.name_key = b.name_key THEN 'equal'
+                 WHEN {_NEAR_NAMES} THEN 'close'
                  ELSE 'different' END AS name_match""",
-        """CASE WHEN a.address = b.address THEN 'alike'
+        f"""CASE WHEN a.address = b.address THEN 'alike'
                 WHEN translate(a.address, '0123456789', '') = translate(b.address, '0123456789', '')
                 THEN 'numbered'
-                WHEN levenshtein(a.address, b.address, 2) > 0 THEN 'alike'
+                WHEN {_NEAR_ADDRESSES} THEN 'alike'
                 ELSE 'different' END AS email_match""",
         """CASE WHEN a.segment = b.segment THEN 'equal'
                 WHEN a.segment != b.segment THEN 'different' END AS segment_match""",
     )
-
-    def others_with(value: str) -> str:
-        return f"greatest(a.{value}_holders - 1, b.{value}_holders - 1, 1)"
-
-    commonness = (
-        f"if(name_match != 'different', {others_with('name_key')}, 1D) "
-        f"* if(email_match = 'alike', {others_with('address')}, 1D)"
-    )
-    return levels.selectExpr(
+    return levels.withColumn("commonness", _commonness()).selectExpr(
         "a.profile_id AS first_id",
         "b.profile_id AS second_id",
         "name_match",
         "email_match",
         "segment_match",
-        f"pow(2, round(log2({commonness}))) AS commonness",
+        "commonness",
     )
 
 
@@ -154,9 +251,12 @@ def resolve_parties(
     profiles, seen = materialize_measured(_profiles(holdings), profiles=F.count("*"))
 
     population = max(seen["profiles"], _LEAST_POPULATION)
-    pairs = materialize(compare_candidates(profiles))
+    blocks = _blocks(profiles)
+    pairs = materialize(compare_candidates(_candidates(blocks)))
     model = starting_model(population).fit(pairs, all_pairs=population**2 / 2)
-    matches = pairs.where(model.probability() >= min_probability).select("first_id", "second_id")
+    accepted = model.probability() >= min_probability
+    pairs = pairs.union(compare_candidates(_lenient_pairs(blocks, accepted)))
+    matches = pairs.where(accepted).select("first_id", "second_id")
     holders = lookup(holdings.drop("segment"), profiles, _PROFILE).select(
         "customer_id", "profile_id"
     )

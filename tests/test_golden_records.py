@@ -5,10 +5,12 @@ from decimal import Decimal
 from random import Random
 from string import ascii_lowercase
 
+from smeltery.identity import golden_records
 from smeltery.identity.golden_records import merge_parties, resolve_parties
 from smeltery.identity.queries import customer_golden_records
 from smeltery.plans.silver import clean
 from smeltery.portable_sql import statement
+from smeltery.runtime.literals import literal_rows
 from smeltery.sources.feeds import ORDERS
 from tests.helpers import assert_same_rows, at, frame, run_sql, sample_folder
 
@@ -58,6 +60,44 @@ def test_duplicates_are_merged_and_lookalikes_are_not(spark):
     assert if_match < 0.05 < 0.8 < if_not
 
 
+def test_duplicates_that_sort_far_apart_in_a_busy_block_are_merged(spark):
+    known = list(registrations())[:-1]
+    for letter in "fghijklmno":
+        known.append((f"namesake {letter}", "Ed Poe", f"d{letter * 6}@x.example"))
+        known.append((f"colleague {letter}", f"D{letter * 6} Zed", "desk@x.example"))
+    known += [("misspelt", f"{first} Zimmer", "desk@x.example") for first in ("Carla", "Karla")]
+    rows = [(f"c{n:03}", name, email, "Smb", *LINEAGE) for n, (_, name, email) in enumerate(known)]
+    least = {party: f"c{n:03}" for n, (party, _, _) in reversed(list(enumerate(known)))}
+    members, _ = resolve_parties(frame(spark, "raw_customers", rows))
+    assert_same_rows(
+        members.select("customer_id", "golden_id"),
+        [(f"c{n:03}", least[party]) for n, (party, _, _) in enumerate(known)],
+    )
+
+
+def test_the_keys_of_a_busy_block_find_what_comparing_every_pair_does(spark):
+    random, texts = Random(2), set()
+    for length in (4, 6, 9, 14, 22, 45, 66):
+        text = "".join(random.choices("abcé😀", k=length))
+        for _ in range(12):
+            place, put = random.randint(0, len(text)), random.choice(["", "x", "y"])
+            texts.add(text := text[:place] + put + text[place + random.randint(0, 1) :])
+    rows = [(0, "name_key", text, "same") for text in texts]
+    rows += [(1, "address", "same", text) for text in texts]
+    schema = "block bigint, shared string, address string, name_key string"
+    blocks = literal_rows(spark, rows, schema).selectExpr(
+        *("block", "shared", "0 AS side", "0 AS facing", "true AS busy"),
+        "struct(address, name_key) AS profile",
+        "xxhash64(address, name_key) AS member",
+    )
+    expected = golden_records._every_pair(blocks).where(
+        "levenshtein(a.address, b.address) <= 2 AND levenshtein(a.name_key, b.name_key) "
+        "<= least(8, greatest(length(a.name_key), length(b.name_key)) / 5)"
+    )
+    found = set(golden_records._candidates(blocks).collect())
+    assert found == set(expected.collect()) and len(found) > 200
+
+
 def test_a_golden_record_takes_each_detail_from_the_busiest_member_that_has_it(spark):
     customers = [("a", "Ann", "typo@x.example", "Smb"), ("b", None, " Ann@x.example", "Startup")]
     members = frame(spark, "raw_customers", [(*row, *LINEAGE) for row in customers])
