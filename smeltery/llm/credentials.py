@@ -1,7 +1,7 @@
 """Finding secrets, and the other parts of the credentials that they belong to, in Spark SQL alone.
 
 Some strings are secrets on sight. Others, such as a user name, a short password or a host, are
-everyday text, and matter only where the parts that complete a credential stand nearby.
+everyday text, and matter only where the parts that complete a credential share their scope.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,7 @@ from smeltery.runtime.scratch import materialize
 class Part:
     """A kind of finding: the leftmost matches of `pattern` in which `check` finds something.
 
-    A part that `needs` other kinds is weak, and is reported only near one of them.
+    A part that `needs` other kinds is weak, and is reported only together with one of them.
     """
 
     kind: str
@@ -76,7 +76,8 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 20
 
     Offsets count code points, and ends are exclusive. Spans are ordered by start, ties by the order
     of `parts`. Strong parts are always reported. A weak one is reported if a kind that it needs
-    lies in the same scope, at most `reach` characters away, and if it overlaps no strong part.
+    lies in the same scope, and if it overlaps no strong part. A strong complement counts anywhere
+    in the scope, a weak one at most `reach` characters away.
 
     A null or empty text has no spans. Null and repeated ids are passed through, repeated rows get
     the same spans, and other columns are ignored. Only findings are shuffled, never texts.
@@ -87,10 +88,14 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 20
     found = found.withColumns({"kind": kinds[F.col("part")], "needs": needs[F.col("part")]})
     found = found.withColumn("weak", F.size("needs") > 0)
 
-    strong = found.where("NOT weak")
+    strong, weak = found.where("NOT weak"), found.where("weak")
+    present = strong.groupBy("doc", "scope").agg(F.collect_set("kind").alias("present"))
+    loose = lookup(weak.where("NOT under_strong"), present, ["doc", "scope"], "left")
+    anchored = F.coalesce(F.arrays_overlap("needs", "present"), F.lit(False))
     apart = (F.col("near.end") <= F.col("start")) | (F.col("near.start") >= F.col("end"))
     completes = F.array_contains("needs", F.col("near.kind")) & apart
-    linked = _with_neighbour(found.where("weak AND NOT under_strong"), found, reach, completes)
+    paired = _with_neighbour(loose.where(~anchored).drop("present"), weak, reach, completes)
+    linked = loose.where(anchored).drop("present").unionByName(paired)
 
     ranked = F.sort_array(F.collect_list(F.struct("start", "part", "end", "kind", "weak")))
     fields = ("kind", "start", "end", "weak")

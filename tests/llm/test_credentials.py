@@ -59,5 +59,18 @@ def test_weak_parts_need_a_complement_in_scope_and_reach(spark):
         assert [(s.kind, text[s.start : s.end]) for s in row.spans if s.weak] == expected, text[:80]
 
 
+def test_a_strong_complement_reaches_over_its_whole_scope(spark):
+    session = "aws_session_token = " + "made-up." * 80
+    cases = {
+        f"[default]\nid = {ACCESS}\n{session}\naws_secret_access_key = {KEY}": [("key", KEY)],
+        KEY + " " * 5000 + f"{ACCESS} {ACCESS}": [("key", KEY)],
+        f"[one]\n{ACCESS}\n{session}\n[two]\n{KEY}": [],
+        f"{session}\n{KEY}": [],
+    }
+    found = find_secrets(documents(spark, enumerate(cases))).orderBy("doc_id").collect()
+    for row, (text, expected) in zip(found, cases.items(), strict=True):
+        assert [(s.kind, text[s.start : s.end]) for s in row.spans if s.weak] == expected, text[:80]
+
+
 def test_no_documents(spark):
     assert find_secrets(documents(spark, [])).collect() == []
