@@ -1,6 +1,6 @@
 """Folder operations on any file system that the cluster can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from urllib.parse import urlsplit
 from uuid import uuid4
@@ -117,6 +117,14 @@ def stream_bytes(spark: SparkSession, folder: str, name: str) -> Iterator[bytes]
             yield bytes(piece)
 
 
+def compression_test(spark: SparkSession) -> Callable[[str], bool]:
+    """Return a test of whether Hadoop takes a file to be compressed, going by its name."""
+    hadoop = spark._jvm.org.apache.hadoop
+    codecs = hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    to_path = hadoop.fs.Path
+    return lambda name: codecs.getCodec(to_path(f"/{name}")) is not None
+
+
 def list_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
     """Yield the relative path and the size of each file below `folder`, hidden or empty or not."""
     if not exists(spark, folder):

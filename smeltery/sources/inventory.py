@@ -20,8 +20,9 @@ _COUNTS = "file_name string, size_bytes bigint, lines bigint"
 
 # What Hadoop keeps beside each file that Spark writes to a local disk.
 _CHECKSUM = re.compile(r".+/\.[^/]+\.crc")
-# The paths that Spark's reader takes literally, and neither skips nor decompresses.
-_ORDINARY = re.compile(r"([\w=-]+/)*[A-Za-z0-9][\w.-]*\.(csv|txt)", re.ASCII)
+# The paths that Spark's reader skips, cannot open, or decompresses although Hadoop has no codec.
+_UNREADABLE = re.compile(r"(^|/)[_.]|\._COPYING_$|:|(?i:\.(gzip|zstd))$")
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 type Listing = tuple[tuple[str, int], ...]
 
@@ -79,20 +80,22 @@ def _count_through_arrow(
 
 def _count_through_hadoop(spark: SparkSession, folder: str, files: Listing) -> DataFrame:
     """Count with Spark's reader, and stream the few strays that it would not read as they are."""
-    ordinary = {name for name, size in files if size and _ORDINARY.fullmatch(name)}
-    strays = [
-        (name, size, _stream_lines(spark, folder, name))
+    is_compressed = folders.compression_test(spark)
+    filled = (name for name, size in files if size)
+    ordinary = {name for name in filled if not (_UNREADABLE.search(name) or is_compressed(name))}
+    listed = [
+        (name, size, _stream_lines(spark, folder, name) if size and name not in ordinary else 0)
         for name, size in files
-        if name not in ordinary
     ]
-    counts = literal_rows(spark, strays, _COUNTS)
+    counts = literal_rows(spark, listed, _COUNTS)
     if not ordinary:
         return counts
-    lines = spark.read.text([f"{folder}/{name}" for name in ordinary], lineSep="\n")
-    relative = F.substring_index(
-        "_metadata.file_path", f"{folders.encoded_path(spark, folder)}/", -1
-    )
-    return counts.union(lines.select(relative, "_metadata.file_size", F.lit(1)))
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", f"{folder}/{name}") for name in ordinary]
+    lines = spark.read.text(paths, lineSep="\n")
+    relative = F.substring_index("file_path", f"{folders.encoded_path(spark, folder)}/", -1)
+    decoded = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    counted = lines.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    return counts.union(counted.select(decoded, "file_size", "count"))
 
 
 def _stream_lines(spark: SparkSession, folder: str, name: str) -> int:

@@ -4,7 +4,7 @@ import pytest
 
 from smeltery.catalog import all_queries
 from smeltery.portable_sql import statement
-from smeltery.runtime import scratch
+from smeltery.runtime import folders, scratch
 from smeltery.sources.inventory import inventory
 from tests.helpers import assert_matches_sql, assert_same_rows, sample_folder
 
@@ -48,3 +48,19 @@ def test_the_inventory_is_the_same_on_both_stores(spark, mounted_folder, mount_t
     for folder in (mounted_folder, mount_target):
         expected = [("empty.csv", 0, 0), *((name, 5, 2) for name in names)]
         assert_same_rows(inventory(spark, f"{folder}/strays"), expected)
+
+
+def test_only_unreadable_names_bypass_the_reader(spark, mounted_folder, mount_target, monkeypatch):
+    readable = ["münchen.csv", "a b+c%20.csv", "[a]{b,c}*?.csv", "a\\b#.tsv", "sub dir/no ending"]
+    unreadable = ["_hidden", "10:30.csv", "plain.gz", "plain.zstd", "a.csv._COPYING_"]
+    for name in readable + unreadable:
+        file = mount_target / "names" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(b"h\n1\n2")
+    streamed, stream_bytes = [], folders.stream_bytes
+    monkeypatch.setattr(
+        folders, "stream_bytes", lambda *args: streamed.append(args[-1]) or stream_bytes(*args)
+    )
+    expected = [(name, 5, 2) for name in readable + unreadable]
+    assert_same_rows(inventory(spark, f"{mounted_folder}/names"), expected)
+    assert sorted(streamed) == sorted(unreadable)
