@@ -165,6 +165,16 @@ def move_file(spark: SparkSession, source: str, target: str) -> None:
     hadoop.FileUtil.rename(filesystem, location, hadoop.Path(target), options)
 
 
+def join_files(spark: SparkSession, sources: list[str], target: str) -> None:
+    """String the bytes of some files together as a file that must not exist yet."""
+    filesystem, location = _resolve(spark, target)
+    with closing(filesystem.create(location, False)) as whole:
+        for source in sources:
+            filesystem, location = _resolve(spark, source)
+            with closing(filesystem.open(location)) as piece:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(piece, whole, BUFFER_BYTES)
+
+
 def open_with_arrow(spark: SparkSession, path: str) -> tuple[pyarrow.fs.FileSystem, str] | None:
     """Return a file system that Python tasks can use and `path` within it, if Arrow has one.
 

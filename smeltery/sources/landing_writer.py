@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from smeltery.runtime.folders import (
     BUFFER_BYTES,
     glob,
-    make_temporary_folder,
+    join_files,
     move_file,
     open_with_arrow,
+    passing_folder,
 )
 from smeltery.runtime.session import side_by_side
 
@@ -31,7 +32,7 @@ def land_files(lines: DataFrame, folder: str, lines_per_piece: int = 100_000) ->
     if reachable := open_with_arrow(lines.sparkSession, folder):
         _land_in_pieces(lines, *reachable, lines_per_piece)
     else:
-        _land_through_hadoop(lines, folder)
+        _land_through_hadoop(lines, folder, lines_per_piece)
 
 
 def _land_in_pieces(
@@ -75,18 +76,29 @@ def _land_in_pieces(
         filesystem.delete_dir(staging)
 
 
-def _land_through_hadoop(lines: DataFrame, folder: str) -> None:
-    """Serve a store that Arrow cannot reach. Spark's writer needs one task for a whole file."""
+def _land_through_hadoop(lines: DataFrame, folder: str, lines_per_piece: int) -> None:
+    """Serve a store that Arrow cannot reach, with the same pieces from Spark's own writer."""
     spark = lines.sparkSession
-    staging = make_temporary_folder(spark, folder, f"_staging-{uuid4().hex}")
     lines = lines.withColumn("file", F.sha2("file_name", 256))
-    ordered = lines.repartition("file").sortWithinPartitions("file", "line_no")
-    writer = ordered.select("file", "line_text").write.partitionBy("file")
-    writer.option("maxRecordsPerFile", 0).text(f"{staging}/files", lineSep="\n")
+    ordered = (
+        lines.withColumn("piece", F.expr(f"line_no div {lines_per_piece}"))
+        .repartition("file", "piece")
+        .sortWithinPartitions("file", "piece", "line_no")
+    )
 
-    def publish(landed: Row) -> None:
-        (part,) = glob(spark, f"{staging}/files/file={landed.file}/part-*")
-        move_file(spark, part, f"{folder}/{landed.file_name}")
+    def piece_number(path: str) -> int:
+        return int(path.split("/")[-2].removeprefix("piece="))
 
-    for some in batched(lines.select("file", "file_name").distinct().toLocalIterator(), 64):
-        side_by_side(spark, publish, some)
+    def publish(landed: Row) -> None:
+        pieces = glob(spark, f"{staging}/files/file={landed.file}/piece=*/part-*")
+        whole = pieces[0]
+        if len(pieces) > 1:
+            whole = f"{staging}/{landed.file}"
+            join_files(spark, sorted(pieces, key=piece_number), whole)
+        move_file(spark, whole, f"{folder}/{landed.file_name}")
+
+    with passing_folder(spark, folder, "_staging") as staging:
+        writer = ordered.select("file", "piece", "line_text").write.partitionBy("file", "piece")
+        writer.option("maxRecordsPerFile", 0).text(f"{staging}/files", lineSep="\n")
+        for some in batched(lines.select("file", "file_name").distinct().toLocalIterator(), 64):
+            side_by_side(spark, publish, some)

@@ -5,6 +5,7 @@ import pytest
 from smeltery.catalog import all_queries
 from smeltery.portable_sql import statement
 from smeltery.runtime import folders, scratch
+from smeltery.sources import landing_writer
 from smeltery.sources.inventory import inventory
 from tests.helpers import assert_matches_sql, assert_same_rows, sample_folder
 
@@ -64,3 +65,22 @@ def test_only_unreadable_names_bypass_the_reader(spark, mounted_folder, mount_ta
     expected = [(name, 5, 2) for name in readable + unreadable]
     assert_same_rows(inventory(spark, f"{mounted_folder}/names"), expected)
     assert sorted(streamed) == sorted(unreadable)
+
+
+def test_a_large_file_is_landed_in_pieces(spark, mounted_folder, mount_target, monkeypatch):
+    piece_counts = []
+
+    def counting_glob(*args):
+        piece_counts.append(len(pieces := folders.glob(*args)))
+        return pieces
+
+    monkeypatch.setattr(landing_writer, "glob", counting_glob)
+    lines = spark.range(100, -1, -1).selectExpr(
+        "if(id = 100, 'small.csv', 'large.csv') AS file_name",
+        "id AS line_no",
+        "concat('é', id) AS line_text",
+    )
+    landing_writer.land_files(lines, f"{mounted_folder}/landed", lines_per_piece=8)
+    landed = {file.name: file.read_text("utf-8") for file in mount_target.glob("landed/[!.]*")}
+    assert landed == {"large.csv": "".join(f"é{n}\n" for n in range(100)), "small.csv": "é100\n"}
+    assert sorted(piece_counts) == [1, 13]
