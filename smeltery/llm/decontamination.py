@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.documents import DOC, bounded_sample, doc_key, whole_text, without
+from smeltery.llm.documents import DOC, doc_key, whole_text, without
 from smeltery.llm.latent import (
     PASSAGE_WORDS,
     STRIDE,
@@ -33,7 +33,7 @@ from smeltery.llm.latent import (
 from smeltery.llm.tasks import Columns, map_chunks
 from smeltery.llm.word_index import WordIndex, run_hashes, shared_run, shared_words
 from smeltery.llm.words import split_terms
-from smeltery.llm.workspace import Workspace, workspace
+from smeltery.llm.workspace import workspace
 from smeltery.operators.joins import lookup, stack
 from smeltery.runtime.scratch import materialize
 
@@ -45,14 +45,13 @@ _EVIDENCE = ("item_id", "cosine", "common_share", "answer_found", "start_word",
 class Retrieval:
     """How candidates are found.
 
-    The space has `rank` dimensions and is fitted on the benchmark and at most `sample_documents` of
-    the corpus. The benchmark is searched in blocks of about `block_bytes`, one corpus pass each.
+    The space has `rank` dimensions and is fitted on every passage of the benchmark and of the
+    corpus. The benchmark is searched in blocks of about `block_bytes`, one corpus pass each.
     Passages below `min_cosine` are left to the word index, so none of these settings loses a leak.
     """
 
     rank: int = 256
     min_cosine: float = 0.4
-    sample_documents: int = 1000
     block_bytes: int = 4 << 20
 
 
@@ -98,8 +97,9 @@ def find_leaks(
         items, item_bytes = steps.store_measured(
             items, F.sum(F.octet_length("text") + F.octet_length("answer"))
         )
-        idf = inverse_frequencies(count_features(texts)) * (count_features(items) > 0)
-        space = _fit(texts, items, item_bytes or 0, idf, retrieval, steps)
+        in_texts, in_items = count_features(texts), count_features(items)
+        idf = inverse_frequencies(in_texts) * (in_items > 0)
+        space = _fit(texts, items, float(in_items[0] / max(in_texts[0], 1)), idf, retrieval.rank)
         blocks, leaks = (item_bytes or 0) // retrieval.block_bytes + 1, []
         for block in range(blocks):
             chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block)
@@ -141,23 +141,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _fit(
-    texts: DataFrame,
-    items: DataFrame,
-    item_bytes: int,
-    idf: np.ndarray,
-    retrieval: Retrieval,
-    steps: Workspace,
+    texts: DataFrame, items: DataFrame, size_ratio: float, idf: np.ndarray, rank: int
 ) -> LatentSpace:
-    """Fit a space on the benchmark's words. The corpus sample weighs as much as the items."""
-    sample, sample_bytes = steps.store_measured(
-        bounded_sample(texts, retrieval.sample_documents, "doc").repartition("doc"),
-        F.sum(F.octet_length("text")),
-    )
-    weighted = [
-        items.select("text", F.lit(1.0).alias("weight")),
-        sample.select("text", F.lit(min(1.0, item_bytes / (sample_bytes or 1))).alias("weight")),
-    ]
-    return fit_latent_space(stack(weighted), idf, retrieval.rank)
+    """Fit a space on the benchmark's words. The whole corpus weighs no more than the items."""
+    queries = items.select("text", F.lit(1.0).alias("weight"))
+    corpus = texts.select("text", F.lit(min(1.0, size_ratio)).alias("weight"))
+    return fit_latent_space(stack([queries, corpus]), idf, rank, queries=queries)
 
 
 class Item:
@@ -177,7 +166,7 @@ class Item:
 
     def resembles(self, words: list) -> bool:
         """Tell whether `words` have as much in common with the item as the slightest leak has."""
-        masks = [self._masks[word] for word in words if word in self._masks]
+        masks = list(filter(None, map(self._masks.get, words)))
         return len(masks) >= self._fewest and self.common_subsequence(masks) >= self._fewest
 
     def evidence(self, words: list) -> tuple[float, bool, int, int] | None:

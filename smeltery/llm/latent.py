@@ -25,6 +25,12 @@ _DAMPING = 2.0
 _OVERSAMPLING = 16
 _ROWS_AT_ONCE = 256
 
+# A term that one in this many strides holds is cheaper to multiply as a dense column.
+_DENSE_ONE_IN = 32
+
+# Keeps the directions of a basis that few passages leave open from being set by rounding errors.
+_SHIFT = 0.01
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -64,12 +70,7 @@ class LatentSpace:
 
     def embed(self, passages: Passages) -> np.ndarray:
         """Return a unit vector per passage, or zeros if none of its words is known."""
-        rows = self.rows[passages.strides]
-        sums = np.zeros((len(rows), self.vectors.shape[1]), np.float32)
-        for start in range(0, len(rows), _ROWS_AT_ONCE):
-            some = slice(start, start + _ROWS_AT_ONCE)
-            for column in rows[some].T:
-                sums[some] += self.vectors[column]
+        sums = _Incidence(self.rows[passages.strides], len(self.vectors)).times(self.vectors)
         return _unit_rows(sums[passages.halves[:, 0]] + sums[passages.halves[:, 1]])
 
 
@@ -98,9 +99,14 @@ def inverse_frequencies(counts: np.ndarray) -> np.ndarray:
 
 
 def fit_latent_space(
-    texts: DataFrame, idf: np.ndarray, rank: int, power_steps: int = 2, seed: int = 0
+    texts: DataFrame,
+    idf: np.ndarray,
+    rank: int,
+    power_steps: int = 2,
+    seed: int = 0,
+    queries: DataFrame | None = None,
 ) -> LatentSpace:
-    """Fit a space to the passages of stored rows of `text` and `weight`.
+    """Fit a space to all passages of rows of `text` and `weight`, to be searched for `queries`.
 
     Only the features with a positive `idf` take part. Directions that many passages share, such as
     a language's frequent words, are divided by their singular value and so count for little.
@@ -109,52 +115,111 @@ def fit_latent_space(
     rows = np.zeros(FEATURES, np.int32)
     rows[features] = np.arange(len(features))
     weights = idf[features].astype(np.float32)
-    values, directions = randomised_svd(texts, rows, weights, rank, power_steps, seed)
+    values, directions = randomised_svd(texts, rows, weights, rank, power_steps, seed, queries)
     vectors = weights[:, None] * directions / np.hypot(values, _DAMPING)
     return LatentSpace(rows, np.ascontiguousarray(vectors, np.float32))
 
 
 def randomised_svd(
-    texts: DataFrame, rows: np.ndarray, idf: np.ndarray, rank: int, power_steps: int, seed: int
+    texts: DataFrame,
+    rows: np.ndarray,
+    idf: np.ndarray,
+    rank: int,
+    power_steps: int,
+    seed: int,
+    queries: DataFrame | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return the leading singular values and right vectors of the passages' TF-IDF matrix A.
 
     This is the subspace iteration of Halko et al., "Finding Structure with Randomness" (2011). The
-    executors multiply a thin basis by AᵀA, and A itself is never formed.
+    executors multiply a thin basis by AᵀA, and A itself is never formed. Values and vectors come
+    from the last product, by the Nyström method. Given `queries`, the power steps turn the basis
+    towards their passages instead, and that last product is the only pass over all `texts`.
     """
     context = texts.sparkSession.sparkContext
 
-    def gram_times(basis: np.ndarray) -> np.ndarray:
-        shared = context.broadcast((rows, idf, basis.astype(np.float32)))
+    def gram_times(weighted: DataFrame, basis: np.ndarray) -> np.ndarray:
+        shared = context.broadcast((rows, idf**2, (idf[:, None] * basis).astype(np.float32)))
         try:
-            return sum_over_chunks(texts, partial(_gram_times, shared), basis.shape)
+            product = sum_over_chunks(weighted, partial(_gram_times, shared), basis.shape)
+            return idf[:, None] * product
         finally:
             shared.destroy()
 
     width = min(rank + _OVERSAMPLING, len(idf))
-    image = gram_times(np.random.default_rng(seed).standard_normal((len(idf), width)))
+    basis = np.random.default_rng(seed).standard_normal((len(idf), width))
     for _ in range(power_steps):
-        basis = np.linalg.qr(image).Q
-        image = gram_times(basis)
-    squares, rotation = np.linalg.eigh(basis.T @ image)
-    leading = np.flatnonzero(squares > 1e-6 * squares.max())[::-1][:rank]
-    return np.sqrt(squares[leading]), basis @ rotation[:, leading]
+        image = gram_times(texts if queries is None else queries, basis)
+        basis = np.linalg.qr(image + _SHIFT * basis).Q
+    image = gram_times(texts, basis)
+    values, rotation = _roots(basis.T @ image)
+    factor = image @ (rotation / values)
+    values, rotation = _roots(factor.T @ factor)
+    return values[:rank], factor @ (rotation / values)[:, :rank]
+
+
+def _roots(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the roots of the eigenvalues that are not just noise, largest first, and vectors."""
+    squares, rotation = np.linalg.eigh(gram)
+    leading = np.flatnonzero(squares > 1e-6 * squares.max(initial=0))[::-1]
+    return np.sqrt(squares[leading]), rotation[:, leading]
 
 
 def _gram_times(shared: Broadcast, chunk: pa.RecordBatch) -> np.ndarray:
-    rows, idf, basis = shared.value
+    rows, squared_idf, basis = shared.value
     passages = Passages.of(chunk["text"])
-    weights = chunk["weight"].to_numpy().astype(np.float32)[passages.owners, None]
-    product = np.zeros_like(basis)
-    for start in range(0, len(weights), _ROWS_AT_ONCE):
-        some = slice(start, start + _ROWS_AT_ONCE)
-        terms = rows[passages.strides[passages.halves[some]]].reshape(-1, PASSAGE_WORDS)
-        used, columns = np.unique(terms, return_inverse=True)
-        matrix = np.zeros((len(terms), len(used)), np.float32)
-        np.add.at(matrix, (np.arange(len(terms))[:, None], columns), idf[terms])
-        matrix = _unit_rows(matrix)
-        product[used] += matrix.T @ (weights[some] * (matrix @ basis[used]))
-    return product
+    strides, (first, second) = rows[passages.strides], passages.halves.T
+    terms = np.sort(strides[passages.halves].reshape(-1, PASSAGE_WORDS))
+    twice = np.diff(terms, prepend=np.int32(0)) == 0
+    squared_lengths = np.einsum("ij,ij->i", squared_idf[terms], 1 + np.float32(2) * twice)
+    weights = chunk["weight"].to_numpy().astype(np.float32)[passages.owners]
+    weights /= np.where(squared_lengths > 0, squared_lengths, 1)
+
+    incidence = _Incidence(strides, len(basis))
+    sums = incidence.times(basis)
+    images, per_stride = weights[:, None] * (sums[first] + sums[second]), np.zeros_like(sums)
+    per_stride[first] = images
+    per_stride[second] += images
+    return incidence.transposed_times(per_stride)
+
+
+class _Incidence:
+    """The 0/1 matrix of which strides hold which of `size` terms. Term 0 stands for none."""
+
+    def __init__(self, strides: np.ndarray, size: int):
+        cells = np.flatnonzero(strides)
+        holders, terms = cells // STRIDE, strides.ravel()[cells]
+        frequent = np.bincount(terms, minlength=size) * _DENSE_ONE_IN > len(strides)
+        dense = frequent[terms]
+        self._size, self._frequent = size, np.flatnonzero(frequent)
+        self._dense = np.zeros((len(strides), len(self._frequent)), np.float32)
+        self._dense[holders[dense], (np.cumsum(frequent) - 1)[terms[dense]]] = 1
+        self._holders, self._terms = holders[~dense], terms[~dense]
+
+    def times(self, per_term: np.ndarray) -> np.ndarray:
+        sums = self._dense @ per_term[self._frequent]
+        _add_rows(sums, self._holders, per_term, self._terms)
+        return sums
+
+    def transposed_times(self, per_stride: np.ndarray) -> np.ndarray:
+        sums = np.zeros((self._size, per_stride.shape[1]), np.float32)
+        sums[self._frequent] = self._dense.T @ per_stride
+        order = np.argsort(self._terms)
+        _add_rows(sums, self._terms[order], per_stride, self._holders[order])
+        return sums
+
+
+def _add_rows(sums: np.ndarray, owners: np.ndarray, matrix: np.ndarray, picks: np.ndarray) -> None:
+    """Do what `np.add.at(sums, owners, matrix[picks])` does, faster, for sorted `owners`."""
+    counts = np.bincount(owners)
+    starts, longest_first = offsets_of(counts), np.argsort(-counts)[: np.count_nonzero(counts)]
+    for start in range(0, len(longest_first), _ROWS_AT_ONCE):
+        some = longest_first[start : start + _ROWS_AT_ONCE]
+        firsts, steps = starts[some], np.arange(counts[some[0]])
+        block = sums[some]
+        for step, unfinished in enumerate(np.searchsorted(-counts[some], -steps).tolist()):
+            block[:unfinished] += matrix[picks[firsts[:unfinished] + step]]
+        sums[some] = block
 
 
 def _distinct(strides: np.ndarray) -> np.ndarray:

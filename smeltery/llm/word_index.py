@@ -7,6 +7,7 @@ import numpy as np
 from smeltery.llm.arrays import GOLDEN, offsets_of, owners_of, ranges, runs
 
 _HITS_AT_ONCE = 1 << 19
+_PREFIX_BITS = 18
 
 # An item's distinct keys, how many places of a text must hold one, and within how many words.
 type Demand = tuple[np.ndarray, int, int]
@@ -45,10 +46,14 @@ class WordIndex:
         keys, needed, windows = zip(*demands, strict=True)
         self._keys, self._offsets = np.concatenate(keys), offsets_of(np.array([*map(len, keys)]))
         self._needed, self._windows = np.array(needed), np.array(windows)
+        # A table of the keys' first bits rules out most places before they are sorted.
+        self._possible = np.zeros(1 << _PREFIX_BITS, bool)
+        self._possible[self._keys >> 64 - _PREFIX_BITS] = True
 
     def matches(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield batches of items, and of the places in `keys` from which on their demand is met."""
-        places = np.argsort(keys)
+        places = np.flatnonzero(self._possible[keys >> 64 - _PREFIX_BITS])
+        places = places[np.argsort(keys[places])]
         ordered, owners = keys[places], owners_of(self._offsets)
         firsts = np.searchsorted(ordered, self._keys)
         counts = np.searchsorted(ordered, self._keys, "right") - firsts

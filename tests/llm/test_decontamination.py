@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from smeltery.llm import latent
 from smeltery.llm.decontamination import (
     Item,
     LeakRules,
@@ -66,6 +67,22 @@ def test_randomised_svd_matches_the_exact_one(spark):
     assert np.linalg.norm(exact[:4] @ directions, axis=0) == pytest.approx(1, rel=1e-3)
 
 
+def test_every_document_shapes_the_space(spark, monkeypatch):
+    """Each of 20 words stands alone in one document of 5,000, which gives it a direction."""
+    fits = []
+
+    def recorded(*arguments):
+        fits.append(randomised_svd(*arguments))
+        return fits[-1]
+
+    monkeypatch.setattr(latent, "randomised_svd", recorded)
+    words = [f"word{n}" for n in range(20)]
+    docs = documents(spark, enumerate(words + ["filler"] * 4980))
+    assert find_leaks(docs, benchmark(spark, [(1, " ".join(words))])).count() == 0
+    ((values, _),) = fits
+    assert values**2 == pytest.approx([1 + 1 / 5000] + [1 / 5000] * 19, rel=1e-2)
+
+
 def test_copies_paraphrases_and_answers(spark):
     item, long_item, question = prose(1, 40), prose(2, 300), prose(3, 30)
     items = [(1, item, None), (2, long_item, None), (3, question, "Forty two"), (4, "of the", None)]
