@@ -1,11 +1,11 @@
 """A quality classifier that learns from few labels by co-training (Blum and Mitchell, 1998).
 
 One classifier reads a document's words and another its metadata and layout. In each exchange both
-label the whole corpus, and each is refitted with a sample of what the other is sure about.
+label the whole corpus, and each is refitted on all given labels and on a few more of the documents
+that the other is sure about.
 """
 
 import math
-import pickle
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -13,14 +13,19 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.documents import DOC, bounded_sample, doc_id, lot, without
-from smeltery.llm.tasks import Columns, map_chunks, map_groups
-from smeltery.llm.views import VIEWS, ViewClassifier, calibrate, extract_views
+from smeltery.llm.calibration import HeldOut
+from smeltery.llm.documents import DOC, doc_id, lot, without
+from smeltery.llm.tasks import Columns, map_chunks
+from smeltery.llm.training import Lesson, fit_classifiers
+from smeltery.llm.views import VIEWS, ViewClassifier, extract_views
 from smeltery.llm.workspace import Workspace, workspace
 from smeltery.operators.joins import lookup, stack
+from smeltery.operators.ranking import top_per_key
+from smeltery.operators.running import running_sum, with_running
+from smeltery.operators.sieves import KeySieve
 from smeltery.runtime.scratch import materialize
 
 _HELD_OUT_ONE_IN = 3
@@ -28,21 +33,22 @@ _HELD_OUT_ONE_IN = 3
 # The teacher of an example is one of the views, or this for a label that was given.
 _GIVEN = "given"
 
+# Uncalibrated classifiers by label, view and whether they learned from the held-out rows too.
+type _Fitted = Mapping[tuple[str, str, bool], ViewClassifier]
+
 
 @dataclass(frozen=True)
 class CoTraining:
-    """What to learn, and the bounds on the examples that it is learned from.
+    """What to learn, and how the views teach each other.
 
-    `wanted` names each 0/1 label with the value that a document needs to be kept. At most
-    `max_labelled` labelled texts are used, a third held out to calibrate. In each of the
-    `exchanges`, a view passes on about `pseudo_labels` documents per label and value, drawn from
-    all that it gives a chance of `confidence` or more. A classifier uses at most `max_tokens`
-    tokens.
+    `wanted` names each 0/1 label with the value that a document needs to be kept. Every labelled
+    text is used, a third held out to calibrate until the last fit. In each of the `exchanges`, a
+    view passes on about `pseudo_labels` documents per label and value, drawn from all that it gives
+    a chance of `confidence` or more. A classifier uses at most `max_tokens` tokens.
     """
 
     wanted: Mapping[str, int] = field(default_factory=lambda: {"quality": 1, "toxic": 0})
     metadata: Sequence[str] = ("source", "lang")
-    max_labelled: int = 10_000
     exchanges: int = 3
     pseudo_labels: int = 200
     confidence: float = 0.98
@@ -82,92 +88,122 @@ def co_train(
     views: DataFrame, labels: DataFrame, plan: CoTraining, space: Workspace
 ) -> dict[str, LabelModel]:
     """Fit a model per label to the stored result of `extract_views`."""
-    known = space.store(_labelled_sample(views, labels, plan))
-    given = known.unpivot("doc", list(plan.wanted), "name", "label").dropna()
-    examples = [space.store(_with_views(given.withColumn("teacher", F.lit(_GIVEN)), views))]
-    unlabelled = views.join(F.broadcast(known), "doc", "anti")
+    known = space.store(_given_labels(views, labels, plan, space))
+    candidates = KeySieve.of(known.select("doc")).catches(views)
+    distinct = top_per_key(candidates, ["doc"], ["page.tokens"])
+    given = space.store(distinct.join(known, "doc").withColumn("teacher", F.lit(_GIVEN)))
+    examples, fitted = [given], {}
     for exchange in range(plan.exchanges):
-        models = _fit_all(stack(examples), plan, final=False)
-        taught = _pseudo_labels(unlabelled, models, exchange, plan, space)
-        examples.append(space.store(_with_views(taught, views)))
-    return _fit_all(stack(examples), plan, final=True)
+        fitted = _fit_views(stack(examples), plan, fitted, final=False)
+        models = _calibrated(given, plan, fitted, space, final=False)
+        unlabelled = lookup(_logits(views, models), known.select("doc"), ["doc"], "anti")
+        taught = _with_views(_pseudo_labels(unlabelled, exchange, plan, space), views)
+        verdicts = [F.when(F.col("name") == name, F.col("label")) for name in plan.wanted]
+        examples.append(space.store(taught.withColumn("labels", F.array(*verdicts))))
+    fitted = _fit_views(stack(examples), plan, fitted, final=True)
+    return _calibrated(given, plan, fitted, space, final=True)
 
 
-def _fit_all(examples: DataFrame, plan: CoTraining, final: bool) -> dict[str, LabelModel]:
-    """Fit each label's model in a task of its own, to that label's bounded set of examples."""
+def _fit_views(examples: DataFrame, plan: CoTraining, earlier: _Fitted, final: bool) -> _Fitted:
+    """Fit each view to the given labels and to those of the other view.
 
-    def fit(rows: pa.Table) -> Columns:
-        model = _fit(rows, plan.max_tokens, final)
-        return {"name": [rows["name"][0].as_py()], "model": [pickle.dumps(model)]}
+    The `final` fit adds classifiers that learn from the rows held out for calibration too.
+    """
+    lessons = {}
+    for (place, name), view in product(enumerate(plan.wanted), VIEWS):
+        label = F.when(F.col("teacher") != view, F.col("labels")[place])
+        training = ~F.col("held_out")[place].eqNullSafe(True)
+        start = earlier.get((name, view, False))
+        lessons[name, view, False] = Lesson(view, F.when(training, label), start)
+        if final:
+            lessons[name, view, True] = Lesson(view, label, start)
+    classifiers = fit_classifiers(examples, list(lessons.values()), plan.max_tokens)
+    return dict(zip(lessons, classifiers, strict=True))
 
-    fitted = dict(map_groups(examples.groupBy("name"), fit, "name string, model binary").collect())
-    undecided = LabelModel(
-        dict.fromkeys(VIEWS, ViewClassifier.undecided()), np.zeros(len(VIEWS) + 1)
-    )
-    return {
-        name: pickle.loads(fitted[name]) if name in fitted else undecided for name in plan.wanted
+
+def _calibrated(
+    given: DataFrame, plan: CoTraining, fitted: _Fitted, space: Workspace, final: bool
+) -> dict[str, LabelModel]:
+    """Calibrate and blend the views of each label on all its held-out rows."""
+    unscaled = {
+        name: LabelModel({view: fitted[name, view, False] for view in VIEWS}, np.zeros(0))
+        for name in plan.wanted
     }
+    verdicts = [
+        F.struct(
+            F.lit(place).alias("place"),
+            F.when(F.col("held_out")[place], F.col("labels")[place]).alias("label"),
+            *(F.col(f"{name}_{view}").alias(view) for view in VIEWS),
+        )
+        for place, name in enumerate(plan.wanted)
+    ]
+    rows = _logits(given.where(F.array_contains("held_out", True)), unscaled, "labels", "held_out")
+    held_out = HeldOut(space.store(rows.select(F.inline(F.array(*verdicts))).dropna()))
+
+    *axes, constant = np.eye(len(VIEWS) + 1)
+    places = range(len(plan.wanted))
+    alone = [(place, np.column_stack([axis, constant])) for place, axis in product(places, axes)]
+    scalings = np.reshape(held_out.calibrate(alone), (len(places), len(VIEWS), 2))
+    together = [
+        np.column_stack([np.vstack([np.diag(slopes), shifts]), constant])
+        for slopes, shifts in scalings.transpose(0, 2, 1)
+    ]
+    blends, models = held_out.calibrate(list(enumerate(together))), {}
+    for place, name in enumerate(plan.wanted):
+        classifiers = {
+            view: fitted[name, view, final].rescaled(slope, shift)
+            for view, (slope, shift) in zip(VIEWS, scalings[place], strict=True)
+        }
+        models[name] = LabelModel(classifiers, blends[place])
+    return models
 
 
-def _fit(examples: pa.Table, max_tokens: int, final: bool) -> LabelModel:
-    """Fit each view to the given labels and to those of the other view, and calibrate it.
+def _given_labels(
+    views: DataFrame, labels: DataFrame, plan: CoTraining, space: Workspace
+) -> DataFrame:
+    """Return each labelled `doc`, one per distinct text so that copies cannot sway the fit.
 
-    The `final` fit then learns from the rows that were held out for calibration too.
+    The arrays `labels` and `held_out` follow `plan.wanted`. A third of each value is held out.
     """
-    labels, teachers = examples["label"].to_numpy(), examples["teacher"].to_numpy()
-    order = np.lexsort((examples["lot"].to_numpy(), labels))
-    held_out = order[teachers[order] == _GIVEN][1::_HELD_OUT_ONE_IN]
-    classifiers, logits = {}, []
-    for view in VIEWS:
-        rows, usable = examples[view].combine_chunks(), order[teachers[order] != view]
-        training = usable[~np.isin(usable, held_out)]
-        classifier = ViewClassifier.fit(rows.take(training), labels[training], max_tokens)
-        raw = classifier.logits(rows.take(held_out))
-        slope, shift = calibrate(raw[:, None], labels[held_out])
-        if final:
-            classifier = ViewClassifier.fit(rows.take(usable), labels[usable], max_tokens)
-        classifiers[view] = classifier.rescaled(slope, shift)
-        logits.append(slope * raw + shift)
-    return LabelModel(classifiers, calibrate(np.column_stack(logits), labels[held_out]))
-
-
-def _labelled_sample(views: DataFrame, labels: DataFrame, plan: CoTraining) -> DataFrame:
-    """Choose labelled documents, one per distinct text so that copies cannot sway the fit."""
     majorities = [
         F.round(F.avg(F.col(name).cast("int"))).cast("int").alias(name) for name in plan.wanted
     ]
     verdicts = labels.groupBy(doc_id()).agg(*majorities).dropna("all", subset=list(plan.wanted))
-    labelled = (
+    given = space.store(
         lookup(views.select("doc", "doc.doc_id"), verdicts, ["doc_id"])
         .groupBy("doc.text_hash")
         .agg(F.min(F.struct("doc", *plan.wanted)).alias("first"))
         .select("first.*")
+        .unpivot("doc", list(plan.wanted), "name", "label")
+        .dropna()
+        .withColumn("lot", lot("doc", "name", "label", F.lit(_GIVEN)))
+    )
+    numbered = with_running(given, ["name"], ["label", "lot"], {"place": running_sum(F.lit(1))})
+
+    def per_name(value: Column) -> Column:
+        return F.array(*(F.max(F.when(F.col("name") == name, value)) for name in plan.wanted))
+
+    return numbered.groupBy("doc").agg(
+        per_name(F.col("label")).alias("labels"),
+        per_name((F.col("place") - 1) % _HELD_OUT_ONE_IN == 1).alias("held_out"),
     )
-    return bounded_sample(labelled, plan.max_labelled, "doc")
 
 
 def _with_views(chosen: DataFrame, views: DataFrame) -> DataFrame:
-    """Add their views to a bounded choice of documents, and a `lot` that orders them at random."""
-    rows = views.join(F.broadcast(chosen), "doc").dropDuplicates(chosen.columns)
-    return rows.withColumn("lot", lot(*chosen.columns))
+    """Add their views to a bounded choice of documents."""
+    return views.join(F.broadcast(chosen), "doc").dropDuplicates(chosen.columns)
 
 
 def _pseudo_labels(
-    unlabelled: DataFrame,
-    models: Mapping[str, LabelModel],
-    exchange: int,
-    plan: CoTraining,
-    space: Workspace,
+    unlabelled: DataFrame, exchange: int, plan: CoTraining, space: Workspace
 ) -> DataFrame:
-    """Return a bounded sample of confident verdicts: `doc`, label `name`, `teacher` and `label`."""
-    kinds = list(product(models, VIEWS, (0, 1)))
+    """Draw confident verdicts from `unlabelled` logits: `doc`, `name`, `teacher` and `label`."""
+    kinds = list(product(plan.wanted, VIEWS, (0, 1)))
     sure = math.log(plan.confidence / (1 - plan.confidence))
     verdicts = [
         F.col(f"{name}_{view}") * (1 if label else -1) >= sure for name, view, label in kinds
     ]
-    logits, totals = space.store_measured(
-        _logits(unlabelled, models), F.array(*map(F.count_if, verdicts))
-    )
+    logits, totals = space.store_measured(unlabelled, F.array(*map(F.count_if, verdicts)))
     draws = [
         F.struct(
             F.lit(name).alias("name"),
@@ -187,10 +223,12 @@ def _pseudo_labels(
     )
 
 
-def _logits(views: DataFrame, models: Mapping[str, LabelModel]) -> DataFrame:
-    """Return `doc`, `n_words` and a calibrated logit `<label>_<view>` for each label and view."""
-    columns = ", ".join(f"`{name}_{view}` double" for name, view in product(models, VIEWS))
-    return map_chunks(views, partial(_apply, models), f"{DOC}, n_words bigint, {columns}")
+def _logits(views: DataFrame, models: Mapping[str, LabelModel], *others: str) -> DataFrame:
+    """Return `doc`, `n_words`, any `others` and a logit `<label>_<view>` per label and view."""
+    columns = [f"{name} {data_type}" for name, data_type in views.dtypes if name in others]
+    columns += [f"`{name}_{view}` double" for name, view in product(models, VIEWS)]
+    schema = f"{DOC}, n_words bigint, {', '.join(columns)}"
+    return map_chunks(views, partial(_apply, models), schema)
 
 
 def _apply(models: Mapping[str, LabelModel], chunk: pa.RecordBatch) -> Columns:
@@ -198,7 +236,7 @@ def _apply(models: Mapping[str, LabelModel], chunk: pa.RecordBatch) -> Columns:
         f"{name}_{view}": models[name].views[view].logits(chunk[view])
         for name, view in product(models, VIEWS)
     }
-    return {"doc": chunk["doc"], "n_words": chunk["n_words"], **logits}
+    return dict(zip(chunk.schema.names, chunk.columns, strict=True)) | logits
 
 
 def _scores(docs: DataFrame, labels: DataFrame, plan: CoTraining) -> DataFrame:

@@ -50,12 +50,6 @@ _CLASS_OF_BYTE = sum(
 # Shares are taken as if every text had this much more ordinary prose, which tames very short ones.
 _PRIOR_WORDS, _PRIOR_BYTES = 10, 60
 
-# A token is used if its G statistic exceeds this, which happens by chance once in 10,000 tokens.
-_SIGNIFICANT = 15.1
-
-# A token counts like three standard deviations of a measure, or the penalty would mute rare ones.
-_TOKEN_SCALE = 3
-
 
 def extract_views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
     """Return `doc`, `n_words` and each view, as a set of hashed `tokens` and a few `measures`."""
@@ -119,41 +113,6 @@ def _page_view(texts: pa.Array, tags: pa.ListArray) -> pa.StructArray:
     return _view(tags, np.column_stack(measures))
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logits / 2)
-
-
-def fit_logistic(inputs: np.ndarray, targets: np.ndarray, penalty: float) -> np.ndarray:
-    """Return the weights and, last, the intercept of a ridge logistic regression."""
-    inputs = np.column_stack([inputs, np.ones(len(inputs), inputs.dtype)])
-    penalties = np.append(np.full(inputs.shape[1] - 1, penalty), penalty / 100)
-
-    def loss(weights: np.ndarray) -> float:
-        logits = inputs @ weights
-        return np.sum(np.logaddexp(0, logits) - targets * logits) + penalties @ weights**2 / 2
-
-    weights = np.zeros(inputs.shape[1], inputs.dtype)
-    for _ in range(30):
-        chances = _sigmoid(inputs @ weights)
-        scaled = inputs * np.sqrt(chances * (1 - chances))[:, None]
-        gradient = inputs.T @ (chances - targets).astype(inputs.dtype) + penalties * weights
-        curvature = scaled.T @ scaled + np.diag(penalties)
-        step = np.linalg.solve(curvature, gradient).astype(inputs.dtype)
-        while np.abs(step).max() > 1e-3 and loss(weights - step) > loss(weights):
-            step /= 2
-        weights -= step
-        if np.abs(step).max() <= 1e-3:
-            break
-    return weights
-
-
-def calibrate(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Fit Platt's scaling to columns of held-out logits. Few labels keep it modest."""
-    ones = labels.sum()
-    softened = np.where(labels, (ones + 1) / (ones + 2), 1 / (len(labels) - ones + 2))
-    return fit_logistic(logits, softened, penalty=0.1)
-
-
 @dataclass(frozen=True)
 class ViewClassifier:
     """A logistic regression on a view's measures and on the presence of its telling tokens."""
@@ -167,24 +126,6 @@ class ViewClassifier:
     def undecided(cls) -> "ViewClassifier":
         return cls(np.zeros(0, np.int32), np.zeros(0), np.zeros(0), 0.0)
 
-    @classmethod
-    def fit(cls, view: pa.StructArray, labels: np.ndarray, max_tokens: int) -> "ViewClassifier":
-        if not len(view):
-            return cls.undecided()
-        tokens, offsets = flatten_lists(view.field("tokens"))
-        vocabulary = _telling_tokens(tokens, offsets, labels, max_tokens)
-        measures = _measures(view)
-        centre, spread = measures.mean(axis=0), measures.std(axis=0) + 0.01
-
-        inputs = np.zeros((len(view), len(vocabulary) + len(centre)), np.float32)
-        known, columns = _find(vocabulary, tokens)
-        inputs[np.searchsorted(offsets, known, "right") - 1, columns] = _TOKEN_SCALE
-        inputs[:, len(vocabulary) :] = (measures - centre) / spread
-        weights = fit_logistic(inputs, labels, penalty=1.0).astype(float)
-        slopes = weights[len(vocabulary) : -1] / spread
-        token_weights = _TOKEN_SCALE * weights[: len(vocabulary)]
-        return cls(vocabulary, token_weights, slopes, weights[-1] - slopes @ centre)
-
     def rescaled(self, slope: float, shift: float) -> "ViewClassifier":
         """Return the classifier whose logits are these after a calibration."""
         weights = slope * self.token_weights, slope * self.measure_weights
@@ -192,18 +133,18 @@ class ViewClassifier:
 
     def logits(self, view: pa.StructArray) -> np.ndarray:
         tokens, offsets = flatten_lists(view.field("tokens"))
-        known, columns = _find(self.vocabulary, tokens)
+        known, columns = find_tokens(self.vocabulary, tokens)
         logits = row_sums(self.token_weights[columns], np.searchsorted(known, offsets))
         if len(view) and len(self.measure_weights):
-            logits += _measures(view) @ self.measure_weights
+            logits += measures_of(view) @ self.measure_weights
         return logits + self.intercept
 
 
-def _measures(view: pa.StructArray) -> np.ndarray:
+def measures_of(view: pa.StructArray) -> np.ndarray:
     return view.field("measures").flatten().to_numpy().reshape(len(view), -1)
 
 
-def _find(vocabulary: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def find_tokens(vocabulary: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the positions of the tokens that a sorted vocabulary has, and their places in it."""
     # A table of low bits rules out most tokens faster than a search would.
     possible = np.zeros(1 << 16, bool)
@@ -212,23 +153,3 @@ def _find(vocabulary: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.nd
     places = np.searchsorted(vocabulary[:-1], tokens[positions])
     present = vocabulary[places] == tokens[positions]
     return positions[present], places[present]
-
-
-def _telling_tokens(
-    tokens: np.ndarray, offsets: np.ndarray, labels: np.ndarray, limit: int
-) -> np.ndarray:
-    """Return the tokens whose presence depends most on the label, by the G test, sorted."""
-    distinct, holders = np.unique_counts(tokens)
-    distinct, holders = distinct[holders > 1], holders[holders > 1]
-    positive = np.sort(tokens[np.repeat(labels == 1, np.diff(offsets))])
-    ones = np.searchsorted(positive, distinct, "right") - np.searchsorted(positive, distinct)
-
-    def likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
-        counts = np.stack([hits, trials - hits])
-        return (counts * np.log(np.maximum(counts, 1) / np.maximum(trials, 1))).sum(axis=0)
-
-    total, size = labels.sum(), np.int64(len(labels))
-    gain = likelihood(ones, holders) + likelihood(total - ones, size - holders)
-    statistic = 2 * (gain - likelihood(total, size))
-    best = np.argsort(-statistic, kind="stable")[:limit]
-    return np.sort(distinct[best[statistic[best] > _SIGNIFICANT]])

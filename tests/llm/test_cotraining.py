@@ -6,8 +6,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from smeltery.llm.cotraining import CoTraining, drop_low_quality, score_quality
+from smeltery.llm.cotraining import CoTraining, co_train, drop_low_quality, score_quality
 from smeltery.llm.inputs import read_corpus_table
+from smeltery.llm.views import extract_views
+from smeltery.llm.workspace import workspace
 from smeltery.runtime.literals import literal_rows
 from tests.helpers import assert_same_rows, sample_folder
 from tests.llm.corpus import documents, odd_documents, prose, words_of
@@ -49,6 +51,19 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark):
     assert not taught.kept and taught.quality_content_score < 0.2
 
 
+def test_every_label_is_learned_from(spark):
+    """Each of 400 made-up words marks two poor texts in 40,000, and it takes both to learn it."""
+    docs = spark.range(0, 40_000, 1, 4).selectExpr(
+        "id AS doc_id",
+        "concat('page ', 100000 + id, ' says w', if(id < 800, 1000 + id div 2, 2000 + id)) AS text",
+    )
+    labels = docs.selectExpr("doc_id", "int(doc_id >= 800) AS quality")
+    with workspace(spark, "test") as space:
+        plan = CoTraining(wanted={"quality": 1}, metadata=(), exchanges=0)
+        model = co_train(space.store(extract_views(docs, ())), labels, plan, space)["quality"]
+    assert len(model.views["content"].vocabulary) == 400
+
+
 def test_filter_on_odd_documents_and_labels(spark):
     good = [(n, prose(n, 20 + 7 * n)) for n in range(60)]
     junk = [(n, prose(n, 7 * n - 400).replace(" ", "### ")) for n in range(60, 120)]
@@ -57,7 +72,7 @@ def test_filter_on_odd_documents_and_labels(spark):
         spark, [*verdicts, *verdicts[:5], (10, 0, None), (None, 0, 1), (777, 0, 1)], _LABELS
     )
     docs = documents(spark, [*good, *junk, *odd_documents(), (None, junk[-1][1])])
-    kept = drop_low_quality(docs, labels, CoTraining(exchanges=1, max_labelled=90))
+    kept = drop_low_quality(docs, labels, CoTraining(exchanges=1))
     assert kept.dtypes == docs.dtypes
     # Two odd texts are unlike anything labelled, so either verdict would do for them.
     unlike = (9008, -9009)
