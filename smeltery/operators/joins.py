@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.sieves import KeySieve
+
 _HOT_SHARE = 0.01
 _MAX_LISTED_KEYS = 1_000
 
@@ -45,6 +47,18 @@ def salted_lookup(facts: DataFrame, details: DataFrame, key: str, how: str = "in
     return lookup(salted, copied, [key, "_salt"], how).drop("_salt")
 
 
+def rows_with(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Semi join on the columns of `keys`, null matching null, shuffling little but the matches."""
+    return lookup(KeySieve.of(keys).catches(rows), keys, keys.columns, "semi", match_nulls=True)
+
+
+def rows_without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Return the rest of `rows_with`, at the same cost. Both inputs are read more than once."""
+    sieve = KeySieve.of(keys)
+    cleared = lookup(sieve.catches(rows), keys, keys.columns, "anti", match_nulls=True)
+    return sieve.passes(rows).unionByName(cleared)
+
+
 def restriction(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Return a semi join on the one column of `wanted`, in which null matches null.
 

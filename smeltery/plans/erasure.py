@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import GRAND_TOTAL, sum_or_zero
-from smeltery.operators.joins import lookup, stack
+from smeltery.operators.joins import rows_with, rows_without, stack
 from smeltery.plans.bronze import bronze_table, loaded_files
 from smeltery.plans.gold import summary_table
 from smeltery.plans.silver import latest, silver_table
@@ -54,7 +54,7 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame, request: str) -> DataF
     files are not touched, so a full refresh would load the rows again.
     """
     spark = warehouse.spark
-    ids = materialize(ids.select("customer_id").distinct())
+    ids = materialize(ids.select(F.col("customer_id").cast("string")).dropna().distinct())
     tables = {
         **{f"bronze_{feed.name}": bronze_table(warehouse, feed) for feed in FEEDS},
         **{f"silver_{feed.name}": silver_table(warehouse, feed) for feed in FEEDS},
@@ -63,11 +63,13 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame, request: str) -> DataF
 
     def erase(name: str) -> DataFrame:
         rows = tables[name].read()
-        kept = lookup(rows, ids, ["customer_id"], "anti")
-        if name == "bronze_orders":
-            kept = lookup(kept, _orders_of(ids, rows), ["order_id"], "anti", match_nulls=True)
+        kept, deleted = rows_without(rows, ids), rows_with(rows, ids).count()
+        if deleted and name == "bronze_orders":
+            orders = _orders_of(ids, rows)
+            deleted += rows_without(rows_with(rows, orders), ids).count()
+            kept = rows_without(kept, orders)
         log = Table(spark, f"{warehouse.home}/erasures/{name}")
-        return _receipt(name, _swap(tables[name], kept, log, request), tables[name].read())
+        return _receipt(name, _swap(tables[name], kept, deleted, log, request), tables[name].read())
 
     # A delivery must stay known as loaded even if none of its rows is left.
     side_by_side(spark, lambda feed: loaded_files(warehouse, feed), FEEDS)
@@ -79,16 +81,14 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame, request: str) -> DataF
 
 def _orders_of(ids: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """Return the order ids whose latest row, valid or not, names one of the customers."""
-    ever = lookup(raw_orders, ids, ["customer_id"], "semi").select("order_id").distinct()
-    versions = lookup(raw_orders, materialize(ever), ["order_id"], "semi", match_nulls=True)
-    return materialize(
-        lookup(latest(ORDERS, versions), ids, ["customer_id"], "semi").select("order_id")
-    )
+    ever = materialize(rows_with(raw_orders, ids).select("order_id").distinct())
+    versions = rows_with(raw_orders, ever)
+    return materialize(rows_with(latest(ORDERS, versions), ids).select("order_id"))
 
 
-def _swap(table: Table, kept: DataFrame, log: Table, request: str) -> int:
-    """Leave only the `kept` rows in a table, and return how many the request has deleted."""
-    if deleted := table.read().count() - kept.count():
+def _swap(table: Table, kept: DataFrame, deleted: int, log: Table, request: str) -> int:
+    """Leave the `kept` rows, `deleted` fewer, and return how many the request has deleted."""
+    if deleted:
         log.add(literal_rows(table.spark, [(deleted,)], "deleted_rows bigint"), request)
         # The label of the last load tells a restarted ingest not to store that load again.
         table.replace(kept, max(table.parts(), key=lambda label: (len(label), label)))

@@ -133,11 +133,12 @@ def executed_plan(rows: DataFrame) -> str:
 class Stage(NamedTuple):
     scanned_rows: int
     most_shuffled_rows: int
+    shuffled_bytes: int
 
 
 @contextmanager
 def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
-    """After the block, list how many rows each stage scanned and its busiest task received."""
+    """After the block, list what each stage scanned and shuffled, and its busiest task received."""
     context, group, stages = spark.sparkContext, uuid4().hex, []
     context.setJobGroup(group, "measured")
     try:
@@ -152,4 +153,5 @@ def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
             metrics = [tasks.apply(n).taskMetrics().get() for n in range(tasks.size())]
             received = (task.shuffleReadMetrics().recordsRead() for task in metrics)
             scanned = sum(task.inputMetrics().recordsRead() for task in metrics)
-            stages.append(Stage(scanned, max(received, default=0)))
+            sent = sum(task.shuffleWriteMetrics().bytesWritten() for task in metrics)
+            stages.append(Stage(scanned, max(received, default=0), sent))
