@@ -32,6 +32,11 @@ class KeySieve:
         """Return a sieve for the keys that the columns of `wanted` make up."""
         return cls._of_hashes(wanted.columns, _hashed(wanted, wanted.columns))
 
+    @classmethod
+    def of_repeated(cls, rows: DataFrame, keys: Sequence[str]) -> "KeySieve":
+        """Return a sieve for the keys that several rows have. Only their hashes are shuffled."""
+        return cls._of_hashes(keys, _hashed(rows, keys).groupBy("_hash").count().where("count > 1"))
+
     @classmethod
     def _of_hashes(cls, keys: Sequence[str], hashes: DataFrame) -> "KeySieve":
         words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in _BITS.items()]

@@ -13,6 +13,7 @@ from smeltery.functions.numbers import to_amount
 from smeltery.functions.text import title_case
 from smeltery.operators.expectations import DROP, WARN, Enforcement, Expectation, survives
 from smeltery.operators.ranking import latest_per_key
+from smeltery.operators.sieves import KeySieve
 from smeltery.sources.feeds import CUSTOMERS, LINEAGE, ORDERS, Feed
 from smeltery.sources.tables import new_label
 from smeltery.sources.warehouse import CatalogTable, Warehouse
@@ -77,10 +78,13 @@ def store_silver(
 ) -> DataFrame:
     """Replace the feed's silver table, record the rule counts of `raw`, and return the table.
 
-    `untouched` are clean rows of other keys, which are carried over as they are.
+    `untouched` are clean rows of other keys, which are carried over as they are. A key's only row
+    is its latest, so just the repeated keys are shuffled, for which `raw` is read three times.
     """
     table = silver_table(warehouse, feed)
-    enforced = Enforcement(tidied(feed, latest(feed, raw)), RULES[feed] if rules is None else rules)
+    repeated = KeySieve.of_repeated(raw, [feed.key])
+    newest = latest(feed, repeated.catches(raw)).unionByName(typed(feed, repeated.passes(raw)))
+    enforced = Enforcement(tidied(feed, newest), RULES[feed] if rules is None else rules)
     rows = enforced.survivors
     table.replace(rows if untouched is None else rows.unionByName(untouched), label)
     counts = enforced.metrics().withColumn("measured_at", F.current_timestamp())

@@ -19,6 +19,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Files of this many rows on average are not worth a shuffle to make them larger.
+_FAIR_FILE_ROWS = 5_000
+
 
 @dataclass(frozen=True)
 class DailyDeliveries:
@@ -35,12 +38,15 @@ class DailyDeliveries:
     def write(self, rows: DataFrame, day: Column) -> None:
         """Write one delivery for each `day` in `rows`, replacing those days and no others.
 
-        Rebalancing gives an ordinary day one file and spreads a very large day over many.
+        Each task writes its own rows of a day. Only where that would give tiny files are the rows
+        rebalanced first, which gives an ordinary day one file and spreads a large day over many.
         """
+        dated = rows.select(*self.feed.columns, F.date_format(day, "yyyyMMdd").alias("day"))
+        files = dated.groupBy(F.spark_partition_id(), "day").count()
+        if (files.agg(F.avg("count")).first()[0] or 0) < _FAIR_FILE_ROWS:
+            dated = dated.hint("rebalance", "day")
         (
-            rows.select(*self.feed.columns, F.date_format(day, "yyyyMMdd").alias("day"))
-            .hint("rebalance", "day")
-            .write.options(**_DIALECT, partitionOverwriteMode="dynamic")
+            dated.write.options(**_DIALECT, partitionOverwriteMode="dynamic")
             .partitionBy("day")
             .csv(self.folder, mode="overwrite")
         )

@@ -31,6 +31,9 @@ MAX_PARTS = 16
 _PARTS_KEPT = {"replace": 0, "fold": 1, "add": None}
 _REWRITE_SHARE = 0.25
 
+# Most of a table's bytes are random ids in text, which Zstandard halves and Snappy cannot shorten.
+_WRITE_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def new_label() -> str:
     """Return a label that no other write has."""
@@ -130,7 +133,7 @@ class Table:
         number = int(finished[-1].rsplit("/", 1)[1].split(".")[0]) + 1 if finished else 0
         # The random ending keeps a retry clear of what a stopped attempt left behind.
         folder = folders.claim_folder(f"{self.path}/{number:09d}.{mode}.{label}.")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        rows.write.options(**_WRITE_OPTIONS).parquet(folder)
         self._known_schema = {folder: rows.schema}
         finished.append(folder)
         old = finished[:-RETAINED_WRITES]

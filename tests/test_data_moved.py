@@ -2,16 +2,20 @@
 
 from collections.abc import Callable
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from smeltery.functions.dates import utc_day
 from smeltery.operators.joins import lookup, rows_with, rows_without
 from smeltery.operators.sieves import KeySieve
 from smeltery.plans.bronze import bronze_table
 from smeltery.plans.erasure import erase_customers
 from smeltery.plans.refresh import build_tables
+from smeltery.plans.silver import clean, silver_table, store_silver
 from smeltery.runtime.scratch import materialize
 from smeltery.runtime.session import settings
+from smeltery.sources.deliveries import DailyDeliveries
 from smeltery.sources.feeds import CUSTOMERS, ORDERS
 from tests.helpers import assert_same_rows, stages_run
 
@@ -66,3 +70,18 @@ def test_an_erasure_does_not_shuffle_the_rows_that_stay(warehouse, raw, shuffles
     ids = raw[CUSTOMERS].where(F.col("customer_id") == F.md5(F.lit("7")))
     assert shuffles(lambda: erase_customers(warehouse, ids, "request").collect()) < 0.3
     assert bronze_table(warehouse, ORDERS).read().count() == 39_800
+
+
+def test_large_deliveries_land_without_a_shuffle(spark, warehouse, raw, shuffles):
+    deliveries = DailyDeliveries(warehouse.landing, ORDERS)
+    assert shuffles(lambda: deliveries.write(raw[ORDERS], utc_day("_ingested_at"))) < 0.01
+    assert len(deliveries.days(spark)) == 4
+    landed = deliveries.read(spark.read).select(ORDERS.columns)
+    assert_same_rows(landed, raw[ORDERS].select(ORDERS.columns))
+
+
+def test_silver_shuffles_only_repeated_keys_and_is_stored_compactly(warehouse, raw, shuffles):
+    assert shuffles(lambda: store_silver(warehouse, ORDERS, raw[ORDERS])) < 0.4
+    stored = silver_table(warehouse, ORDERS).read()
+    assert_same_rows(stored, clean(ORDERS, raw[ORDERS]))
+    assert pq.read_metadata(stored.inputFiles()[0]).row_group(0).column(0).compression == "ZSTD"
