@@ -1,7 +1,7 @@
 """Putting tables together, side by side or one below the other."""
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,16 +59,18 @@ def rows_without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return sieve.passes(rows).unionByName(cleared)
 
 
-def restriction(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def restriction(wanted: DataFrame, exact: bool = True) -> Callable[[DataFrame], DataFrame]:
     """Return a semi join on the one column of `wanted`, in which null matches null.
 
     Up to a thousand keys become a filter instead, which lets a scan skip files that lack them.
+    Unless it must be `exact`, it shuffles no rows and may keep all rows of some other keys too.
     """
     (key,) = wanted.columns
     keys = wanted.distinct()
-    listed = [value for (value,) in keys.take(_MAX_LISTED_KEYS + 1)]
-    if len(listed) > _MAX_LISTED_KEYS:
-        return lambda rows: lookup(rows, keys, [key], "semi", match_nulls=True)
+    many = wanted.agg(F.approx_count_distinct(key)).first()[0] > 2 * _MAX_LISTED_KEYS
+    listed = [] if many else [value for (value,) in keys.take(_MAX_LISTED_KEYS + 1)]
+    if many or len(listed) > _MAX_LISTED_KEYS:
+        return partial(rows_with, keys=keys) if exact else KeySieve.of(wanted).catches
     among = F.col(key).isin([value for value in listed if value is not None])
     return lambda rows: rows.where(among | F.isnull(key) if None in listed else among)
 

@@ -1,6 +1,6 @@
 """Keeping silver and gold current by merging new deliveries instead of rebuilding."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from smeltery.functions.numbers import TOTAL
 from smeltery.operators.expectations import survives
 from smeltery.operators.joins import lookup, restriction, stack
-from smeltery.plans.gold import completed_per_customer, summarize_totals
+from smeltery.operators.sieves import KeySieve
+from smeltery.plans.gold import COMPLETED, completed_per_customer, summarize_totals
 from smeltery.plans.silver import RULES, latest, tidied
 from smeltery.runtime.session import side_by_side
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, ORDERS, SOURCE_FILE, Feed
@@ -35,6 +36,9 @@ class CleanTable:
     def read(self) -> DataFrame:
         return tidied(self.feed, self.stored.read().drop(PREVIOUS))
 
+    def read_among(self, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return tidied(self.feed, self.stored.read_among(chosen).drop(PREVIOUS))
+
     def merge(self, raw: DataFrame, label: str | None = None) -> DataFrame:
         """Merge delivered rows, and return the rows that this changed in the table."""
         label = label or new_label()
@@ -107,8 +111,10 @@ class SalesSummary:
             _news_for(self.stored, table) for table in (self.silver[CUSTOMERS].stored, self.days)
         ]
         if None not in news:
-            touched = restriction(stack(rows.select("customer_id") for rows in news))
-            customers, days, old = map(touched, (customers, days, old))
+            touched = restriction(stack(rows.select("customer_id") for rows in news), exact=False)
+            customers = self.silver[CUSTOMERS].read_among(touched)
+            days = self.days.read_among(touched)
+            old = self.stored.read_among(touched).select("customer_id", "new.*")
         write = self.stored.merge if self.stored.exists() else self.stored.reset
         write(_differences(old, _summarize_days(customers, days)), label, deleted=F.isnull("new"))
         return self.stored.read_part(label).drop(DELETED)
@@ -118,11 +124,14 @@ class SalesSummary:
         if changes is None:
             self.days.reset(_sales_per_day(self.silver[ORDERS].read()), label)
             return
-        gained = _sales_per_day(changes.where(f"NOT {DELETED}"))
-        lost = _sales_per_day(changes.select("order_id", f"{PREVIOUS}.*").where(f"NOT {DELETED}"))
+        now = changes.where(f"NOT {DELETED}")
+        before = changes.select("order_id", f"{PREVIOUS}.*").where(f"NOT {DELETED}")
+        gained, lost = _sales_per_day(now), _sales_per_day(before)
         moves = gained.union(lost.withColumns({name: -F.col(name) for name in _ADDITIVE}))
         owners = F.explode(F.array("customer_id", f"{PREVIOUS}.customer_id")).alias("customer_id")
-        held = restriction(changes.select(owners))(self.days.read())
+        of_owners = restriction(changes.select(owners), exact=False)
+        moved = KeySieve.of(stack([now, before]).where(COMPLETED).select(_DAY))
+        held = self.days.read_among(lambda days: moved.catches(of_owners(days)))
         adjusted = (
             stack([moves.withColumn("moved", F.lit(True)), held])
             .groupBy(_DAY)

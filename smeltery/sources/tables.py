@@ -10,7 +10,7 @@ earlier processes are never removed here: `Table.superseded` lists them.
 """
 
 import hashlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import islice
 from uuid import uuid4
 
@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import lookup, stack
 from smeltery.operators.ranking import latest_per_key
 from smeltery.runtime import folders
 
 DELETED = "_deleted"
+PART = "_part"
 RETAINED_WRITES = 4
 MAX_PARTS = 16
 
@@ -231,6 +232,20 @@ class KeyedTable(Table):
         untouched = lookup(rows, changed, self.keys, "anti", match_nulls=True)
         return untouched.unionByName(self._last_changes(later))
 
+    def read_among(self, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Return `chosen(self.read())` for a filter by key, with one shuffle of just those keys."""
+        rows = chosen(self.versions())
+        if len(self.parts()) > 1:
+            rows = latest_per_key(rows, self.keys, [PART])
+        return rows.where(f"NOT {DELETED}").drop(DELETED, PART)
+
+    def versions(self) -> DataFrame:
+        """Return the rows of all parts. Of a key's rows, that with the highest `_part` counts."""
+        return stack(
+            self._read_folders([folder]).withColumn(PART, F.lit(number))
+            for number, folder in enumerate(self._current_folders())
+        )
+
     def changes_since(self, label: str) -> DataFrame | None:
         """Return the rows merged after `label`, or None if they can no longer be told apart."""
         labels = list(self.parts())

@@ -11,8 +11,10 @@ from smeltery.operators.joins import lookup, rows_with, rows_without
 from smeltery.operators.sieves import KeySieve
 from smeltery.plans.bronze import bronze_table
 from smeltery.plans.erasure import erase_customers
+from smeltery.plans.gold import summarize
 from smeltery.plans.refresh import build_tables
 from smeltery.plans.silver import clean, silver_table, store_silver
+from smeltery.plans.upserts import SalesSummary
 from smeltery.runtime.scratch import materialize
 from smeltery.runtime.session import settings
 from smeltery.sources.deliveries import DailyDeliveries
@@ -85,3 +87,16 @@ def test_silver_shuffles_only_repeated_keys_and_is_stored_compactly(warehouse, r
     stored = silver_table(warehouse, ORDERS).read()
     assert_same_rows(stored, clean(ORDERS, raw[ORDERS]))
     assert pq.read_metadata(stored.inputFiles()[0]).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_batch_does_not_shuffle_the_summarys_stored_tables(spark, tmp_path, raw, shuffles):
+    own_customer = F.col("order_id")
+    orders = raw[ORDERS].withColumn("customer_id", own_customer)
+    template = raw[CUSTOMERS].drop("customer_id").distinct()
+    customers = materialize(orders.select("customer_id").distinct().crossJoin(template))
+    summary = SalesSummary(spark, str(tmp_path))
+    summary.apply({CUSTOMERS: customers, ORDERS: orders.where("amount <= 37000")})
+    batch = {CUSTOMERS: customers.limit(0), ORDERS: orders.where("amount > 37000")}
+    assert shuffles(lambda: summary.apply(batch)) < 1.5
+    expected = summarize(clean(CUSTOMERS, customers), clean(ORDERS, orders))
+    assert_same_rows(summary.read(), expected)
