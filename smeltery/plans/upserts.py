@@ -10,10 +10,10 @@ from smeltery.operators.expectations import survives
 from smeltery.operators.joins import lookup, restriction, stack
 from smeltery.operators.sieves import KeySieve
 from smeltery.plans.gold import COMPLETED, completed_per_customer, summarize_totals
-from smeltery.plans.silver import RULES, latest, tidied
+from smeltery.plans.silver import RULES, latest, tidied, typed
 from smeltery.runtime.session import side_by_side
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, ORDERS, SOURCE_FILE, Feed
-from smeltery.sources.tables import DELETED, KeyedTable, new_label
+from smeltery.sources.tables import DELETED, PART, KeyedTable, new_label
 
 PREVIOUS = "_previous"
 
@@ -40,16 +40,25 @@ class CleanTable:
         return tidied(self.feed, self.stored.read_among(chosen).drop(PREVIOUS))
 
     def merge(self, raw: DataFrame, label: str | None = None) -> DataFrame:
-        """Merge delivered rows, and return the rows that this changed in the table."""
+        """Merge delivered rows, and return the rows that this changed in the table.
+
+        One shuffle takes the rows to the stored versions of their keys, and leaves most others out.
+        """
         label = label or new_label()
-        key, order = [self.feed.key], self.feed.version_order
-        arrived = latest(self.feed, raw)
+        key, order, arrived = self.feed.key, self.feed.version_order, typed(self.feed, raw)
         if self.stored.exists():
-            held = restriction(raw.select(key))(self.stored.read_with_deleted())
+            held = restriction(raw.select(key), exact=False)(self.stored.versions())
         else:
-            held = arrived.limit(0).withColumn(DELETED, F.lit(False))
+            held = arrived.limit(0).withColumns({DELETED: F.lit(False), PART: F.lit(0)})
+        offered = arrived.select(key, F.struct(*order).alias("row"))
+        changes = (
+            stack([offered, self._as_previous(held, PART)])
+            .groupBy(key)
+            .agg(F.max("row").alias("row"), F.max_by(PREVIOUS, PART).alias(PREVIOUS))
+            .select(key, "row.*", PREVIOUS)
+            .select(*arrived.columns, PREVIOUS)
+        )
         is_later = F.struct(*order) > F.struct(*(f"{PREVIOUS}.{column}" for column in order))
-        changes = lookup(arrived, self._as_previous(held), key, "left", match_nulls=True)
         return self._store(changes.where(is_later), label)
 
     def forget_file(self, file_name: str, remaining: DataFrame) -> DataFrame:
@@ -64,9 +73,9 @@ class CleanTable:
         changes = lookup(self._as_previous(held), fallback, key, "left", match_nulls=True)
         return self._store(changes.select(*fallback.columns, PREVIOUS), new_label())
 
-    def _as_previous(self, held: DataFrame) -> DataFrame:
+    def _as_previous(self, held: DataFrame, *extra: str) -> DataFrame:
         previous = F.struct(*self.feed.version_order, DELETED).alias(PREVIOUS)
-        return held.select(self.feed.key, previous)
+        return held.select(self.feed.key, previous, *extra)
 
     def _store(self, changes: DataFrame, label: str) -> DataFrame:
         write = self.stored.merge if self.stored.exists() else self.stored.reset

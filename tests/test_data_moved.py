@@ -14,7 +14,7 @@ from smeltery.plans.erasure import erase_customers
 from smeltery.plans.gold import summarize
 from smeltery.plans.refresh import build_tables
 from smeltery.plans.silver import clean, silver_table, store_silver
-from smeltery.plans.upserts import SalesSummary
+from smeltery.plans.upserts import CleanTable, SalesSummary
 from smeltery.runtime.scratch import materialize
 from smeltery.runtime.session import settings
 from smeltery.sources.deliveries import DailyDeliveries
@@ -100,3 +100,12 @@ def test_a_batch_does_not_shuffle_the_summarys_stored_tables(spark, tmp_path, ra
     assert shuffles(lambda: summary.apply(batch)) < 1.5
     expected = summarize(clean(CUSTOMERS, customers), clean(ORDERS, orders))
     assert_same_rows(summary.read(), expected)
+
+
+def test_a_merge_shuffles_its_batch_once(spark, tmp_path, raw, shuffles):
+    table, second = CleanTable(spark, str(tmp_path), ORDERS), raw[ORDERS].where("amount > 20000")
+    table.merge(raw[ORDERS].where("amount <= 20000"))
+    assert shuffles(lambda: table.merge(second)) < 0.9
+    assert shuffles(lambda: table.merge(second, "replay")) < 1.5
+    assert table.stored.read_part("replay").count() == 0
+    assert_same_rows(table.read(), clean(ORDERS, raw[ORDERS]))
