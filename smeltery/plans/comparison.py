@@ -15,11 +15,12 @@ def differences(prod: DataFrame, dev: DataFrame, key: str) -> DataFrame:
 
     That is `only_prod`, `only_dev` or `changed`, in which case `changed_columns` lists them.
     """
+    values = prod.drop(key).columns
     ours, theirs = (
-        rows.select(F.col(key).alias(f"{side}_key"), F.struct(*prod.columns).alias(side))
+        rows.select(F.col(key).alias(f"{side}_key"), F.struct(*values).alias(side))
         for side, rows in (("prod", prod), ("dev", dev))
     )
-    unequal = [F.when(~ours.prod[name].eqNullSafe(theirs.dev[name]), name) for name in prod.columns]
+    unequal = [F.when(~ours.prod[name].eqNullSafe(theirs.dev[name]), name) for name in values]
     difference = F.expr("if(dev IS NULL, 'only_prod', if(prod IS NULL, 'only_dev', 'changed'))")
     return (
         ours.join(theirs, F.expr("prod_key <=> dev_key"), "full")

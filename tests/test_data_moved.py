@@ -12,6 +12,7 @@ from smeltery.operators.sieves import KeySieve
 from smeltery.plans.bronze import bronze_table
 from smeltery.plans.erasure import erase_customers
 from smeltery.plans.gold import summarize
+from smeltery.plans.queries import environment_comparison
 from smeltery.plans.refresh import build_tables
 from smeltery.plans.silver import clean, silver_table, store_silver
 from smeltery.plans.upserts import CleanTable, SalesSummary
@@ -109,3 +110,11 @@ def test_a_merge_shuffles_its_batch_once(spark, tmp_path, raw, shuffles):
     assert shuffles(lambda: table.merge(second, "replay")) < 1.5
     assert table.stored.read_part("replay").count() == 0
     assert_same_rows(table.read(), clean(ORDERS, raw[ORDERS]))
+
+
+def test_comparing_environments_shuffles_each_sides_orders_once(spark, tmp_path, raw, shuffles):
+    for feed, rows in raw.items():
+        rows.write.parquet(f"{tmp_path}/raw_{feed.name}.parquet")
+    found, folder = [], str(tmp_path)
+    assert shuffles(lambda: found.extend(environment_comparison(spark, folder).collect())) < 3
+    assert found == []
