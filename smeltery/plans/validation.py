@@ -1,7 +1,8 @@
 """The gate: three checks across the layers that row-level rules cannot make."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,17 @@ from smeltery.operators.joins import stack
 from smeltery.plans.bronze import bronze_table
 from smeltery.plans.gold import COMPLETED, summary_table
 from smeltery.plans.silver import silver_table
+from smeltery.runtime.literals import literal_rows
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, ORDERS, Feed
+from smeltery.sources.tables import label_for
 from smeltery.sources.warehouse import Warehouse
 
 MAX_QUARANTINE_RATE = 0.20
 TOTALS_TOLERANCE = 0.01
 
+# The row of figures from each environment's last validation, under the label of the tables it read.
+_validated: WeakKeyDictionary[Warehouse, dict[str, DataFrame]] = WeakKeyDictionary()
+
 
 class ValidationError(Exception):
     """One or more checks failed. `failures` maps the name of each to its detail."""
@@ -29,11 +35,12 @@ class ValidationError(Exception):
 
 @dataclass(frozen=True)
 class Layers:
-    """The five tables that the gate looks at."""
+    """The five tables that the gate looks at, with their `figures` if it has read them already."""
 
     bronze: Mapping[Feed, DataFrame]
     silver: Mapping[Feed, DataFrame]
     gold: DataFrame
+    figures: DataFrame | None = None
 
     @classmethod
     def stored_in(cls, warehouse: Warehouse) -> "Layers":
@@ -41,13 +48,24 @@ class Layers:
             bronze={feed: bronze_table(warehouse, feed).read() for feed in FEEDS},
             silver={feed: silver_table(warehouse, feed).read() for feed in FEEDS},
             gold=summary_table(warehouse).read(),
+            figures=_validated.get(warehouse, {}).get(_tables_label(warehouse)),
         )
 
 
-def _one_row(*aggregates: DataFrame) -> DataFrame:
-    """Put one-row aggregates next to each other, so that a single job computes them all."""
-    figures = stack(aggregates)
-    return figures.selectExpr(*(f"max({name}) AS {name}" for name in figures.columns))
+def _tables_label(warehouse: Warehouse) -> str:
+    """Return a label that changes with every write to one of the five tables."""
+    tables = [table(warehouse, feed) for table in (bronze_table, silver_table) for feed in FEEDS]
+    return label_for(*(table.version() for table in (*tables, summary_table(warehouse))))
+
+
+def _one_row(*shares: DataFrame) -> DataFrame:
+    """Add up what the rows of several tables give to each count and total, in one aggregate."""
+
+    def added_up(name: str) -> Column:
+        return _grand_total(name) if name.endswith("_total") else sum_or_zero(name, "bigint")
+
+    rows = stack(shares)
+    return rows.agg(*(added_up(name).alias(name) for name in rows.columns))
 
 
 def _grand_total(amount: str) -> Column:
@@ -55,16 +73,33 @@ def _grand_total(amount: str) -> Column:
 
 
 def _gold_figures(summary: DataFrame) -> DataFrame:
-    return summary.agg(
-        F.count("*").alias("gold_rows"), _grand_total("total_amount").alias("gold_total")
-    )
+    return summary.selectExpr("1 AS gold_rows", "total_amount AS gold_total")
 
 
 def _silver_total(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Recompute the revenue without the code that builds the summary."""
-    owed = orders.where(COMPLETED).groupBy("customer_id").agg(F.sum("amount").alias("amount"))
-    known = owed.join(customers.select("customer_id"), "customer_id")
-    return known.agg(_grand_total("amount").alias("silver_total"))
+    """Recompute each customer's revenue without the code that builds the summary.
+
+    The same pass counts the rows of both tables. Orders that are not completed are counted under
+    the null id, which has no revenue.
+    """
+    known = customers.selectExpr("customer_id", "true AS is_customer")
+    owed = orders.selectExpr(
+        f"if({COMPLETED}, customer_id, NULL) AS customer_id", "false AS is_customer", "amount"
+    )
+    return (
+        stack([known, owed])
+        .groupBy("customer_id")
+        .agg(
+            F.expr("count_if(is_customer) AS silver_customers"),
+            F.expr("count_if(NOT is_customer) AS silver_orders"),
+            F.sum("amount").alias("amount"),
+        )
+        .selectExpr(
+            "silver_customers",
+            "silver_orders",
+            "if(customer_id IS NULL, NULL, amount * silver_customers) AS silver_total",
+        )
+    )
 
 
 def reconcile_totals(
@@ -146,18 +181,24 @@ def _checks(max_rate: float, tolerance: float) -> Column:
 
 
 def _figures(layers: Layers) -> DataFrame:
-    counts = [
-        rows.selectExpr(f"count(*) AS {layer}_{feed.name}")
-        for layer, tables in (("bronze", layers.bronze), ("silver", layers.silver))
-        for feed, rows in tables.items()
-    ]
+    if layers.figures is not None:
+        return layers.figures
+    counts = [rows.selectExpr(f"1 AS bronze_{feed.name}") for feed, rows in layers.bronze.items()]
     revenue = _silver_total(layers.silver[CUSTOMERS], layers.silver[ORDERS])
     return _one_row(*counts, _gold_figures(layers.gold), revenue)
 
 
 def validate(warehouse: Warehouse) -> DataFrame:
-    """Run the checks on an environment's stored tables, which are left as they are."""
-    return check_layers(Layers.stored_in(warehouse))
+    """Run the checks on an environment's stored tables, which are left as they are.
+
+    This always reads the tables. Until one of them is written, `layer_status` shares its figures.
+    """
+    _validated.pop(warehouse, None)
+    label, layers = _tables_label(warehouse), Layers.stored_in(warehouse)
+    measured = _figures(layers)
+    figures = literal_rows(warehouse.spark, measured.collect(), measured.schema.toDDL())
+    _validated[warehouse] = {label: figures}
+    return check_layers(replace(layers, figures=figures))
 
 
 def failures(report: DataFrame) -> dict[str, str]:
