customer_erasure: find and count the erased rows in one pass

Symptom: Erasing customers scanned bronze orders seven times and every other table three times, not counting the receipt and the list of loaded files.
Evidence: The event log showed each table joined to the ids once to count its rows and again to rewrite it, and every job building the same Bloom filter anew.
Fix: The filter is built once. One join counts the rows that go and sets aside those it caught by mistake, so the rewrite needs no shuffle. The receipt is still read from the stored tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1008 -> 927 s, shuffle 2.94 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 10.67 -> 8.00 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 4095 -> 3132 s, shuffle 17.62 -> 14.95 GB, spill 0.00 -> 0.00 GB, read 63.98 -> 47.83 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 579 -> 579 MB; with hot keys, at 1 GB of input CPU 998 -> 914 s, shuffle 2.80 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 10.15 -> 7.62 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -47,16 +47,31 @@ def salted_lookup(facts: DataFrame, details: DataFrame, key: str, how: str = "in
     return lookup(salted, copied, [key, "_salt"], how).drop("_salt")
 
 
-def rows_with(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Semi join on the columns of `keys`, null matching null, shuffling little but the matches."""
-    return lookup(KeySieve.of(keys).catches(rows), keys, keys.columns, "semi", match_nulls=True)
+def rows_with(rows: DataFrame, keys: DataFrame, sieve: KeySieve | None = None) -> DataFrame:
+    """Semi join on the columns of `keys`, null matching null, shuffling little but the matches.
+
+    Joins with the same keys can share one `sieve` of them.
+    """
+    sieve = sieve or KeySieve.of(keys)
+    return lookup(sieve.catches(rows), keys, keys.columns, "semi", match_nulls=True)
+
+
+def _anti_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return lookup(rows, keys, keys.columns, "anti", match_nulls=True)
 
 
-def rows_without(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Return the rest of `rows_with`, at the same cost. Both inputs are read more than once."""
-    sieve = KeySieve.of(keys)
-    cleared = lookup(sieve.catches(rows), keys, keys.columns, "anti", match_nulls=True)
-    return sieve.passes(rows).unionByName(cleared)
+def rows_without(
+    rows: DataFrame,
+    keys: DataFrame,
+    sieve: KeySieve | None = None,
+    clear: Callable[[DataFrame, DataFrame], DataFrame] = _anti_join,
+) -> DataFrame:
+    """Return the rest of `rows_with`, at the same cost. Both inputs are read more than once.
+
+    `clear` gets the rows that the sieve catches and the keys, and returns the rows that stay.
+    """
+    sieve = sieve or KeySieve.of(keys)
+    return sieve.passes(rows).unionByName(clear(sieve.catches(rows), keys))
 
 
 def restriction(wanted: DataFrame, exact: bool = True) -> Callable[[DataFrame], DataFrame]:

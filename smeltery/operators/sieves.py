@@ -1,11 +1,13 @@
 """Telling, without a shuffle, which rows cannot have one of some keys."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.runtime.scratch import materialize
+
 # A key sets one bit in each word of one block. All blocks together hold 8 MB of bits.
 _BLOCK_BITS, _WORDS = 18, 4
 _BLOCK = f"_hash & {(1 << _BLOCK_BITS) - 1}"
@@ -42,6 +44,10 @@ class KeySieve:
         words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in _BITS.items()]
         return cls(keys, hashes.groupBy(F.expr(_BLOCK).alias("_block")).agg(*words))
 
+    def stored(self) -> "KeySieve":
+        """Build the sieve now, so that several jobs can use it without building it again."""
+        return replace(self, blocks=materialize(self.blocks))
+
     def catches(self, rows: DataFrame) -> DataFrame:
         """Return the rows that may have one of the keys."""
         return self._marked(rows).where("_caught").drop("_caught")

@@ -1,17 +1,19 @@
 """Erasing customers from the five tables of an environment, older copies included."""
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import GRAND_TOTAL, sum_or_zero
-from smeltery.operators.joins import rows_with, rows_without, stack
+from smeltery.operators.joins import lookup, rows_with, rows_without, stack
+from smeltery.operators.sieves import KeySieve
 from smeltery.plans.bronze import bronze_table, loaded_files
 from smeltery.plans.gold import summary_table
 from smeltery.plans.silver import latest, silver_table
 from smeltery.runtime.literals import literal_rows
-from smeltery.runtime.scratch import materialize
+from smeltery.runtime.scratch import kept_on_disk, materialize, passing_scratch_folder
 from smeltery.runtime.session import side_by_side
 from smeltery.sources.feeds import FEEDS, INGESTED_AT, ORDERS
 from smeltery.sources.tables import Table
@@ -55,6 +57,7 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame, request: str) -> DataF
     """
     spark = warehouse.spark
     ids = materialize(ids.select(F.col("customer_id").cast("string")).dropna().distinct())
+    sieve = KeySieve.of(ids).stored()
     tables = {
         **{f"bronze_{feed.name}": bronze_table(warehouse, feed) for feed in FEEDS},
         **{f"silver_{feed.name}": silver_table(warehouse, feed) for feed in FEEDS},
@@ -62,14 +65,12 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame, request: str) -> DataF
     }
 
     def erase(name: str) -> DataFrame:
-        rows = tables[name].read()
-        kept, deleted = rows_without(rows, ids), rows_with(rows, ids).count()
-        if deleted and name == "bronze_orders":
-            orders = _orders_of(ids, rows)
-            deleted += rows_without(rows_with(rows, orders), ids).count()
-            kept = rows_without(kept, orders)
-        log = Table(spark, f"{warehouse.home}/erasures/{name}")
-        return _receipt(name, _swap(tables[name], kept, deleted, log, request), tables[name].read())
+        table, log = tables[name], Table(spark, f"{warehouse.home}/erasures/{name}")
+        without = _without_orders_of if name == "bronze_orders" else _without_customers
+        with passing_scratch_folder(spark, "erasure") as folder:
+            kept, found = without(table.read(), ids, sieve, folder)
+            deleted = _swap(table, kept, found, log, request)
+        return _receipt(name, deleted, table.read())
 
     # A delivery must stay known as loaded even if none of its rows is left.
     side_by_side(spark, lambda feed: loaded_files(warehouse, feed), FEEDS)
@@ -79,11 +80,49 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame, request: str) -> DataF
     return stack(receipts)
 
 
-def _orders_of(ids: DataFrame, raw_orders: DataFrame) -> DataFrame:
+def _without_customers(
+    rows: DataFrame, ids: DataFrame, sieve: KeySieve, folder: str
+) -> tuple[DataFrame, int]:
+    """Return the rows that name none of the customers, and the number of the others."""
+    tally = Observation()
+    kept = rows_without(rows, ids, sieve, partial(_spare, tally=tally, folder=folder))
+    return kept, tally.get["deleted"]
+
+
+def _without_orders_of(
+    raw_orders: DataFrame, ids: DataFrame, sieve: KeySieve, folder: str
+) -> tuple[DataFrame, int]:
+    """Do as `_without_customers`, and also leave out the older rows of the customers' orders."""
+    tally = Observation()
+
+    def clear(caught: DataFrame, _: DataFrame) -> DataFrame:
+        with kept_on_disk(caught):
+            return _spare(caught, ids, _orders_of(ids, sieve, caught), tally=tally, folder=folder)
+
+    # Whatever goes is a row of an order that has at some time named one of the customers.
+    ever = rows_with(raw_orders, ids, sieve).select("order_id")
+    kept = rows_without(raw_orders, ever, KeySieve.of(ever).stored(), clear)
+    return kept, tally.get["deleted"]
+
+
+def _orders_of(ids: DataFrame, sieve: KeySieve, raw_orders: DataFrame) -> DataFrame:
     """Return the order ids whose latest row, valid or not, names one of the customers."""
-    ever = materialize(rows_with(raw_orders, ids).select("order_id").distinct())
-    versions = rows_with(raw_orders, ever)
-    return materialize(rows_with(latest(ORDERS, versions), ids).select("order_id"))
+    return rows_with(latest(ORDERS, raw_orders), ids, sieve).select("order_id")
+
+
+def _spare(caught: DataFrame, *erased: DataFrame, tally: Observation, folder: str) -> DataFrame:
+    """Store the rows that have none of the `erased` keys, and count the others in the same pass.
+
+    Each of `erased` is one column of distinct keys. No row that has one is written to `folder`.
+    """
+    marked, marks = caught, [f"_erased_{number}" for number in range(len(erased))]
+    for keys, mark in zip(erased, marks, strict=True):
+        flagged = keys.withColumn(mark, F.lit(True))
+        marked = lookup(marked, flagged, keys.columns, "left", match_nulls=True)
+    goes = F.coalesce(*marks, F.lit(False))
+    spared = marked.observe(tally, F.count_if(goes).alias("deleted")).where(~goes).drop(*marks)
+    spared.write.parquet(f"{folder}/spared")
+    return caught.sparkSession.read.schema(spared.schema).parquet(f"{folder}/spared")
 
 
 def _swap(table: Table, kept: DataFrame, deleted: int, log: Table, request: str) -> int:

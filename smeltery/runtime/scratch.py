@@ -5,11 +5,13 @@ size on disk is known, Spark broadcasts them only when they really are small.
 """
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from smeltery.runtime.folders import make_temporary_folder, passing_folder
@@ -59,3 +61,18 @@ def materialize_measured(
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[None]:
+    """Compute `rows` once and keep them on the executors' disks for the length of a block.
+
+    That takes no memory and leaves no file in shared storage. A lost part is computed again.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Left to their first use, readers that start at the same time would each compute them.
+        rows.count()
+        yield
+    finally:
+        rows.unpersist(blocking=True)

@@ -4,8 +4,11 @@ from collections.abc import Callable
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from smeltery.operators import sieves
 from smeltery.plans.bronze import bronze_table
+from smeltery.plans.erasure import erase_customers
 from smeltery.plans.gold import summary_table
 from smeltery.plans.refresh import build_tables
 from smeltery.plans.silver import silver_table
@@ -14,7 +17,8 @@ from smeltery.runtime.literals import literal_rows
 from smeltery.runtime.scratch import materialize
 from smeltery.runtime.session import settings
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, ORDERS
-from tests.helpers import stages_run
+from tests.helpers import assert_same_rows, local_path, stages_run
+from tests.test_environments import store_bronze
 
 CUSTOMER_ROWS, ORDER_ROWS, ORDER_IDS = 200, 40_000, 39_000
 
@@ -91,3 +95,40 @@ def test_the_gate_counts_odd_rows_but_credits_only_sales_of_listed_customers(spa
     assert layer_status(Layers(tables, tables, gold)).first() == (5, 7, 5, 7, 2, 5, True)
     empty = {feed: rows.limit(0) for feed, rows in tables.items()}
     assert layer_status(Layers(empty, empty, gold.limit(0))).first() == (0, 0, 0, 0, 0, 0, False)
+
+
+def test_an_erasure_counts_rows_in_the_pass_that_finds_them(spark, built):
+    ids = literal_rows(spark, [("7",)], "customer_id string")
+    read = rows_read(spark, lambda: erase_customers(built, ids, "request").collect())
+    # These passes include the receipt's, and the one that notes bronze's loaded files.
+    assert read < 5 * ORDER_ROWS + 3 * ORDER_IDS + 15 * CUSTOMER_ROWS
+    assert bronze_table(built, ORDERS).read().count() == 39_800
+
+
+@pytest.mark.parametrize("all_keys_collide", [False, True])
+def test_an_erasure_is_exact_on_null_and_repeated_rows(
+    spark, warehouse, monkeypatch, all_keys_collide
+):
+    def erase(request, *ids):
+        listed = literal_rows(spark, [(key,) for key in ids], "customer_id string")
+        return [row[1:3] for row in erase_customers(warehouse, listed, request).collect()]
+
+    customers = [("gone", "g@x", 1), ("stays", "s@x", 1), (None, "n@x", 1), ("", "e@x", 1)]
+    staying = [("left", "stays", 1.0, 1, 2), ("nobodys", None, 1.0, 1, 1), ("", "", 1.0, 1, 1)]
+    going = [
+        ("left", "gone", 1.0, 1, 1),
+        ("came", None, 1.0, 1, 1),
+        ("came", "gone", None, 1, 2),
+        (None, "stays", 1.0, 1, 1),
+        (None, "gone", 1.0, 1, 2),
+    ]
+    store_bronze(warehouse, customers * 2, (staying + going) * 2)
+    build_tables(warehouse)
+    if all_keys_collide:
+        monkeypatch.setattr(sieves, "_hashed", lambda rows, _: rows.withColumn("_hash", F.lit(0)))
+
+    assert erase("nobody") == [(0, 8), (0, 16), (0, 4), (0, 4), (0, 3)]
+    assert erase("one", "gone", "gone", None) == [(2, 6), (10, 6), (1, 3), (1, 3), (1, 2)]
+    left = bronze_table(warehouse, ORDERS).read().select("order_id", "customer_id")
+    assert_same_rows(left, [order[:2] for order in staying * 2])
+    assert not list(local_path(spark.conf.get("spark.checkpoint.dir")).glob("*/erasure-*"))
