@@ -10,6 +10,7 @@ from smeltery.operators.sieves import KeySieve
 
 _HOT_SHARE = 0.01
 _MAX_LISTED_KEYS = 1_000
+_FIRST_ROWS = 4 * _MAX_LISTED_KEYS
 
 
 def lookup(
@@ -79,17 +80,28 @@ def restriction(wanted: DataFrame, exact: bool = True) -> Callable[[DataFrame],
 
     Up to a thousand keys become a filter instead, which lets a scan skip files that lack them.
     Unless it must be `exact`, it shuffles no rows and may keep all rows of some other keys too.
+    A key may then have several columns, of which the filter goes by the first.
     """
-    (key,) = wanted.columns
-    keys = wanted.distinct()
-    many = wanted.agg(F.approx_count_distinct(key)).first()[0] > 2 * _MAX_LISTED_KEYS
-    listed = [] if many else [value for (value,) in keys.take(_MAX_LISTED_KEYS + 1)]
-    if many or len(listed) > _MAX_LISTED_KEYS:
-        return partial(rows_with, keys=keys) if exact else KeySieve.of(wanted).catches
+    (key,) = wanted.columns if exact else wanted.columns[:1]
+    listed = _listed_values(wanted, key)
+    if listed is None:
+        return partial(rows_with, keys=wanted.distinct()) if exact else KeySieve.of(wanted).catches
     among = F.col(key).isin([value for value in listed if value is not None])
     return lambda rows: rows.where(among | F.isnull(key) if None in listed else among)
 
 
+def _listed_values(rows: DataFrame, key: str) -> list | None:
+    """Return all distinct values of a column, or None if they are too many to list.
+
+    The first rows settle that if they are all rows or have too many values already.
+    """
+    counts = dict(rows.limit(_FIRST_ROWS).groupBy(key).count().collect())
+    listed = list(counts)
+    if sum(counts.values()) == _FIRST_ROWS and len(listed) <= _MAX_LISTED_KEYS:
+        listed = [value for (value,) in rows.select(key).distinct().take(_MAX_LISTED_KEYS + 1)]
+    return listed if len(listed) <= _MAX_LISTED_KEYS else None
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """Return the rows of all `tables`, matched by column name; missing columns are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

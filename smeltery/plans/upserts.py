@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from smeltery.functions.numbers import TOTAL
 from smeltery.operators.expectations import survives
 from smeltery.operators.joins import lookup, restriction, stack
-from smeltery.operators.sieves import KeySieve
 from smeltery.plans.gold import COMPLETED, completed_per_customer, summarize_totals
 from smeltery.plans.silver import RULES, latest, tidied, typed
 from smeltery.runtime.session import side_by_side
@@ -137,10 +136,7 @@ class SalesSummary:
         before = changes.select("order_id", f"{PREVIOUS}.*").where(f"NOT {DELETED}")
         gained, lost = _sales_per_day(now), _sales_per_day(before)
         moves = gained.union(lost.withColumns({name: -F.col(name) for name in _ADDITIVE}))
-        owners = F.explode(F.array("customer_id", f"{PREVIOUS}.customer_id")).alias("customer_id")
-        of_owners = restriction(changes.select(owners), exact=False)
-        moved = KeySieve.of(stack([now, before]).where(COMPLETED).select(_DAY))
-        held = self.days.read_among(lambda days: moved.catches(of_owners(days)))
+        held = self.days.read_among(restriction(_moved_days(changes), exact=False))
         adjusted = (
             stack([moves.withColumn("moved", F.lit(True)), held])
             .groupBy(_DAY)
@@ -155,6 +151,14 @@ def _news_for(follower: KeyedTable, source: KeyedTable) -> DataFrame | None:
     return source.changes_since(labels[-1]) if labels else None
 
 
+def _moved_days(changes: DataFrame) -> DataFrame:
+    """Return the customer and date of each sale that changed orders add or take back."""
+    columns = [*_DAY, "status", DELETED]
+    now, before = F.struct(*columns), F.struct(*(f"{PREVIOUS}.{column}" for column in columns))
+    versions = changes.select(F.inline(F.array(now, before)))
+    return versions.where(f"{COMPLETED} AND NOT {DELETED}").select(_DAY)
+
+
 def _sums() -> list[Column]:
     return [F.sum(name).cast(data_type).alias(name) for name, data_type in _ADDITIVE.items()]
 

@@ -10,6 +10,7 @@ from smeltery.operators.expectations import survives
 from smeltery.operators.joins import lookup, stack
 from smeltery.plans.silver import RULES, tidied, typed
 from smeltery.plans.upserts import SalesSummary
+from smeltery.runtime.scratch import kept_on_disk
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, INGESTED_AT, LINEAGE, ORDERS, Feed
 from smeltery.sources.tables import AppendTable, KeyedTable, Table
 from smeltery.streaming.jobs import StreamJob, first_sightings, upsert_job, with_entity
@@ -38,7 +39,10 @@ def sales_summary(raw_customers: DataFrame, raw_orders: DataFrame, folder: str)
     summary = SalesSummary(both.sparkSession, folder)
 
     def store(batch: DataFrame, label: str) -> None:
-        summary.apply({feed: batch.where(F.col("entity") == feed.name) for feed in FEEDS}, label)
+        # Filters do not reach a batch's files: each use would read all columns of both feeds again.
+        with kept_on_disk(batch):
+            raw = {feed: batch.where(F.col("entity") == feed.name) for feed in FEEDS}
+            summary.apply(raw, label)
 
     return StreamJob(folder, both, store, summary.read)
 

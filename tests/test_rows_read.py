@@ -1,23 +1,29 @@
 """How often the table jobs read their tables. All records are made up."""
 
 from collections.abc import Callable
+from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.operators import sieves
+from smeltery.operators import joins, sieves
+from smeltery.operators.joins import restriction
 from smeltery.plans.bronze import bronze_table
 from smeltery.plans.erasure import erase_customers
-from smeltery.plans.gold import summary_table
+from smeltery.plans.gold import summarize, summary_table
 from smeltery.plans.refresh import build_tables
-from smeltery.plans.silver import silver_table
+from smeltery.plans.silver import clean, silver_table
+from smeltery.plans.upserts import SalesSummary
 from smeltery.plans.validation import Layers, failures, layer_status, validate
 from smeltery.runtime.literals import literal_rows
 from smeltery.runtime.scratch import materialize
 from smeltery.runtime.session import settings
+from smeltery.sources.datasets import read_feeds
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, ORDERS
-from tests.helpers import assert_same_rows, local_path, stages_run
+from smeltery.streaming.feeds import sales_summary
+from smeltery.streaming.replay import replay_dataset
+from tests.helpers import assert_same_rows, at, frame, local_path, stages_run
 from tests.test_environments import store_bronze
 
 CUSTOMER_ROWS, ORDER_ROWS, ORDER_IDS = 200, 40_000, 39_000
@@ -132,3 +138,68 @@ def test_an_erasure_is_exact_on_null_and_repeated_rows(
     left = bronze_table(warehouse, ORDERS).read().select("order_id", "customer_id")
     assert_same_rows(left, [order[:2] for order in staying * 2])
     assert not list(local_path(spark.conf.get("spark.checkpoint.dir")).glob("*/erasure-*"))
+
+
+def test_the_summary_stream_reads_each_batch_once_and_lets_it_go(spark, awkward_dir, tmp_path):
+    held = spark.sparkContext._jsc.getPersistentRDDs
+    held_before = set(held())
+    streams = (replay_dataset(spark, awkward_dir, f"raw_{feed.name}") for feed in FEEDS)
+    query = sales_summary(*streams, str(tmp_path)).start(availableNow=True)
+    query.awaitTermination()
+    delivered = sum(rows.count() for rows in read_feeds(spark, awkward_dir).values())
+    assert len(query.recentProgress) > 1
+    assert sum(progress.numInputRows for progress in query.recentProgress) == delivered
+    assert set(held()) <= held_before
+
+
+def test_a_large_batch_is_not_scanned_just_to_count_its_keys(spark, raw, tmp_path):
+    summary = SalesSummary(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        summary.apply({CUSTOMERS: raw[CUSTOMERS], ORDERS: raw[ORDERS].limit(0)})
+        batch = {CUSTOMERS: raw[CUSTOMERS].limit(0), ORDERS: materialize(raw[ORDERS].coalesce(1))}
+        assert rows_read(spark, lambda: summary.apply(batch)) < 4.5 * ORDER_ROWS
+    assert_same_rows(summary.read(), summarize(*(clean(feed, raw[feed]) for feed in FEEDS)))
+
+
+@pytest.mark.parametrize("late_keys", [0, 5, 1_500, 5_000])
+def test_a_restriction_finds_the_keys_behind_a_long_run_of_one(spark, late_keys):
+    wanted = spark.range(-10_000, late_keys, 1, 1).selectExpr("if(id < 0, NULL, id) key")
+    rows = spark.range(-1, 6_000).selectExpr("nullif(id, -1) key")
+    assert_same_rows(restriction(wanted)(rows), wanted.distinct())
+
+
+@pytest.mark.parametrize("keys_are_listed", [True, False])
+def test_the_summary_takes_back_sales_on_null_and_repeated_rows(
+    spark, tmp_path, monkeypatch, keys_are_listed
+):
+    def orders(day, *rows):
+        return frame(spark, "raw_orders", [(*row, "file", at(day)) for row in rows * 2])
+
+    if not keys_are_listed:
+        monkeypatch.setattr(joins, "_MAX_LISTED_KEYS", 0)
+    people = [(key, "Ann", "a@x", None, "file", at("03-01")) for key in ("a", "b", "c", "", None)]
+    customers, march = frame(spark, "raw_customers", people), date(2025, 3, 1)
+    first = orders(
+        "03-01",
+        ("moved", "a", 1.0, "completed", None),
+        ("stays", "a", 2.0, "completed", None),
+        (None, "b", 4.0, "completed", march),
+        ("spoilt", "c", 8.0, "completed", march),
+        ("claimed", None, 16.0, "completed", march),
+        ("repaired", "", -1.0, "completed", march),
+    )
+    second = orders(
+        "03-02",
+        ("moved", "b", 1.0, "completed", None),
+        (None, "b", 4.0, None, march),
+        ("spoilt", "c", None, "completed", march),
+        ("claimed", "a", 16.0, "completed", march),
+        ("repaired", "", 32.0, "completed", march),
+    )
+    summary = SalesSummary(spark, str(tmp_path))
+    for batch in (first, second, orders("03-03")):
+        summary.apply({CUSTOMERS: customers, ORDERS: batch})
+    assert_same_rows(
+        summary.read().select("customer_id", "total_amount", "order_count", "last_order_date"),
+        [("a", 18, 2, march), ("b", 1, 1, None), ("", 32, 1, march)],
+    )
